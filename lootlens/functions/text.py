@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 
 # Up to 18 digits always fit a BIGINT.
-_LIST_ENTRY = r"\A *[0-9]{1,18} *\z"
+_LIST_ENTRY = " *([0-9]{1,18}) *"
 
 
 def trimmed_or_null(label: Column | str) -> Column:
@@ -21,4 +21,9 @@ def segment_label(label: Column | str) -> Column:
 
 def listed_id(entry: Column) -> Column:
     """The number in one entry of a comma-joined id list; null if the entry is anything else."""
-    return F.when(entry.rlike(_LIST_ENTRY), entry.try_cast("long"))
+    return F.when(entry.rlike(rf"\A{_LIST_ENTRY}\z"), entry.try_cast("long"))
+
+
+def listed_ids(id_list: Column | str) -> Column:
+    """The numbers in all valid entries of a comma-joined id list, as an array."""
+    return F.regexp_extract_all(id_list, F.lit(rf"(?:\A|,){_LIST_ENTRY}(?=,|\z)")).cast("array<bigint>")

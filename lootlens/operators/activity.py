@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import total
+from lootlens.operators.calendar import player_days
 from lootlens.operators.frames import stacked
 from lootlens.operators.sessions import current_sessions
 from lootlens.rules import GRADES
@@ -33,7 +34,7 @@ def activity_rollup(reports: DataFrame, battles: DataFrame, draws: DataFrame) ->
             F.coalesce(F.array_position(grades, F.col("result_grade")), F.lit(0)).alias("grade_rank"),
         ),
     )
-    player_days = log.groupBy(*day).agg(
+    totals = log.groupBy(*day).agg(
         F.lit(True).alias("login_yn"),
         total("session_duration").alias("playtime_minutes"),
         F.coalesce(F.max("won_stage"), F.lit(1)).alias("level"),
@@ -45,7 +46,7 @@ def activity_rollup(reports: DataFrame, battles: DataFrame, draws: DataFrame) ->
     )
     in_streak = Window.partitionBy("user_id", "streak").orderBy("event_date")
     return (
-        player_days.where(F.col("session_count") > 0)
+        totals.where(F.col("session_count") > 0)
         .withColumn("streak", _streak_key("event_date"))
         .withColumn("consecutive_login_days", F.row_number().over(in_streak).cast("long"))
         .drop("streak")
@@ -55,8 +56,7 @@ def activity_rollup(reports: DataFrame, battles: DataFrame, draws: DataFrame) ->
 def login_streaks(reports: DataFrame, last_day: date) -> DataFrame:
     """Every unbroken run of a player's login days; the longest and the one holding ``last_day`` are marked."""
     runs = (
-        reports.select("user_id", F.to_date("login_time").alias("day"))
-        .distinct()
+        player_days(reports, F.to_date("login_time"))
         .withColumn("streak", _streak_key("day"))
         .groupBy("user_id", "streak")
         .agg(F.min("day").alias("streak_start"), F.max("day").alias("streak_end"), F.count("*").alias("streak_days"))
@@ -100,7 +100,7 @@ def activity_reconciliation(events: DataFrame, reports: DataFrame) -> DataFrame:
     logged = current_sessions(reports).select(
         "user_id", F.to_date("login_time").alias("activity_date"), F.lit(False).alias("by_device"), "session_duration"
     )
-    player_days = (
+    totals = (
         stacked(reported, logged)
         .groupBy("activity_date", "user_id")
         .agg(
@@ -112,7 +112,7 @@ def activity_reconciliation(events: DataFrame, reports: DataFrame) -> DataFrame:
     )
     in_both = F.col("reported") & F.col("logged")
     gap = F.abs(F.col("reported_minutes") - F.col("logged_minutes"))
-    return player_days.groupBy("activity_date").agg(
+    return totals.groupBy("activity_date").agg(
         F.count_if(in_both).alias("users_in_both"),
         F.count_if(~F.col("logged")).alias("users_reported_only"),
         F.count_if(~F.col("reported")).alias("users_logged_only"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlens.functions.text import segment_label
-from lootlens.operators.calendar import on_calendar
+from lootlens.operators.calendar import on_calendar, pack_days, player_days, unpack_days
 from lootlens.operators.frames import stacked
 from lootlens.operators.ordered import rows_so_far
 
@@ -44,19 +44,15 @@ def daily_eligible_reach(
     users: DataFrame, events: DataFrame, marketing: DataFrame, start: date, end: date
 ) -> DataFrame:
     """Per day, the eligible players, and how many of them played or were shown the offer."""
-    contacts = (
-        stacked(
-            events.select("user_id", F.col("event_date").alias("metric_date"), F.lit(True).alias("played")),
-            marketing.select("user_id", F.col("campaign_date").alias("metric_date"), F.lit(True).alias("shown")),
-        )
-        .groupBy("user_id", "metric_date")
-        .agg(F.bool_or("played").alias("played"), F.bool_or("shown").alias("shown"))
+    contacts = stacked(
+        pack_days(events, "event_date").withColumn("played", F.lit(True)),
+        pack_days(marketing, "campaign_date").withColumn("played", F.lit(False)),
     )
     reach = (
-        contacts.join(users, "user_id")
+        unpack_days(contacts.join(users, "user_id"), "metric_date")
         .where(is_eligible(F.col("metric_date")))
         .groupBy("metric_date")
-        .agg(F.count_if("played").alias("active_users"), F.count_if("shown").alias("reached_users"))
+        .agg(F.count_if("played").alias("active_users"), F.count_if(~F.col("played")).alias("reached_users"))
     )
     days = on_calendar(start, end, _eligibility_changes(users, start), reach)
     # This window has no partition key, but it only sees one row per day.
@@ -81,17 +77,16 @@ def rolling_active_users(
     """
     longest = max(windows)
     visits = events.where(F.col("event_date").between(start - timedelta(days=longest - 1), end))
-    next_visit = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    next_visit = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     tallies = (
-        visits.select("user_id", "event_date")
-        .distinct()
-        .withColumn("stands_for", F.least(F.datediff(next_visit, "event_date"), F.lit(longest)))
-        .groupBy("event_date", "stands_for")
+        player_days(visits, "event_date")
+        .withColumn("stands_for", F.least(F.datediff(next_visit, "day"), F.lit(longest)))
+        .groupBy("day", "stands_for")
         .count()
     )
     active = (
         tallies.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)))
-        .groupBy(F.date_add("event_date", "age").alias("metric_date"))
+        .groupBy(F.date_add("day", "age").alias("metric_date"))
         .agg(*(F.sum(F.when(F.col("age") < n, F.col("count"))).alias(f"active_{n}d") for n in windows))
     )
     stickiness = F.try_divide(f"active_{min(windows)}d", f"active_{longest}d")

@@ -7,9 +7,10 @@ values of the key and the columns in use removes the copies before the shuffle a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootlens.functions.bitsets import bit_of, member_count, word_of
 from lootlens.functions.dates import month_start
 from lootlens.functions.numbers import from_units, to_units
-from lootlens.functions.text import UNKNOWN, listed_id
+from lootlens.functions.text import UNKNOWN, listed_id, listed_ids
 from lootlens.operators.ordered import with_middle_marks
 
 SLOT = ["battle_id", "slot_position"]
@@ -59,11 +60,10 @@ def party_pair_clear_rates(lineups: DataFrame) -> DataFrame:
     Pairs are formed inside one line-up's list of distinct units and are counted in the same task, so only
     counts per pair of units are shuffled.
     """
-    listed = F.transform(F.array_distinct(F.split("unit_ids", ",")), listed_id)
     parties = (
         lineups.select("battle_id", "unit_ids", "clear_yn")
         .distinct()
-        .select(F.sort_array(F.array_distinct(F.array_compact(listed))).alias("units"), "clear_yn")
+        .select(F.sort_array(F.array_distinct(listed_ids("unit_ids"))).alias("units"), "clear_yn")
     )
     pairs = parties.select("*", F.posexplode_outer("units").alias("index", "unit_a")).select(
         "unit_a", F.explode(F.slice("units", F.col("index") + 2, F.size("units"))).alias("unit_b"), "clear_yn"
@@ -124,20 +124,31 @@ def stage_difficulty(battles: DataFrame) -> DataFrame:
 
 
 def unit_usage_rates(slots: DataFrame, units: DataFrame) -> DataFrame:
-    """Per month and unit: its battles and players, its share of the month's battles, and how often it won."""
+    """Per month and unit: its battles and players, its share of the month's battles, and how often it won.
+
+    Battles are counted as bit sets of their ids, which drops copies and packs neighbours into one row.
+    """
     usage = ["usage_month", "unit_id"]
-    dated = slots.withColumn("usage_month", month_start("event_date"))
+    dated = slots.withColumns(
+        {"usage_month": month_start("event_date"), "word": word_of("battle_id"), "bits": bit_of("battle_id")}
+    )
     fielded = dated.where(F.isnotnull("unit_id"))
+    in_battles = F.bit_or("bits").alias("bits")
     outcomes = (
-        fielded.select(*SLOT, *usage, "clear_yn")
-        .distinct()
-        .groupBy(*usage, "battle_id")
-        .agg(*_outcome_counts())
+        fielded.groupBy(*usage, "word", "slot_position", "clear_yn")
+        .agg(in_battles)
+        .groupBy(*usage, "word")
+        .agg(
+            in_battles,
+            member_count(F.when(F.col("clear_yn"), F.col("bits")).otherwise(0)).alias("wins"),
+            member_count(F.when(F.isnotnull("clear_yn"), F.col("bits")).otherwise(0)).alias("decided"),
+        )
         .groupBy(*usage)
-        .agg(F.count("*").alias("battles"), _clear_rate())
+        .agg(member_count("bits").alias("battles"), _clear_rate())
     )
     players = fielded.groupBy(*usage).agg(F.count_distinct("user_id").alias("players"))
-    months = dated.groupBy("usage_month").agg(F.count_distinct("battle_id").alias("month_battles"))
+    month_words = dated.groupBy("usage_month", "word").agg(in_battles)
+    months = month_words.groupBy("usage_month").agg(member_count("bits").alias("month_battles"))
     return (
         outcomes.join(players, usage)
         .join(months, "usage_month")

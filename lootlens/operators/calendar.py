@@ -1,10 +1,12 @@
-"""Calendars and date ranges."""
+"""Calendars, date ranges, and the days on which each player was seen."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootlens.functions.bitsets import WORD_SIZE, bit_of, word_of
+
 
 def date_spine(spark: SparkSession, start: date, end: date, name: str = "metric_date") -> DataFrame:
     """One row per day from ``start`` to ``end``, both included; none if ``start`` is later."""
@@ -24,3 +26,26 @@ def on_calendar(start: date, end: date, *dailies: DataFrame, name: str = "metric
 def last_n_days(rows: DataFrame, date_column: str, as_of: date, n_days: int) -> DataFrame:
     """The rows dated from ``n_days`` before ``as_of``. Rows dated after ``as_of`` stay in."""
     return rows.where(F.col(date_column) >= as_of - timedelta(days=n_days))
+
+
+def pack_days(log: DataFrame, day: Column | str) -> DataFrame:
+    """Each player's distinct days, in one row per span of 64 days, with the span's ``first_day``."""
+    number = F.unix_date(day)
+    return log.groupBy("user_id", word_of(number).alias("span")).agg(
+        F.bit_or(bit_of(number)).alias("day_bits"), F.min(day).alias("first_day")
+    )
+
+
+def unpack_days(packed: DataFrame, name: str = "day") -> DataFrame:
+    """One row per day of :func:`pack_days`. Joins and windows by player are cheaper before this step."""
+    return (
+        packed.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+        .where(F.getbit("day_bits", "position") == 1)
+        .withColumn(name, F.date_from_unix_date(F.col("span") * WORD_SIZE + F.col("position")))
+        .drop("span", "day_bits", "position")
+    )
+
+
+def player_days(log: DataFrame, day: Column | str) -> DataFrame:
+    """The distinct ``user_id`` and ``day`` of a log, laid out so that a window by player adds no shuffle."""
+    return unpack_days(pack_days(log, day).repartition("user_id")).select("user_id", "day")

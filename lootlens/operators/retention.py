@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lootlens.functions.dates import month_label
 from lootlens.functions.numbers import from_units, rounded_ratio, to_units, total
 from lootlens.functions.text import segment_label
+from lootlens.operators.calendar import pack_days, unpack_days
 from lootlens.operators.frames import stacked
 from lootlens.operators.ordered import with_middle_marks
 from lootlens.operators.payments import paid_cents
@@ -24,14 +25,17 @@ def cohort_retention(events: DataFrame, bands: Mapping[str, tuple[int, int]] = R
 
     Players too recent to have reached a band stay in the divisor.
     """
-    visits = events.select("user_id", "event_date").distinct()
-    dated = visits.withColumn("first_day", F.min("event_date").over(Window.partitionBy("user_id")))
-    age = F.datediff("event_date", "first_day")
-    players = dated.groupBy("user_id", "first_day").agg(
-        *(F.bool_or(age.between(*days)).alias(band) for band, days in bands.items())
+    early_spans = (
+        pack_days(events, "event_date")
+        .withColumn("joined", F.min("first_day").over(Window.partitionBy("user_id")))
+        .where(F.datediff("first_day", "joined") <= max(last for _, last in bands.values()))
     )
+    age = F.datediff("day", "joined")
     return (
-        players.groupBy(month_label("first_day").alias("cohort"))
+        unpack_days(early_spans)
+        .groupBy("user_id", "joined")
+        .agg(*(F.bool_or(age.between(*days)).alias(band) for band, days in bands.items()))
+        .groupBy(month_label("joined").alias("cohort"))
         .agg(
             F.count("*").alias("cohort_size"),
             *(rounded_ratio(100 * F.count_if(band), F.count("*"), 1).alias(f"{band}_pct") for band in bands),
@@ -51,12 +55,10 @@ def signup_retention_curve(
         .agg(F.count("*").alias("observable"))
         .withColumn("day_number", F.explode(F.sequence(F.lit(0), days_seen)))
     )
+    visits = pack_days(events.where(F.col("event_date") <= last_day), "event_date")
     retained = (
-        events.where(F.col("event_date") <= last_day)
-        .select("user_id", "event_date")
-        .distinct()
-        .join(users, "user_id")
-        .select("signup_date", F.datediff("event_date", "signup_date").alias("day_number"))
+        unpack_days(visits.join(users, "user_id"))
+        .select("signup_date", F.datediff("day", "signup_date").alias("day_number"))
         .where(F.col("day_number").between(0, horizon))
         .withColumn("retained", F.lit(1))
     )

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootlens.functions.bitsets import bit_of, member_count, word_of
 from lootlens.functions.dates import month_start
-from lootlens.functions.numbers import from_units
+from lootlens.functions.numbers import from_units, total
 from lootlens.operators.calendar import on_calendar
-from lootlens.operators.snapshots import user_day_totals
+from lootlens.operators.snapshots import player_log
 
 # A sketch keeps 2**14 hashes (128 KB): it is exact below that, with a standard error of 0.8% above.
 SKETCH_BITS = 14
@@ -56,15 +57,23 @@ def approx_feature_quantiles(
     events: DataFrame, purchases: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Percentiles of playtime, draws and active days over players, and of spend over payers."""
-    played, paid = F.sum("reports") > 0, F.sum("payments") > 0
+    day = F.unix_date("event_date")
+    played, paid = F.count("day_bits") > 0, F.bool_or("paid")
     metrics = {
-        "playtime": F.when(played, F.sum("playtime")),
-        "draws": F.when(played, F.sum("draws")),
-        "active_days": F.when(played, F.count_if(F.col("reports") > 0)),
-        "spend": F.when(paid, from_units(F.sum("cents"))),
+        "playtime": F.when(played, total("playtime")),
+        "draws": F.when(played, total("draws")),
+        "active_days": F.when(played, member_count("day_bits")),
+        "spend": F.when(paid, from_units(total("cents"))),
     }
     values = (
-        user_day_totals(events, purchases)
+        player_log(events, purchases)
+        .groupBy("user_id", "paid", word_of(day))
+        .agg(
+            F.bit_or(bit_of(day)).alias("day_bits"),
+            F.sum("playtime_minutes").alias("playtime"),
+            F.sum("gacha_try_count").alias("draws"),
+            F.sum("cents").alias("cents"),
+        )
         .groupBy("user_id")
         .agg(*(value.cast("double").alias(name) for name, value in metrics.items()))
         .unpivot([], list(metrics), "metric", "value")

@@ -83,20 +83,33 @@ def latest_snapshot(snapshot: DataFrame, per_user: bool = False) -> DataFrame:
 
 
 def latest_day_snapshot(events: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The snapshot's latest day straight from the logs: one aggregate, without building earlier days."""
+    """The snapshot's latest day straight from the logs, without building the earlier days.
+
+    The totals are joined on, so the optimiser drops the scan of history for a report that shows none.
+    """
     latest = events.agg(F.max("event_date")).scalar()
-    log = player_log(events, purchases).withColumn("latest", latest).where(F.col("day") <= F.col("latest"))
-    today = F.col("day") == F.col("latest")
-    players = log.groupBy("user_id").agg(
-        F.max(F.when(today & F.col("played"), F.col("day"))).alias("day"),
-        F.max(F.when(today, F.col("level"))).alias("level"),
-        total("playtime_minutes").alias("total_playtime"),
-        total("gacha_try_count").alias("total_gacha"),
-        or_zero(F.when(F.bool_or(today & F.col("paid")), from_units(F.sum("cents")))).alias("total_spent"),
-        F.max(F.when(today, F.col("provisional_risk"))).alias("churn_risk_score"),
+    players = (
+        events.where(F.col("event_date") == latest)
+        .groupBy("user_id")
+        .agg(
+            F.max("event_date").alias("day"),
+            F.max("level").alias("level"),
+            F.max("provisional_risk").alias("churn_risk_score"),
+        )
     )
-    return players.where(F.col("day").isNotNull()).select(
-        *_snapshot_columns(), F.col("day").alias("last_login_date"), "churn_risk_score"
+    engagement = events.groupBy("user_id").agg(
+        total("playtime_minutes").alias("total_playtime"), total("gacha_try_count").alias("total_gacha")
+    )
+    spend = (
+        purchases.where(F.col("purchase_date") <= latest)
+        .groupBy("user_id")
+        .agg(F.max("purchase_date").alias("last_paid"), F.sum(paid_cents()).alias("cents"))
+    )
+    return (
+        players.join(engagement, "user_id", "left")
+        .join(spend, "user_id", "left")
+        .withColumn("total_spent", or_zero(F.when(F.col("last_paid") == F.col("day"), from_units("cents"))))
+        .select(*_snapshot_columns(), F.col("day").alias("last_login_date"), "churn_risk_score")
     )
 
 

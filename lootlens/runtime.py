@@ -5,8 +5,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,11 +26,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The default lists each day folder in a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _checkpoint_lock = threading.Lock()
+_settings_lock = threading.Lock()
+_settings_in_use: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -60,6 +64,25 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in running]
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Use a tuning value for as long as any thread is inside this block, unless the session sets its own."""
+    with _settings_lock:
+        applies = _settings_in_use[spark, key] > 0 or spark.conf.get(key, None) is None
+        if applies:
+            _settings_in_use[spark, key] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if applies:
+            with _settings_lock:
+                _settings_in_use[spark, key] -= 1
+                if not _settings_in_use[spark, key]:
+                    del _settings_in_use[spark, key]
+                    spark.conf.unset(key)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder named by the session; a temporary one only for a local session that names none."""
     context = spark.sparkContext

@@ -6,11 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootlens.runtime import default_setting
 from lootlens.sources.location import Location, StagingFolder
 from lootlens.sources.stored_table import StoredTable
 
 DAY = "date"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 class DayLog(StoredTable):
     """A log partitioned by its rows' own day. A day counts as stored once a commit lists it.
@@ -32,11 +36,10 @@ class DayLog(StoredTable):
         wanted = set(self.days()) if days is None else set(self.days()).intersection(days)
         if not wanted:
             return self.table.empty(self.spark)
-        rows = (
-            self.spark.read.schema(f"{self.table.ddl}, {DAY} DATE")
-            .option("basePath", self.folder.uri)
-            .parquet(*(_day_folder(self.folder, day).uri for day in sorted(wanted)))
-        )
+        reader = self.spark.read.schema(f"{self.table.ddl}, {DAY} DATE").option("basePath", self.folder.uri)
+        # Left alone, Spark starts a task for every folder that it lists.
+        with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            rows = reader.parquet(*(_day_folder(self.folder, day).uri for day in sorted(wanted)))
         if dict(rows.dtypes)[self.table.dated_by] == "date":
             # Taking the date from the folder's name lets any filter on it skip whole folders.
             rows = rows.withColumn(self.table.dated_by, F.col(DAY))
@@ -75,7 +78,7 @@ class DayLog(StoredTable):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to their days as new files, so that a few late rows do not rewrite a large day."""
         staging = self._new_staging()
-        self._gathered(rows).write.mode("append").partitionBy(DAY).parquet(staging.uri)
+        _write_days(self._gathered(rows), staging)
         days = _days_in(staging)
         if half_written := set(days).intersection(self._half_written()):
             raise RuntimeError(f"Finish the backfill of {self.folder} first: {min(half_written)} is partial")
@@ -114,8 +117,7 @@ class DayLog(StoredTable):
         """Overwrite the days that occur in the rows, and return the days that this makes complete."""
         known = set(self.days())
         leftovers = {day: _day_folder(self.folder, day).names() for day in self._half_written()}
-        writer = dated_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(DAY).parquet(self.folder.uri)
+        _write_days(dated_rows, self.folder)
         return [
             day
             for day in _days_in(self.folder)
@@ -149,6 +151,13 @@ class DayLog(StoredTable):
         return sorted(day.isoformat() for day in {*self.days(), *days})
 
 
+def _write_days(dated_rows: DataFrame, parent: Location) -> None:
+    writer = dated_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Small days cost by the file and not by the byte, so they should not be coalesced into one task.
+    with default_setting(dated_rows.sparkSession, _SMALLEST_TASK, "1kb"):
+        writer.partitionBy(DAY).parquet(parent.uri)
+
+
 def _day_folder(parent: Location, day: date) -> Location:
     return parent / f"{DAY}={day.isoformat()}"
 

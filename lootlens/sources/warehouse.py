@@ -45,8 +45,8 @@ class Warehouse:
     def publish(self, table: Table, rows: DataFrame) -> bool:
         """Replace a served table whole. Without rows it is skipped, with a warning."""
         stored = self._stored(table)
-        # In date order, a report's date filter skips most of a file by its Parquet statistics.
-        if not stored.replace_unless_empty(rows.sortWithinPartitions(table.dated_by)):
+        # In date order, a report's date filter skips most rows by their Parquet statistics. Logs come so.
+        if not stored.replace_unless_empty(rows if table.by_day else rows.sortWithinPartitions(table.dated_by)):
             log.warning("Not publishing %s: it has no rows", table.name)
             return False
         (path,) = stored.paths()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lootlens.functions.bitsets import bit_of, member_count, word_of
 from lootlens.functions.numbers import total
 from lootlens.operators.features import is_churned
 from lootlens.sources.store import Store
@@ -19,8 +20,6 @@ PLAYER_SPANS = Table(
     "user_id STRING, span INT, day_bits BIGINT, first_day DATE, last_day DATE, level BIGINT, "
     "playtime BIGINT, draws BIGINT",
 )
-_SPAN_BITS = 6
-_SPAN_DAYS = 2**_SPAN_BITS
 
 
 def track_players(landing: Landing, store: Store) -> None:
@@ -30,8 +29,8 @@ def track_players(landing: Landing, store: Store) -> None:
         day_number = F.unix_date("event_date")
         reports = events.select(
             "user_id",
-            F.shiftright(day_number, _SPAN_BITS).alias("span"),
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day_number, _SPAN_DAYS)).alias("day_bits"),
+            word_of(day_number).alias("span"),
+            bit_of(day_number).alias("day_bits"),
             F.col("event_date").alias("first_day"),
             F.col("event_date").alias("last_day"),
             "level",
@@ -54,7 +53,7 @@ def live_players(store: Store, as_of: date) -> DataFrame:
     return runs.groupBy("user_id").agg(
         F.min("first_day").alias("first_active_date"),
         F.max("last_day").alias("last_active_date"),
-        F.sum(F.bit_count("day_bits")).alias("active_days"),
+        member_count("day_bits").alias("active_days"),
         F.max_by("level", "span").alias("level"),
         F.sum("playtime").alias("total_playtime"),
         F.sum("draws").alias("total_gacha"),
