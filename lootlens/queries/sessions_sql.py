@@ -82,6 +82,8 @@ WITH logins AS (
     SELECT user_id, CAST(login_time AS DATE) AS event_date, count(*) AS session_count,
         CAST(coalesce(sum(session_duration), 0) AS BIGINT) AS playtime_minutes
     FROM {CURRENT_SESSIONS} GROUP BY 1, 2
+), streak_starts AS (
+    SELECT user_id, event_date FROM logins EXCEPT SELECT user_id, event_date + 1 FROM logins
 ), fights AS (
     SELECT user_id, event_date, max(stage_id) FILTER (WHERE clear_yn) AS won, {count_if("used_item_yn")} AS items
     FROM (SELECT DISTINCT ON (battle_id) * FROM stage_clear_log) GROUP BY 1, 2
@@ -92,9 +94,11 @@ WITH logins AS (
 )
 SELECT user_id, event_date, true AS login_yn, playtime_minutes, coalesce(won, 1) AS level,
     won IS NOT NULL AS stage_clear_yn, gacha_result, coalesce(tries, 0) AS gacha_try_count,
-    coalesce(items, 0) AS item_use_count, session_count, event_date - streak_start + 1 AS consecutive_login_days
-FROM logins LEFT JOIN fights USING (user_id, event_date) LEFT JOIN draws USING (user_id, event_date)
-JOIN ({LOGIN_STREAKS}) USING (user_id) WHERE event_date BETWEEN streak_start AND streak_end
+    coalesce(items, 0) AS item_use_count, session_count,
+    event_date + 1 - (
+        SELECT max(s.event_date) FROM streak_starts s WHERE s.user_id = l.user_id AND s.event_date <= l.event_date
+    ) AS consecutive_login_days
+FROM logins l LEFT JOIN fights USING (user_id, event_date) LEFT JOIN draws USING (user_id, event_date)
 """
 
 ACTIVITY_RECONCILIATION = f"""

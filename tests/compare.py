@@ -58,8 +58,7 @@ def _is_number(value) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if _is_number(value) else 0, str(value) * (not _is_number(value)))
-            for value in row]
+    return [(round(value, 6), "") if _is_number(value) else (0, repr(value)) for value in row]
 
 
 def _equal(got, wanted) -> bool:
