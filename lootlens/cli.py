@@ -16,6 +16,7 @@ from lootlens.runtime import build_session
 from lootlens.sources import sync
 from lootlens.sources.adhoc import MAX_ANSWER_ROWS, run_sql
 from lootlens.sources.exports import Exports
+from lootlens.sources.location import Location
 from lootlens.sources.store import Store
 from lootlens.sources.tables import SERVED
 from lootlens.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -123,6 +124,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run one ready-made query straight on the exports."""
+    if args.output and Location(spark, args.output).exists():
+        raise FileExistsError(f"{args.output} already exists")
     query = QUERIES[args.name]
     dated = {"period": _period(args)} if "period" in inspect.signature(query).parameters else {}
     result = query(spark, args.exports, **dated)
