@@ -50,3 +50,9 @@ def add_micros(instant: Column | str, micros: Column | str) -> Column:
 def add_minutes(instant: Column | str, minutes: Column | str) -> Column:
     """The instant that many minutes later; null if no timestamp can hold it."""
     return F.try_add(instant, F.try_multiply(F.expr("INTERVAL 1 MINUTE"), minutes))
+
+
+def next_full_minute(instant: Column | str) -> Column:
+    """The instant rounded up to a whole minute."""
+    back_to_midnight = micros_between(instant, midnight(F.to_date(instant)))
+    return add_micros(instant, F.pmod(back_to_midnight, F.lit(MICROS_PER_MINUTE)))

@@ -1,9 +1,8 @@
 """Sessions: their current reports, continuous periods of play, and how many players are online."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.dates import (
@@ -13,10 +12,13 @@ from lootlens.functions.dates import (
     micros_between,
     midnight,
     minutes_between,
+    next_full_minute,
 )
 from lootlens.operators.calendar import on_calendar
 from lootlens.operators.ordered import rows_before, rows_so_far
 
+_SPAN_ORDER = ["start", "shared_instant"]
+
 
 def current_sessions(reports: DataFrame) -> DataFrame:
     """One row per session: its report with the latest ``load_date``."""
@@ -57,32 +59,26 @@ def conform_sessions(reports: DataFrame) -> DataFrame:
 
 
 def play_periods(reports: DataFrame) -> DataFrame:
-    """Each player's closed sessions joined into one period wherever they overlap or touch.
-
-    Sessions are first merged within the hour they start in. A shared account's many sessions thus spread
-    over many tasks and shrink to a few periods an hour before they meet in that account's window.
-    """
-    sessions = current_sessions(reports).where(F.col("logout_time") > F.col("login_time"))
-    spans = sessions.select(
-        "user_id",
-        F.to_date("login_time").alias("day"),
-        F.hour("login_time").alias("hour"),
-        F.col("login_time").alias("period_start"),
-        F.col("logout_time").alias("period_end"),
-        F.lit(1).alias("session_count"),
+    """Each player's closed sessions joined into one period wherever they overlap or touch."""
+    fresh_start = F.when(F.col("start") <= F.col("reached"), None).otherwise(F.col("start"))
+    return (
+        _ordered_spans(reports)
+        .withColumn("period_start", F.max(fresh_start).over(rows_so_far(["user_id"], _SPAN_ORDER)))
+        .groupBy("user_id", "period_start")
+        .agg(F.max("end").alias("period_end"), F.sum("sessions").alias("session_count"))
+        .withColumn("period_minutes", minutes_between("period_start", "period_end"))
     )
-    periods = _merge_spans(_merge_spans(spans, ["user_id", "day", "hour"]), ["user_id"])
-    return periods.withColumn("period_minutes", minutes_between("period_start", "period_end"))
 
 
 def session_concurrency(reports: DataFrame, start: date, end: date) -> DataFrame:
     """Per day: the most players online at once (``pcu``), when that first was, and the mean (``acu``).
 
-    Periods of play are cut at midnight and turned into steps of +1 and -1, which are added up per instant
-    before a running sum walks through each day.
+    What a player's earlier sessions do not already cover is cut at midnight and turned into steps of +1
+    and -1, which are added up per instant before a running sum walks through each day.
     """
+    uncovered = _ordered_spans(reports).withColumn("start", F.greatest("start", "reached"))
     steps = (
-        _day_pieces(play_periods(reports), start, end)
+        _day_pieces(uncovered, start, end)
         .select("metric_date", F.inline(F.array(_step("begins", 1), _step("ends", -1))))
         .groupBy("metric_date", "instant")
         .agg(F.sum("step").alias("step"))
@@ -98,30 +94,34 @@ def session_concurrency(reports: DataFrame, start: date, end: date) -> DataFrame
     return on_calendar(start, end, days)
 
 
-def _merge_spans(spans: DataFrame, per: Sequence[str]) -> DataFrame:
-    reached = F.max("period_end").over(rows_before(per, ["period_start"]))
-    fresh_start = F.when(reached.isNull() | (F.col("period_start") > reached), F.col("period_start"))
-    latest_fresh_start = F.max("fresh_start").over(Window.partitionBy(*per).orderBy("period_start"))
-    return (
-        spans.withColumn("fresh_start", fresh_start)
-        .withColumn("period_start", latest_fresh_start)
-        .groupBy(*per, "period_start")
-        .agg(F.max("period_end").alias("period_end"), F.sum("session_count").alias("session_count"))
+def _ordered_spans(reports: DataFrame) -> DataFrame:
+    """Each player's spans of play, with the latest end that their earlier spans have ``reached``.
+
+    Sessions that are in progress at the same full minute overlap, so a plain aggregate merges them before
+    the shuffle. However many devices share an account, its window then sees about one span per minute.
+    """
+    login, logout = F.col("login_time"), F.col("logout_time")
+    spans = (
+        current_sessions(reports)
+        .where(logout > login)
+        .groupBy("user_id", F.least(next_full_minute(login), logout).alias("shared_instant"))
+        .agg(F.min(login).alias("start"), F.max(logout).alias("end"), F.count("*").alias("sessions"))
     )
+    return spans.withColumn("reached", F.max("end").over(rows_before(["user_id"], _SPAN_ORDER)))
 
 
-def _day_pieces(periods: DataFrame, start: date, end: date) -> DataFrame:
-    """Each period's share of each day in range, as the microseconds after midnight where it lies."""
-    first_day = F.greatest(F.to_date("period_start"), F.lit(start))
-    last_day = F.least(F.to_date("period_end"), F.lit(end))
+def _day_pieces(spans: DataFrame, start: date, end: date) -> DataFrame:
+    """Each span's share of each day in range, as the microseconds after midnight where it lies."""
+    first_day = F.greatest(F.to_date("start"), F.lit(start))
+    last_day = F.least(F.to_date("end"), F.lit(end))
     day_start = midnight("metric_date")
     return (
-        periods.where(first_day <= last_day)
+        spans.where(first_day <= last_day)
         .withColumn("metric_date", F.explode(F.sequence(first_day, last_day)))
         .select(
             "metric_date",
-            F.greatest(micros_between(day_start, "period_start"), F.lit(0)).alias("begins"),
-            F.least(micros_between(day_start, "period_end"), F.lit(MICROS_PER_DAY)).alias("ends"),
+            F.greatest(micros_between(day_start, "start"), F.lit(0)).alias("begins"),
+            F.least(micros_between(day_start, "end"), F.lit(MICROS_PER_DAY)).alias("ends"),
         )
         .where(F.col("begins") < F.col("ends"))
     )

@@ -37,7 +37,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         expected = connection.sql(sql)
         columns = [(name, SPARK_TYPES.get(str(kind), kind)) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_rows(result, expected.fetchall())
+        assert_rows(result, expected.fetchall(), data_dir)
 
 
 def assert_same(result: DataFrame, expected: DataFrame) -> None:
@@ -45,12 +45,17 @@ def assert_same(result: DataFrame, expected: DataFrame) -> None:
     assert_rows(result, expected.collect())
 
 
-def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+def assert_rows(result: DataFrame, expected: list[tuple], context: str = "") -> None:
     """The same rows in any order, with doubles equal to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (result.collect(), expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}: {actual[:5]} != {expected[:5]}"
+    assert len(actual) == len(expected), f"{context} {len(actual)} rows, not {len(expected)}: {actual[:5]}"
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"{result.columns}: {got} != {wanted}"
+        assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"{context} {got} != {wanted}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _is_number(value) -> bool:

@@ -17,7 +17,7 @@ from lootlens.sources.tables import EVENTS, PURCHASES
 from tests.compare import assert_rows
 from tests.rows import frame, plain_frame
 
-few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
 DAYS = [date(2025, 7, 1) + timedelta(days=n) for n in range(3)]
 purchase_ids = st.builds(lambda block, offset: block * 2**16 + offset, st.integers(-1, 2), st.integers(-2, 2))

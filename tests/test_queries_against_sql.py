@@ -1,4 +1,9 @@
-"""Every query that has a statement in SQL gives that statement's columns, types and rows."""
+"""Every query that has a statement in SQL gives that statement's columns, types and rows.
+
+None of them may use a cross join or leave the JVM to get there.
+"""
+
+import re
 
 import pytest
 
@@ -22,7 +27,8 @@ from lootlens.queries import (
     sessions,
     sessions_sql,
 )
-from tests.compare import assert_matches_sql
+from lootlens.runtime import concurrently
+from tests.compare import assert_matches_sql, plan_of
 
 STATEMENTS = {
     kpis.daily_game_metrics: kpis_sql.DAILY_GAME_METRICS,
@@ -90,8 +96,11 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["usual_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_statement(spark, query, usual_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, STATEMENTS[query])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+
+    concurrently(spark, check, [usual_dir, awkward_dir, empty_dir])
