@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from lootlens.functions.bitsets import bit_of, member_count, word_of
 from lootlens.functions.dates import month_start
-from lootlens.functions.numbers import from_units, to_units
+from lootlens.functions.numbers import from_units, to_units, total
 from lootlens.functions.text import UNKNOWN, listed_id, listed_ids
 from lootlens.operators.ordered import with_middle_marks
 
 SLOT = ["battle_id", "slot_position"]
 PAIRING = ["pilot_id", "unit_id"]
+PILOT_NAME = "Pilot_%03d"
 
 
 def distinct_synergies(synergies: DataFrame) -> DataFrame:
@@ -160,14 +161,7 @@ def unit_usage_rates(slots: DataFrame, units: DataFrame) -> DataFrame:
 
 def synergy_clear_rates(slots: DataFrame, synergies: DataFrame, units: DataFrame) -> DataFrame:
     """Slots, clear rate and mean bonus by the unit's grade and by how well its pilot suits it."""
-    pairings = (
-        slots.select(*SLOT, *PAIRING, "clear_yn")
-        .distinct()
-        .groupBy(*PAIRING)
-        .agg(F.count("*").alias("slots"), *_outcome_counts())
-        .join(distinct_synergies(synergies), PAIRING, "left")
-        .join(units, "unit_id", "left")
-    )
+    pairings = _fielded_pairings(slots, synergies).join(units, "unit_id", "left")
     suits = F.when(F.isnull("listed_rows"), "none").otherwise(F.coalesce("synergy_grade", F.lit("ungraded")))
     bonus = from_units(F.sum(to_units("bonus_rate") * F.col("slots")))
     with_bonus = F.sum(F.when(F.isnotnull("bonus_rate"), F.col("slots")))
@@ -176,6 +170,36 @@ def synergy_clear_rates(slots: DataFrame, synergies: DataFrame, units: DataFrame
     ).agg(F.sum("slots").alias("slot_count"), _clear_rate(), F.try_divide(bonus, with_bonus).alias("avg_bonus_rate"))
 
 
+def pilot_usage_rates(slots: DataFrame, synergies: DataFrame) -> DataFrame:
+    """Per pilot: their slots, how often they win and fly a unit that suits them, and their usual unit.
+
+    The usual unit is the one flown most, the lower id on a tie. A pilot is named after their id.
+    """
+    usual = F.when(F.isnotnull("unit_id"), F.struct("slots", -F.col("unit_id")))
+    return (
+        _fielded_pairings(slots.where(F.isnotnull("pilot_id")), synergies)
+        .groupBy("pilot_id")
+        .agg(
+            F.format_string(PILOT_NAME, "pilot_id").alias("pilot_name"),
+            F.sum("slots").alias("slot_count"),
+            _clear_rate(),
+            (total(F.when(F.isnotnull("listed_rows"), F.col("slots"))) / F.sum("slots")).alias("synergy_rate"),
+            F.max_by("unit_id", usual).alias("usual_unit_id"),
+        )
+    )
+
+
+def _fielded_pairings(slots: DataFrame, synergies: DataFrame) -> DataFrame:
+    """The ``slots`` and outcomes of each pilot and unit that went into battle together, and their synergy."""
+    return (
+        slots.select(*SLOT, *PAIRING, "clear_yn")
+        .distinct()
+        .groupBy(*PAIRING)
+        .agg(F.count("*").alias("slots"), *_outcome_counts())
+        .join(distinct_synergies(synergies), PAIRING, "left")
+    )
+
+
 def _outcome_counts() -> list[Column]:
     return [F.count_if("clear_yn").alias("wins"), F.count("clear_yn").alias("decided")]
 

@@ -16,11 +16,13 @@ from lootlens.operators.audience import SEGMENT, with_segment
 from lootlens.operators.calendar import last_n_days
 from lootlens.operators.experiments import is_treated
 from lootlens.operators.ordered import rows_before, rows_so_far
-from lootlens.rules import SEED
+from lootlens.rules import GUEST_ACCOUNT, SEED
 
 PLACEBO_SIMULATIONS = 20
 # An estimate is robust if the mean placebo effect stays below this share of it.
 ROBUST_SHARE = 0.2
+# The half-width of a 95% confidence interval, in standard errors.
+NORMAL_95 = 1.959964
 
 _COUNTS = ("control_rows", "control_conversions", "treated_rows", "treated_conversions")
 
@@ -52,6 +54,35 @@ def average_treatment_effect(marketing: DataFrame, as_of: date, n_days: int) ->
     return tested.withColumn("p_value", student_t_p_value(F.col("t_statistic"), degrees))
 
 
+def player_level_effect(marketing: DataFrame, as_of: date, n_days: int) -> DataFrame:
+    """The effect among signed-in players, with a standard error that is clustered by player.
+
+    Arms are assigned to players and not to impressions, and one player's impressions are not independent,
+    so the plain t-test can overstate the evidence. There is no row unless both groups occur.
+    """
+    signed_in = marketing.where(F.col("user_id") != GUEST_ACCOUNT)
+    # Players with the same four counts have the same influence, so the two passes below share few rows.
+    kinds = outcome_counts(signed_in, as_of, n_days, "user_id").groupBy(*_COUNTS).agg(F.count("*").alias("players"))
+    totals = kinds.agg(F.struct(*(F.sum(F.col("players") * F.col(name)).alias(name) for name in _COUNTS)))
+
+    def rate(group: str) -> Column:
+        return F.try_divide(f"totals.{group}_conversions", f"totals.{group}_rows")
+
+    def influence(group: str) -> Column:
+        surprise = F.col(f"{group}_conversions") - rate(group) * F.col(f"{group}_rows")
+        return F.try_divide(surprise, f"totals.{group}_rows")
+
+    estimate = kinds.withColumn("totals", totals.scalar()).agg(
+        F.sum("players").alias("players"),
+        F.max(rate("treated") - rate("control")).alias("ate"),
+        F.sqrt(F.sum(F.col("players") * F.pow(influence("treated") - influence("control"), 2))).alias("std_error"),
+    )
+    margin = NORMAL_95 * F.col("std_error")
+    return estimate.where(F.isnotnull("ate")).withColumns(
+        {"ci_low": F.col("ate") - margin, "ci_high": F.col("ate") + margin}
+    )
+
+
 def effect_by_segment(marketing: DataFrame, users: DataFrame, as_of: date, n_days: int) -> DataFrame:
     """Both arms' counts and the effect, per country and device. It is null where an arm has no rows."""
     segments = (

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlens.functions.numbers import total
+from lootlens.functions.numbers import from_units, total
 from lootlens.functions.text import trimmed_or_null
-from lootlens.operators.calendar import on_calendar
+from lootlens.operators.calendar import on_calendar, pack_days, unpack_days
 from lootlens.operators.frames import stacked
+from lootlens.operators.payments import paid_cents
 from lootlens.rules import DRAW_COSTS, MIN_PICKUP_CANDIDATES, PICKUP_DRAW_TYPE, PICKUP_GRADES
 
 HOLDING = ["user_id", "unit_id"]
@@ -139,5 +140,32 @@ def pickup_draw_attribution(pickups: DataFrame, draws: DataFrame, start: date, e
     )
 
 
+def pickup_revenue_lift(pickups: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per pickup: revenue per active player-day while it ran, and its lift over the whole history's."""
+    days = (
+        stacked(
+            unpack_days(pack_days(events, "event_date"), "gacha_date").select("gacha_date", F.lit(1).alias("players")),
+            purchases.select(F.col("purchase_date").alias("gacha_date"), paid_cents().alias("cents")),
+        )
+        .groupBy("gacha_date")
+        .agg(total("players").alias("players"), total("cents").alias("cents"))
+    )
+    revenue, player_days, everything = from_units(total("cents")), total("players"), Window.partitionBy()
+    # This window has no partition key, but it only sees one row per day.
+    usual = F.try_divide(from_units(F.sum("cents").over(everything)), F.sum("players").over(everything))
+    during = (
+        active_pickups(pickups)
+        .join(days.withColumn("usual", usual), "gacha_date")
+        .groupBy("event_id")
+        .agg(
+            player_days.alias("player_days"),
+            revenue.alias("revenue"),
+            F.try_divide(revenue, player_days).alias("revenue_per_player_day"),
+            (100 * F.try_divide(revenue, player_days * F.max("usual")) - 100).alias("lift_pct"),
+        )
+    )
+    return pickups.select("event_id", "unit_id").join(during, "event_id", "left").fillna(0, ["player_days", "revenue"])
+
+
 def _event_draws(draws: DataFrame) -> DataFrame:
     return draws.where(F.col("gacha_type") == PICKUP_DRAW_TYPE)

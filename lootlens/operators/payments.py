@@ -1,17 +1,22 @@
 """The payment ledger and what players spend."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.functions.numbers import CENTS, from_units, or_zero, rounded_ratio, to_units, total
+from lootlens.functions.numbers import CENTS, from_units, or_zero, rounded_ratio, to_units, total, whole_ratio
 from lootlens.operators.calendar import last_n_days
 from lootlens.operators.frames import stacked
 from lootlens.operators.ordered import RunningSum, rows_before, rows_so_far, running_sums
 
+TOP_PERCENTS = (1, 5, 10, 25, 50, 100)
+
 # Purchase ids are unique, so the ids that differ only in this many low bits are at most 65,536 rows.
 _ID_BLOCK_BITS = 16
+# A block of lifetime spends spans one part in this many of their size.
+_SPEND_BLOCK_STEPS = 100
 
 
 def paid_cents() -> Column:
@@ -102,3 +107,40 @@ def category_revenue(purchases: DataFrame, as_of: date, n_days: int) -> DataFram
     overall = categories.agg(F.sum("total_revenue")).scalar()
     shares = categories.withColumn("revenue_share", F.try_divide("total_revenue", overall))
     return shares.orderBy(F.desc("total_revenue"))
+
+
+def revenue_concentration(purchases: DataFrame, percents: Sequence[int] = TOP_PERCENTS) -> DataFrame:
+    """What the top percents of payers by lifetime spend bring in, and the least that one of them spent.
+
+    A tier's size is rounded up. Payers who spent the same are interchangeable, so the exact result only
+    needs the number of payers at each spend, ranked in blocks.
+    """
+    spends = (
+        purchases.groupBy("user_id")
+        .agg(total(paid_cents()).alias("cents"))
+        .groupBy("cents")
+        .agg(F.count("*").alias("tied"))
+    )
+    everyone = spends.agg(F.struct(F.sum("tied").alias("payers"), F.sum(F.col("tied") * F.col("cents")).alias("cents")))
+    magnitude = F.signum("cents") * F.floor(F.log1p(F.abs("cents")) * _SPEND_BLOCK_STEPS + 1)
+    ranked = running_sums(
+        spends.withColumns({"block": -magnitude.cast("long"), "falling": -F.col("cents")}),
+        block=["block"],
+        order=["falling"],
+        sums={"through": RunningSum(F.col("tied"), per=[])},
+    )
+    tier_size = whole_ratio(F.col("everyone.payers") * F.col("top_pct") + 99, 100)
+    in_tier = F.least("tied", tier_size - (F.col("through") - F.col("tied")))
+    cents = F.sum(in_tier * F.col("cents"))
+    return (
+        ranked.withColumn("everyone", everyone.scalar())
+        .withColumn("top_pct", F.explode(F.lit(list(percents)).cast("array<bigint>")))
+        .where(in_tier > 0)
+        .groupBy("top_pct")
+        .agg(
+            F.sum(in_tier).alias("payers"),
+            from_units(F.min("cents")).alias("min_spend"),
+            from_units(cents).alias("revenue"),
+            F.try_divide(cents, F.max("everyone.cents")).alias("revenue_share"),
+        )
+    )

@@ -1,7 +1,7 @@
 """Monthly cohorts: who comes back, who starts paying, and what they bring in."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from lootlens.functions.dates import month_label
 from lootlens.functions.numbers import from_units, rounded_ratio, to_units, total
 from lootlens.functions.text import segment_label
-from lootlens.operators.calendar import pack_days, unpack_days
+from lootlens.operators.calendar import pack_days, player_days, unpack_days
+from lootlens.operators.features import is_churned
 from lootlens.operators.frames import stacked
-from lootlens.operators.ordered import with_middle_marks
+from lootlens.operators.ordered import rows_so_far, with_middle_marks
 from lootlens.operators.payments import paid_cents
 
 # The days after a player's first activity, both ends included, in which a visit counts as a return.
 RETURN_BANDS = {"day1": (1, 2), "day7": (6, 8), "day30": (28, 32)}
 CURVE_DAYS = 30
 PAYBACK_DAYS = 30
+PLAYER_MOVES = ("new", "retained", "returned", "lapsed")
 
 
 def cohort_retention(events: DataFrame, bands: Mapping[str, tuple[int, int]] = RETURN_BANDS) -> DataFrame:
@@ -70,6 +72,59 @@ def signup_retention_curve(
     )
 
 
+def weekly_player_flow(events: DataFrame, last_day: date) -> DataFrame:
+    """Per week from Monday: its players as new, retained or returned, and last week's who have lapsed.
+
+    The change in active players from week to week is new plus returned minus lapsed. The week that holds
+    ``last_day`` counts only the days up to it.
+    """
+    this_week = last_day - timedelta(days=last_day.weekday())
+    in_order = Window.partitionBy("user_id").orderBy("day")
+    days_since_previous = F.datediff("day", F.lag("day").over(in_order))
+    weeks = player_days(events.where(F.col("event_date") <= last_day), F.trunc("event_date", "week")).select(
+        "day",
+        F.when(days_since_previous == 7, "retained").when(days_since_previous > 7, "returned").alias("arrival"),
+        F.datediff(F.lead("day").over(in_order), "day").eqNullSafe(7).alias("stays"),
+    )
+    moves = F.array(
+        F.struct(F.col("day").alias("week_start"), F.coalesce("arrival", F.lit("new")).alias("move")),
+        F.struct(F.date_add("day", 7).alias("week_start"), F.when(~F.col("stays"), "lapsed").alias("move")),
+    )
+    return (
+        weeks.select(F.inline(moves))
+        .where(F.isnotnull("move") & (F.col("week_start") <= this_week))
+        .groupBy("week_start")
+        .agg(
+            F.count_if(F.col("move") != "lapsed").alias("active_users"),
+            *(F.count_if(F.col("move") == move).alias(f"{move}_users") for move in PLAYER_MOVES),
+        )
+    )
+
+
+def cohort_survival(events: DataFrame, as_of: date) -> DataFrame:
+    """Per month of first activity, the Kaplan-Meier share of players who outlast each lifetime.
+
+    A lifetime is the days from a player's first activity to their last. Players who have not churned are
+    censored there, so that young cohorts do not look worse than old ones merely for being young.
+    """
+    lifetimes = (
+        events.groupBy("user_id")
+        .agg(
+            month_label(F.min("event_date")).alias("cohort"),
+            F.datediff(F.max("event_date"), F.min("event_date")).cast("long").alias("lifetime_days"),
+            is_churned(F.max("event_date"), as_of),
+        )
+        .groupBy("cohort", "lifetime_days")
+        .agg(F.sum("is_churned").alias("churned_users"), F.sum(1 - F.col("is_churned")).alias("censored_users"))
+    )
+    this_long_or_longer = Window.partitionBy("cohort").orderBy(F.desc("lifetime_days"))
+    at_risk = F.sum(F.col("churned_users") + F.col("censored_users")).over(this_long_or_longer)
+    survival = F.product(1 - F.col("churned_users") / F.col("users_at_risk"))
+    return lifetimes.withColumn("users_at_risk", at_risk).withColumn(
+        "survival_rate", survival.over(rows_so_far(["cohort"], ["lifetime_days"]))
+    )
+
+
 def cohort_payback(users: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per signup month and channel: what the signups cost, and what they paid in 30 days and in all."""
     pay_days = purchases.groupBy("user_id", "purchase_date").agg(total(paid_cents()).alias("cents"))

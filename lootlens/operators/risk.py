@@ -14,6 +14,7 @@ from lootlens.rules import HIGH_RISK, MEDIUM_RISK
 SCORE = "churn_risk_score"
 SCORE_PLACES = 4
 HISTOGRAM_BINS = 40
+CALIBRATION_BINS = 10
 TOP_USERS = 20
 SCATTER_POINTS = 3000
 
@@ -25,6 +26,13 @@ def risk_level(score: Column | str = SCORE) -> Column:
     return level.alias("risk_level")
 
 
+def score_bin(bins: int) -> Column:
+    """A churn score's place among equal bins of 0 to 1, from 1. A score on an edge is in the upper bin."""
+    steps = 10**SCORE_PLACES
+    clipped = F.greatest(F.least(SCORE, F.lit(1.0)), F.lit(0.0))
+    return F.least(whole_ratio(to_units(clipped, steps) * bins, steps) + 1, F.lit(bins)).alias("score_bin")
+
+
 def risk_overview(players: DataFrame) -> DataFrame:
     """The number of players, those at high risk, and the mean score and spend; no row without players."""
     size, high = F.count("*"), F.count_if(F.col(SCORE) >= HIGH_RISK)
@@ -48,14 +56,17 @@ def risk_segments(players: DataFrame) -> DataFrame:
 
 
 def risk_histogram(players: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Scored players per risk level and equal score bin, from 1. A score on an edge is in the upper bin."""
-    steps = 10**SCORE_PLACES
-    clipped = F.greatest(F.least(SCORE, F.lit(1.0)), F.lit(0.0))
-    score_bin = F.least(whole_ratio(to_units(clipped, steps) * bins, steps) + 1, F.lit(bins))
+    """Scored players per score bin and risk level."""
+    scored = players.where(F.isnotnull(SCORE))
+    return scored.groupBy(score_bin(bins), risk_level()).agg(F.count("*").alias("user_count"))
+
+
+def score_calibration(labelled: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per score bin, the mean score beside the share who did churn. In a true probability they agree."""
     return (
-        players.where(F.isnotnull(SCORE))
-        .groupBy(score_bin.alias("score_bin"), risk_level())
-        .agg(F.count("*").alias("user_count"))
+        labelled.where(F.isnotnull(SCORE))
+        .groupBy(score_bin(bins))
+        .agg(F.count("*").alias("user_count"), F.avg(SCORE).alias("avg_score"), F.avg("is_churned").alias("churn_rate"))
     )
 
 

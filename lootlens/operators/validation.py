@@ -1,13 +1,15 @@
-"""The game's rules for log rows."""
+"""The game's rules for log rows, and how late those rows arrive."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlens.functions.dates import add_minutes
+from lootlens.operators.frames import stacked
 from lootlens.operators.gacha import list_cost
+from lootlens.operators.ordered import rows_so_far
 from lootlens.rules import PRICES
 from lootlens.runtime import checkpointed
 from lootlens.sources.tables import BATTLES, DRAWS, MARKETING, PURCHASES, SESSIONS, UNITS, USERS, Table
@@ -94,6 +96,24 @@ def failing_rows(
     return failing.select(*rows.columns, F.array_compact(F.array(*verdicts)).alias("failed_rules"))
 
 
+def delivery_lateness(logs: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per log and number of days late: its rows, and the share of the log that has arrived by then.
+
+    It shows how long a day's figures keep changing. Rows dated after their delivery count as early.
+    """
+    delays = [
+        rows.select(F.lit(log.name).alias("table_name"), F.datediff("load_date", log.own_day).alias("days_late"))
+        for log, rows in logs.items()
+    ]
+    arrived = F.sum("row_count").over(rows_so_far(["table_name"], ["days_late"]))
+    return (
+        stacked(*delays)
+        .groupBy("table_name", F.col("days_late").cast("long").alias("days_late"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_arrived", arrived / F.sum("row_count").over(Window.partitionBy("table_name")))
+    )
+
+
 def _mark_unlisted(rows: DataFrame, log: DataFrame, keys: DataFrame, mark: str, max_bytes: int) -> DataFrame:
     """Add ``mark`` to the rows whose value is not among ``keys``, leaving it null on the others.
 

@@ -43,3 +43,8 @@ def unit_usage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def synergy_clear_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether pilots paired with a unit that suits them win more often, by unit grade and synergy grade."""
     return battles.synergy_clear_rates(*read_exports(spark, data_dir, SLOTS, SYNERGIES, UNITS))
+
+
+def pilot_usage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pilot flies, wins and gets a unit that suits them, and which unit they fly most."""
+    return battles.pilot_usage_rates(*read_exports(spark, data_dir, SLOTS, SYNERGIES))

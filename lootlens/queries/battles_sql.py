@@ -62,3 +62,12 @@ SELECT coalesce(u.unit_grade, 'unknown') AS unit_grade,
 FROM {_SLOTS} LEFT JOIN ({DISTINCT_SYNERGIES}) s USING (pilot_id, unit_id) LEFT JOIN unit_stats u USING (unit_id)
 GROUP BY 1, 2
 """
+
+PILOT_USAGE_RATES = f"""
+WITH slots AS (SELECT * FROM {_SLOTS} LEFT JOIN ({DISTINCT_SYNERGIES}) USING (pilot_id, unit_id))
+SELECT pilot_id, printf('Pilot_%03d', pilot_id) AS pilot_name, count(*) AS slot_count,
+    avg(CAST(clear_yn AS INT)) AS clear_rate, count(listed_rows) / count(*) AS synergy_rate,
+    (SELECT unit_id FROM slots o WHERE o.pilot_id = s.pilot_id AND unit_id IS NOT NULL
+     GROUP BY unit_id ORDER BY count(*) DESC, unit_id LIMIT 1) AS usual_unit_id
+FROM slots s WHERE pilot_id IS NOT NULL GROUP BY pilot_id
+"""

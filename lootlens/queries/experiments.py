@@ -39,6 +39,11 @@ def ab_placebo_refutation(spark: SparkSession, data_dir: str, period: Period = D
     return causal.placebo_refutation(*read_exports(spark, data_dir, MARKETING), period.as_of, period.range_days)
 
 
+def ab_player_level_effect(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The treatment effect among signed-in players, with an interval that allows for repeated showings."""
+    return causal.player_level_effect(*read_exports(spark, data_dir, MARKETING), period.as_of, period.range_days)
+
+
 def ab_effect_by_segment(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The larger reward's effect on conversion in each country and on each kind of device."""
     marketing, users = read_exports(spark, data_dir, MARKETING, USERS)

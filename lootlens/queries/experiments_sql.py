@@ -127,3 +127,16 @@ SELECT ab_group, count(*) AS user_count, {count_if("played")} AS active_users, {
     stddev_samp(spend) / sqrt(count(*)) AS revenue_std_error
 FROM players GROUP BY ab_group
 """
+
+AB_PLAYER_LEVEL_EFFECT = f"""
+WITH observations AS (
+    SELECT user_id, arm, CAST(conversion_yn AS INT) AS outcome,
+        if(arm = 'B', 1, -1) / count(*) OVER (PARTITION BY arm) AS leverage,
+        outcome - avg(outcome) OVER (PARTITION BY arm) AS residual
+    FROM {IMPRESSIONS} WHERE campaign_date >= {RANGE_START} AND conversion_yn IS NOT NULL AND user_id <> 'U000000'
+)
+SELECT count(*) AS players, sum(effect) AS ate, sqrt(sum(score * score)) AS std_error,
+    ate - 1.959964 * std_error AS ci_low, ate + 1.959964 * std_error AS ci_high
+FROM (SELECT sum(leverage * outcome) AS effect, sum(leverage * residual) AS score FROM observations GROUP BY user_id)
+HAVING (SELECT count(DISTINCT arm) FROM observations) = 2
+"""

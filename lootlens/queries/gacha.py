@@ -7,7 +7,7 @@ from lootlens.period import DEFAULT_PERIOD, Period
 from lootlens.plans.maintenance import build_inventory
 from lootlens.sources.exports import Exports, read_exports
 from lootlens.sources.store import Store
-from lootlens.sources.tables import DRAWS, INVENTORY, PICKUP_TOTALS, PICKUPS, UNITS
+from lootlens.sources.tables import DRAWS, EVENTS, INVENTORY, PICKUP_TOTALS, PICKUPS, PURCHASES, UNITS
 
 
 def unit_inventory_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -42,3 +42,8 @@ def pickup_totals(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Store the pickup calendar with each pickup's draws and distinct players filled in."""
     totals = gacha.pickup_totals(*read_exports(spark, data_dir, PICKUPS, DRAWS))
     return Store(spark, store_dir).write(PICKUP_TOTALS, totals)
+
+
+def pickup_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pickups earned more per active player and day than the game usually does."""
+    return gacha.pickup_revenue_lift(*read_exports(spark, data_dir, PICKUPS, EVENTS, PURCHASES))

@@ -1,6 +1,6 @@
 """The draw, inventory and pickup queries in DuckDB SQL."""
 
-from lootlens.queries.shared_sql import CALENDAR
+from lootlens.queries.shared_sql import AMOUNT, CALENDAR
 
 UNIT_INVENTORY = """
 SELECT user_id, result_unit_id AS unit_id, min(gacha_date) AS acquired_date,
@@ -60,3 +60,18 @@ FROM gacha_event_log
 LEFT JOIN gacha_history ON gacha_type = 'event' AND gacha_date BETWEEN event_start_date AND event_end_date
 GROUP BY 1, 2, 3, 4
 """
+
+PICKUP_REVENUE_LIFT = f"""
+WITH visits AS (SELECT DISTINCT user_id, event_date FROM game_events),
+pickups AS (
+    SELECT event_id, unit_id,
+        (SELECT count(*) FROM visits WHERE event_date BETWEEN event_start_date AND event_end_date) AS player_days,
+        (SELECT CAST(coalesce(sum({AMOUNT}), 0) AS DOUBLE) FROM purchases
+         WHERE purchase_date BETWEEN event_start_date AND event_end_date) AS revenue,
+        (SELECT sum({AMOUNT}) FROM purchases) / (SELECT nullif(count(*), 0) FROM visits) AS usual
+    FROM gacha_event_log
+)
+SELECT * EXCLUDE (usual), revenue / nullif(player_days, 0) AS revenue_per_player_day,
+    100 * (revenue_per_player_day / nullif(usual, 0) - 1) AS lift_pct
+FROM pickups
+"""

@@ -1,12 +1,14 @@
-"""Whole jobs, run straight from the exported tables."""
+"""Whole jobs and checks of the logs, run straight from the exported tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lootlens.operators import validation
 from lootlens.period import DEFAULT_PERIOD, Period
 from lootlens.plans import dashboard, model_refresh, publish, quarantine, refresh
 from lootlens.sources.adhoc import run_sql
 from lootlens.sources.exports import Exports
 from lootlens.sources.store import Store
+from lootlens.sources.tables import LOGS
 from lootlens.sources.warehouse import Warehouse
 
 TOP_SPENDERS = """
@@ -38,6 +40,11 @@ def validate_logs(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return quarantine.validate_logs(Exports(spark, data_dir), Store(spark, store_dir))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each log's rows are delivered, which tells how soon a day's figures can be trusted."""
+    return validation.delivery_lateness({log: Exports(spark, data_dir).read(log) for log in LOGS})
+
+
 def dashboard_reports(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None
 ) -> DataFrame:

@@ -51,6 +51,14 @@ RULE_FAILURES = " UNION ALL ".join(
     for table, rule, condition in _RULES
 )
 
+DELIVERY_LATENESS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, days_late, count(*) AS row_count, max(arrived) AS share_arrived
+        FROM (SELECT load_date - CAST({day} AS DATE) AS days_late, cume_dist() OVER (ORDER BY days_late) AS arrived
+              FROM {name})
+        GROUP BY days_late"""
+    for name, day in LOG_DAYS.items()
+)
+
 DASHBOARD_REPORTS = {
     "kpi_cards": kpis_sql.KPI_CARDS,
     "kpi_trend": kpis_sql.KPI_TREND,

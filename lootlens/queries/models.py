@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lootlens.models import backtest, dataset, explain, metrics, scoring, training
 from lootlens.models.registry import Registry
 from lootlens.models.tasks import CHURN, DEFAULT_CANDIDATE, LTV, Task
-from lootlens.operators import features
+from lootlens.operators import features, risk
 from lootlens.period import DEFAULT_PERIOD, Period
 from lootlens.rules import CHURN_DAYS
 from lootlens.runtime import work_folder
@@ -53,6 +53,11 @@ def churn_score_metrics(spark: SparkSession, data_dir: str, period: Period = DEF
     return metrics.classification_metrics(scores, "churn_risk_score", CHURN.label)
 
 
+def churn_score_calibration(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Whether the provisional churn score can be read as a probability: its bins against true churn."""
+    return risk.score_calibration(features.provisional_scores(*read_exports(spark, data_dir, EVENTS), period.as_of))
+
+
 def ltv_baseline_champion(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Evaluate two lifetime-value predictions that need no model, record both runs and name the better."""
     return training.compare_ltv_baselines(ltv_features(spark, data_dir), Store(spark, store_dir))

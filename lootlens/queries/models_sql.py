@@ -2,7 +2,7 @@
 
 from lootlens.queries.players_sql import PURCHASE_LEDGER, USER_DAILY_SNAPSHOT
 from lootlens.queries.risk_sql import LATEST_PLAYER_STATE
-from lootlens.queries.shared_sql import AMOUNT, CHURN_DAY, LAST_DAY, count_if
+from lootlens.queries.shared_sql import AMOUNT, CHURN_DAY, LAST_DAY, count_if, money
 
 _SNAPSHOT_PEAKS = f"""(
     SELECT user_id, count(*) AS days, max(level) AS max_level,
@@ -66,6 +66,13 @@ SELECT p + n AS user_count, tp AS true_positives, fp AS false_positives, p - tp
 FROM counts
 """
 
+CHURN_SCORE_CALIBRATION = f"""
+SELECT CAST(least(greatest(floor({money("churn_risk_score")} * 10) + 1, 1), 10) AS BIGINT) AS score_bin,
+    count(*) AS user_count, avg(churn_risk_score) AS avg_score,
+    avg(CAST(snapshot_date < {CHURN_DAY} AS INT)) AS churn_rate
+FROM ({LATEST_PLAYER_STATE}) WHERE churn_risk_score IS NOT NULL GROUP BY 1
+"""
+
 LTV_BASELINES = f"""
 WITH payers AS (SELECT * FROM ({LTV_FEATURES}) WHERE max_level IS NOT NULL AND ltv_30d > 0),
 errors AS (

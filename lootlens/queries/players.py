@@ -53,6 +53,21 @@ def signup_retention_curve(spark: SparkSession, data_dir: str, period: Period =
     return retention.signup_retention_curve(*read_exports(spark, data_dir, USERS, EVENTS), period.last_day)
 
 
+def weekly_player_flow(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Explain each week's change in active players by new, retained, returned and lapsed players."""
+    return retention.weekly_player_flow(*read_exports(spark, data_dir, EVENTS), period.last_day)
+
+
+def cohort_survival(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """How long each monthly cohort keeps playing, allowing for players who have not left yet."""
+    return retention.cohort_survival(*read_exports(spark, data_dir, EVENTS), period.as_of)
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of all revenue rests on the top 1, 5, 10, 25 and 50 percent of payers."""
+    return payments.revenue_concentration(*read_exports(spark, data_dir, PURCHASES))
+
+
 def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each channel's monthly signups cost, and what they paid in their first 30 days and overall."""
     return retention.cohort_payback(*read_exports(spark, data_dir, USERS, PURCHASES))

@@ -110,3 +110,46 @@ LEFT JOIN ledger one ON one.user_id = u.user_id AND one.payment_count = 1
 LEFT JOIN ledger two ON two.user_id = u.user_id AND two.payment_count = 2
 GROUP BY 1
 """
+
+WEEKLY_PLAYER_FLOW = f"""
+WITH weeks AS (
+    SELECT *, week = min(week) OVER (PARTITION BY user_id) AS is_first
+    FROM (
+        SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+        FROM game_events WHERE event_date <= {LAST_DAY}
+    )
+)
+SELECT coalesce(now.week, prior.week + 7) AS week_start, count(now.week) AS active_users,
+    {count_if("now.is_first")} AS new_users, count(now.week - prior.week) AS retained_users,
+    {count_if("prior.week IS NULL AND NOT now.is_first")} AS returned_users,
+    {count_if("now.week IS NULL")} AS lapsed_users
+FROM weeks now FULL JOIN weeks prior ON prior.user_id = now.user_id AND prior.week + 7 = now.week
+WHERE week_start <= {LAST_DAY} GROUP BY 1
+"""
+
+COHORT_SURVIVAL = f"""
+WITH players AS (
+    SELECT strftime(min(event_date), '%Y-%m') AS cohort, max(event_date) - min(event_date) AS lifetime_days,
+        max(event_date) < {CHURN_DAY} AS churned
+    FROM game_events GROUP BY user_id
+), steps AS (
+    SELECT cohort, lifetime_days, {count_if("churned")} AS churned_users, {count_if("NOT churned")} AS censored_users,
+        (SELECT count(*) FROM players o WHERE o.cohort = p.cohort AND o.lifetime_days >= p.lifetime_days)
+            AS users_at_risk
+    FROM players p GROUP BY cohort, lifetime_days
+)
+SELECT *, product(1 - churned_users / users_at_risk) OVER (PARTITION BY cohort ORDER BY lifetime_days) AS survival_rate
+FROM steps
+"""
+
+REVENUE_CONCENTRATION = f"""
+WITH payers AS (
+    SELECT spend, row_number() OVER (ORDER BY spend DESC) AS place, count(*) OVER () AS everyone,
+        sum(spend) OVER () AS overall
+    FROM (SELECT coalesce(sum({AMOUNT}), 0) AS spend FROM purchases GROUP BY user_id)
+)
+SELECT top_pct, count(*) AS payers, CAST(min(spend) AS DOUBLE) AS min_spend, CAST(sum(spend) AS DOUBLE) AS revenue,
+    revenue / nullif(max(overall), 0) AS revenue_share
+FROM (SELECT *, CAST(unnest([1, 5, 10, 25, 50, 100]) AS BIGINT) AS top_pct FROM payers)
+WHERE (place - 1) * 100 < everyone * top_pct GROUP BY top_pct
+"""

@@ -1,5 +1,8 @@
 """The game's fixed values: grades, prices, the experiment's reward and what counts as churn."""
 
+# The account that all devices share until someone signs in.
+GUEST_ACCOUNT = "U000000"
+
 # Unit grades from common to rare, and those that a pickup may feature.
 GRADES = ("N", "R", "SR", "SSR")
 PICKUP_GRADES = ("SR", "SSR")

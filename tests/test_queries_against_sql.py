@@ -48,6 +48,9 @@ STATEMENTS = {
     players.eligible_payers: players_sql.ELIGIBLE_PAYERS,
     players.cohort_retention: players_sql.COHORT_RETENTION,
     players.signup_retention_curve: players_sql.SIGNUP_RETENTION_CURVE,
+    players.weekly_player_flow: players_sql.WEEKLY_PLAYER_FLOW,
+    players.cohort_survival: players_sql.COHORT_SURVIVAL,
+    players.revenue_concentration: players_sql.REVENUE_CONCENTRATION,
     players.cohort_payback: players_sql.COHORT_PAYBACK,
     players.first_purchase_conversion: players_sql.FIRST_PURCHASE_CONVERSION,
     risk.risk_overview: risk_sql.RISK_OVERVIEW,
@@ -60,6 +63,7 @@ STATEMENTS = {
     experiments.ab_chi_square: experiments_sql.AB_CHI_SQUARE,
     experiments.ab_revenue_impact: experiments_sql.AB_REVENUE_IMPACT,
     experiments.ab_treatment_effect: experiments_sql.AB_TREATMENT_EFFECT,
+    experiments.ab_player_level_effect: experiments_sql.AB_PLAYER_LEVEL_EFFECT,
     experiments.ab_effect_by_segment: experiments_sql.AB_EFFECT_BY_SEGMENT,
     experiments.ab_daily_significance: experiments_sql.AB_DAILY_SIGNIFICANCE,
     experiments.ab_assignment_audit: experiments_sql.AB_ASSIGNMENT_AUDIT,
@@ -77,6 +81,7 @@ STATEMENTS = {
     gacha.pickup_candidates: gacha_sql.PICKUP_CANDIDATES,
     gacha.pickup_draw_attribution: gacha_sql.PICKUP_DRAW_ATTRIBUTION,
     gacha.pickup_totals: gacha_sql.PICKUP_TOTALS,
+    gacha.pickup_revenue_lift: gacha_sql.PICKUP_REVENUE_LIFT,
     battles.distinct_synergies: battles_sql.DISTINCT_SYNERGIES,
     battles.party_slots: battles_sql.PARTY_SLOTS,
     battles.party_composition: battles_sql.PARTY_COMPOSITION,
@@ -84,14 +89,17 @@ STATEMENTS = {
     battles.stage_difficulty: battles_sql.STAGE_DIFFICULTY,
     battles.unit_usage_rates: battles_sql.UNIT_USAGE_RATES,
     battles.synergy_clear_rates: battles_sql.SYNERGY_CLEAR_RATES,
+    battles.pilot_usage_rates: battles_sql.PILOT_USAGE_RATES,
     jobs.backfill_refresh: jobs_sql.STORE_CONTENTS,
     jobs.dashboard_reports: jobs_sql.REPORT_SIZES,
     jobs.validate_logs: jobs_sql.RULE_FAILURES,
+    jobs.delivery_lateness: jobs_sql.DELIVERY_LATENESS,
     jobs.adhoc_sql: jobs_sql.TOP_SPENDERS,
     models.churn_features: models_sql.CHURN_FEATURES,
     models.ltv_features: models_sql.LTV_FEATURES,
     models.player_features_at_cutoff: models_sql.PLAYER_FEATURES_AT_CUTOFF,
     models.churn_score_metrics: models_sql.CHURN_SCORE_METRICS,
+    models.churn_score_calibration: models_sql.CHURN_SCORE_CALIBRATION,
     models.ltv_baseline_champion: models_sql.LTV_BASELINES,
 }
 
