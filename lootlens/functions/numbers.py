@@ -36,11 +36,6 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
-def share_true(flag: Column | str) -> Column:
-    """The aggregate share of true among the flags that are not null."""
-    return F.try_divide(F.count_if(flag), F.count(flag))
-
-
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """The quotient of two whole numbers with halves rounded away from zero; null for a zero divisor.
 

@@ -14,19 +14,20 @@ def usable_rows(task: Task, features: DataFrame) -> DataFrame:
     return complete if task.classifies else complete.where(F.col(task.label) > 0)
 
 
-def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add ``weight``: 1 for negatives, and for positives whatever makes both classes weigh the same."""
+def balanced_split(rows: DataFrame, label: str) -> DataFrame:
+    """Add a ``weight`` that makes both classes weigh the same (1 for negatives), and a stratified ``split``."""
     positive = F.col(label) == 1
     balance = rows.agg(F.count_if(~positive) / F.greatest(F.count_if(positive), F.lit(1))).scalar()
-    return rows.withColumn("weight", F.when(positive, balance).otherwise(1.0))
+    weighted = rows.withColumn("weight", F.when(positive, balance).otherwise(1.0))
+    return train_test_split(weighted, "user_id", stratify=label)
 
 
 def training_split(task: Task, features: DataFrame) -> DataFrame:
     """The usable rows with their ``weight`` and ``split``: a random fifth is held out, of each class."""
     rows = usable_rows(task, features)
-    if not task.classifies:
-        return train_test_split(rows.withColumn("weight", F.lit(1.0)), "user_id")
-    return train_test_split(with_class_weights(rows, task.label), "user_id", stratify=task.label)
+    if task.classifies:
+        return balanced_split(rows, task.label)
+    return train_test_split(rows.withColumn("weight", F.lit(1.0)), "user_id")
 
 
 def with_vectors(task: Task, rows: DataFrame) -> DataFrame:

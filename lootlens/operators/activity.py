@@ -73,7 +73,7 @@ def login_streaks(reports: DataFrame, last_day: date) -> DataFrame:
 def refresh_last_login(
     users: DataFrame, reports: DataFrame, day: date, recent_days: int | None = RECENT_LOGIN_DAYS
 ) -> DataFrame:
-    """Move ``last_login_date`` up to ``day`` for players who logged in on it, and mark them ``updated``.
+    """Move ``last_login_date`` up to ``day`` for players who logged in on it.
 
     Only players last seen in the ``recent_days`` before are updated. With None, so is everyone whose
     stored date is earlier or missing. No date ever moves back.
@@ -84,10 +84,9 @@ def refresh_last_login(
         due = stored.isNull() | (stored < day)
     else:
         due = stored.between(day - timedelta(days=recent_days), day - timedelta(days=1))
-    updated = F.coalesce(due & F.col("_visited"), F.lit(False))
     return (
         users.join(visitors.distinct(), "user_id", "left")
-        .withColumns({"last_login_date": F.when(updated, F.lit(day)).otherwise(stored), "updated": updated})
+        .withColumn("last_login_date", F.when(due & F.col("_visited"), F.lit(day)).otherwise(stored))
         .drop("_visited")
     )
 

@@ -54,6 +54,15 @@ def churn_features(
     )
 
 
+def churn_labels(events: DataFrame, as_of: date) -> DataFrame:
+    """Just the label of each player whose :func:`churn_features` would be complete, in one small aggregate."""
+    needed = ("level", "playtime_minutes", "session_count", "consecutive_login_days")
+    players = events.groupBy("user_id").agg(
+        is_churned(F.max("event_date"), as_of), (F.least(*map(F.count, needed)) > 0).alias("complete")
+    )
+    return players.where("complete").drop("complete")
+
+
 def ltv_features(events: DataFrame, purchases: DataFrame, fanout: bool = True) -> DataFrame:
     """The lifetime-value model's features and target for every player with activity.
 

@@ -75,9 +75,10 @@ def update_last_logins(store: Store, reports: DataFrame, day: date, signups: Dat
     users = store.read(USERS)
     if signups is not None:
         users = users.unionByName(signups.join(users, "user_id", "left_anti"))
-    refreshed = refresh_last_login(users, reports, day)
-    store[USERS].replace(refreshed)
-    return refreshed
+    stored = store.write(USERS, refresh_last_login(users, reports, day))
+    before = users.select("user_id", F.col("last_login_date").alias("_before"))
+    updated = ~F.col("last_login_date").eqNullSafe(F.col("_before"))
+    return stored.join(before, "user_id").select(*stored.columns, updated.alias("updated"))
 
 
 def add_payments(store: Store, payments: DataFrame) -> None:

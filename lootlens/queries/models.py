@@ -43,8 +43,8 @@ def player_features_at_cutoff(spark: SparkSession, data_dir: str, period: Period
 
 def churn_training_split(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The players with complete features, split 80/20 within each label, with their class weights."""
-    players = dataset.training_split(CHURN, churn_features(spark, data_dir, period))
-    return players.select("user_id", CHURN.label, "weight", "split")
+    labels = features.churn_labels(*read_exports(spark, data_dir, EVENTS), period.as_of)
+    return dataset.balanced_split(labels, CHURN.label)
 
 
 def churn_score_metrics(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

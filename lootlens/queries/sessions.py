@@ -33,9 +33,12 @@ def login_streaks(spark: SparkSession, data_dir: str, period: Period = DEFAULT_P
 def refresh_last_login(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None
 ) -> DataFrame:
-    """Store any new players, and update the last login of recently active ones from the last day's sessions."""
+    """Update the stored last login of recently active players from the last day's sessions."""
     users, reports = read_exports(spark, data_dir, USERS, SESSIONS)
-    return update_last_logins(Store(spark, store_dir), reports, period.last_day, signups=users)
+    store = Store(spark, store_dir)
+    if not store.exists(USERS):
+        store[USERS].replace(users)
+    return update_last_logins(store, reports, period.last_day)
 
 
 def activity_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -43,6 +43,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, for one job that must not affect the others."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def work_folder(spark: SparkSession) -> str:
     """This application's folder on the storage that all executors share."""
     return f"{_checkpoint_root(spark).rstrip('/')}/lootlens-{spark.sparkContext.applicationId}"

@@ -18,19 +18,31 @@ class StoredTable:
         self.spark = folder.spark
         self.table = table
         self.folder = folder
-        self._commits = folder / "_commits"
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch of the stream that feeds the table has been written already."""
-        return self._state().get("batch_id", -1) >= batch_id
+        last_written = self._state().get("batch_id", -1)
+        # Spark only ever replays its latest batch, so an earlier number comes from another checkpoint.
+        if batch_id < last_written:
+            raise RuntimeError(f"{self.folder} is at batch {last_written}, but its stream is at batch {batch_id}")
+        return batch_id == last_written
 
     def _state(self) -> dict[str, Any]:
-        names = self._commits.names()
-        return (self._commits / names[-1]).read_json() if names else {}
+        """The latest record. It is found by bisection, so that a long history is never listed."""
+        found, missing = 0, 1
+        while self._record(missing).exists():
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            found, missing = (middle, missing) if self._record(middle).exists() else (found, middle)
+        return self._record(found).read_json() if found else {}
 
     def _commit(self, batch_id: int | None = None, **changes: Any) -> None:
         state = {**self._state(), **changes}
         state["number"] = state.get("number", 0) + 1
         if batch_id is not None:
             state["batch_id"] = batch_id
-        (self._commits / f"{state['number']:010d}.json").write_json(state)
+        self._record(state["number"]).write_json(state)
+
+    def _record(self, number: int) -> Location:
+        return self.folder / f"_commits/{number:010d}.json"

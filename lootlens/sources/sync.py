@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ def sync_tables(source: Store, destination: Store, tables: Sequence[Table] = RAW
         if table.by_day:
             target.copy_days(original)
         else:
-            target.replace(original.read())
+            _copy_whole(source, destination, table)
         return table.name, "copied", target.read().count(), len(target.days()) if table.by_day else 0
 
     return source.spark.createDataFrame(
@@ -48,7 +49,7 @@ def sync_day(source: Store, destination: Store, day: date, tables: Sequence[Tabl
         if table.by_day:
             destination[table].copy_days(source[table], [day])
         else:
-            destination[table].replace(source.read(table))
+            _copy_whole(source, destination, table)
 
     due = [table for table in tables if (day in source[table].days() if table.by_day else source.exists(table))]
     concurrently(source.spark, copy, due)
@@ -68,6 +69,12 @@ def archived_rows(destination: Store, day: date, tables: Sequence[Table] = RAW_Z
     )
 
 
+def _copy_whole(source: Store, destination: Store, table: Table) -> None:
+    # A job may have added columns, such as the totals of each pickup, and the copy keeps those too.
+    as_written = replace(table, ddl=None)
+    destination[as_written].replace(source.read(as_written))
+
+
 def _check_destination(source: Store, destination: Store) -> None:
     destination.root.make_folder()
     if destination.root.absolute() == source.root.absolute():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lootlens.operators.gacha import HOLDING, unit_holdings
 from lootlens.sources.store import Store
 from lootlens.sources.tables import DRAWS, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once
+from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once, read_merged
 
 HOLDINGS = Table("unit_holdings", ZONE, "user_id STRING, unit_id BIGINT, acquired_date DATE, draw_count BIGINT")
 
@@ -26,7 +26,7 @@ def ingest_draws(landing: Landing, store: Store) -> None:
 
 def live_inventory(store: Store) -> DataFrame:
     """Per player and unit: the date of its earliest draw, however late that came, and its draws."""
-    return _combined(store.read(HOLDINGS))
+    return read_merged(store[HOLDINGS], _combined)
 
 
 def _combined(holdings: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Each arm's daily figures, kept current while the reward experiment runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import from_units, to_units, total
 from lootlens.operators.experiments import funnel_counts, shown_arm
+from lootlens.runtime import session_with
 from lootlens.sources.store import Store
 from lootlens.sources.tables import MARKETING, Table
 from lootlens.streaming.landing import ZONE, Landing, catch_up
@@ -18,6 +21,8 @@ ARM_DAYS = Table(
 
 # An impression's cost has four decimals.
 _COST_UNITS = 10_000
+# Every shuffle partition writes state files in every batch, and these few rows need no more than this.
+_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 
 
 def monitor_experiment(landing: Landing, store: Store) -> None:
@@ -25,9 +30,9 @@ def monitor_experiment(landing: Landing, store: Store) -> None:
 
     The state is two rows a day however large the log grows, so Spark's own streaming aggregate keeps it.
     """
+    impressions = replace(landing, spark=session_with(landing.spark, _STATE_SETTINGS)).stream(MARKETING)
     counts = (
-        landing.stream(MARKETING)
-        .groupBy("campaign_date", shown_arm())
+        impressions.groupBy("campaign_date", shown_arm())
         .agg(
             *funnel_counts(),
             from_units(total(to_units("ad_cost", _COST_UNITS)), _COST_UNITS).alias("total_cost"),

@@ -10,7 +10,7 @@ from lootlens.functions.numbers import total
 from lootlens.operators.features import is_churned
 from lootlens.sources.store import Store
 from lootlens.sources.tables import EVENTS, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once
+from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once, read_merged
 
 # A late day can join two streaks, so the state has to remember every active day. It does so with one bit
 # per day, in one row per player and span of 64 days.
@@ -44,7 +44,7 @@ def track_players(landing: Landing, store: Store) -> None:
 
 def live_players(store: Store, as_of: date) -> DataFrame:
     """One row per player. ``last_streak_days`` is the unbroken run of days that ends on their last one."""
-    spans = _combined(store.read(PLAYER_SPANS))
+    spans = read_merged(store[PLAYER_SPANS], _combined)
     # In binary, a span starts with its last active day: its leading ones are the run that ends there.
     closing_run = F.length(F.substring_index(F.bin("day_bits"), "0", 1))
     run_start = F.date_sub("last_day", closing_run - 1)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lootlens.operators.sessions import current_sessions, is_open
 from lootlens.sources.store import Store
 from lootlens.sources.tables import SESSIONS, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once
+from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once, read_merged
 
 CURRENT_SESSIONS = Table("current_sessions", ZONE, SESSIONS.ddl)
 
@@ -21,4 +21,4 @@ def upsert_sessions(landing: Landing, store: Store) -> None:
 
 def live_sessions(store: Store) -> DataFrame:
     """One row per session as last reported, and whether it ``is_open``."""
-    return current_sessions(store.read(CURRENT_SESSIONS)).withColumn("is_open", is_open())
+    return read_merged(store[CURRENT_SESSIONS], current_sessions).withColumn("is_open", is_open())

@@ -191,7 +191,8 @@ def test_contributions_add_up_to_each_probability_and_rank_the_features(spark, l
 def test_the_curve_agrees_with_spark_ml_and_ends_at_the_trained_model(spark, large_dir, trained, runs, features):
     curve = models.churn_boosting_curve(spark, large_dir, store_dir=trained.root.uri, task=QUICK_CHURN).collect()
     model = CHURN.load(Registry(trained, CHURN.name).model_path(1))
-    deviance = model.evaluateEachIteration(with_vectors(CHURN, training_split(CHURN, features).where("split = 'train'")))
+    trained_on = training_split(CHURN, features).where("split = 'train'")
+    deviance = model.evaluateEachIteration(with_vectors(CHURN, trained_on))
     assert [row.boosting_round for row in curve] == list(range(1, QUICK_CHURN.trees + 1))
     assert [2 * row.train_log_loss for row in curve] == pytest.approx(list(deviance))
     assert curve[-1].test_auc == pytest.approx(runs[1].auc, abs=1e-6)

@@ -9,6 +9,8 @@ from statistics import mean, stdev
 import pytest
 from pyspark.sql import functions as F
 
+from lootlens.models.dataset import training_split
+from lootlens.models.tasks import CHURN
 from lootlens.operators.audience import rolling_active_users
 from lootlens.operators.causal import placebo_refutation
 from lootlens.operators.sampling import mark_sample, train_test_split
@@ -69,6 +71,7 @@ def test_training_split_keeps_complete_players_and_balances_the_classes(spark, r
     """
     assert_matches_sql(split.drop("split"), data_dir, expected)
     assert split.where("split = 'test'").count() == math.ceil(split.count() / 5)
+    assert_same(training_split(CHURN, models.churn_features(spark, data_dir)).select(split.columns), split)
 
 
 @ALL_TABLES

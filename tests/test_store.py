@@ -167,3 +167,11 @@ def test_a_restatement_survives_the_loss_of_the_day_it_was_computed_from(spark,
         log.append(draws(spark, (WED, 3)))
     log.recover()
     assert_same(log.read(), draws(spark, (MON, 1), (TUE, 12)))
+
+
+def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, store):
+    table = store[UNITS]
+    table.append(units(spark, 1), batch_id=3)
+    assert table.has_batch(3) and not table.has_batch(4)
+    with pytest.raises(RuntimeError, match="is at batch 3"):
+        table.has_batch(0)

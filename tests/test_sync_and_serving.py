@@ -3,7 +3,7 @@ import pytest
 from lootlens.sources.adhoc import run_sql
 from lootlens.sources.store import Store
 from lootlens.sources.sync import archived_rows, sync_day, sync_tables
-from lootlens.sources.tables import BATTLES, DRAWS, METRICS, PILOTS, UNITS, USERS
+from lootlens.sources.tables import BATTLES, DRAWS, METRICS, PICKUP_TOTALS, PICKUPS, PILOTS, UNITS, USERS
 from lootlens.sources.warehouse import Warehouse
 from tests.compare import assert_rows, assert_same
 from tests.faults import data_files
@@ -56,6 +56,12 @@ def test_a_day_sync_touches_that_day_and_the_whole_tables(source, archive):
     )
 
 
+def test_a_sync_keeps_columns_that_a_job_has_added(spark, store, archive):
+    totals = store.write(PICKUP_TOTALS, frame(spark, PICKUP_TOTALS, "event_id total_gacha_count", [(1, 70)]))
+    sync_tables(store, archive, [PICKUPS])
+    assert_same(archive.read(PICKUP_TOTALS), totals)
+
+
 def test_a_sync_stops_at_a_destination_that_it_cannot_use(spark, store, tmp_path):
     (tmp_path / "file").touch()
     for root in (str(tmp_path / "file" / "archive"), "nowhere://archive"):

@@ -191,8 +191,8 @@ def test_last_login_only_moves_forward(spark, recent_days, updated):
     users = frame(spark, USERS, "user_id last_login_date", [*stored.items(), ("absent", AUG_1)])
     reports = frame(spark, SESSIONS, "user_id login_time", [(user, instant("2025-08-02 23:59")) for user in stored] * 2)
     refreshed = activity.refresh_last_login(users, reports, AUG_2, recent_days)
-    expected = [(user, AUG_2 if user in updated else last, user in updated) for user, last in stored.items()]
-    assert_rows(refreshed.select("user_id", "last_login_date", "updated"), [*expected, ("absent", AUG_1, False)])
+    expected = [(user, AUG_2 if user in updated else last) for user, last in stored.items()]
+    assert_rows(refreshed.select("user_id", "last_login_date"), [*expected, ("absent", AUG_1)])
 
 
 @pytest.mark.parametrize("minimum, unit_ids", [(2, [(2,), (3,)]), (3, [(1,), (2,), (3,)])])
