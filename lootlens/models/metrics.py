@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import or_zero, total
-from lootlens.operators.ordered import rows_before
+from lootlens.operators.ordered import block_count, rows_before
 
 THRESHOLD = 0.5
-_SCORE_BLOCKS = 1024
 
 
 def classification_metrics(scored: DataFrame, score: str, label: str, per: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +19,7 @@ def classification_metrics(scored: DataFrame, score: str, label: str, per: Seque
     between the blocks' totals, so no task has to sort all the scores.
     """
     positive, flagged = F.col(label) == 1, F.col(score) > THRESHOLD
-    ties = scored.groupBy(*per, F.floor(F.col(score) * _SCORE_BLOCKS).alias("block"), score).agg(
+    ties = scored.groupBy(*per, F.floor(F.col(score) * block_count(scored)).alias("block"), score).agg(
         F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
     )
     blocks = (

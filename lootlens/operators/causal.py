@@ -4,7 +4,6 @@ Treatment is randomised, so the average treatment effect (ATE) is a plain differ
 and outcome are both binary, so four counts carry all the information, and no sample is needed.
 """
 
-import random
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +15,7 @@ from lootlens.operators.audience import SEGMENT, with_segment
 from lootlens.operators.calendar import last_n_days
 from lootlens.operators.experiments import is_treated
 from lootlens.operators.ordered import rows_before, rows_so_far
+from lootlens.operators.sampling import random_fraction
 from lootlens.rules import GUEST_ACCOUNT, SEED
 
 PLACEBO_SIMULATIONS = 20
@@ -109,30 +109,20 @@ def placebo_refutation(
         _effect(F.col("treated_conversions"), F.col("control_conversions")).alias("ate"),
         (F.col("treated_conversions") + F.col("control_conversions")).alias("conversions"),
     )
-    generator = random.Random(seed)
-    quantiles = [generator.random() for _ in range(simulations)]
-    draws = (
+    chance = random_fraction(seed, "simulation", "treated_rows", "control_rows", "conversions")
+    landed = F.min("landed")
+    placebo_effect = _effect(landed, F.col("conversions") - landed)
+    reshuffles = (
         _reshuffle_distribution(observed)
-        .groupBy(*observed.columns)
-        .agg(F.array(*(F.min(F.when(F.col("cdf") > q, F.col("landed"))) for q in quantiles)).alias("draws"))
+        .withColumn("simulation", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(simulations))))
+        .where(F.col("cdf") > chance)
+        .groupBy("simulation", *observed.columns)
+        .agg(landed.alias("treated_conversions"), placebo_effect.alias("placebo_effect"))
     )
-    mean_draw = F.aggregate("draws", F.lit(0.0), lambda so_far, draw: so_far + draw) / simulations
-
-    def placebo_effect(landed: Column) -> Column:
-        return _effect(landed, F.col("conversions") - landed)
-
-    reshuffles = draws.withColumn("mean_placebo_effect", placebo_effect(mean_draw)).select(
-        "*", F.posexplode("draws").alias("index", "treated_conversions")
-    )
-    return reshuffles.select(
-        (F.col("index") + 1).cast("long").alias("simulation"),
-        "treated_rows",
-        "control_rows",
-        "ate",
-        "treated_conversions",
-        placebo_effect(F.col("treated_conversions")).alias("placebo_effect"),
-        "mean_placebo_effect",
-        (F.abs("mean_placebo_effect") < ROBUST_SHARE * F.abs("ate")).alias("robust"),
+    return (
+        reshuffles.drop("conversions")
+        .withColumn("mean_placebo_effect", F.avg("placebo_effect").over(Window.partitionBy()))
+        .withColumn("robust", F.abs("mean_placebo_effect") < ROBUST_SHARE * F.abs("ate"))
     )
 
 

@@ -27,6 +27,12 @@ def rows_before(per: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*per).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def block_count(rows: DataFrame) -> int:
+    """How many blocks to cut one global order into: a few per shuffle task. It never changes a result."""
+    spark = rows.sparkSession
+    return 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def running_sums(
     rows: DataFrame, block: Sequence[str], order: Sequence[str], sums: Mapping[str, RunningSum]
 ) -> DataFrame:

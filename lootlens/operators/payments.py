@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from lootlens.functions.numbers import CENTS, from_units, or_zero, rounded_ratio, to_units, total, whole_ratio
 from lootlens.operators.calendar import last_n_days
 from lootlens.operators.frames import stacked
-from lootlens.operators.ordered import RunningSum, rows_before, rows_so_far, running_sums
+from lootlens.operators.ordered import RunningSum, block_count, rows_before, rows_so_far, running_sums
 
 TOP_PERCENTS = (1, 5, 10, 25, 50, 100)
 
 # Purchase ids are unique, so the ids that differ only in this many low bits are at most 65,536 rows.
 _ID_BLOCK_BITS = 16
-# A block of lifetime spends spans one part in this many of their size.
-_SPEND_BLOCK_STEPS = 100
 
 
 def paid_cents() -> Column:
@@ -122,9 +120,10 @@ def revenue_concentration(purchases: DataFrame, percents: Sequence[int] = TOP_PE
         .agg(F.count("*").alias("tied"))
     )
     everyone = spends.agg(F.struct(F.sum("tied").alias("payers"), F.sum(F.col("tied") * F.col("cents")).alias("cents")))
-    magnitude = F.signum("cents") * F.floor(F.log1p(F.abs("cents")) * _SPEND_BLOCK_STEPS + 1)
+    # Spends are spread over several powers of ten, so their blocks are cut on a logarithmic scale.
+    magnitude = F.floor(F.asinh("cents") * block_count(purchases) / 10)
     ranked = running_sums(
-        spends.withColumns({"block": -magnitude.cast("long"), "falling": -F.col("cents")}),
+        spends.withColumns({"block": -magnitude, "falling": -F.col("cents")}),
         block=["block"],
         order=["falling"],
         sums={"through": RunningSum(F.col("tied"), per=[])},

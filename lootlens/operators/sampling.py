@@ -10,23 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import whole_ratio
-from lootlens.operators.ordered import RunningSum, running_sums
+from lootlens.operators.ordered import RunningSum, block_count, running_sums
 from lootlens.rules import SEED
 
 TEST_SHARE = Fraction(1, 5)
 
-# The hash's top bits cut the random order into 4,096 even blocks.
-_BLOCK_BITS = 12
+_DOUBLE_BITS = 53
 
 
-def random_place(key: str, seed: int) -> Column:
-    """A row's place in a repeatable random order."""
-    return F.xxhash64(F.lit(seed), key)
+def random_fraction(seed: int, *keys: str) -> Column:
+    """A repeatable uniform number from 0 up to but not including 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - _DOUBLE_BITS) / 2**_DOUBLE_BITS
 
 
 def mark_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """Add ``sampled``: true for exactly ``size`` rows, or for all if there are fewer. ``key`` is unique."""
-    chosen = rows.select(key).orderBy(random_place(key, seed), key).limit(size)
+    chosen = rows.select(key).orderBy(random_fraction(seed, key), key).limit(size)
     # The broadcast holds at most ``size`` keys.
     marked = rows.join(F.broadcast(chosen.withColumn("sampled", F.lit(True))), key, "left")
     return marked.fillna({"sampled": False})
@@ -40,8 +39,8 @@ def train_test_split(
     The rows are lined up by stratum and at random within it, and test rows are taken from the line at
     even steps, which also gives every stratum its share to within one row. ``key`` is unique.
     """
-    placed = rows.withColumn("_place", random_place(key, seed))
-    blocked = placed.withColumn("_block", F.shiftright("_place", 64 - _BLOCK_BITS))
+    placed = rows.withColumn("_place", random_fraction(seed, key))
+    blocked = placed.withColumn("_block", F.floor(F.col("_place") * block_count(rows)))
     block = [stratify, "_block"] if stratify else ["_block"]
     lined_up = running_sums(blocked, block, ["_place", key], {"_rank": RunningSum(F.lit(1), per=[])})
 
