@@ -37,6 +37,8 @@ def approx_active_users(sketches: DataFrame, start: date, end: date) -> DataFram
     age = F.col("age")
     reaching = (
         sketches.where(F.col("event_date").between(start - timedelta(days=LONGEST_MONTH), end))
+        # Neighbouring days reach the same windows, so in one task they merge before the shuffle.
+        .repartition(month_start("event_date"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_MONTH - 1))))
         .withColumn("metric_date", F.date_add("event_date", age))
     )
@@ -46,7 +48,7 @@ def approx_active_users(sketches: DataFrame, start: date, end: date) -> DataFram
 
     days = reaching.groupBy("metric_date").agg(
         F.sum(F.when(age == 0, F.col("event_rows"))).alias("event_rows"),
-        estimate(age == 0).alias("approx_dau"),
+        F.max(F.when(age == 0, F.theta_sketch_estimate("users"))).alias("approx_dau"),
         estimate(F.col("event_date") >= month_start("metric_date")).alias("approx_mau"),
         estimate(age < ROLLING_DAYS).alias("approx_active_30d"),
     )

@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through Hadoop with the session's own settings and credentials."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, within: "Location | None" = None):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
+        self._within = within
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", within=self)
 
     def __str__(self) -> str:
         return self.uri
@@ -67,7 +68,7 @@ class Location:
 
     def write_json(self, value: Any) -> None:
         """Create this file. It appears under its name only once it is complete."""
-        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}", self._within)
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(json.dumps(value, indent=1).encode())
@@ -81,6 +82,8 @@ class Location:
 
     @cached_property
     def _fs(self):
+        if self._within is not None:
+            return self._within._fs
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
@@ -89,7 +92,7 @@ class StagingFolder(Location):
 
     def __init__(self, parent: Location):
         self.name = f"_staging-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent}/{self.name}")
+        super().__init__(parent.spark, f"{parent}/{self.name}", within=parent)
         self.make_folder()
 
     def remove(self) -> None:

@@ -10,6 +10,7 @@ from lootlens.operators.validation import RULES, failing_rows
 from lootlens.period import DEFAULT_PERIOD, Period
 from lootlens.plans import dashboard, log_days, maintenance, publish, quarantine, refresh
 from lootlens.queries import gacha_sql, jobs_sql, kpis_sql, players_sql, sessions_sql
+from lootlens.runtime import concurrently
 from lootlens.sources import tables as t
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.exports import Exports
@@ -39,11 +40,13 @@ def exports_where(spark, folder, keep):
 
 
 def assert_holds_everything(tables, data_dir, logs=t.LOGS):
-    for log in logs:
-        assert_matches_sql(tables.read(log), data_dir, f"SELECT * FROM {log.name}")
-    assert_matches_sql(tables.read(t.LEDGER).drop("load_date"), data_dir, players_sql.PURCHASE_LEDGER)
-    assert_matches_sql(tables.read(t.SNAPSHOT), data_dir, players_sql.USER_DAILY_SNAPSHOT)
-    assert_matches_sql(tables.read(t.METRICS), data_dir, kpis_sql.DAILY_GAME_METRICS)
+    statements = [
+        *((tables.read(log), f"SELECT * FROM {log.name}") for log in logs),
+        (tables.read(t.LEDGER).drop("load_date"), players_sql.PURCHASE_LEDGER),
+        (tables.read(t.SNAPSHOT), players_sql.USER_DAILY_SNAPSHOT),
+        (tables.read(t.METRICS), kpis_sql.DAILY_GAME_METRICS),
+    ]
+    concurrently(tables.spark, lambda pair: assert_matches_sql(pair[0], data_dir, pair[1]), statements)
 
 
 def test_only_the_two_modes_are_accepted(exports, store):

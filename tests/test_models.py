@@ -21,6 +21,7 @@ from lootlens.models.training import train_candidates
 from lootlens.period import DEFAULT_PERIOD
 from lootlens.plans.model_refresh import refresh_models
 from lootlens.queries import models, players_sql
+from lootlens.runtime import concurrently
 from lootlens.sources.exports import Exports, read_exports
 from lootlens.sources.store import Store
 from lootlens.sources.tables import CHURN_FEATURES, EVENTS, PURCHASES, SNAPSHOT
@@ -129,7 +130,7 @@ def test_the_loaded_champion_scores_as_it_did_when_trained(spark, large_dir, tra
 def test_too_few_players_train_nothing(spark, features, store, empty_dir):
     few_stay = features.where("is_churned = 1").union(features.dropna().where("is_churned = 0").limit(4))
     assert train_candidates(QUICK_CHURN, few_stay, store) == []
-    for query in (
+    queries = (
         models.train_churn_models,
         models.train_ltv_models,
         models.score_churn,
@@ -137,8 +138,8 @@ def test_too_few_players_train_nothing(spark, features, store, empty_dir):
         models.churn_shap_importance,
         models.churn_boosting_curve,
         models.churn_backtest,
-    ):
-        assert query(spark, empty_dir).collect() == []
+    )
+    assert concurrently(spark, lambda query: query(spark, empty_dir).collect(), queries) == [[]] * len(queries)
 
 
 def test_shap_values_equal_shapley_values_over_all_coalitions(spark, registry, features):
