@@ -110,7 +110,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the files that have landed since a streaming job last ran."""
-    STREAMS[args.name](Landing(spark, args.landing, args.files_per_batch), Store(spark, args.store))
+    landing = Landing(spark, args.landing, args.files_per_batch, args.poll_seconds)
+    STREAMS[args.name](landing, Store(spark, args.store))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -158,8 +159,8 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--database", default=DEFAULT_DATABASE, help="the served tables' database")
         if dated:
             options.add_argument("--as-of", type=date.fromisoformat, required=True, help="today's date")
-            options.add_argument("--launch", type=date.fromisoformat, default=DEFAULT_PERIOD.launch)
-            options.add_argument("--range-days", type=int, default=DEFAULT_PERIOD.range_days)
+            options.add_argument("--launch", type=date.fromisoformat, default=DEFAULT_PERIOD.launch, help="launch day")
+            options.add_argument("--range-days", type=int, default=DEFAULT_PERIOD.range_days, help="7 to 270")
         return options
 
     command("validate", _validate, "exports", "store", dated=False)
@@ -174,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--day", type=date.fromisoformat, help="copy only this day of the logs")
     options = command("stream", _stream, "landing", "store", dated=False)
     options.add_argument("name", choices=STREAMS)
-    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--files-per-batch", type=int, help="the most files to take into one batch")
+    options.add_argument("--poll-seconds", type=int, help="keep running, and look for files this often")
     command("sql", _sql, "warehouse", dated=False).add_argument("text")
     options = command("query", _query, "exports")
     options.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")

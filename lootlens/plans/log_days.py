@@ -11,7 +11,6 @@ from lootlens.sources.tables import BATTLES, MARKETING, Table
 
 def replace_log_days(log: DayLog, rows: DataFrame) -> DataFrame:
     """Replace the days that occur in ``rows`` with them. The account marks those days ``replaced``."""
-    log.recover()
     log.replace_days(rows)
     return day_account(log, "replaced", log.days_of(rows))
 

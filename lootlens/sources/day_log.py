@@ -50,23 +50,25 @@ class DayLog(StoredTable):
         return sorted(day for (day,) in rows.select(self.table.own_day).distinct().collect())
 
     def missing_from(self, rows: DataFrame) -> DataFrame:
-        """The rows whose day is not stored."""
-        stored = self.days()
+        """The rows whose day is not stored, or whose folder was lost when a replacement stopped."""
+        stored = self._intact_days()
         return rows.where(~self.table.own_day.isin(stored)) if stored else rows
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the files of all other days alone."""
+        self.recover()
         self._commit_days(self._overwrite(self._gathered(rows)))
 
     def fill_missing_days(self, rows: DataFrame) -> list[date]:
         """Write the days of ``rows`` that are not stored, and return them."""
         self.recover()
-        before = self.days()
+        before = self._intact_days()
         self.replace_days(self.missing_from(rows))
-        return sorted(set(self.days()).difference(before))
+        return sorted(set(self._intact_days()).difference(before))
 
     def copy_days(self, source: "DayLog", days: Iterable[date] | None = None) -> None:
         """Take some days from another log or, without ``days``, come to hold exactly its days."""
+        self.recover()
         copied = source.days() if days is None else sorted(set(days).intersection(source.days()))
         # The source's files already hold one day each, so the copy needs no shuffle.
         self._overwrite(source.read(copied).withColumn(DAY, self.table.own_day))
@@ -81,6 +83,7 @@ class DayLog(StoredTable):
         _write_days(self._gathered(rows), staging)
         days = _days_in(staging)
         if half_written := set(days).intersection(self._half_written()):
+            staging.remove()
             raise RuntimeError(f"Finish the backfill of {self.folder} first: {min(half_written)} is partial")
         pending = {"action": "append", "staging": staging.name, "days": [day.isoformat() for day in days]}
         self._commit(batch_id, pending=pending)
@@ -140,6 +143,9 @@ class DayLog(StoredTable):
             raise RuntimeError(f"A write to {self.folder} is unfinished; call recover() before reading it")
         return StagingFolder(self.folder)
 
+    def _intact_days(self) -> list[date]:
+        return sorted(set(_days_in(self.folder)).intersection(self.days()))
+
     def _half_written(self) -> set[date]:
         return set(_days_in(self.folder)).difference(self.days())
 

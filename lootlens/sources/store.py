@@ -30,7 +30,6 @@ class Store:
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table, or those days of a log that occur in ``rows``; return what is stored."""
         if table.by_day:
-            self[table].recover()
             self[table].replace_days(rows)
         else:
             self[table].replace(rows)

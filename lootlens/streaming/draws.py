@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lootlens.operators.gacha import HOLDING, unit_holdings
 from lootlens.sources.store import Store
 from lootlens.sources.tables import DRAWS, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once, read_merged
+from lootlens.streaming.landing import ZONE, Landing, merge_once, read_merged
 
 HOLDINGS = Table("unit_holdings", ZONE, "user_id STRING, unit_id BIGINT, acquired_date DATE, draw_count BIGINT")
 
@@ -21,7 +21,7 @@ def ingest_draws(landing: Landing, store: Store) -> None:
             log.append(draws, batch_id)
         merge_once(store[HOLDINGS], unit_holdings(draws), batch_id, _combined)
 
-    catch_up(landing.stream(DRAWS), store, "draws", apply)
+    landing.run(landing.stream(DRAWS), store, "draws", apply)
 
 
 def live_inventory(store: Store) -> DataFrame:

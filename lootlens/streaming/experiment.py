@@ -10,7 +10,7 @@ from lootlens.operators.experiments import funnel_counts, shown_arm
 from lootlens.runtime import session_with
 from lootlens.sources.store import Store
 from lootlens.sources.tables import MARKETING, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up
+from lootlens.streaming.landing import ZONE, Landing
 
 ARM_DAYS = Table(
     "arm_days",
@@ -40,7 +40,7 @@ def monitor_experiment(landing: Landing, store: Store) -> None:
         )
         .withColumns({"ctr": F.try_divide("clicks", "impressions"), "cvr": F.try_divide("conversions", "clicks")})
     )
-    catch_up(counts, store, "experiment", lambda rows, _: store[ARM_DAYS].replace(rows), mode="complete")
+    landing.run(counts, store, "experiment", lambda rows, _: store[ARM_DAYS].replace(rows), mode="complete")
 
 
 def live_arm_days(store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ from lootlens.functions.numbers import from_units, or_zero, total
 from lootlens.operators.snapshots import player_log
 from lootlens.sources.store import Store
 from lootlens.sources.tables import EVENTS, PURCHASES, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up
+from lootlens.streaming.landing import ZONE, Landing
 
 # One row per player, day and batch: what it takes to count a day's distinct players again.
 PLAYER_DAYS = Table(
@@ -37,7 +37,7 @@ def track_daily_kpis(landing: Landing, store: Store) -> None:
         untouched = store.read(DAILY_KPIS).where(~F.col("metric_date").isin(touched))
         store[DAILY_KPIS].replace(untouched.unionByName(_kpis(player_days.read(touched))).repartition(1))
 
-    catch_up(player_log(landing.stream(EVENTS), landing.stream(PURCHASES)), store, "daily_kpis", apply)
+    landing.run(player_log(landing.stream(EVENTS), landing.stream(PURCHASES)), store, "daily_kpis", apply)
 
 
 def live_daily_kpis(store: Store) -> DataFrame:

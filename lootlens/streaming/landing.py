@@ -17,12 +17,14 @@ ZONE = "live"
 class Landing:
     """A folder in which Parquet files of each log arrive under ``<folder>/<table>/``.
 
-    ``files_per_batch`` limits the size of a micro-batch; by default it takes all that has arrived.
+    ``files_per_batch`` limits the size of a micro-batch; by default it takes all that has arrived. A job
+    stops once it has caught up, unless ``poll_seconds`` tells it how often to look for more.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    poll_seconds: int | None = None
 
     def location(self, log: Table) -> Location:
         return Location(self.spark, self.folder) / log.name
@@ -35,18 +37,16 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.location(log).uri)
 
+    def run(
+        self, stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
+        """Apply a stream batch by batch, from where ``job`` left off.
 
-def progress_folder(store: Store, job: str) -> Location:
-    """A job's streaming checkpoint. It lies in the store, because it is only valid with the job's tables."""
-    return store.root / "checkpoints" / job
-
-
-def catch_up(
-    stream: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Apply, batch by batch, everything that has landed since the job last ran, and then stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(availableNow=True)
-    writer.option("checkpointLocation", progress_folder(store, job).uri).start().awaitTermination()
+        The checkpoint lies in the store, because it is only valid together with the job's tables.
+        """
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(**trigger)
+        writer.option("checkpointLocation", (store.root / "checkpoints" / job).uri).start().awaitTermination()
 
 
 def merge_once(

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from lootlens.plans.maintenance import add_payments
 from lootlens.sources.store import Store
 from lootlens.sources.tables import LEDGER, PURCHASES
-from lootlens.streaming.landing import Landing, catch_up
+from lootlens.streaming.landing import Landing
 
 
 def ingest_payments(landing: Landing, store: Store) -> None:
     """Number newly landed payments after each player's history, correcting what follows a late one."""
-    catch_up(landing.stream(PURCHASES), store, "payments", lambda payments, _: add_payments(store, payments))
+    landing.run(landing.stream(PURCHASES), store, "payments", lambda payments, _: add_payments(store, payments))
 
 
 def live_ledger(store: Store) -> DataFrame:

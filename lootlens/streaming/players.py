@@ -10,7 +10,7 @@ from lootlens.functions.numbers import total
 from lootlens.operators.features import is_churned
 from lootlens.sources.store import Store
 from lootlens.sources.tables import EVENTS, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once, read_merged
+from lootlens.streaming.landing import ZONE, Landing, merge_once, read_merged
 
 # A late day can join two streaks, so the state has to remember every active day. It does so with one bit
 # per day, in one row per player and span of 64 days.
@@ -39,7 +39,7 @@ def track_players(landing: Landing, store: Store) -> None:
         )
         merge_once(store[PLAYER_SPANS], _combined(reports), batch_id, _combined)
 
-    catch_up(landing.stream(EVENTS), store, "players", apply)
+    landing.run(landing.stream(EVENTS), store, "players", apply)
 
 
 def live_players(store: Store, as_of: date) -> DataFrame:

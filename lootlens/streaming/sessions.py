@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lootlens.operators.sessions import current_sessions, is_open
 from lootlens.sources.store import Store
 from lootlens.sources.tables import SESSIONS, Table
-from lootlens.streaming.landing import ZONE, Landing, catch_up, merge_once, read_merged
+from lootlens.streaming.landing import ZONE, Landing, merge_once, read_merged
 
 CURRENT_SESSIONS = Table("current_sessions", ZONE, SESSIONS.ddl)
 
@@ -16,7 +16,7 @@ def upsert_sessions(landing: Landing, store: Store) -> None:
     def apply(reports: DataFrame, batch_id: int) -> None:
         merge_once(store[CURRENT_SESSIONS], current_sessions(reports), batch_id, current_sessions)
 
-    catch_up(landing.stream(SESSIONS), store, "sessions", apply)
+    landing.run(landing.stream(SESSIONS), store, "sessions", apply)
 
 
 def live_sessions(store: Store) -> DataFrame:

@@ -129,6 +129,14 @@ def test_a_half_written_day_is_never_taken_for_a_stored_one(spark, store):
     assert_same(log.read(), draws(spark, (MON, 1), (TUE, 2), (TUE, 3)))
 
 
+def test_a_day_whose_folder_is_gone_is_filled_in_again(spark, store):
+    log, rows = store[DRAWS], draws(spark, (MON, 1), (TUE, 2))
+    log.replace_days(rows)
+    shutil.rmtree(f"{log.folder}/date={TUE}")
+    assert log.fill_missing_days(rows) == [TUE]
+    assert_same(log.read(), rows)
+
+
 def test_appending_keeps_the_stored_files(spark, store):
     log = store[DRAWS]
     log.replace_days(draws(spark, (MON, 1)))

@@ -1,10 +1,13 @@
 """Each streaming job ends where its batch twin does, however rows arrive and wherever it is stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from lootlens.period import DEFAULT_PERIOD
 from lootlens.queries import experiments_sql, players_sql, sessions_sql
@@ -24,7 +27,10 @@ def landing(spark, tmp_path):
 
 
 def land(landing, log, name, rows):
-    write_file(Path(f"{landing.location(log)}/{name}.parquet"), log, rows)
+    """Write under a hidden name first, as a producer must, so that no stream sees half a file."""
+    hidden = Path(f"{landing.location(log)}/.{name}.parquet")
+    write_file(hidden, log, rows)
+    hidden.rename(hidden.with_name(f"{name}.parquet"))
 
 
 def forget_last_batch(store):
@@ -127,9 +133,8 @@ def test_players(landing, store):
     assert_rows(players.live_players(store, DEFAULT_PERIOD.as_of), expected)
 
 
-def test_a_late_day_joins_two_long_streaks(spark, landing, store):
-    days = spark.range(200).select(F.date_add(F.lit(day("2025-07-01")), F.col("id").cast("int"))).collect()
-    rows = [{"user_id": "U1", "event_date": date} for (date,) in days]
+def test_a_late_day_joins_two_long_streaks(landing, store):
+    rows = [{"user_id": "U1", "event_date": day("2025-07-01") + timedelta(days=n)} for n in range(200)]
     for name, batch, streak in [("gap", rows[:50] + rows[51:], 149), ("late", rows[50:51], 200)]:
         land(landing, t.EVENTS, name, batch)
         players.track_players(landing, store)
@@ -141,3 +146,21 @@ def test_nothing_landed_gives_empty_tables(landing, store):
     land(landing, t.EVENTS, "empty", [])
     kpis.track_daily_kpis(landing, store)
     assert kpis.live_daily_kpis(store).collect() == []
+
+
+def test_a_polling_job_keeps_running_and_takes_in_later_files(spark, landing, store):
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(draws.ingest_draws, replace(landing, poll_seconds=1), store)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(landing, t.DRAWS, "later", [{"user_id": "U1", "gacha_date": day("2026-04-27"), "result_unit_id": 1}])
+            # The first wait may be ended by a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert draws.live_inventory(store).count() == 1
