@@ -13,9 +13,6 @@ from lootlens.operators.ordered import RunningSum, block_count, rows_before, row
 
 TOP_PERCENTS = (1, 5, 10, 25, 50, 100)
 
-# Purchase ids are unique, so the ids that differ only in this many low bits are at most 65,536 rows.
-_ID_BLOCK_BITS = 16
-
 
 def paid_cents() -> Column:
     """A payment's amount in cents."""
@@ -39,7 +36,7 @@ def purchase_ledger(purchases: DataFrame, earlier: DataFrame | None = None) -> D
         )
         entries = stacked(entries, brought_forward)
     numbered = running_sums(
-        entries.withColumn("_id_block", or_zero(F.shiftright("purchase_id", _ID_BLOCK_BITS))),
+        entries.withColumn("_id_block", _id_block(purchases)),
         block=["user_id", "purchase_date", "_id_block"],
         order=["purchase_id"],
         sums={
@@ -65,7 +62,7 @@ def peak_day_spend(purchases: DataFrame) -> DataFrame:
     day = ["user_id", "purchase_date"]
     block = [*day, "id_block"]
     blocks = (
-        purchases.withColumn("id_block", F.shiftright("purchase_id", _ID_BLOCK_BITS))
+        purchases.withColumn("id_block", _id_block(purchases))
         .withColumn("reached", F.sum(or_zero(paid_cents())).over(rows_so_far(block, ["purchase_id"])))
         .groupBy(*block)
         .agg(total(paid_cents()).alias("cents"), F.max("reached").alias("peak"))
@@ -143,3 +140,9 @@ def revenue_concentration(purchases: DataFrame, percents: Sequence[int] = TOP_PE
             F.try_divide(cents, F.max("everyone.cents")).alias("revenue_share"),
         )
     )
+
+
+def _id_block(purchases: DataFrame) -> Column:
+    """A payment's slice of the range of ids. It splits one account's busy day, be the ids dense or sparse."""
+    ids = purchases.agg(F.struct(F.min("purchase_id").alias("low"), F.max("purchase_id").alias("high"))).scalar()
+    return or_zero(F.width_bucket("purchase_id", ids["low"], ids["high"], block_count(purchases)))

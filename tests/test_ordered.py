@@ -20,7 +20,7 @@ from tests.rows import frame, plain_frame
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
 DAYS = [date(2025, 7, 1) + timedelta(days=n) for n in range(3)]
-purchase_ids = st.builds(lambda block, offset: block * 2**16 + offset, st.integers(-1, 2), st.integers(-2, 2))
+purchase_ids = st.builds(lambda cluster, offset: cluster * 2**61 + offset, st.integers(-1, 2), st.integers(-2, 2))
 payments = st.tuples(st.sampled_from("AAB"), st.sampled_from(DAYS), st.none() | st.integers(-500, 500))
 
 

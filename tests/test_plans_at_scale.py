@@ -47,7 +47,7 @@ def guest(spark):
         "session_id": F.col("id").cast("string"),
         "login_time": login,
         "logout_time": login + F.expr("INTERVAL 5 MINUTES"),
-        "purchase_id": F.col("id") * 8,
+        "purchase_id": F.xxhash64("id"),
         "purchase_amount": noise / 100,
         "playtime_minutes": noise,
         **dict.fromkeys(["event_date", "purchase_date", "gacha_date", "load_date"], F.to_date(login)),
