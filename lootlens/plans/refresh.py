@@ -105,14 +105,14 @@ def _add_delivery(source: TableSource, store: Store, run_day: date) -> None:
             add_payments(store, delivery(source, table, run_day))
         elif table.by_day:
             _append_once(store, table, delivery(source, table, run_day), run_day)
-        elif table == USERS:
-            update_last_logins(store, source.read(SESSIONS), run_day, signups=source.read(USERS))
         else:
             store[table].replace(source.read(table))
+        if table == SESSIONS:
+            update_last_logins(store, store[SESSIONS].read([run_day]), run_day, signups=source.read(USERS))
         if table == DRAWS and store.exists(DRAWS):
             merge_inventory(store, delivery(source, DRAWS, run_day))
 
-    concurrently(store.spark, load, [*LOGS, USERS, *filter(source.exists, CATALOGUES)])
+    concurrently(store.spark, load, [*LOGS, *filter(source.exists, CATALOGUES)])
 
 
 def _append_once(store: Store, table: Table, delivered: DataFrame, run_day: date) -> None:

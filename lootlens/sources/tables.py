@@ -1,7 +1,7 @@
 """Every table's name, zone, columns and date.
 
-Tables are read and written with these schemas, so an empty table keeps its columns and a drifting
-export fails at the door.
+Tables are read and written with these schemas, so an empty table keeps its columns and no file has to be
+opened to plan a query. A column that an export lacks reads as null.
 """
 
 from dataclasses import dataclass, replace

@@ -12,6 +12,9 @@ from lootlens.sources.whole_table import WholeTable
 
 ZONE = "live"
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_READ_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -32,7 +35,7 @@ class Landing:
     def stream(self, log: Table) -> DataFrame:
         """The log's landed rows, with its declared schema."""
         self.location(log).make_folder()
-        reader = self.spark.readStream.schema(log.ddl).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(log.ddl).options(**_READ_OPTIONS)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.location(log).uri)

@@ -11,13 +11,13 @@ from tests.rows import write_exports
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests run many plans briefly, so the JVM's quick compiler serves them best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with summer time, to show that no result depends on the session's zone.

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lootlens.operators import activity, audience, features, payments, retention, sessions, snapshots
 from lootlens.operators.calendar import last_n_days
+from lootlens.plans.refresh import delivery
 from lootlens.queries import experiments, risk
 from lootlens.runtime import default_setting
+from lootlens.sources.exports import Exports
 from lootlens.sources.tables import DRAWS, EVENTS, PURCHASES, SESSIONS
-from tests.compare import plan_of
+from tests.compare import assert_same, plan_of
 from tests.faults import data_files
 from tests.rows import day, frame
 
@@ -96,6 +98,14 @@ def test_a_filter_on_a_stored_log_skips_day_folders(spark, store):
     assert re.search(r"PartitionFilters: .*>= 2025-07-02", plan_of(last_n_days(stored, "gacha_date", END, 0)))
 
 
+def test_a_delivery_is_read_from_its_own_folder_of_a_partitioned_export(spark, tmp_path):
+    rows = frame(spark, DRAWS, "gacha_date load_date", [(START, START), (START, END)])
+    rows.write.partitionBy("load_date").parquet(str(tmp_path / "gacha_history.parquet"))
+    delivered = delivery(Exports(spark, str(tmp_path)), DRAWS, END)
+    assert re.search(r"PartitionFilters: .*>= 2025-07-02", plan_of(delivered))
+    assert_same(delivered, rows.where(F.col("load_date") == END))
+
+
 def test_a_risk_report_reads_only_the_history_that_it_shows(spark, usual_dir):
     plan = plan_of(risk.risk_histogram(spark, usual_dir))
     assert "purchases" not in plan and "playtime_minutes" not in plan

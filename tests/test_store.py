@@ -1,7 +1,9 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lootlens.sources.day_log import DayLog
@@ -100,6 +102,17 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store):
     assert_same(log.read(), draws(spark, (MON, 1), (TUE, 3), (WED, 4)))
 
 
+@pytest.mark.parametrize("table", [DRAWS, replace(DRAWS, by_day=False)], ids=["by_day", "whole"])
+def test_a_task_that_dies_halfway_and_is_retried_doubles_nothing(spark, store, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    rows = draws(spark, (MON, 1), (MON, 1), (TUE, 2))
+    assert_same(store.write(table, rows.mapInArrow(dying_once, rows.schema)), rows)
+
+
 def test_reading_some_days_opens_no_others(spark, store):
     log = store[DRAWS]
     log.replace_days(draws(spark, (MON, 1), (TUE, 2)))

@@ -1,5 +1,6 @@
 """Each streaming job ends where its batch twin does, however rows arrive and wherever it is stopped."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -81,6 +82,17 @@ def test_a_late_draw_touches_one_folder_and_lowers_the_acquired_date(landing, st
     assert_rows(draws.live_inventory(store), [("U1", 1, first, 2)])
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_read(landing, store):
+    draw = {"user_id": "U1", "gacha_date": day("2026-04-20"), "result_unit_id": 1}
+    land(landing, t.DRAWS, "fresh", [draw])
+    draws.ingest_draws(landing, store)
+    land(landing, t.DRAWS, "restored", [draw])
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(f"{landing.location(t.DRAWS)}/restored.parquet", (a_year_ago, a_year_ago))
+    draws.ingest_draws(landing, store)
+    assert store.read(t.DRAWS).count() == 2
+
+
 def test_sessions(landing, store, awkward_dir):
     run_roughly(sessions.upsert_sessions, landing, store, t.SESSIONS)
     is_open = "logout_time IS NULL AND session_duration IS NULL"
