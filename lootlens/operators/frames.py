@@ -2,7 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lootlens.runtime import checkpointed
+
+MAX_BROADCAST_BYTES = 16 * 2**20
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
@@ -16,3 +23,20 @@ def stacked(*frames: DataFrame) -> DataFrame:
 def unless_empty(result: DataFrame, source: DataFrame) -> DataFrame:
     """``result``, or no rows if ``source`` has none."""
     return result.where(source.exists())
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and measured, and marked for broadcast if they fit ``MAX_BROADCAST_BYTES``.
+
+    A join with larger ones shuffles both sides, and adaptive execution splits its hot keys.
+    """
+    rows = checkpointed(rows)
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
+    (size,) = rows.agg(F.sum(sum((_variable_bytes(name, kind) for name, kind in rows.dtypes), fixed))).first()
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+
+
+def _variable_bytes(name: str, kind: str) -> Column:
+    if kind.startswith(("array", "map", "struct")):
+        return F.zeroifnull(F.octet_length(F.to_json(name)))
+    return F.zeroifnull(F.octet_length(name)) if kind in ("string", "binary") else F.lit(0)

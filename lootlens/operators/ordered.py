@@ -9,6 +9,8 @@ from pyspark.sql.window import WindowSpec
 
 from lootlens.functions.numbers import or_zero
 
+_SAMPLES_PER_RANGE = 16
+
 
 class RunningSum(NamedTuple):
     """The sum of ``value`` up to and including a row, starting afresh for each value of ``per``."""
@@ -33,6 +35,27 @@ def block_count(rows: DataFrame) -> int:
     return 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def range_block(rows: DataFrame, key: str, most_blocks: int, least_rows: int = 1) -> Column:
+    """Number consecutive ranges of the whole number ``key`` that hold about equally many of ``rows``; null is in 0.
+
+    The ranges are cut once, at quantiles of a hash sample of some tens of keys per block. They follow from the
+    keys alone, however these are spread and partitioned.
+    """
+    rows_per_block = max(-(-rows.count() // most_blocks), least_rows)
+    stride = max(rows_per_block // _SAMPLES_PER_RANGE, 1)
+    sample = rows.select(key).dropna().where(F.pmod(F.xxhash64(key), stride) == 0).distinct()
+    step = rows_per_block // stride
+    bounds = sorted(value for (value,) in sample.collect())[step::step]
+    if not bounds:
+        return F.lit(0)
+    sorted_bounds = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    return F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))]),
+        F.lit(0),
+        lambda passed, jump: passed + F.when(F.get(sorted_bounds, passed + jump - 1) <= F.col(key), jump).otherwise(0),
+    )
+
+
 def running_sums(
     rows: DataFrame, block: Sequence[str], order: Sequence[str], sums: Mapping[str, RunningSum]
 ) -> DataFrame:
