@@ -5,13 +5,16 @@ Formula numbers are those of Abramowitz and Stegun, *Handbook of Mathematical Fu
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # With this many terms both expansions of erfc reach double precision on their side of the switch.
 _ERFC_TERMS = 80
 _ERFC_SWITCH = 2.0
-_EXACT_T_DEGREES = 100_000
+# Gauss-Legendre nodes for Student's t, and the standard deviations after which its density is below rounding.
+_T_NODES = 48
+_T_REACH = 10
 
 
 def yates_chi_square(a: Column, b: Column, c: Column, d: Column) -> Column:
@@ -41,19 +44,15 @@ def erfc(x: Column) -> Column:
 
 
 def student_t_p_value(t: Column, degrees: Column) -> Column:
-    """The two-sided tail of Student's t.
+    """The two-sided tail of Student's t, by one formula for any degrees of freedom.
 
-    It is exact up to 100,000 degrees of freedom (26.7.3 and 26.7.4). Beyond that it uses the corrected
-    normal form 26.7.8, which is then within 1e-10.
+    The angle ``atan(t / sqrt(degrees))`` has a density in proportion to its cosine to the power ``degrees - 1``.
     """
-    angle = F.atan(F.abs(t) / F.sqrt(degrees))
-    sine, cosine = F.sin(angle), F.cos(angle)
-    steps = F.filter(F.sequence(degrees, F.lit(0), F.lit(-2)), lambda k: k.between(2, degrees - 2))
-    series = F.aggregate(steps, F.lit(1.0), lambda rest, k: 1 + rest * cosine * cosine * (k - 1) / k)
-    centre = (
-        F.when(degrees == 1, angle * 2 / math.pi)
-        .when(degrees % 2 == 1, (angle + sine * cosine * series) * 2 / math.pi)
-        .otherwise(sine * series)
-    )
-    z = F.abs(t) * (1 - 0.25 / degrees) / F.sqrt(1 + t * t / (2 * degrees))
-    return F.when(degrees <= _EXACT_T_DEGREES, F.abs(1 - centre)).otherwise(erfc(z / math.sqrt(2)))
+    nodes, weights = (F.lit(values.tolist()) for values in np.polynomial.legendre.leggauss(_T_NODES))
+
+    def area_beyond(angle: Column) -> Column:
+        half = F.least(math.pi / 2 - angle, F.try_divide(F.lit(_T_REACH), F.sqrt(degrees))) / 2
+        heights = F.transform(nodes, lambda x: F.exp((1 - degrees) / 2 * F.log1p(F.tan(angle + half * (1 + x)) ** 2)))
+        return half * F.aggregate(F.zip_with(heights, weights, lambda y, w: y * w), F.lit(0.0), lambda a, b: a + b)
+
+    return area_beyond(F.atan(F.try_divide(F.abs(t), F.sqrt(degrees)))) / area_beyond(F.lit(0.0))
