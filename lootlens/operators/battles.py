@@ -4,7 +4,7 @@ The battle logs hold exact copies. Rows that share a key are equal throughout, s
 values of the key and the columns in use removes the copies before the shuffle and without a sort.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlens.functions.bitsets import bit_of, member_count, word_of
@@ -133,26 +133,24 @@ def unit_usage_rates(slots: DataFrame, units: DataFrame) -> DataFrame:
     dated = slots.withColumns(
         {"usage_month": month_start("event_date"), "word": word_of("battle_id"), "bits": bit_of("battle_id")}
     )
-    fielded = dated.where(F.isnotnull("unit_id"))
     in_battles = F.bit_or("bits").alias("bits")
     outcomes = (
-        fielded.groupBy(*usage, "word", "slot_position", "clear_yn")
+        dated.groupBy(*usage, "word", "slot_position", "clear_yn")
         .agg(in_battles)
-        .groupBy(*usage, "word")
+        .groupingSets([[*usage, "word"], ["usage_month", "word"]], *usage, "word")
         .agg(
             in_battles,
+            F.grouping("unit_id").alias("all_units"),
             member_count(F.when(F.col("clear_yn"), F.col("bits")).otherwise(0)).alias("wins"),
             member_count(F.when(F.isnotnull("clear_yn"), F.col("bits")).otherwise(0)).alias("decided"),
         )
-        .groupBy(*usage)
+        .groupBy(*usage, "all_units")
         .agg(member_count("bits").alias("battles"), _clear_rate())
+        .withColumn("month_battles", F.max("battles").over(Window.partitionBy("usage_month")))
     )
-    players = fielded.groupBy(*usage).agg(F.count_distinct("user_id").alias("players"))
-    month_words = dated.groupBy("usage_month", "word").agg(in_battles)
-    months = month_words.groupBy("usage_month").agg(member_count("bits").alias("month_battles"))
+    players = dated.groupBy(*usage).agg(F.count_distinct("user_id").alias("players"))
     return (
         outcomes.join(players, usage)
-        .join(months, "usage_month")
         .join(units, "unit_id", "left")
         .withColumn("pick_rate", F.col("battles") / F.col("month_battles"))
         .select(*usage, "unit_name", "unit_grade", "battles", "players", "pick_rate", "clear_rate")

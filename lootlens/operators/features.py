@@ -92,7 +92,8 @@ def player_features_at_cutoff(
     """Features from the days up to ``cutoff`` and outcomes from the ``horizon`` days after it.
 
     No feature sees the period of the outcomes ``is_churned`` and ``future_spend``. ``trends`` adds the
-    player's tenure, and their active days and playtime in several windows that end on the cutoff.
+    player's tenure, the days since they last paid, and their active days, playtime, payments and spend in
+    several windows that end on the cutoff.
     """
     past, active = F.col("day") <= cutoff, F.col("reports") > 0
 
@@ -114,10 +115,15 @@ def player_features_at_cutoff(
     ]
     if trends:
         columns.append(days_until(F.min(active_day), cutoff).alias("tenure_days"))
+        paying_day = F.when(past & (F.col("payments") > 0), F.col("day"))
+        columns.append(days_until(F.max(paying_day), cutoff).alias("days_since_payment"))
         for days in RECENT_WINDOWS:
             recent = active_day > cutoff - timedelta(days=days)
             columns.append(F.count_if(recent).alias(f"active_days_{days}d"))
             columns.append(total(F.when(recent, F.col("playtime"))).alias(f"playtime_{days}d"))
+            paid_recently = paying_day > cutoff - timedelta(days=days)
+            columns.append(total(F.when(paid_recently, F.col("payments"))).alias(f"payments_{days}d"))
+            columns.append(from_units(total(F.when(paid_recently, F.col("cents")))).alias(f"spend_{days}d"))
     return (
         user_day_totals(events, purchases)
         .where(F.col("day") <= cutoff + timedelta(days=horizon))

@@ -31,9 +31,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A join with larger ones shuffles both sides, and adaptive execution splits its hot keys.
     """
     rows = checkpointed(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a pass over ``rows`` finds at most ``MAX_BROADCAST_BYTES``."""
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
     (size,) = rows.agg(F.sum(sum((_variable_bytes(name, kind) for name, kind in rows.dtypes), fixed))).first()
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def _variable_bytes(name: str, kind: str) -> Column:

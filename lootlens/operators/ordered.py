@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from lootlens.functions.numbers import or_zero
+from lootlens.runtime import checkpointed
 
 _SAMPLES_PER_RANGE = 16
+_MOST_RANGES = 100_000
+_LEAST_HOT_SHARE = 1e-4
 
 
 class RunningSum(NamedTuple):
@@ -41,7 +44,7 @@ def range_block(rows: DataFrame, key: str, most_blocks: int, least_rows: int = 1
     The ranges are cut once, at quantiles of a hash sample of some tens of keys per block. They follow from the
     keys alone, however these are spread and partitioned.
     """
-    rows_per_block = max(-(-rows.count() // most_blocks), least_rows)
+    rows_per_block = max(-(-rows.count() // min(most_blocks, _MOST_RANGES)), least_rows)
     stride = max(rows_per_block // _SAMPLES_PER_RANGE, 1)
     sample = rows.select(key).dropna().where(F.pmod(F.xxhash64(key), stride) == 0).distinct()
     step = rows_per_block // stride
@@ -80,6 +83,23 @@ def running_sums(
     )
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """True for every value of ``key`` that has more than a block's share of ``rows``, and for a few others."""
+    (values,) = rows.freqItems([key], max(1 / block_count(rows), _LEAST_HOT_SHARE)).first()
+    return F.coalesce(F.col(key).isin(values), F.lit(False))
+
+
+def with_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the number of a balanced range of ``order``, fixed by a checkpoint, as a block for :func:`running_sums`."""
+    return checkpointed(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's position from 1 in ``order``, without sorting all rows in one task."""
+    position = {name: RunningSum(F.lit(1), per=[])}
+    return running_sums(with_ranges(rows, order, "_range"), ["_range"], order, position).drop("_range")
+
+
 def with_middle_marks(histogram: DataFrame, per: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add ``is_middle`` to a histogram that has one row per group and value.
 

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from lootlens.functions.numbers import CENTS, from_units, or_zero, rounded_ratio, to_units, total, whole_ratio
 from lootlens.operators.calendar import last_n_days
 from lootlens.operators.frames import stacked
-from lootlens.operators.ordered import RunningSum, block_count, rows_before, rows_so_far, running_sums
+from lootlens.operators.ordered import (
+    RunningSum,
+    block_count,
+    is_hot,
+    range_block,
+    rows_before,
+    rows_so_far,
+    running_sums,
+)
 
 TOP_PERCENTS = (1, 5, 10, 25, 50, 100)
 
@@ -19,31 +27,34 @@ def paid_cents() -> Column:
     return to_units("purchase_amount")
 
 
-def purchase_ledger(purchases: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def payer_balances(purchases: DataFrame) -> DataFrame:
+    """Each payer's number of ``payments`` and their sum in ``cents``."""
+    return purchases.groupBy("user_id").agg(F.count("*").alias("payments"), total(paid_cents()).alias("cents"))
+
+
+def purchase_ledger(purchases: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Number each player's payments by date and id, and add their running amounts.
 
     Adds ``is_first_purchase``, ``payment_count``, ``cumulative_amount`` (which starts afresh every day)
     and ``lifetime_amount``. Every payment takes a place; a null amount counts as 0 and refunds subtract.
-    ``earlier`` holds the payments of all days before those in ``purchases``: the numbering continues
-    from them, but they are only summed and are not returned.
+    ``opening`` holds the :func:`payer_balances` of all days before those in ``purchases``, from which the
+    numbering continues. Only the busiest accounts are cut into blocks; the others take one shuffle.
     """
     entries = purchases.withColumns({"_payments": F.lit(1), "_cents": or_zero(paid_cents())})
-    if earlier is not None:
-        brought_forward = earlier.groupBy("user_id").agg(
-            F.max("purchase_date").alias("purchase_date"),
-            F.count("*").alias("_payments"),
-            total(paid_cents()).alias("_cents"),
-        )
-        entries = stacked(entries, brought_forward)
-    numbered = running_sums(
-        entries.withColumn("_id_block", _id_block(purchases)),
-        block=["user_id", "purchase_date", "_id_block"],
-        order=["purchase_id"],
-        sums={
-            "payment_count": RunningSum(F.col("_payments"), per=["user_id"]),
-            "_lifetime_cents": RunningSum(F.col("_cents"), per=["user_id"]),
-            "_day_cents": RunningSum(F.col("_cents"), per=["user_id", "purchase_date"]),
-        },
+    if opening is not None:
+        brought_forward = opening.withColumnsRenamed({"payments": "_payments", "cents": "_cents"})
+        entries = stacked(entries, brought_forward.withColumn("purchase_date", F.lit("0001-01-01").cast("date")))
+    day, busy = ["user_id", "purchase_date"], is_hot(purchases, "user_id")
+    sums = {
+        "payment_count": RunningSum(F.col("_payments"), per=["user_id"]),
+        "_lifetime_cents": RunningSum(F.col("_cents"), per=["user_id"]),
+        "_day_cents": RunningSum(F.col("_cents"), per=day),
+    }
+    plain = {name: F.sum(value).over(rows_so_far(per, [*day, "purchase_id"])) for name, (value, per) in sums.items()}
+    blocks = entries.where(busy).withColumn("_id_block", _id_block(purchases.where(busy)))
+    numbered = stacked(
+        entries.where(~busy).repartition("user_id").withColumns(plain),
+        running_sums(blocks, block=[*day, "_id_block"], order=["purchase_id"], sums=sums),
     )
     return numbered.where(F.col("purchase_id").isNotNull()).select(
         *purchases.columns,
@@ -143,6 +154,6 @@ def revenue_concentration(purchases: DataFrame, percents: Sequence[int] = TOP_PE
 
 
 def _id_block(purchases: DataFrame) -> Column:
-    """A payment's slice of the range of ids. It splits one account's busy day, be the ids dense or sparse."""
-    ids = purchases.agg(F.struct(F.min("purchase_id").alias("low"), F.max("purchase_id").alias("high"))).scalar()
-    return or_zero(F.width_bucket("purchase_id", ids["low"], ids["high"], block_count(purchases)))
+    """A payment's quantile range of the ids. It splits one account's busy day, however the ids are spread."""
+    # Sampled ranges differ in size, so it takes more of them to even out over the tasks.
+    return range_block(purchases, "purchase_id", 4 * block_count(purchases))

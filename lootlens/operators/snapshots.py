@@ -1,12 +1,15 @@
 """The player snapshot: each player's state on every day they were active."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import from_units, or_zero, total
-from lootlens.operators.frames import stacked
+from lootlens.operators.frames import fits_broadcast, stacked
 from lootlens.operators.ordered import rows_so_far
 from lootlens.operators.payments import paid_cents
+from lootlens.runtime import checkpointed
 
 
 def player_log(events: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -86,9 +89,10 @@ def latest_day_snapshot(events: DataFrame, purchases: DataFrame) -> DataFrame:
     """The snapshot's latest day straight from the logs, without building the earlier days.
 
     The totals are joined on, so the optimiser drops the scan of history for a report that shows none.
+    Other players' history is dropped at the scan if the day's players can be broadcast, and else once it is summed.
     """
     latest = events.agg(F.max("event_date")).scalar()
-    players = (
+    players = checkpointed(
         events.where(F.col("event_date") == latest)
         .groupBy("user_id")
         .agg(
@@ -97,11 +101,13 @@ def latest_day_snapshot(events: DataFrame, purchases: DataFrame) -> DataFrame:
             F.max("provisional_risk").alias("churn_risk_score"),
         )
     )
+    if fits_broadcast(ids := players.select("user_id")):
+        events, purchases = (log.join(F.broadcast(ids), "user_id", "left_semi") for log in (events, purchases))
     engagement = events.groupBy("user_id").agg(
         total("playtime_minutes").alias("total_playtime"), total("gacha_try_count").alias("total_gacha")
     )
     spend = (
-        purchases.where(F.col("purchase_date") <= latest)
+        purchases.where(F.col("purchase_date") <= players.agg(F.max("day")).scalar())
         .groupBy("user_id")
         .agg(F.max("purchase_date").alias("last_paid"), F.sum(paid_cents()).alias("cents"))
     )
@@ -113,12 +119,15 @@ def latest_day_snapshot(events: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def apply_scores(snapshot: DataFrame, scores: DataFrame, flag: str = "rescored") -> DataFrame:
+def apply_scores(
+    snapshot: DataFrame, scores: DataFrame, flag: str = "rescored", carried: Sequence[str] = ()
+) -> DataFrame:
     """Give every row of a scored player that player's ``churn_risk_score``, and say so in ``flag``.
 
     ``scores`` has one row per player. Players who are not in it, or whose score is null, keep theirs.
+    Its ``carried`` columns are added.
     """
-    fresh = scores.select("user_id", F.col("churn_risk_score").alias("_score"))
+    fresh = scores.select("user_id", F.col("churn_risk_score").alias("_score"), *carried)
     return (
         snapshot.join(fresh, "user_id", "left")
         .withColumns({"churn_risk_score": F.coalesce("_score", "churn_risk_score"), flag: F.isnotnull("_score")})

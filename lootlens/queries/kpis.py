@@ -1,5 +1,7 @@
 """Daily and monthly KPIs, revenue and active players."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lootlens.operators import audience, kpis, payments, retention, sketches
@@ -22,8 +24,9 @@ def daily_game_metrics(
 def kpi_cards(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The overview's headline figures: means of the last seven days, and the latest monthly users."""
     events, purchases = read_exports(spark, data_dir, EVENTS, PURCHASES)
-    metrics = kpis.daily_game_metrics(events, purchases, None, period.range_start, period.last_day)
-    return kpis.kpi_cards(metrics, period.as_of, period.range_days)
+    first_day = period.as_of - timedelta(days=kpis.CARD_DAYS)
+    metrics = kpis.daily_game_metrics(events, purchases, None, first_day, period.last_day)
+    return kpis.kpi_cards(metrics, period.as_of, kpis.CARD_DAYS)
 
 
 def kpi_trend(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lootlens.models.metrics import classification_metrics
 from lootlens.operators.calendar import player_days
-from lootlens.operators.ordered import with_middle_marks
-from lootlens.operators.payments import peak_day_spend, purchase_ledger
+from lootlens.operators.ordered import range_block, with_middle_marks, with_rank
+from lootlens.operators.payments import payer_balances, peak_day_spend, purchase_ledger
+from lootlens.runtime import default_setting
 from lootlens.sources.tables import EVENTS, PURCHASES
 from tests.compare import assert_rows
 from tests.rows import frame, plain_frame
@@ -39,7 +40,7 @@ def test_ledger_equals_a_walk_through_the_payments(spark, by_id):
     last_day = F.col("purchase_date") == DAYS[-1]
 
     assert_rows(purchase_ledger(purchases).select(columns), expected)
-    continued = purchase_ledger(purchases.where(last_day), earlier=purchases.where(~last_day))
+    continued = purchase_ledger(purchases.where(last_day), payer_balances(purchases.where(~last_day)))
     assert_rows(continued.select(columns), [row for row in expected if row[1] == DAYS[-1]])
     assert_rows(peak_day_spend(purchases), list(peaks.items()))
 
@@ -71,3 +72,18 @@ def test_auc_is_the_share_of_pairs_in_the_right_order(spark, scored):
     assert result.auc == (pytest.approx(statistics.mean(pairs)) if pairs else None)
     assert result.true_positives == sum(score > 0.5 for score in positives)
     assert result.true_negatives == sum(score <= 0.5 for score in negatives)
+
+
+def test_range_blocks_are_consecutive_and_even_however_the_keys_are_spread(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, id * id * id, -id) AS key")
+    blocks = rows.groupBy(range_block(rows, "key", 10).alias("block")).agg(F.min("key"), F.max("key"), F.count("*"))
+    _, lows, highs, sizes = zip(*sorted(blocks.collect()))
+    assert all(high < low for high, low in zip(highs, lows[1:])) and max(sizes) < 4000
+
+
+def test_ranks_run_on_across_ranges_and_through_ties(spark):
+    rows = spark.range(500).selectExpr("id", "greatest(id % 9 - 5, 0) AS value")
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ranked = with_rank(rows, [F.desc("value"), "id"], "rank")
+    in_order = sorted(rows.collect(), key=lambda row: (-row.value, row.id))
+    assert_rows(ranked, [(*row, rank) for rank, row in enumerate(in_order, 1)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lootlens.operators import activity, audience, features, payments, retention, sessions, snapshots
 from lootlens.operators.calendar import last_n_days
 from lootlens.plans.refresh import delivery
-from lootlens.queries import experiments, risk
+from lootlens.queries import battles, experiments, kpis, risk
 from lootlens.runtime import default_setting
 from lootlens.sources.exports import Exports
 from lootlens.sources.tables import DRAWS, EVENTS, PURCHASES, SESSIONS
@@ -81,6 +81,14 @@ def test_no_task_receives_the_bulk_of_a_hot_account(guest, name):
     assert largest_task_input(PER_PLAYER_WORK[name](guest)) < whole_account / 3
 
 
+@pytest.mark.parametrize("ids", ["if(n = 0, 9e18, n)", "n + (n % 2) * 1e15"], ids=["one_outlier", "two_clusters"])
+@pytest.mark.parametrize("work", [payments.purchase_ledger, payments.peak_day_spend])
+def test_a_hot_accounts_payments_are_split_however_their_ids_lie(guest, work, ids):
+    serial = guest[PURCHASES].withColumn("n", F.monotonically_increasing_id())
+    purchases = PURCHASES.conform(serial.withColumn("purchase_id", F.expr(ids)))
+    assert largest_task_input(work(purchases)) < largest_task_input(purchases.repartition("user_id")) / 3
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, guest, store):
     with default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "256kb"):
         store.write(DRAWS, guest[DRAWS])
@@ -109,3 +117,13 @@ def test_a_delivery_is_read_from_its_own_folder_of_a_partitioned_export(spark, t
 def test_a_risk_report_reads_only_the_history_that_it_shows(spark, usual_dir):
     plan = plan_of(risk.risk_histogram(spark, usual_dir))
     assert "purchases" not in plan and "playtime_minutes" not in plan
+    assert "BroadcastHashJoin LeftSemi" in plan_of(risk.risk_segments(spark, usual_dir))
+
+
+def test_the_cards_read_only_their_month(spark, usual_dir):
+    plan = plan_of(kpis.kpi_cards(spark, usual_dir))
+    assert set(re.findall(r"GreaterThanOrEqual\(event_date,(.{10})", plan)) == {"2026-04-01", "2026-04-21"}
+
+
+def test_unit_usage_reads_the_slots_once_by_battle_and_once_by_player(spark, usual_dir):
+    assert plan_of(battles.unit_usage_rates(spark, usual_dir)).count("stage_unit_log") == 2
