@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.tables import BATTLES, MARKETING, Table
 
+ROWS_PER_FILE = 1_000_000
+
 
 def replace_log_days(log: DayLog, rows: DataFrame) -> DataFrame:
     """Replace the days that occur in ``rows`` with them. The account marks those days ``replaced``."""
@@ -20,6 +22,26 @@ def backfill_missing_days(log: DayLog, rows: DataFrame) -> DataFrame:
     return day_account(log, "written", log.fill_missing_days(rows))
 
 
+def compact_log_days(log: DayLog, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Merge the small files that streams and late deliveries leave, without changing a row.
+
+    Returns each day's files before and after, and the rows, battles (if the log has any) and deliveries it then holds.
+    """
+    log.recover()
+    before, compacted, after = log.file_counts(), log.compact(rows_per_file), log.file_counts()
+    day, rows = log.table.dated_by, log.read()
+    files = log.spark.createDataFrame(
+        [(each, each in compacted, before[each], after[each]) for each in after],
+        f"{day} DATE, compacted BOOLEAN, files_before BIGINT, files_after BIGINT",
+    )
+    counted = {"battle_id": "battles", "load_date": "deliveries"}
+    held = rows.groupBy(log.table.own_day.alias(day)).agg(
+        F.count("*").alias("row_count"),
+        *(F.count_distinct(column).alias(name) for column, name in counted.items() if column in rows.columns),
+    )
+    return files.join(held, day)
+
+
 def day_account(log: DayLog, flag: str, flagged_days: list[date]) -> DataFrame:
     """Per stored day: whether it is among ``flagged_days``, its rows, and the log's own control figures."""
     day = log.table.dated_by

@@ -1,5 +1,6 @@
 """Free-form SQL over named tables, for analysts and assistants."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -11,6 +12,10 @@ from lootlens.runtime import checkpointed
 
 MAX_ANSWER_ROWS = 500
 
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_COMMENT = r"--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/"
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?:[\s;]|{_COMMENT})*\Z", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Answer:
@@ -30,7 +35,7 @@ def run_sql(
     The query runs here and now, so that a failure on the data is reported like one in the text.
     """
     offered = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    query = _FINAL_SEMICOLON.sub(r"\1", sql).replace("{", "{{").replace("}", "}}")
     try:
         return Answer(rows=checkpointed(spark.sql(f"WITH {offered} (\n{query}\n)", **tables).limit(limit)))
     except PySparkException as error:

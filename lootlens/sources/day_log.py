@@ -1,7 +1,10 @@
 """Logs that are stored in one ``date=YYYY-MM-DD`` folder per day."""
 
-from collections.abc import Iterable
+import math
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +48,15 @@ class DayLog(StoredTable):
             rows = rows.withColumn(self.table.dated_by, F.col(DAY))
         return rows.drop(DAY)
 
+    def half_written(self) -> set[date]:
+        """The days whose folders a stopped write has left behind."""
+        return set(_days_in(self.folder)).difference(self.days())
+
+    def file_counts(self) -> Counter[date]:
+        """How many data files a reader sees for each day."""
+        folders = (path.split("/")[-2] for path in self.read().inputFiles())
+        return Counter(date.fromisoformat(folder.removeprefix(f"{DAY}=")) for folder in folders)
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that ``rows`` belong to."""
         return sorted(day for (day,) in rows.select(self.table.own_day).distinct().collect())
@@ -82,7 +94,7 @@ class DayLog(StoredTable):
         staging = self._new_staging()
         _write_days(self._gathered(rows), staging)
         days = _days_in(staging)
-        if half_written := set(days).intersection(self._half_written()):
+        if half_written := set(days).intersection(self.half_written()):
             staging.remove()
             raise RuntimeError(f"Finish the backfill of {self.folder} first: {min(half_written)} is partial")
         pending = {"action": "append", "staging": staging.name, "days": [day.isoformat() for day in days]}
@@ -90,14 +102,28 @@ class DayLog(StoredTable):
         self.recover()
         staging.remove()
 
-    def restate_days(self, rows: DataFrame) -> None:
-        """Replace days with rows computed from this very log, which a retry could not compute again."""
+    def restate_days(self, rows: DataFrame, files: Mapping[date, int] | None = None) -> None:
+        """Replace days with rows computed from this very log, which a retry could not compute again.
+
+        ``files`` fixes each day's number of files, which otherwise follows from its size.
+        """
         staging = self._new_staging()
         self.table.conform(rows).write.mode("append").parquet(staging.uri)
-        self._commit(pending={"action": "restate", "staging": staging.name})
+        layout = {day.isoformat(): count for day, count in (files or {}).items()}
+        self._commit(pending={"action": "restate", "staging": staging.name, "files": layout})
         self.recover()
         staging.remove()
 
+    def compact(self, rows_per_file: int) -> list[date]:
+        """Rewrite the days that have more files than their rows need into that many, and return those days."""
+        self.recover()
+        files = self.file_counts()
+        sizes = self.read(day for day in files if files[day] > 1).groupBy(self.table.own_day).count().collect()
+        needed = {day: math.ceil(rows / rows_per_file) for day, rows in sizes}
+        if due := {day: count for day, count in needed.items() if files[day] > count}:
+            self.restate_days(self.read(due), due)
+        return sorted(due)
+
     def recover(self) -> None:
         """Carry out the staged write that the latest commit announces, if there is one."""
         pending = self._state().get("pending")
@@ -109,17 +135,26 @@ class DayLog(StoredTable):
             written = [date.fromisoformat(day) for day in pending["days"]]
         else:
             staged = self.spark.read.schema(self.table.ddl).parquet(staging.uri)
-            written = self._overwrite(self._gathered(staged))
+            files = pending.get("files")
+            written = self._overwrite(self._dealt(staged, files) if files else self._gathered(staged))
         self._commit(days=self._listed_with(written), pending=None)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows brought together by day. Rebalancing splits a large day over as many tasks as it needs."""
         return self.table.conform(rows).withColumn(DAY, self.table.own_day).hint("rebalance", DAY)
 
+    def _dealt(self, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+        """Rows dealt out evenly to their day's number of files, with one task for each file."""
+        days, counts = F.lit(list(files)).cast("array<date>"), list(files.values())
+        count, end = (F.map_from_arrays(days, F.lit(each))[F.col(DAY)] for each in (counts, [*accumulate(counts)]))
+        file = (end - 1 - F.monotonically_increasing_id() % count).cast("int")
+        numbered = rows.withColumn(DAY, self.table.own_day).withColumn("_file", file)
+        return numbered.repartitionById(sum(counts), "_file").drop("_file")
+
     def _overwrite(self, dated_rows: DataFrame) -> list[date]:
         """Overwrite the days that occur in the rows, and return the days that this makes complete."""
         known = set(self.days())
-        leftovers = {day: _day_folder(self.folder, day).names() for day in self._half_written()}
+        leftovers = {day: _day_folder(self.folder, day).names() for day in self.half_written()}
         _write_days(dated_rows, self.folder)
         return [
             day
@@ -146,9 +181,6 @@ class DayLog(StoredTable):
     def _intact_days(self) -> list[date]:
         return sorted(set(_days_in(self.folder)).intersection(self.days()))
 
-    def _half_written(self) -> set[date]:
-        return set(_days_in(self.folder)).difference(self.days())
-
     def _commit_days(self, days: list[date]) -> None:
         if days:
             self._commit(days=self._listed_with(days))

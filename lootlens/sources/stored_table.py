@@ -27,6 +27,18 @@ class StoredTable:
             raise RuntimeError(f"{self.folder} is at batch {last_written}, but its stream is at batch {batch_id}")
         return batch_id == last_written
 
+    def version(self) -> int:
+        """A number that rises with every commit."""
+        return self._state().get("number", 0)
+
+    def note(self, name: str) -> Any:
+        """What a job has last recorded about the table under this name, if anything."""
+        return self._state().get(name)
+
+    def set_notes(self, **notes: Any) -> None:
+        """Record JSON values with the table. They last until they are set again."""
+        self._commit(**notes)
+
     def _state(self) -> dict[str, Any]:
         """The latest record. It is found by bisection, so that a long history is never listed."""
         found, missing = 0, 1

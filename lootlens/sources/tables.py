@@ -4,6 +4,7 @@ Tables are read and written with these schemas, so an empty table keeps its colu
 opened to plan a query. A column that an export lacks reads as null.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -22,6 +23,9 @@ class Table:
     ``ddl`` lists its columns, all of scalar types; without it the table keeps whatever columns it is
     given. ``dated_by`` names the column that holds a row's own day. A table that is ``by_day`` is stored
     in one folder per such day, any other as a whole.
+
+    A table with a ``fold`` is merged on read. Each write holds one row per key, and every reader gets the
+    rows of all writes folded into one per key, so that an update costs only what it holds.
     """
 
     name: str
@@ -29,6 +33,7 @@ class Table:
     ddl: str | None = None
     dated_by: str | None = None
     by_day: bool = False
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def own_day(self) -> Column:
@@ -162,6 +167,11 @@ INVENTORY = Table(
     "raw",
     "user_id STRING, unit_id BIGINT, acquired_date DATE, enhance_level BIGINT, is_favorite BOOLEAN",
     dated_by="acquired_date",
+    fold=lambda rows: rows.groupBy("user_id", "unit_id").agg(
+        F.min("acquired_date").alias("acquired_date"),
+        F.max("enhance_level").alias("enhance_level"),
+        F.max("is_favorite").alias("is_favorite"),
+    ),
 )
 SNAPSHOT = Table(
     "user_daily_snapshot",
@@ -215,7 +225,8 @@ LTV_FEATURES = Table(
     "user_id STRING, max_level BIGINT, total_playtime BIGINT, total_gacha BIGINT, total_spent DOUBLE, "
     "purchase_count BIGINT, avg_purchase_amount DOUBLE, ltv_30d DOUBLE",
 )
-CHURN_SCORES = Table("churn_scores", "features", "user_id STRING, churn_risk_score DOUBLE")
+CHURN_SCORES = Table("churn_scores", "features", "user_id STRING, churn_risk_score DOUBLE, scored_on DATE")
+SCORED_SNAPSHOT = SNAPSHOT.with_columns("scored_on DATE")
 
 CATALOGUES = (UNITS, PILOTS, SYNERGIES, PICKUPS)
 RAW_LOGS = (SESSIONS, DRAWS, BATTLES, SLOTS, LINEUPS)

@@ -5,6 +5,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lootlens.runtime import scratch_folder
 from lootlens.sources.location import Location
@@ -42,21 +43,39 @@ class Warehouse:
         """A served table; no rows if it has not been published."""
         return self._stored(table).read()
 
+    def read_latest_day(self, table: Table) -> DataFrame:
+        """The rows of a served table's latest day. A mart's is known from its load, so other days are not read."""
+        stored = self._stored(table)
+        rows, noted = stored.read(), stored.note("latest_day")
+        latest = F.lit(noted).cast("date") if noted else rows.agg(F.max(table.own_day)).scalar()
+        return rows.where(table.own_day == latest)
+
     def publish(self, table: Table, rows: DataFrame) -> bool:
         """Replace a served table whole. Without rows it is skipped, with a warning."""
+
+        def latest_day(written: DataFrame) -> dict[str, str]:
+            return written.agg(F.max(table.own_day).cast("string").alias("latest_day")).first().asDict()
+
         stored = self._stored(table)
-        # In date order, a report's date filter skips most rows by their Parquet statistics. Logs come so.
-        if not stored.replace_unless_empty(rows if table.by_day else rows.sortWithinPartitions(table.dated_by)):
+        if stored.exists():
+            # A load that stopped after its commit left the catalog on the part that is about to be written over.
+            self._point_catalog_at(stored)
+        if table.by_day:
+            loaded = stored.replace_unless_empty(rows)
+        else:
+            # In date order, a report's date filter skips most rows by their Parquet statistics. Logs come so.
+            loaded = stored.replace_unless_empty(rows.sortWithinPartitions(table.dated_by), latest_day)
+        if loaded:
+            self._point_catalog_at(stored)
+        else:
             log.warning("Not publishing %s: it has no rows", table.name)
-            return False
-        (path,) = stored.paths()
-        self._point_catalog_at(table, Location(self.spark, path))
-        return True
+        return loaded
 
     def _stored(self, table: Table) -> WholeTable:
         return WholeTable(table, self.root / table.name)
 
-    def _point_catalog_at(self, table: Table, files: Location) -> None:
+    def _point_catalog_at(self, stored: WholeTable) -> None:
+        table, files = stored.table, Location(self.spark, *stored.paths())
         name = f"`{self.database}`.`{table.name}`"
         places = {"root": self.root.absolute(), "files": files.absolute()}
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root", places)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -29,38 +30,45 @@ class WholeTable(StoredTable):
     def read(self) -> DataFrame:
         """The current rows; none if a declared table has not been written yet."""
         paths = self.paths()
+        if len(paths) > 1 and self.table.fold:
+            return self.table.fold(self._read(*paths))
         if paths:
             return self._read(*paths)
         if self.table.ddl is None:
             raise MissingTableError(f"Table {self.table.name} does not exist in {self.folder}")
         return self.table.empty(self.spark)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._commit(batch_id, parts=[self._write_part(rows)])
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
+        self._commit(batch_id, parts=[self._write_part(rows)], **notes)
 
-    def replace_unless_empty(self, rows: DataFrame) -> bool:
-        """Replace the table only if there are rows, and say whether there were."""
+    def replace_unless_empty(self, rows: DataFrame, notes: Callable[[DataFrame], dict] = lambda written: {}) -> bool:
+        """Replace the table only if there are rows, and say whether there were. ``notes`` on them go with it."""
         part = self._write_part(rows)
+        written = self._read((self.folder / part).uri)
         # Asking the written part is a glance at a footer, while asking ``rows`` would compute them twice.
-        if self._read((self.folder / part).uri).isEmpty():
+        if written.isEmpty():
             return False
-        self._commit(parts=[part])
+        self._commit(parts=[part], **notes(written))
         return True
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as written."""
         part = self._write_part(rows)
-        self._commit(batch_id, parts=[*self._parts(), part])
+        self._commit(batch_id, parts=[*self._parts(), part], **notes)
         return self._read((self.folder / part).uri)
 
-    def compact_if_due(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Fold the parts into one once the appended ones are many, or as large as the first.
+    def summarises(self, source: StoredTable) -> bool:
+        """Whether the ``source_version`` noted with the last write is still that of ``source``."""
+        return self.note("source_version") == source.version()
 
-        Waiting that long spreads the cost of a rewrite over many appends.
+    def compact_if_due(self) -> None:
+        """Rewrite the parts as one once the appended ones are many, or as large as the first.
+
+        Readers get the same rows before and after. Waiting that long spreads the cost over many appends.
         """
         sizes = [(self.folder / part).size() for part in self._parts()]
         if len(sizes) >= MAX_PARTS or (len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]):
-            self.replace(combine(self.read()))
+            self.replace(self.read())
 
     def _parts(self) -> list[str]:
         return self._state().get("parts", [])

@@ -27,3 +27,10 @@ def stopping_at(owner: type, method: str, call: int = 1):
 def data_files(folder: Location) -> dict[str, set[str]]:
     """The Parquet files in each day folder. Spark names every file it writes differently."""
     return {day.name: {file.name for file in day.glob("*.parquet")} for day in Path(folder.uri).glob("date=*")}
+
+
+def calls_of(monkeypatch, module, function: str) -> list[tuple]:
+    """The arguments of every call that ``module`` makes to ``function`` from now on."""
+    original, calls = getattr(module, function), []
+    monkeypatch.setattr(module, function, lambda *args: calls.append(args) or original(*args))
+    return calls

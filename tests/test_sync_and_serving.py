@@ -5,8 +5,8 @@ from lootlens.sources.store import Store
 from lootlens.sources.sync import archived_rows, sync_day, sync_tables
 from lootlens.sources.tables import BATTLES, DRAWS, METRICS, PICKUP_TOTALS, PICKUPS, PILOTS, UNITS, USERS
 from lootlens.sources.warehouse import Warehouse
-from tests.compare import assert_rows, assert_same
-from tests.faults import data_files
+from tests.compare import assert_rows, assert_same, plan_of
+from tests.faults import data_files, stopping_at
 from tests.rows import day, frame
 
 MON, TUE, WED = day("2026-04-20"), day("2026-04-21"), day("2026-04-22")
@@ -81,6 +81,34 @@ def test_publishing_replaces_the_table_in_the_catalog(spark, tmp_path, caplog):
     assert warehouse.read(METRICS).count() == 1
 
 
+def test_a_failing_retry_of_a_stopped_load_leaves_the_catalogs_table_whole(spark):
+    def metrics(*rows):
+        return frame(spark, METRICS, "metric_date dau", rows)
+
+    warehouse = Warehouse.scratch(spark)
+    warehouse.publish(METRICS, metrics((MON, 1)))
+    with stopping_at(Warehouse, "_point_catalog_at", call=2):
+        warehouse.publish(METRICS, metrics((MON, 2), (TUE, 3)))
+    failing = metrics().unionByName(spark.range(1).selectExpr("1 div id AS dau"), allowMissingColumns=True)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.publish(METRICS, failing)
+    assert_same(spark.table(f"{warehouse.database}.{METRICS.name}"), metrics((MON, 2), (TUE, 3)))
+
+
+def test_a_marts_latest_day_is_a_filter_that_reaches_the_scan(spark):
+    warehouse = Warehouse.scratch(spark)
+    assert warehouse.read_latest_day(METRICS).count() == 0
+    warehouse.publish(METRICS, frame(spark, METRICS, "metric_date dau", [(TUE, 2), (MON, 1)]))
+    assert f"EqualTo(metric_date,{TUE})" in plan_of(warehouse.read_latest_day(METRICS))
+    assert_rows(warehouse.read_latest_day(METRICS).select("dau"), [(2,)])
+
+
+@pytest.mark.parametrize("ending", ["", "; -- it's a note", ";; /* one; */ -- two\n", " -- no; end"])
+def test_sql_may_end_in_semicolons_and_comments(spark, ending):
+    answer = run_sql(spark, {"numbers": spark.range(1)}, f"SELECT '; -- kept' FROM numbers{ending}")
+    assert answer.rows.collect() == [("; -- kept",)]
+
+
 def test_a_database_name_is_an_identifier(spark, tmp_path):
     with pytest.raises(ValueError, match="database name"):
         Warehouse(spark, str(tmp_path), "a`.`b")
