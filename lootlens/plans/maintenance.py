@@ -9,7 +9,6 @@ from lootlens.operators.activity import refresh_last_login
 from lootlens.operators.frames import stacked
 from lootlens.operators.gacha import new_acquisitions, unit_inventory
 from lootlens.operators.kpis import daily_game_metrics
-from lootlens.operators.payments import purchase_ledger
 from lootlens.operators.snapshots import apply_scores, user_daily_snapshot
 from lootlens.period import Period
 from lootlens.runtime import concurrently
@@ -18,7 +17,6 @@ from lootlens.sources.tables import (
     DRAWS,
     EVENTS,
     INVENTORY,
-    LEDGER,
     METRICS,
     PURCHASES,
     SNAPSHOT,
@@ -28,8 +26,6 @@ from lootlens.sources.tables import (
 )
 from lootlens.sources.warehouse import Warehouse
 
-_LEDGER_FIGURES = ("payment_count", "cumulative_amount", "lifetime_amount")
-
 
 def rebuild_marts(store: Store, users: DataFrame, period: Period) -> None:
     """Recompute the player snapshot and the KPIs from the stored logs. An empty mart is not written."""
@@ -81,37 +77,6 @@ def update_last_logins(store: Store, reports: DataFrame, day: date, signups: Dat
     return stored.join(before, "user_id").select(*stored.columns, updated.alias("updated"))
 
 
-def add_payments(store: Store, payments: DataFrame) -> None:
-    """Put payments into the stored ledger at their proper place; those it holds already change nothing.
-
-    Days before the earliest of them are only summed. From there on the ledger is numbered anew, and just
-    the days in which a row turns out different are written.
-    """
-    ledger = store[LEDGER]
-    ledger.recover()
-    if not ledger.exists():
-        ledger.replace_days(purchase_ledger(payments))
-        return
-    (first_day,) = payments.agg(F.min("purchase_date")).first()
-    if first_day is None:
-        return
-    days = ledger.days()
-    earlier = ledger.read(day for day in days if day < first_day)
-    if days[-1] < first_day:
-        ledger.replace_days(purchase_ledger(payments, earlier))
-        return
-    stored = ledger.read(day for day in days if day >= first_day)
-    entries = stacked(
-        stored.select(*payments.columns, F.struct(*_LEDGER_FIGURES).alias("stored_figures")),
-        payments.join(stored, "purchase_id", "left_anti"),
-    )
-    renumbered = purchase_ledger(entries, earlier)
-    changed = renumbered.where(~F.col("stored_figures").eqNullSafe(F.struct(*_LEDGER_FIGURES)))
-    # The broadcast holds one row per day at most.
-    changed_days = F.broadcast(changed.select("purchase_date").distinct())
-    ledger.restate_days(renumbered.join(changed_days, "purchase_date", "left_semi"))
-
-
 def write_scores(store: Store, warehouse: Warehouse, scores: DataFrame, flag: str = "rescored") -> DataFrame:
     """Write players' churn scores into the stored snapshot and serve it.
 

@@ -1,6 +1,6 @@
 """Filling the store from the game's exports: all of history at once, or one delivery each night."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lootlens.operators.frames import stacked
 from lootlens.operators.gacha import unit_inventory
 from lootlens.period import Period
-from lootlens.plans.maintenance import add_payments, merge_inventory, rebuild_marts, update_last_logins
+from lootlens.plans.ledger import add_payments
+from lootlens.plans.maintenance import merge_inventory, rebuild_marts, update_last_logins
 from lootlens.runtime import concurrently
 from lootlens.sources.store import Store
 from lootlens.sources.sync import sync_day
@@ -28,13 +29,16 @@ from lootlens.sources.tables import (
 MODES = ("backfill", "incremental")
 STORE_TABLES = (USERS, *CATALOGUES, *LOGS, *DERIVED)
 
+# Each log notes the latest delivery up to which it has all rows.
+_LOADED_THROUGH = "loaded_through"
+
 
 def refresh_store(source: TableSource, store: Store, mode: str, period: Period, archive: Store | None = None) -> None:
     """Bring the store up to the period's last day, and copy that day to the ``archive`` if one is given.
 
-    'backfill' stores every day that the store lacks. 'incremental' adds the rows delivered since the
-    last day began, each to its own day, and updates last logins and the inventory from them. Both then
-    recompute the marts from the stored logs.
+    'backfill' stores every day that the store lacks. 'incremental' adds the last day's delivery and any
+    that skipped nights have left over, each row to its own day, and updates last logins and the inventory
+    from them. Both then recompute the marts from the stored logs.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
@@ -51,10 +55,11 @@ def run_nightly(source: TableSource, store: Store, period: Period, archive: Stor
     """Run an incremental refresh, and report each table's rows before and after and the days it touched."""
     tables = [table for table in STORE_TABLES if table in DERIVED or source.exists(table)]
     before = concurrently(store.spark, lambda table: store.read(table).count(), tables)
+    due = {table: delivery(source, table, _first_due(store, table, period.last_day)) for table in LOGS}
     refresh_store(source, store, "incremental", period, archive)
 
     def outcome(table: Table) -> tuple[int, int | None]:
-        touched = len(store[table].days_of(delivery(source, table, period.last_day))) if table.by_day else None
+        touched = len(store[table].days_of(due[table])) if table.by_day else None
         return store.read(table).count(), touched
 
     after = concurrently(store.spark, outcome, tables)
@@ -66,15 +71,17 @@ def run_nightly(source: TableSource, store: Store, period: Period, archive: Stor
 
 def fill_missing_days(source: TableSource, store: Store, log: Table) -> None:
     """Store the days of a log that the store lacks. Payments are numbered on the way in."""
+    if not store.exists(log):
+        _note_loaded(store, log, source.read(log))
     if log == PURCHASES:
         add_payments(store, store[log].missing_from(source.read(log)))
     else:
         store[log].fill_missing_days(source.read(log))
 
 
-def delivery(source: TableSource, log: Table, run_day: date) -> DataFrame:
-    """The rows of a log that were delivered since ``run_day`` began."""
-    return source.read(log).where(F.col("load_date") >= run_day)
+def delivery(source: TableSource, log: Table, since: date | None) -> DataFrame:
+    """The rows of a log that were delivered since that day began, or ever."""
+    return source.read(log).where(F.col("load_date") >= since) if since else source.read(log)
 
 
 def store_contents(store: Store) -> DataFrame:
@@ -91,6 +98,10 @@ def _backfill(source: TableSource, store: Store) -> None:
     def load(table: Table) -> None:
         if table.by_day:
             fill_missing_days(source, store, table)
+        elif table == USERS:
+            seen = store.read(USERS).select("user_id", F.col("last_login_date").alias("stored_login"))
+            users = source.read(USERS).join(seen, "user_id", "left")
+            store[USERS].replace(users.withColumn("last_login_date", F.greatest("last_login_date", "stored_login")))
         else:
             store[table].replace(source.read(table))
         if table == DRAWS:
@@ -101,26 +112,47 @@ def _backfill(source: TableSource, store: Store) -> None:
 
 def _add_delivery(source: TableSource, store: Store, run_day: date) -> None:
     def load(table: Table) -> None:
+        if not table.by_day:
+            store[table].replace(source.read(table))
+            return
+        since = _first_due(store, table, run_day)
+        delivered = delivery(source, table, since)
         if table == PURCHASES:
-            add_payments(store, delivery(source, table, run_day))
-        elif table.by_day:
-            _append_once(store, table, delivery(source, table, run_day), run_day)
+            add_payments(store, delivered)
         else:
-            store[table].replace(source.read(table))
+            _append_once(store, table, delivered, since)
         if table == SESSIONS:
-            update_last_logins(store, store[SESSIONS].read([run_day]), run_day, signups=source.read(USERS))
+            skipped = [day for day in store[SESSIONS].days() if since and since <= day < run_day]
+            for day in [*skipped, run_day]:
+                update_last_logins(store, store[SESSIONS].read([day]), day, signups=source.read(USERS))
         if table == DRAWS and store.exists(DRAWS):
-            merge_inventory(store, delivery(source, DRAWS, run_day))
+            merge_inventory(store, delivered)
+        _note_loaded(store, table, delivered.where(F.col("load_date") <= run_day))
 
     concurrently(store.spark, load, [*LOGS, *filter(source.exists, CATALOGUES)])
 
 
-def _append_once(store: Store, table: Table, delivered: DataFrame, run_day: date) -> None:
-    """Append a delivery, except to the days that hold their share of it from an earlier attempt."""
+def _first_due(store: Store, log: Table, run_day: date) -> date | None:
+    """The first delivery that the log may lack. It is unknown for a log that no refresh has loaded."""
+    loaded = store[log].note(_LOADED_THROUGH)
+    return min(date.fromisoformat(loaded) + timedelta(days=1), run_day) if loaded else None
+
+
+def _note_loaded(store: Store, log: Table, rows: DataFrame) -> None:
+    """The note follows the rows and not the calendar, so that a delivery which lands after its night stays due."""
+    (latest,) = rows.agg(F.max("load_date").cast("string")).first()
+    if latest and latest > (store[log].note(_LOADED_THROUGH) or ""):
+        store[log].set_notes(**{_LOADED_THROUGH: latest})
+
+
+def _append_once(store: Store, table: Table, delivered: DataFrame, since: date | None) -> None:
+    """Append deliveries, except to the days that hold their share of one from an earlier attempt or a backfill."""
     log = store[table]
     log.recover()
     share = ["own_day", "load_date"]
-    stored = log.read(log.days_of(delivered)).where(F.col("load_date") >= run_day)
+    stored = log.read(log.days_of(delivered))
+    if since:
+        stored = stored.where(F.col("load_date") >= since)
     # The broadcast holds one row per day and delivery at most.
     held = F.broadcast(stored.withColumn("own_day", table.own_day).select(*share).distinct())
     log.append(delivered.withColumn("own_day", table.own_day).join(held, share, "left_anti"))

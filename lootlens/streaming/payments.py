@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lootlens.plans.maintenance import add_payments
+from lootlens.plans.ledger import add_payments
 from lootlens.sources.store import Store
 from lootlens.sources.tables import LEDGER, PURCHASES
 from lootlens.streaming.landing import Landing

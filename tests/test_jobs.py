@@ -2,13 +2,15 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lootlens.operators.validation import RULES, failing_rows
 from lootlens.period import DEFAULT_PERIOD, Period
-from lootlens.plans import dashboard, log_days, maintenance, publish, quarantine, refresh
+from lootlens.plans import dashboard, ledger, log_days, maintenance, publish, quarantine, refresh
 from lootlens.queries import gacha_sql, jobs_sql, kpis_sql, players_sql, sessions_sql
 from lootlens.runtime import concurrently
 from lootlens.sources import tables as t
@@ -17,10 +19,11 @@ from lootlens.sources.exports import Exports
 from lootlens.sources.store import Store
 from lootlens.sources.stored_table import StoredTable
 from lootlens.sources.warehouse import Warehouse
+from lootlens.sources.whole_table import WholeTable
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_rows, assert_same
-from tests.faults import data_files, stopping_at
-from tests.rows import day, frame, write_exports
+from tests.faults import calls_of, data_files, stopping_at
+from tests.rows import day, frame, instant, write_exports
 
 RUN_DAY = DEFAULT_PERIOD.last_day
 MON, TUE, WED, THU = (day("2026-04-20") + timedelta(days=n) for n in range(4))
@@ -93,6 +96,35 @@ def test_a_night_that_is_stopped_and_repeated_ends_like_a_backfill(spark, export
     assert archive[t.DRAWS].days() == [RUN_DAY]
 
 
+def test_the_night_after_a_skipped_one_catches_up_and_a_backfill_keeps_its_logins(spark, store, tmp_path):
+    backfilled, skipped = RUN_DAY - timedelta(days=2), RUN_DAY - timedelta(days=1)
+    serial, tables = count(), {t.USERS: [{"user_id": user, "last_login_date": MON} for user in ("U25", "U26", "U27")]}
+    deliveries = [(backfilled, backfilled), (backfilled, skipped), (skipped, skipped), (skipped, skipped)]
+    for log in t.LOGS:
+        tables[log] = [
+            {
+                **dict.fromkeys(["purchase_id", "purchase_amount", "result_unit_id"], next(serial)),
+                log.dated_by: instant(str(own_day)) if log == t.SESSIONS else own_day,
+                "user_id": f"U{load_date.day}",
+                "login_yn": True,
+                "load_date": load_date,
+            }
+            for own_day, load_date in [*deliveries, (skipped, RUN_DAY), (RUN_DAY, RUN_DAY)]
+        ]
+    earlier = write_exports(tmp_path / "earlier", {key: rows[: 1 if key.by_day else 3] for key, rows in tables.items()})
+    whole = write_exports(tmp_path / "whole", tables)
+    logins = [("U25", MON), ("U26", skipped), ("U27", RUN_DAY)]
+
+    refresh.refresh_store(Exports(spark, earlier), store, "backfill", replace(DEFAULT_PERIOD, as_of=skipped))
+    refresh.refresh_store(Exports(spark, whole), store, "incremental", DEFAULT_PERIOD)
+    assert_holds_everything(store, whole)
+    assert_matches_sql(store.read(t.INVENTORY), whole, gacha_sql.UNIT_INVENTORY)
+    assert_rows(store.read(t.USERS).select("user_id", "last_login_date"), logins)
+
+    refresh.refresh_store(Exports(spark, whole), store, "backfill", DEFAULT_PERIOD)
+    assert_rows(store.read(t.USERS).select("user_id", "last_login_date"), logins)
+
+
 def test_the_week_is_published_and_reported_on(spark, exports, store, awkward_dir, tmp_path):
     warehouse = Warehouse.scratch(spark)
     with_gaps = exports_where(spark, tmp_path / "gaps", lambda table, row: row[table.dated_by].month not in (1, 4))
@@ -116,11 +148,11 @@ def test_a_late_payment_rewrites_only_the_days_whose_rows_change(spark, store):
 
     stored = payments((1, "U1", MON, 1.0), (2, "U2", TUE, 2.0), (3, "U2", WED, 4.0), (4, "U1", THU, 8.0))
     late = payments((9, "U1", TUE, 16.0))
-    maintenance.add_payments(store, stored)
+    ledger.add_payments(store, stored)
     before = data_files(store[t.LEDGER].folder)
     with stopping_at(DayLog, "_overwrite"):
-        maintenance.add_payments(store, late)
-    maintenance.add_payments(store, late)
+        ledger.add_payments(store, late)
+    ledger.add_payments(store, late)
 
     after = data_files(store[t.LEDGER].folder)
     assert {name for name in before if before[name] != after[name]} == {f"date={TUE}", f"date={THU}"}
@@ -130,6 +162,45 @@ def test_a_late_payment_rewrites_only_the_days_whose_rows_change(spark, store):
     )
 
 
+def test_a_batch_renumbers_only_its_payers_and_reads_no_earlier_day(spark, store, monkeypatch):
+    def add(*rows):
+        ledger.add_payments(store, frame(spark, t.PURCHASES, "purchase_id user_id purchase_date purchase_amount", rows))
+
+    add((1, "U1", MON, 1.0), (2, "U2", WED, 2.0), (3, "U2", THU, 4.0))
+    with stopping_at(WholeTable, "append"):
+        add((4, "U1", MON, 8.0))
+    thursday = data_files(store[t.LEDGER].folder)[f"date={THU}"]
+    add((4, "U1", MON, 8.0), (5, "U1", THU, 16.0))
+    assert thursday < data_files(store[t.LEDGER].folder)[f"date={THU}"]
+
+    numbered = calls_of(monkeypatch, ledger, "purchase_ledger")
+    # Monday's files are made unreadable on purpose.
+    for file in Path(f"{store[t.LEDGER].folder}/date={MON}").glob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+    add((6, "U1", WED, 32.0))
+    assert [{row.purchase_id for row in entries.collect()} for entries, _ in numbered] == [{5, 6}]
+    figures = store[t.LEDGER].read([WED, THU]).select("purchase_id", "payment_count", "lifetime_amount")
+    assert_rows(figures, [(6, 3, 41), (5, 4, 57), (2, 1, 2), (3, 2, 6)])
+
+
+def test_compaction_leaves_each_day_the_files_it_needs_and_survives_a_stop(spark, store):
+    log = store[t.SLOTS]
+    rows = [(MON, 1, MON), *((TUE, None, load) for load in (TUE, WED)), *[(WED, 2, WED)] * 3, *[(WED, 3, THU)] * 2]
+    for batch in (rows[0::3], rows[1::3], rows[2::3]):
+        log.append(frame(spark, t.SLOTS, "event_date battle_id load_date", batch))
+    monday = data_files(log.folder)[f"date={MON}"]
+    with stopping_at(StoredTable, "_commit"):
+        log.compact(3)
+    expected = [(MON, False, 1, 1, 1, 1, 1), (TUE, True, 2, 1, 2, 0, 2), (WED, True, 3, 2, 5, 2, 2)]
+    assert_rows(log_days.compact_log_days(log, rows_per_file=3), expected)
+    assert log.compact(3) == []
+    with stopping_at(DayLog, "_overwrite"):
+        log.compact(9)
+    assert log.compact(9) == [] and log.file_counts() == {MON: 1, TUE: 1, WED: 1}
+    assert data_files(log.folder)[f"date={MON}"] == monday
+    assert_same(log.read(), frame(spark, t.SLOTS, "event_date battle_id load_date", rows))
+
+
 def test_the_inventory_is_built_then_only_added_to(spark, store):
     def draws(*rows):
         return frame(spark, t.DRAWS, "user_id result_unit_id gacha_date", rows)
