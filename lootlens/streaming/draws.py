@@ -3,33 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.operators.gacha import HOLDING, unit_holdings
+from lootlens.operators.gacha import HOLDING, unit_holdings, unit_inventory
 from lootlens.sources.store import Store
-from lootlens.sources.tables import DRAWS, Table
-from lootlens.streaming.landing import ZONE, Landing, merge_once, read_merged
-
-HOLDINGS = Table("unit_holdings", ZONE, "user_id STRING, unit_id BIGINT, acquired_date DATE, draw_count BIGINT")
+from lootlens.sources.tables import DRAWS, INVENTORY, Table
+from lootlens.streaming.landing import ZONE, Landing, merge_once
+
+# The inventory does not count draws, so the stream keeps those beside it.
+HOLDINGS = Table(
+    "unit_holdings",
+    ZONE,
+    "user_id STRING, unit_id BIGINT, acquired_date DATE, draw_count BIGINT",
+    fold=lambda rows: rows.groupBy(*HOLDING).agg(
+        F.min("acquired_date").alias("acquired_date"), F.sum("draw_count").alias("draw_count")
+    ),
+)
 
 
 def ingest_draws(landing: Landing, store: Store) -> None:
-    """Store newly landed draws under their days, and merge them into the inventory."""
+    """Store newly landed draws under their days, and merge them into the stored inventory.
+
+    Draws that other jobs have stored, before or between batches, are taken in first.
+    """
 
     def apply(draws: DataFrame, batch_id: int) -> None:
-        log = store[DRAWS]
+        log, holdings, inventory = store[DRAWS], store[HOLDINGS], store[INVENTORY]
         log.recover()
         if not log.has_batch(batch_id):
+            if log.exists() and not holdings.summarises(log):
+                inventory.append(unit_inventory(log.read()))
+                holdings.replace(unit_holdings(log.read()), source_version=log.version())
             log.append(draws, batch_id)
-        merge_once(store[HOLDINGS], unit_holdings(draws), batch_id, _combined)
+        merge_once(inventory, unit_inventory(draws), batch_id)
+        merge_once(holdings, unit_holdings(draws), batch_id, source_version=log.version())
 
     landing.run(landing.stream(DRAWS), store, "draws", apply)
 
 
 def live_inventory(store: Store) -> DataFrame:
-    """Per player and unit: the date of its earliest draw, however late that came, and its draws."""
-    return read_merged(store[HOLDINGS], _combined)
-
-
-def _combined(holdings: DataFrame) -> DataFrame:
-    return holdings.groupBy(*HOLDING).agg(
-        F.min("acquired_date").alias("acquired_date"), F.sum("draw_count").alias("draw_count")
-    )
+    """Per player and unit: the date of its earliest stored draw, however late that came, and its draws."""
+    return store.read(HOLDINGS) if store[HOLDINGS].summarises(store[DRAWS]) else unit_holdings(store.read(DRAWS))

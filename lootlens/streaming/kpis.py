@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.functions.numbers import from_units, or_zero, total
+from lootlens.functions.numbers import from_units, or_zero, to_units, total
+from lootlens.operators.frames import broadcast_if_small, stacked
 from lootlens.operators.snapshots import player_log
+from lootlens.runtime import checkpointed
 from lootlens.sources.store import Store
 from lootlens.sources.tables import EVENTS, PURCHASES, Table
 from lootlens.streaming.landing import ZONE, Landing
 
-# One row per player, day and batch: what it takes to count a day's distinct players again.
+# One row per player, day and batch: what it takes to tell whether a player is new to a day.
 PLAYER_DAYS = Table(
     "player_days",
     ZONE,
@@ -24,18 +26,25 @@ DAILY_KPIS = Table(
     "total_revenue DOUBLE, arpu DOUBLE, arppu DOUBLE",
 )
 
+_KEY = ["user_id", "day"]
+_COUNTS = ("dau", "active_users", "paying_users", "active_payers")
+
 
 def track_daily_kpis(landing: Landing, store: Store) -> None:
-    """Take in newly landed activity and payments, and recompute just the days that they touch."""
+    """Take in newly landed activity and payments, and add what they change to their days' figures."""
 
     def apply(log: DataFrame, batch_id: int) -> None:
-        player_days = store[PLAYER_DAYS]
+        player_days, figures = store[PLAYER_DAYS], store[DAILY_KPIS]
         player_days.recover()
-        if not player_days.has_batch(batch_id):
-            player_days.append(_per_player_day(log.withColumn("logins", F.col("login_yn").cast("long"))), batch_id)
-        touched = player_days.days_of(log)
-        untouched = store.read(DAILY_KPIS).where(~F.col("metric_date").isin(touched))
-        store[DAILY_KPIS].replace(untouched.unionByName(_kpis(player_days.read(touched))).repartition(1))
+        if player_days.has_batch(batch_id):
+            return
+        batch = checkpointed(_per_player_day(log))
+        # The figures come first, because they need the player-days as they were before the batch.
+        if not figures.has_batch(batch_id):
+            keys = broadcast_if_small(batch.select(*_KEY))
+            known = player_days.read(player_days.days_of(batch)).join(keys, _KEY, "left_semi")
+            figures.replace(_kpis(figures.read(), _gains(known, batch)).repartition(1), batch_id)
+        player_days.append(batch, batch_id)
 
     landing.run(player_log(landing.stream(EVENTS), landing.stream(PURCHASES)), store, "daily_kpis", apply)
 
@@ -45,26 +54,35 @@ def live_daily_kpis(store: Store) -> DataFrame:
     return store.read(DAILY_KPIS)
 
 
-def _per_player_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "day").agg(
-        total("logins").alias("logins"),
+def _per_player_day(log: DataFrame) -> DataFrame:
+    return log.groupBy(*_KEY).agg(
+        F.count_if("login_yn").alias("logins"),
         F.bool_or("played").alias("played"),
         F.bool_or("paid").alias("paid"),
         total("cents").alias("cents"),
     )
 
 
-def _kpis(player_days: DataFrame) -> DataFrame:
+def _gains(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """What each player-day of the batch adds to its day, given the ``known`` rows of the same player and day."""
+    before = known.groupBy(*_KEY).agg(F.bool_or("played").alias("had_played"), F.bool_or("paid").alias("had_paid"))
+    had_played, had_paid = (F.col(name).eqNullSafe(True) for name in ("had_played", "had_paid"))
+    played, paid = had_played | F.col("played"), had_paid | F.col("paid")
+    return batch.join(before, _KEY, "left").select(
+        F.col("day").alias("metric_date"),
+        F.col("logins").alias("dau"),
+        (played & ~had_played).cast("long").alias("active_users"),
+        (paid & ~had_paid).cast("long").alias("paying_users"),
+        (played & paid & ~(had_played & had_paid)).cast("long").alias("active_payers"),
+        "cents",
+    )
+
+
+def _kpis(stored: DataFrame, gains: DataFrame) -> DataFrame:
     days = (
-        _per_player_day(player_days)
-        .groupBy(F.col("day").alias("metric_date"))
-        .agg(
-            F.sum("logins").alias("dau"),
-            F.count_if("played").alias("active_users"),
-            F.count_if("paid").alias("paying_users"),
-            F.count_if(F.col("played") & F.col("paid")).alias("active_payers"),
-            from_units(F.sum("cents")).alias("total_revenue"),
-        )
+        stacked(stored.withColumn("cents", to_units("total_revenue")), gains)
+        .groupBy("metric_date")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), from_units(F.sum("cents")).alias("total_revenue"))
     )
     return days.withColumns(
         {

@@ -52,19 +52,8 @@ class Landing:
         writer.option("checkpointLocation", (store.root / "checkpoints" / job).uri).start().awaitTermination()
 
 
-def merge_once(
-    table: WholeTable, summary: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge a batch's per-key ``summary`` into a table, unless that batch is in it already.
-
-    ``combine`` folds several summaries of a key into one. This is a merge on read: the summary is only
-    appended, so a batch costs what it holds, and the table is folded once that has become worthwhile.
-    """
+def merge_once(table: WholeTable, summary: DataFrame, batch_id: int, **notes: int) -> None:
+    """Merge a batch's ``summary``, one row per key, into a table with a fold, unless that batch is in it already."""
     if not table.has_batch(batch_id):
-        table.append(summary, batch_id)
-    table.compact_if_due(combine)
-
-
-def read_merged(table: WholeTable, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row per key of a table kept by :func:`merge_once`. Right after a fold that is a plain scan."""
-    return combine(table.read()) if len(table.paths()) > 1 else table.read()
+        table.append(summary, batch_id, **notes)
+    table.compact_if_due()

@@ -10,7 +10,19 @@ from lootlens.functions.numbers import total
 from lootlens.operators.features import is_churned
 from lootlens.sources.store import Store
 from lootlens.sources.tables import EVENTS, Table
-from lootlens.streaming.landing import ZONE, Landing, merge_once, read_merged
+from lootlens.streaming.landing import ZONE, Landing, merge_once
+
+
+def _combined(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("user_id", "span").agg(
+        F.bit_or("day_bits").alias("day_bits"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.max(F.struct("last_day", "level"))["level"].alias("level"),
+        total("playtime").alias("playtime"),
+        total("draws").alias("draws"),
+    )
+
 
 # A late day can join two streaks, so the state has to remember every active day. It does so with one bit
 # per day, in one row per player and span of 64 days.
@@ -19,6 +31,7 @@ PLAYER_SPANS = Table(
     ZONE,
     "user_id STRING, span INT, day_bits BIGINT, first_day DATE, last_day DATE, level BIGINT, "
     "playtime BIGINT, draws BIGINT",
+    fold=_combined,
 )
 
 
@@ -37,14 +50,14 @@ def track_players(landing: Landing, store: Store) -> None:
             F.col("playtime_minutes").alias("playtime"),
             F.col("gacha_try_count").alias("draws"),
         )
-        merge_once(store[PLAYER_SPANS], _combined(reports), batch_id, _combined)
+        merge_once(store[PLAYER_SPANS], _combined(reports), batch_id)
 
     landing.run(landing.stream(EVENTS), store, "players", apply)
 
 
 def live_players(store: Store, as_of: date) -> DataFrame:
     """One row per player. ``last_streak_days`` is the unbroken run of days that ends on their last one."""
-    spans = read_merged(store[PLAYER_SPANS], _combined)
+    spans = store.read(PLAYER_SPANS)
     # In binary, a span starts with its last active day: its leading ones are the run that ends there.
     closing_run = F.length(F.substring_index(F.bin("day_bits"), "0", 1))
     run_start = F.date_sub("last_day", closing_run - 1)
@@ -60,14 +73,3 @@ def live_players(store: Store, as_of: date) -> DataFrame:
         (F.datediff(F.max("last_day"), F.max("fresh_run")) + 1).cast("long").alias("last_streak_days"),
         is_churned(F.max("last_day"), as_of),
     )
-
-
-def _combined(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("user_id", "span").agg(
-        F.bit_or("day_bits").alias("day_bits"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-        F.max(F.struct("last_day", "level"))["level"].alias("level"),
-        total("playtime").alias("playtime"),
-        total("draws").alias("draws"),
-    )

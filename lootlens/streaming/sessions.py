@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame
 from lootlens.operators.sessions import current_sessions, is_open
 from lootlens.sources.store import Store
 from lootlens.sources.tables import SESSIONS, Table
-from lootlens.streaming.landing import ZONE, Landing, merge_once, read_merged
+from lootlens.streaming.landing import ZONE, Landing, merge_once
 
-CURRENT_SESSIONS = Table("current_sessions", ZONE, SESSIONS.ddl)
+CURRENT_SESSIONS = Table("current_sessions", ZONE, SESSIONS.ddl, fold=current_sessions)
 
 
 def upsert_sessions(landing: Landing, store: Store) -> None:
     """Merge newly landed reports in. The latest delivery of a session wins, whenever it is read."""
 
     def apply(reports: DataFrame, batch_id: int) -> None:
-        merge_once(store[CURRENT_SESSIONS], current_sessions(reports), batch_id, current_sessions)
+        merge_once(store[CURRENT_SESSIONS], current_sessions(reports), batch_id)
 
     landing.run(landing.stream(SESSIONS), store, "sessions", apply)
 
 
 def live_sessions(store: Store) -> DataFrame:
     """One row per session as last reported, and whether it ``is_open``."""
-    return read_merged(store[CURRENT_SESSIONS], current_sessions).withColumn("is_open", is_open())
+    return store.read(CURRENT_SESSIONS).withColumn("is_open", is_open())

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from lootlens.operators.gacha import unit_inventory
 from lootlens.period import DEFAULT_PERIOD
 from lootlens.queries import experiments_sql, players_sql, sessions_sql
 from lootlens.sources import tables as t
@@ -17,9 +18,9 @@ from lootlens.sources.stored_table import StoredTable
 from lootlens.streaming import draws, experiment, kpis, payments, players, sessions
 from lootlens.streaming.landing import Landing
 from tests.awkward import awkward_tables
-from tests.compare import assert_matches_sql, assert_rows
-from tests.faults import data_files, stopping_at
-from tests.rows import day, write_file
+from tests.compare import assert_matches_sql, assert_rows, assert_same
+from tests.faults import calls_of, data_files, stopping_at
+from tests.rows import day, frame, write_file
 
 
 @pytest.fixture
@@ -82,6 +83,45 @@ def test_a_late_draw_touches_one_folder_and_lowers_the_acquired_date(landing, st
     assert_rows(draws.live_inventory(store), [("U1", 1, first, 2)])
 
 
+def test_draws_are_merged_with_those_that_other_jobs_have_stored(spark, landing, store):
+    def store_in_batch(*rows):
+        store[t.DRAWS].append(frame(spark, t.DRAWS, "user_id result_unit_id gacha_date", rows))
+        store[t.INVENTORY].replace(unit_inventory(store.read(t.DRAWS)))
+
+    first, second = day("2026-04-20"), day("2026-04-21")
+    store_in_batch(("U1", 1, second), ("U2", 1, second))
+    land(landing, t.DRAWS, "a", [{"user_id": "U1", "gacha_date": first, "result_unit_id": unit} for unit in (1, 2)])
+    draws.ingest_draws(landing, store)
+    assert_same(store.read(t.INVENTORY), unit_inventory(store.read(t.DRAWS)))
+    store_in_batch(("U2", 1, second))
+    land(landing, t.DRAWS, "b", [{"user_id": "U2", "gacha_date": first, "result_unit_id": 1}])
+    draws.ingest_draws(landing, store)
+    assert_same(store.read(t.INVENTORY), unit_inventory(store.read(t.DRAWS)))
+    assert_rows(store.read(draws.HOLDINGS), [("U1", 1, first, 2), ("U1", 2, first, 1), ("U2", 1, first, 3)])
+
+
+def test_the_stored_sessions_have_one_row_per_id_before_and_after_compaction(landing, store):
+    table, first, second = store[sessions.CURRENT_SESSIONS], day("2026-04-20"), day("2026-04-21")
+    for name, ids, load_date, parts in [("a", 5000, first, 1), ("b", 1, second, 2), ("c", 5000, first, 1)]:
+        land(landing, t.SESSIONS, name, [{"session_id": f"S{n}", "load_date": load_date} for n in range(ids)])
+        sessions.upsert_sessions(landing, store)
+        assert len(table.paths()) == parts and store.read(sessions.CURRENT_SESSIONS).count() == 5000
+    assert table.read().where("session_id = 'S0'").first().load_date == second
+
+
+def test_a_batch_regroups_only_its_own_player_days(landing, store, monkeypatch):
+    today = day("2026-04-20")
+    land(landing, t.EVENTS, "a", [{"user_id": f"U{n}", "event_date": today, "login_yn": True} for n in range(50)])
+    kpis.track_daily_kpis(landing, store)
+    compared = calls_of(monkeypatch, kpis, "_gains")
+    land(landing, t.PURCHASES, "b", [{"user_id": "U7", "purchase_date": today, "purchase_amount": 5.0}])
+    with stopping_at(StoredTable, "_commit", call=2):
+        kpis.track_daily_kpis(landing, store)
+    kpis.track_daily_kpis(landing, store)
+    assert [[row.user_id for row in known.collect()] for known, _ in compared] == [["U7"]]
+    assert_rows(kpis.live_daily_kpis(store), [(today, 50, 50, 1, 1, 5.0, 0.1, 5.0)])
+
+
 def test_a_file_that_was_written_long_before_it_landed_is_read(landing, store):
     draw = {"user_id": "U1", "gacha_date": day("2026-04-20"), "result_unit_id": 1}
     land(landing, t.DRAWS, "fresh", [draw])
