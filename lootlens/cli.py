@@ -5,12 +5,16 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lootlens.models.drift import feature_drift
+from lootlens.models.registry import run_history
+from lootlens.models.tasks import CHURN, LTV
 from lootlens.period import DEFAULT_PERIOD, Period
-from lootlens.plans import dashboard, model_refresh, publish, quarantine, refresh
+from lootlens.plans import dashboard, log_days, model_refresh, publish, quarantine, refresh
 from lootlens.queries import battles, experiments, gacha, jobs, kpis, models, players, risk, sessions
 from lootlens.runtime import build_session
 from lootlens.sources import sync
@@ -18,11 +22,11 @@ from lootlens.sources.adhoc import MAX_ANSWER_ROWS, run_sql
 from lootlens.sources.exports import Exports
 from lootlens.sources.location import Location
 from lootlens.sources.store import Store
-from lootlens.sources.tables import SERVED
+from lootlens.sources.tables import CHURN_FEATURES, LEDGER, LOGS, LTV_FEATURES, SERVED
 from lootlens.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from lootlens.streaming.draws import ingest_draws
 from lootlens.streaming.experiment import monitor_experiment
-from lootlens.streaming.kpis import track_daily_kpis
+from lootlens.streaming.kpis import PLAYER_DAYS, track_daily_kpis
 from lootlens.streaming.landing import Landing
 from lootlens.streaming.payments import ingest_payments
 from lootlens.streaming.players import track_players
@@ -37,6 +41,9 @@ STREAMS = {
     "players": track_players,
 }
 
+# The ledger is the form in which the log of payments is stored.
+STORED_LOGS = {log.name: log for log in (*LOGS, LEDGER, PLAYER_DAYS)}
+
 QUERIES = {
     name: function
     for module in (battles, experiments, gacha, jobs, kpis, models, players, risk, sessions)
@@ -90,8 +97,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Train the models from the served tables and write the churn scores back."""
-    warehouse = _warehouse(spark, args)
-    snapshot = model_refresh.refresh_models(warehouse, Store(spark, args.store), warehouse, _period(args), args.stages)
+    warehouse, store = _warehouse(spark, args), Store(spark, args.store)
+    tasks = (replace(task, partitions=args.fit_partitions) for task in (CHURN, LTV))
+    snapshot = model_refresh.refresh_models(warehouse, store, warehouse, _period(args), args.stages, *tasks)
     return None if snapshot is None else snapshot.groupBy("scored").count()
 
 
@@ -100,6 +108,33 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dashboard.store_reports(_warehouse(spark, args), Store(spark, args.store), _period(args))
 
 
+def _panels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the dashboard's causal, SHAP and spend-against-risk panels, using the saved champion."""
+    return dashboard.store_model_panels(_warehouse(spark, args), Store(spark, args.store), _period(args))
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Put the latest saved churn scores back into the snapshot."""
+    store = Store(spark, args.store)
+    return model_refresh.rescore_snapshot(store, store).groupBy("scored_on").count()
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the dated model runs and the current champions."""
+    return run_history(Store(spark, args.store), [CHURN, LTV]).orderBy("run_date", "run_name")
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare the stored features with those that the champions learned from."""
+    store = Store(spark, args.store)
+    return feature_drift({CHURN: store.read(CHURN_FEATURES), LTV: store.read(LTV_FEATURES)}, store)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a stored log."""
+    return log_days.compact_log_days(Store(spark, args.store)[STORED_LOGS[args.log]], args.rows_per_file)
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the raw zone, or one day of it, to another location."""
     source, destination = Store(spark, args.store), Store(spark, args.destination)
@@ -128,8 +163,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.output and Location(spark, args.output).exists():
         raise FileExistsError(f"{args.output} already exists")
     query = QUERIES[args.name]
-    dated = {"period": _period(args)} if "period" in inspect.signature(query).parameters else {}
-    result = query(spark, args.exports, **dated)
+    offered, taken = {"period": _period(args), "store_dir": args.store}, inspect.signature(query).parameters
+    result = query(spark, args.exports, **{name: value for name, value in offered.items() if name in taken})
     if args.output is None:
         return result
     result.write.parquet(args.output)
@@ -170,7 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "exports", "store", "warehouse")
     options = command("models", _models, "store", "warehouse")
     options.add_argument("--stages", nargs="+", choices=model_refresh.STAGES, default=model_refresh.STAGES)
+    options.add_argument("--fit-partitions", type=int, help="the tasks that fit a model; a setting of the model")
     command("reports", _reports, "store", "warehouse")
+    command("panels", _panels, "store", "warehouse")
+    command("rescore", _rescore, "store", dated=False)
+    command("history", _history, "store", dated=False)
+    command("drift", _drift, "store", dated=False)
+    options = command("compact", _compact, "store", dated=False)
+    options.add_argument("log", choices=STORED_LOGS)
+    options.add_argument("--rows-per-file", type=int, default=log_days.ROWS_PER_FILE)
     options = command("sync", _sync, "store", "destination", dated=False)
     options.add_argument("--day", type=date.fromisoformat, help="copy only this day of the logs")
     options = command("stream", _stream, "landing", "store", dated=False)
@@ -180,5 +223,6 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "warehouse", dated=False).add_argument("text")
     options = command("query", _query, "exports")
     options.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    options.add_argument("--store", help="a store whose saved models the query uses, and that it writes its tables to")
     options.add_argument("--output", help="a new folder to write the result to, instead of printing it")
     return parser

@@ -33,13 +33,3 @@ def training_split(task: Task, features: DataFrame) -> DataFrame:
 def with_vectors(task: Task, rows: DataFrame) -> DataFrame:
     """Add the task's features as the vector column ``features``."""
     return VectorAssembler(inputCols=list(task.features), outputCol="features").transform(rows)
-
-
-def spread(rows: DataFrame, row_count: int, least_rows: int, most_rows: int) -> DataFrame:
-    """Spread players for work that is heavy per row: over all cores, within these limits of rows per task.
-
-    The layout follows from the players alone, because a tree's row sample depends on it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, row_count // least_rows), row_count // most_rows + 1)
-    return rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lootlens.models import trees as tree_math
-from lootlens.models.dataset import spread, training_split, usable_rows
+from lootlens.models.dataset import training_split, usable_rows
 from lootlens.models.metrics import classification_metrics
 from lootlens.models.scoring import predict
 from lootlens.models.tasks import Task
@@ -129,7 +129,10 @@ def boosting_curve(task: Task, model_path: str | None, features: DataFrame) -> D
 
 
 def _spread_out(players: DataFrame) -> DataFrame:
-    return spread(players, players.count(), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    """Spread players over all cores for work that is heavy per row. No result depends on this layout."""
+    size, cores = players.count(), players.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // _LEAST_ROWS_PER_TASK), size // _MOST_ROWS_PER_TASK + 1)
+    return players.repartition(tasks, "user_id")
 
 
 def _per_player(

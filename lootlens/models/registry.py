@@ -3,11 +3,14 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lootlens.models.tasks import DEFAULT_CANDIDATE, Model
+from lootlens.models.tasks import DEFAULT_CANDIDATE, Model, Task
+from lootlens.operators.frames import stacked
 from lootlens.sources.location import Location
 from lootlens.sources.store import Store
 from lootlens.sources.tables import Table
@@ -16,8 +19,9 @@ ZONE = "models"
 RECORD = "champion.json"
 _RUN_COLUMNS = (
     "version STRING, candidate BIGINT, train_size BIGINT, test_size BIGINT, parameters STRING, "
-    "metrics STRING, is_champion BOOLEAN"
+    "metrics STRING, is_champion BOOLEAN, run_date DATE, run_name STRING"
 )
+_METRICS = "auc DOUBLE, f1 DOUBLE, rmse DOUBLE, mae DOUBLE, baseline_rmse DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,7 @@ class Registry:
     """The models of one experiment, in a new version folder per training. Nothing is overwritten."""
 
     def __init__(self, store: Store, experiment: str):
+        self._experiment = experiment
         self.folder = store.root / ZONE / experiment
         self._runs = store[Table(f"{experiment}_runs", ZONE, _RUN_COLUMNS)]
 
@@ -59,8 +64,8 @@ class Registry:
         model.save(draft.uri)
         draft.move_to(self._model_folder(version, candidate))
 
-    def record(self, version: str, runs: Sequence[Run]) -> None:
-        """Append the runs to the history, and name their champion in the version's JSON record."""
+    def record(self, version: str, runs: Sequence[Run], run_date: date) -> None:
+        """Append the runs to the history, and name their day and champion in the version's JSON record."""
         champion = select_champion(runs)
         rows = [
             {
@@ -69,12 +74,15 @@ class Registry:
                 "parameters": json.dumps(run.parameters),
                 "metrics": json.dumps(run.metrics),
                 "is_champion": run.candidate == champion,
+                "run_date": run_date,
+                "run_name": f"{self._experiment}_{run.candidate}_{run_date:%Y%m%d}",
             }
             for run in runs
         ]
         self._runs.append(self.folder.spark.createDataFrame(rows, _RUN_COLUMNS).coalesce(1))
         self._runs.compact_if_due()
-        (self.folder / version / RECORD).write_json({"champion": champion, "runs": [asdict(run) for run in runs]})
+        record = {"champion": champion, "run_date": run_date.isoformat(), "runs": [asdict(run) for run in runs]}
+        (self.folder / version / RECORD).write_json(record)
 
     def runs(self) -> DataFrame:
         """Every recorded run, with its parameters and metrics as JSON."""
@@ -82,16 +90,52 @@ class Registry:
 
     def champion(self, version: str) -> int:
         """The candidate that a version's record names; candidate 1 without a record."""
-        record = self.folder / version / RECORD
-        return record.read_json().get("champion", DEFAULT_CANDIDATE) if record.exists() else DEFAULT_CANDIDATE
+        return self._record(version).get("champion", DEFAULT_CANDIDATE)
 
     def model_path(self, candidate: int | None = None) -> str | None:
-        """The newest saved model of ``candidate``; by default the champion, or else candidate 1."""
-        for version in reversed(self.folder.names()):
+        """The current saved model of ``candidate``; by default the champion, or else candidate 1."""
+        current = self._current(candidate)
+        return current and self._model_folder(*current).uri
+
+    def model_date(self) -> date | None:
+        """The run day of the current model, if it has a record."""
+        current = self._current(None)
+        run_date = current and self._record(current[0]).get("run_date")
+        return run_date and date.fromisoformat(run_date)
+
+    def _current(self, candidate: int | None) -> tuple[str, int] | None:
+        """The newest version with a saved model, and its candidate. A rerun of an earlier week does not count."""
+        versions, latest = [], ""
+        for version in self.folder.names():
+            if (run_date := self._record(version).get("run_date", latest)) >= latest:
+                versions, latest = [version, *versions], run_date
+        for version in versions:
             for choice in [candidate] if candidate else [self.champion(version), DEFAULT_CANDIDATE]:
                 if self._model_folder(version, choice).exists():
-                    return self._model_folder(version, choice).uri
+                    return version, choice
         return None
 
+    def _record(self, version: str) -> dict[str, Any]:
+        record = self.folder / version / RECORD
+        return record.read_json() if record.exists() else {}
+
     def _model_folder(self, version: str, candidate: int) -> Location:
         return self.folder / version / f"candidate_{candidate}"
+
+
+def run_history(store: Store, tasks: Sequence[Task]) -> DataFrame:
+    """One row per run day, task and candidate, with its metrics. Of a day that was run again, the last runs count.
+
+    ``is_current`` marks each task's champion of its latest run day.
+    """
+    runs = stacked(*(Registry(store, t.name).runs().withColumn("experiment", F.lit(t.experiment)) for t in tasks))
+    is_last = F.col("version") == F.max("version").over(Window.partitionBy("experiment", "run_date"))
+    is_latest = F.col("run_date").eqNullSafe(F.max("run_date").over(Window.partitionBy("experiment")))
+    return (
+        runs.withColumns({"is_last": is_last, "metrics": F.from_json("metrics", _METRICS)})
+        .where("is_last")
+        .select(
+            *("run_date", "experiment", "candidate", "run_name", "train_size", "test_size", "metrics.*", "is_champion"),
+            (F.col("is_champion") & is_latest).alias("is_current"),
+        )
+    )

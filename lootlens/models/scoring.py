@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lootlens.models.dataset import usable_rows, with_vectors
 from lootlens.models.registry import Registry
 from lootlens.models.tasks import CHURN, LTV, Model, Task
+from lootlens.operators.ordered import with_rank
 from lootlens.operators.risk import SCORE, SCORE_PLACES, risk_level
+from lootlens.runtime import checkpointed
 from lootlens.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -42,3 +44,10 @@ def score_ltv(features: DataFrame, store: Store, task: Task = LTV) -> DataFrame:
     """Each payer's actual and predicted value."""
     predicted = predict_with_champion(task, features, store)
     return predicted.select("user_id", task.label, F.col("prediction").alias("predicted_ltv"))
+
+
+def revenue_at_risk(churn_scores: DataFrame, ltv_scores: DataFrame) -> DataFrame:
+    """The payers who have both scores, ranked by churn probability times predicted value (0 if that is negative)."""
+    at_risk = F.col(SCORE) * F.greatest("predicted_ltv", F.lit(0.0))
+    payers = checkpointed(churn_scores.join(ltv_scores, "user_id").withColumn("revenue_at_risk", at_risk))
+    return with_rank(payers, [F.desc("revenue_at_risk"), "user_id"], "risk_rank")

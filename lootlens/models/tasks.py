@@ -17,11 +17,16 @@ CANDIDATES: Mapping[int, Mapping[str, Any]] = {
     2: {"subsamplingRate": 1.0, "minInstancesPerNode": 20},
 }
 DEFAULT_CANDIDATE = 1
+PLAYERS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
 class Task:
-    """A prediction task. It ``classifies`` a 0/1 label, or else regresses on a positive one."""
+    """A prediction task. It ``classifies`` a 0/1 label, or else regresses on a positive one.
+
+    Spark ML samples rows per partition, so ``partitions`` is a setting of the model like its seed, and is saved
+    with each run. By default there is one per ``PLAYERS_PER_PARTITION``. It never depends on the cluster.
+    """
 
     name: str
     features: tuple[str, ...]
@@ -30,6 +35,15 @@ class Task:
     depth: int
     trees: int = 300
     learning_rate: float = 0.05
+    partitions: int | None = None
+
+    @property
+    def experiment(self) -> str:
+        """The task's name in reports."""
+        return f"{self.name}_prediction"
+
+    def partitions_for(self, players: int) -> int:
+        return self.partitions or players // PLAYERS_PER_PARTITION + 1
 
     def parameters(self, candidate: int) -> dict[str, Any]:
         """A candidate's settings, by their Spark ML names."""

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lootlens.models.dataset import spread, training_split, usable_rows, with_vectors
+from lootlens.models.dataset import training_split, usable_rows, with_vectors
 from lootlens.models.metrics import classification_metrics, regression_metrics, rmse
 from lootlens.models.registry import Registry, Run, select_champion
 from lootlens.models.scoring import predict
@@ -19,20 +20,16 @@ log = logging.getLogger(__name__)
 # With fewer players than this (of each class), a fifth of them is no test.
 MIN_PLAYERS = 5
 
-# Every level of every tree is a Spark job, so small tasks would cost more to schedule than to run.
-_LEAST_ROWS_PER_TASK = 2_500
-_MOST_ROWS_PER_TASK = 1_000_000
-
 
 def fit(task: Task, candidate: int, rows: DataFrame, row_count: int) -> Model:
-    """Fit one candidate on weighted rows."""
-    laid_out = spread(rows, row_count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    """Fit one candidate on weighted rows, in a layout that follows from the task and the players alone."""
+    laid_out = rows.repartition(task.partitions_for(row_count), "user_id").sortWithinPartitions("user_id")
     vectors = with_vectors(task, laid_out).select("features", task.label, "weight")
     return task.estimator(candidate).fit(checkpointed(vectors))
 
 
-def train_candidates(task: Task, features: DataFrame, store: Store) -> list[Run]:
-    """Fit all candidates on one split, save them, and record their runs and the champion.
+def train_candidates(task: Task, features: DataFrame, store: Store, run_date: date) -> list[Run]:
+    """Fit all candidates on one split, save them, and record their runs and the champion under ``run_date``.
 
     Nothing is trained, and no runs are returned, if there are too few players.
     """
@@ -48,7 +45,7 @@ def train_candidates(task: Task, features: DataFrame, store: Store) -> list[Run]
         model = fit(task, candidate, players.where(F.col("split") == "train"), facts.train_size)
         registry.save_model(version, candidate, model)
         held_out = predict(task, model, players.where(F.col("split") == "test"))
-        parameters = task.parameters(candidate)
+        parameters = {**task.parameters(candidate), "partitions": task.partitions_for(facts.train_size)}
         if task.classifies:
             parameters["positive_weight"] = facts.positive_weight
             metrics = classification_metrics(held_out, "prediction", task.label).select("auc", "f1")
@@ -58,17 +55,17 @@ def train_candidates(task: Task, features: DataFrame, store: Store) -> list[Run]
         return Run(candidate, facts.train_size, facts.test_size, parameters, metrics.first().asDict())
 
     runs = concurrently(store.spark, train, CANDIDATES)
-    registry.record(version, runs)
+    registry.record(version, runs, run_date)
     return runs
 
 
-def train_if_missing(task: Task, features: DataFrame, store: Store) -> None:
+def train_if_missing(task: Task, features: DataFrame, store: Store, run_date: date) -> None:
     """Train the task's candidates unless the store holds a model for it."""
     if Registry(store, task.name).model_path() is None:
-        train_candidates(task, features, store)
+        train_candidates(task, features, store, run_date)
 
 
-def compare_ltv_baselines(features: DataFrame, store: Store) -> DataFrame:
+def compare_ltv_baselines(features: DataFrame, store: Store, run_date: date) -> DataFrame:
     """Record how two predictions without a model fare, which is the bar that a model has to clear.
 
     Candidate 1 predicts the payers' mean value, and candidate 2 each payer's own mean payment.
@@ -88,7 +85,7 @@ def compare_ltv_baselines(features: DataFrame, store: Store) -> DataFrame:
     if runs:
         registry = Registry(store, f"{LTV.name}_baselines")
         version = registry.new_version()
-        registry.record(version, runs)
+        registry.record(version, runs, run_date)
         champion = registry.champion(version)
     comparison = runs_table(store.spark, runs, ["rmse", "mae"], champion)
     return comparison.drop("train_size").withColumnRenamed("test_size", "user_count")

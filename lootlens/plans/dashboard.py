@@ -1,15 +1,22 @@
 """The reports behind the dashboard, computed from the served tables in one run."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.operators import experiments, kpis, payments, retention, risk
+from lootlens.models import explain
+from lootlens.models.registry import Registry
+from lootlens.models.tasks import CHURN
+from lootlens.operators import causal, experiments, kpis, payments, retention, risk
 from lootlens.operators.frames import stacked
-from lootlens.operators.snapshots import latest_snapshot
 from lootlens.period import Period
 from lootlens.runtime import checkpointed, concurrently
 from lootlens.sources.store import Store
-from lootlens.sources.tables import SERVED, Table, TableSource
+from lootlens.sources.tables import CHURN_FEATURES, EVENTS, LEDGER, MARKETING, METRICS, SNAPSHOT, Table
+from lootlens.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def report_table(name: str) -> Table:
@@ -17,13 +24,13 @@ def report_table(name: str) -> Table:
     return Table(name, "reports")
 
 
-def build_reports(served: TableSource, period: Period) -> dict[str, DataFrame]:
+def build_reports(served: Warehouse, period: Period) -> dict[str, DataFrame]:
     """The overview, experiment, risk, funnel and retention reports by name."""
-    events, purchases, marketing, snapshot, metrics = map(served.read, SERVED)
+    events, purchases, marketing, metrics = map(served.read, (EVENTS, LEDGER, MARKETING, METRICS))
     recent = period.as_of, period.range_days
     # Four reports start from each of these two, so each is computed once.
     arms, players = concurrently(
-        served.spark, checkpointed, [experiments.ab_summary(marketing, *recent), latest_snapshot(snapshot)]
+        served.spark, checkpointed, [experiments.ab_summary(marketing, *recent), served.read_latest_day(SNAPSHOT)]
     )
     return {
         "kpi_cards": kpis.kpi_cards(metrics, *recent),
@@ -43,7 +50,7 @@ def build_reports(served: TableSource, period: Period) -> dict[str, DataFrame]:
     }
 
 
-def store_reports(served: TableSource, store: Store, period: Period) -> DataFrame:
+def store_reports(served: Warehouse, store: Store, period: Period) -> DataFrame:
     """Replace every stored report, empty ones too, and return the rows that each then holds."""
     reports = build_reports(served, period)
 
@@ -52,3 +59,34 @@ def store_reports(served: TableSource, store: Store, period: Period) -> DataFram
         return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
     return stacked(*concurrently(store.spark, write, reports))
+
+
+def store_model_panels(served: Warehouse, store: Store, period: Period) -> DataFrame:
+    """Replace the reports on the reward's causal effect, the churn model's features, and spend against risk.
+
+    The saved champion is explained on the stored features; nothing is trained. Returns the four reports as read
+    back, with one row per ``report`` and ``item``.
+    """
+    marketing, registry = served.read(MARKETING), Registry(store, CHURN.name)
+    recent, model = (period.as_of, period.range_days), registry.model_path()
+    if model is None:
+        log.warning("Leaving the SHAP report empty: %s holds no churn model", store.root)
+    contributions = explain.shap_values(CHURN, model, store.read(CHURN_FEATURES))
+    panels = {
+        "ab_treatment_effect": causal.average_treatment_effect(marketing, *recent),
+        "ab_placebo_refutation": causal.placebo_refutation(marketing, *recent),
+        "churn_shap_importance": explain.shap_importance(contributions),
+        "risk_spend_sample": risk.risk_spend_sample(served.read_latest_day(SNAPSHOT)),
+    }
+    effect, placebo, importance, scatter = concurrently(
+        store.spark, lambda name: store.write(report_table(name), panels[name]), panels
+    )
+    model_date = F.lit(registry.model_date()).cast("date").alias("model_date")
+    items = [
+        effect.unpivot([], ["ate", "std_error", "p_value"], "item", "value"),
+        placebo.select(F.col("simulation").cast("string").alias("item"), F.col("placebo_effect").alias("value")),
+        importance.select(F.col("feature").alias("item"), F.col("importance").alias("value"), model_date),
+        scatter.select(F.col("user_id").alias("item"), F.col(risk.SCORE).alias("value"), "total_spent", "sampled"),
+    ]
+    listed = stacked(*(rows.withColumn("report", F.lit(name)) for name, rows in zip(panels, items)))
+    return listed.select("report", "item", "value", "total_spent", "sampled", "model_date")

@@ -1,14 +1,17 @@
 """The weekly model job. Its stages hand over through the store, so each can be retried on its own."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lootlens.models.drift import baseline_table, save_baseline
 from lootlens.models.scoring import score_churn
 from lootlens.models.tasks import CHURN, LTV, Task
 from lootlens.models.training import train_candidates
 from lootlens.operators.features import churn_features, ltv_features
-from lootlens.operators.snapshots import user_daily_snapshot
+from lootlens.operators.snapshots import apply_scores, user_daily_snapshot
 from lootlens.period import Period
 from lootlens.plans.maintenance import write_scores
 from lootlens.runtime import concurrently
@@ -19,11 +22,14 @@ from lootlens.sources.tables import (
     EVENTS,
     LTV_FEATURES,
     PURCHASES,
+    SCORED_SNAPSHOT,
     SNAPSHOT,
     TableSource,
 )
 from lootlens.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STAGES = ("features", "train", "score")
 
 
@@ -52,10 +58,35 @@ def refresh_models(
         concurrently(store.spark, lambda table: store[table].replace(features[table]), features)
     if "train" in stages:
         inputs = {churn: CHURN_FEATURES, ltv: LTV_FEATURES}
-        concurrently(store.spark, lambda task: train_candidates(task, store.read(inputs[task]), store), inputs)
+        concurrently(store.spark, lambda task: _train(task, store.read(inputs[task]), store, period), inputs)
     if "score" not in stages:
         return None
     if not store.exists(SNAPSHOT):
         store[SNAPSHOT].replace_unless_empty(user_daily_snapshot(events, purchases))
-    scores = store.write(CHURN_SCORES, score_churn(store.read(CHURN_FEATURES), store, churn))
-    return write_scores(store, warehouse, scores, flag="scored")
+    return write_scores(store, warehouse, save_scores(store, period, churn), flag="scored")
+
+
+def save_scores(store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
+    """Score the stored features with the saved champion, and keep the scores with their day apart from the snapshot."""
+    scores = score_churn(store.read(CHURN_FEATURES), store, churn)
+    return store.write(CHURN_SCORES, scores.withColumn("scored_on", F.lit(period.as_of)))
+
+
+def rescore_snapshot(source: TableSource, store: Store) -> DataFrame:
+    """Rebuild the stored snapshot from the logs of ``source`` with the latest saved churn scores, and return it.
+
+    It follows the nightly job, whose rebuild leaves the provisional scores, and loads no model. ``scored_on`` is the
+    day of a player's score, and null where the provisional one remains.
+    """
+    scores = store.read(CHURN_SCORES)
+    if scores.isEmpty():
+        log.warning("Keeping the provisional scores: %s holds no saved ones", store.root)
+    snapshot = user_daily_snapshot(source.read(EVENTS), source.read(PURCHASES))
+    store[SCORED_SNAPSHOT].replace_unless_empty(apply_scores(snapshot, scores, carried=["scored_on"]))
+    return store.read(SCORED_SNAPSHOT)
+
+
+def _train(task: Task, features: DataFrame, store: Store, period: Period) -> None:
+    """Train, and keep the features' baseline unless an earlier champion stays current."""
+    if train_candidates(task, features, store, period.as_of) or not store.exists(baseline_table(task)):
+        save_baseline(task, features, store)

@@ -4,19 +4,19 @@ Without a ``store_dir``, the queries of one Spark application share a model stor
 tables, so that scoring and explaining use the models that training saved.
 """
 
-import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lootlens.models import backtest, dataset, explain, metrics, scoring, training
+from lootlens.models import backtest, dataset, explain, forecast, metrics, scoring, training
 from lootlens.models.registry import Registry
 from lootlens.models.tasks import CHURN, DEFAULT_CANDIDATE, LTV, Task
 from lootlens.operators import features, risk
 from lootlens.period import DEFAULT_PERIOD, Period
+from lootlens.queries.model_store import model_store
 from lootlens.rules import CHURN_DAYS
-from lootlens.runtime import work_folder
-from lootlens.sources.exports import Exports, read_exports
+from lootlens.runtime import concurrently
+from lootlens.sources.exports import read_exports
 from lootlens.sources.store import Store
 from lootlens.sources.tables import CHURN_FEATURES, EVENTS, LTV_FEATURES, PURCHASES
 
@@ -58,9 +58,11 @@ def churn_score_calibration(spark: SparkSession, data_dir: str, period: Period =
     return risk.score_calibration(features.provisional_scores(*read_exports(spark, data_dir, EVENTS), period.as_of))
 
 
-def ltv_baseline_champion(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ltv_baseline_champion(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None
+) -> DataFrame:
     """Evaluate two lifetime-value predictions that need no model, record both runs and name the better."""
-    return training.compare_ltv_baselines(ltv_features(spark, data_dir), Store(spark, store_dir))
+    return training.compare_ltv_baselines(ltv_features(spark, data_dir), Store(spark, store_dir), period.as_of)
 
 
 def train_churn_models(
@@ -71,17 +73,17 @@ def train_churn_models(
     task: Task = CHURN,
 ) -> DataFrame:
     """Train two churn classifiers, compare them on held-out players and keep the better as champion."""
-    store = _model_store(spark, data_dir, period, store_dir, task)
-    runs = training.train_candidates(task, churn_features(spark, data_dir, period), store)
+    store = model_store(spark, data_dir, period, store_dir, task)
+    runs = training.train_candidates(task, churn_features(spark, data_dir, period), store, period.as_of)
     return training.runs_table(spark, runs, ["positive_weight", "auc", "f1"])
 
 
 def train_ltv_models(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, task: Task = LTV
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None, task: Task = LTV
 ) -> DataFrame:
     """Train two lifetime-value regressors, compare them on held-out payers and keep the better as champion."""
-    store = _model_store(spark, data_dir, None, store_dir, task)
-    runs = training.train_candidates(task, ltv_features(spark, data_dir), store)
+    store = model_store(spark, data_dir, period, store_dir, task)
+    runs = training.train_candidates(task, ltv_features(spark, data_dir), store, period.as_of)
     return training.runs_table(spark, runs, ["rmse", "mae", "baseline_rmse"])
 
 
@@ -97,13 +99,23 @@ def score_churn(
     return scoring.score_churn(players, store, task)
 
 
-def score_ltv(spark: SparkSession, data_dir: str, store_dir: str | None = None, task: Task = LTV) -> DataFrame:
+def score_ltv(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None, task: Task = LTV
+) -> DataFrame:
     """Predict every payer's value with the saved champion."""
-    payers, store = ltv_features(spark, data_dir), _model_store(spark, data_dir, None, store_dir, task)
-    training.train_if_missing(task, payers, store)
+    payers, store = ltv_features(spark, data_dir), model_store(spark, data_dir, period, store_dir, task)
+    training.train_if_missing(task, payers, store, period.as_of)
     return scoring.score_ltv(payers, store, task)
 
 
+def revenue_at_risk(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None
+) -> DataFrame:
+    """Rank payers by the revenue that their leaving would cost, with both saved champions."""
+    scores = concurrently(spark, lambda score: score(spark, data_dir, period, store_dir), [score_churn, score_ltv])
+    return scoring.revenue_at_risk(*scores)
+
+
 def churn_shap_values(
     spark: SparkSession,
     data_dir: str,
@@ -145,20 +157,16 @@ def churn_backtest(spark: SparkSession, data_dir: str, period: Period = DEFAULT_
     return backtest.churn_backtest(events, purchases, period.last_day - timedelta(days=CHURN_DAYS))
 
 
+def future_spend_forecast(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Predict what each active player pays in the last 30 days from what came before them, beside the truth."""
+    events, purchases = read_exports(spark, data_dir, EVENTS, PURCHASES)
+    return forecast.future_spend_forecast(events, purchases, period.last_day - timedelta(days=forecast.HORIZON_DAYS))
+
+
 def _with_churn_model(
     spark: SparkSession, data_dir: str, period: Period, store_dir: str | None, task: Task
 ) -> tuple[DataFrame, Store]:
     """The churn features, and a store that holds a churn model if one can be trained from them."""
-    players, store = churn_features(spark, data_dir, period), _model_store(spark, data_dir, period, store_dir, task)
-    training.train_if_missing(task, players, store)
+    players, store = churn_features(spark, data_dir, period), model_store(spark, data_dir, period, store_dir, task)
+    training.train_if_missing(task, players, store, period.as_of)
     return players, store
-
-
-def _model_store(
-    spark: SparkSession, data_dir: str, period: Period | None, store_dir: str | None, task: Task
-) -> Store:
-    if store_dir:
-        return Store(spark, store_dir)
-    inputs = [Exports(spark, data_dir).location(table) for table in (EVENTS, PURCHASES)]
-    state = repr([task, period, *((path.absolute(), path.size(), path.modified()) for path in inputs)])
-    return Store(spark, f"{work_folder(spark)}/models-{hashlib.sha256(state.encode()).hexdigest()[:16]}")

@@ -24,13 +24,18 @@ def test_from_exports_to_reports(run, awkward_dir, tmp_path):
     assert "daily_game_metrics" in run("publish", *exports, *store, *warehouse, *today)
     assert "false" in run("models", *store, *warehouse, *today, "--stages", "features", "score")
     assert "|kpi_trend        |30 " in run("reports", *store, *warehouse, *today, "--range-days", 30)
+    assert "risk_spend_sample" in run("panels", *store, *warehouse, *today)
+    assert "|NULL" in run("rescore", *store)
+    assert "is_current" in run("history", *store)
+    assert "avg_purchase_amount" in run("drift", *store)
+    assert "files_after" in run("compact", "purchases", *store)
     assert "|301" in run("sql", *warehouse, "SELECT count(*) FROM daily_game_metrics")
     assert "TABLE_OR_VIEW_NOT_FOUND" in run("sql", *warehouse, "SELECT * FROM nothing", status=1)
 
 
 def test_a_query_is_written_but_never_over_existing_files(spark, run, awkward_dir, tmp_path):
     query = "query", "kpi_trend", "--as-of", "2026-01-02", "--range-days", 7
-    run(*query, "--exports", awkward_dir, "--output", tmp_path / "trend")
+    run(*query, "--exports", awkward_dir, "--output", tmp_path / "trend", "--store", tmp_path / "store")
     assert spark.read.parquet(str(tmp_path / "trend")).count() == 7
     assert "exists" in run(*query, "--exports", awkward_dir, "--output", tmp_path / "trend", status=1)
     assert "game_events does not exist" in run(*query, "--exports", tmp_path, status=1)

@@ -9,29 +9,32 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from lootlens.models import explain, scoring, trees
+from lootlens.models import drift, explain, scoring, trees
 from lootlens.models.backtest import FORWARD_CHURN, churn_backtest
 from lootlens.models.dataset import training_split, with_vectors
-from lootlens.models.registry import RECORD, Registry, Run, select_champion
+from lootlens.models.forecast import future_spend_forecast
+from lootlens.models.registry import RECORD, Registry, Run, run_history, select_champion
 from lootlens.models.tasks import CHURN, LTV
 from lootlens.models.training import train_candidates
 from lootlens.period import DEFAULT_PERIOD
-from lootlens.plans.model_refresh import refresh_models
-from lootlens.queries import models, players_sql
+from lootlens.plans import dashboard, publish
+from lootlens.plans.model_refresh import refresh_models, rescore_snapshot
+from lootlens.queries import experiments, models, players_sql
 from lootlens.runtime import concurrently
 from lootlens.sources.exports import Exports, read_exports
 from lootlens.sources.store import Store
-from lootlens.sources.tables import CHURN_FEATURES, EVENTS, PURCHASES, SNAPSHOT
+from lootlens.sources.tables import CHURN_FEATURES, CHURN_SCORES, EVENTS, PURCHASES, SNAPSHOT
 from lootlens.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_same
-from tests.rows import day
+from tests.compare import assert_matches_sql, assert_rows, assert_same
+from tests.rows import day, frame, plain_frame
 
 QUICK_CHURN = replace(CHURN, trees=8, learning_rate=0.2)
 QUICK_LTV = replace(LTV, trees=8, learning_rate=0.2)
-CUTOFF = day("2026-04-13")
+CUTOFF, LAST_WEEK, TODAY = day("2026-04-13"), day("2026-04-21"), DEFAULT_PERIOD.as_of
 
 
 @pytest.fixture(scope="module")
@@ -98,9 +101,14 @@ def test_a_tie_goes_to_the_first_candidate():
     assert [champion("rmse", 5.0, 5.0), champion("rmse", 5.0, 4.0)] == [1, 2]
 
 
-def test_training_does_not_depend_on_the_layout_of_the_features(features, runs, store):
-    again = train_candidates(QUICK_CHURN, features.orderBy(F.desc("max_level")).repartition(5), store)
-    assert [run.metrics["auc"] for run in again] == pytest.approx([runs[1].auc, runs[2].auc], abs=1e-4)
+def test_training_depends_neither_on_the_features_layout_nor_on_the_cores(features, runs, registry, store, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    again = train_candidates(QUICK_CHURN, features.orderBy(F.desc("max_level")).repartition(5), store, TODAY)
+    assert [run.metrics["auc"] for run in again] == pytest.approx([runs[1].auc, runs[2].auc], abs=1e-12)
+    assert [run.parameters["partitions"] for run in again] == [1, 1]
+    for candidate in runs:
+        fitted = (CHURN.load(saved.model_path(candidate)) for saved in (registry, Registry(store, CHURN.name)))
+        assert_same(*(scoring.predict(CHURN, model, features.dropna()) for model in fitted))
 
 
 def test_scoring_falls_back_to_candidate_one_and_then_to_nothing(registry, features, store, caplog):
@@ -129,7 +137,7 @@ def test_the_loaded_champion_scores_as_it_did_when_trained(spark, large_dir, tra
 
 def test_too_few_players_train_nothing(spark, features, store, empty_dir):
     few_stay = features.where("is_churned = 1").union(features.dropna().where("is_churned = 0").limit(4))
-    assert train_candidates(QUICK_CHURN, few_stay, store) == []
+    assert train_candidates(QUICK_CHURN, few_stay, store, TODAY) == []
     queries = (
         models.train_churn_models,
         models.train_ltv_models,
@@ -138,6 +146,8 @@ def test_too_few_players_train_nothing(spark, features, store, empty_dir):
         models.churn_shap_importance,
         models.churn_boosting_curve,
         models.churn_backtest,
+        models.revenue_at_risk,
+        models.future_spend_forecast,
     )
     assert concurrently(spark, lambda query: query(spark, empty_dir).collect(), queries) == [[]] * len(queries)
 
@@ -251,3 +261,99 @@ def test_the_weekly_job_can_run_stage_by_stage(spark, usual_dir, store):
         assert row == (*unchanged, scores.get(row.user_id, score), row.user_id in scores)
     assert_same(store.read(SNAPSHOT), spark.table(f"{warehouse.database}.{SNAPSHOT.name}"))
     assert [Registry(store, task.name).runs().count() for task in (CHURN, LTV)] == [2, 2]
+    assert drift.feature_drift({CHURN: store.read(CHURN_FEATURES)}, store).agg(F.max("psi")).first()[0] == 0
+    assert_rows(rescore_snapshot(exports, store), [(*row[:-1], TODAY if row.scored else None) for row in rows])
+
+
+def test_the_history_is_dated_and_a_rerun_of_last_week_does_not_become_current(store):
+    registry = Registry(store, LTV.name)
+    for run_date, errors in [(LAST_WEEK, (9.0, 9.0)), (TODAY, (5.0, 4.0)), (LAST_WEEK, (1.0, 2.0))]:
+        version = registry.new_version()
+        for candidate in (1, 2):
+            (registry.folder / version / f"candidate_{candidate}").make_folder()
+        registry.record(version, [Run(n, 8, 2, {}, {"rmse": error}) for n, error in enumerate(errors, 1)], run_date)
+    assert_rows(
+        run_history(store, [CHURN, LTV]).select("run_date", "run_name", "auc", "rmse", "is_champion", "is_current"),
+        [
+            (LAST_WEEK, "ltv_1_20260421", None, 1.0, True, False),
+            (LAST_WEEK, "ltv_2_20260421", None, 2.0, False, False),
+            (TODAY, "ltv_1_20260428", None, 5.0, False, False),
+            (TODAY, "ltv_2_20260428", None, 4.0, True, True),
+        ],
+    )
+    assert registry.model_path().endswith("v000002/candidate_2") and registry.model_date() == TODAY
+
+
+def test_saved_scores_reach_new_days_and_leave_other_players_provisional(spark, store, caplog):
+    days = [("U1", LAST_WEEK, 0.1), ("U1", TODAY, 0.2), ("U2", TODAY, 0.3), ("U3", TODAY, None)]
+    store.write(EVENTS, frame(spark, EVENTS, "user_id event_date provisional_risk", days))
+    columns = "user_id", "snapshot_date", "churn_risk_score", "scored_on"
+    assert_rows(rescore_snapshot(store, store).select(*columns), [(*row, None) for row in days])
+    assert "Keeping the provisional scores" in caplog.text
+    saved = [("U1", 0.9, LAST_WEEK), ("U4", 0.8, LAST_WEEK)]
+    store.write(CHURN_SCORES, plain_frame(spark, CHURN_SCORES.ddl, saved))
+    expected = [*((*row[:2], 0.9, LAST_WEEK) for row in days[:2]), *((*row, None) for row in days[2:])]
+    for _ in range(2):
+        assert_rows(rescore_snapshot(store, store).select(*columns), expected)
+
+
+def test_revenue_at_risk_ranks_the_payers_who_have_both_scores(spark):
+    risks = [("U10", 0.5), ("U9", 0.25), ("U3", 0.9), ("U4", 1.0), ("U5", 0.1)]
+    values = [("U10", 100.0), ("U9", 200.0), ("U3", -5.0), ("U5", 900.0), ("U6", 7.0)]
+    ranked = scoring.revenue_at_risk(
+        plain_frame(spark, "user_id STRING, churn_risk_score DOUBLE", risks),
+        plain_frame(spark, "user_id STRING, predicted_ltv DOUBLE", values),
+    )
+    expected = [("U5", 90.0, 1), ("U10", 50.0, 2), ("U9", 50.0, 3), ("U3", 0.0, 4)]
+    assert_rows(ranked.select("user_id", "revenue_at_risk", "risk_rank"), expected)
+
+
+def test_drift_compares_shares_of_the_saved_deciles(spark, store):
+    def players(*rows):
+        return plain_frame(spark, "x DOUBLE, y BIGINT", rows)
+
+    task, unsaved = replace(CHURN, features=("x", "y")), replace(CHURN, name="new", features=("x",))
+    drift.save_baseline(task, players((1.0, 5), (2.0, 5), (None, 9)), store)
+    now = players((0.0, 5), (2.0000001, 5), (2.0, 5), (3.0, 5))
+    psi = -0.25 * math.log(0.5) + (0.25 - 1e-4) * math.log(0.25 / 1e-4)
+    assert_rows(
+        drift.feature_drift({task: now, unsaved: now}, store),
+        [
+            ("churn_prediction", "x", 2, 4, 1.5, 1.75, psi, True),
+            ("churn_prediction", "y", 2, 4, 5.0, 5.0, 0.0, True),
+            ("new_prediction", "x", 0, 4, None, 1.75, None, False),
+        ],
+    )
+
+
+def test_the_panels_explain_the_saved_champion_and_do_without_one(spark, usual_dir, registry, store, caplog):
+    warehouse = Warehouse.scratch(spark)
+    publish.publish_tables(warehouse, publish.tables_to_serve(Exports(spark, usual_dir), DEFAULT_PERIOD))
+    assert dashboard.store_model_panels(warehouse, store, DEFAULT_PERIOD).select("report").distinct().count() == 3
+    assert "SHAP report empty" in caplog.text
+
+    shutil.copytree(registry.folder.uri, Registry(store, CHURN.name).folder.uri)
+    served = refresh_models(warehouse, store, warehouse, DEFAULT_PERIOD, ["features", "score"])
+    latest = served.where(F.col("snapshot_date") == DEFAULT_PERIOD.last_day)
+    importance = models.churn_shap_importance(spark, usual_dir, store_dir=store.root.uri)
+    effect = experiments.ab_treatment_effect(spark, usual_dir).first()
+    placebos = experiments.ab_placebo_refutation(spark, usual_dir).collect()
+    expected = [
+        *((item, effect[item], None) for item in ("ate", "std_error", "p_value")),
+        *((str(row.simulation), row.placebo_effect, None) for row in placebos),
+        *((row.feature, row.importance, TODAY) for row in importance.collect()),
+        *((row.user_id, row.churn_risk_score, None) for row in latest.collect()),
+    ]
+    panels = dashboard.store_model_panels(warehouse, store, DEFAULT_PERIOD)
+    assert_rows(panels.select("item", "value", "model_date"), expected)
+    assert Registry(store, CHURN.name).folder.names() == ["v000001"]
+
+
+def test_the_spend_forecast_finds_the_big_payers_without_seeing_past_its_cutoff(spark, large_dir):
+    cutoff, (events, purchases) = day("2026-03-28"), read_exports(spark, large_dir, EVENTS, PURCHASES)
+    past = events.where(F.col("event_date") <= cutoff), purchases.where(F.col("purchase_date") <= cutoff)
+    full, blind = concurrently(spark, lambda logs: future_spend_forecast(*logs, cutoff), [(events, purchases), past])
+    assert_same(full.drop("future_spend"), blind.drop("future_spend"))
+    players = full.orderBy(F.desc("predicted_spend"), "user_id").toPandas()
+    assert players.predicted_spend.min() >= 0 and 0.5 < players.predicted_spend.sum() / players.future_spend.sum() < 2
+    assert players.future_spend[: math.ceil(len(players) / 10)].sum() >= 0.6 * players.future_spend.sum()
