@@ -6,6 +6,7 @@ None of them may use a cross join or leave the JVM to get there.
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from lootlens.queries import (
     battles,
@@ -104,11 +105,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def hidden_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all rows that get written or checkpointed, which a result's own plan shows only as a scan."""
+    plans, kind = [], type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(kind, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return plans
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, query, usual_dir, awkward_dir, empty_dir):
+def test_query_matches_its_statement(spark, query, usual_dir, awkward_dir, empty_dir, hidden_plans):
     def check(data_dir):
         result = query(spark, data_dir)
         assert_matches_sql(result, data_dir, STATEMENTS[query])
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        return plan_of(result)
 
-    concurrently(spark, check, [usual_dir, awkward_dir, empty_dir])
+    for plan in [*concurrently(spark, check, [usual_dir, awkward_dir, empty_dir]), *hidden_plans]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
