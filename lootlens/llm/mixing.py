@@ -19,6 +19,7 @@ from lootlens.runtime import checkpointed
 WORD = r"[^\x20\x09-\x0D]+"
 
 _POINTS_PER_ROW = 4096
+_LEAST_SLOTS_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,13 @@ class Mix:
     ``sources`` has ``source``, ``source_size``, ``weight`` and ``target``. ``documents`` has ``doc_id``, ``source``
     and ``size``. ``pieces`` says which ``length`` words of a document, from word ``start``, lie at ``offset`` in a
     ``slot`` in its ``epoch``; ``epoch_words`` is how many words of the document that epoch takes in all.
+    There are ``slots`` slots, numbered from 0.
     """
 
     sources: DataFrame
     documents: DataFrame
     pieces: DataFrame
+    slots: int
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
@@ -67,9 +70,10 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     sizes = checkpointed(docs.groupBy("doc_id", "source").agg(total(F.regexp_count("text", F.lit(WORD))).alias("size")))
     sources = broadcast_if_small(_targets(sizes, weight, recipe))
     documents = _join_null_safe(sizes, sources.select("source", "number", "source_size", "target", "quota"), ["source"])
-    blocks = _blocks(documents, recipe)
-    pieces = blocks.join(source_schedule(sources), ["number", "block"]).drop("number", "block")
-    return Mix(sources.select("source", "source_size", "weight", "target"), documents.drop("number", "quota"), pieces)
+    (slots,) = sources.agg(total("blocks")).first()
+    pieces = _blocks(documents, recipe).join(source_schedule(sources, slots), ["number", "block"])
+    targets = sources.select("source", "source_size", "weight", "target")
+    return Mix(targets, documents.drop("number", "quota"), pieces.drop("number", "block"), slots)
 
 
 def words_taken(mix: Mix) -> DataFrame:
@@ -84,20 +88,26 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` in the order of the mix, once for each time that it takes them.
 
     Texts stay whole: the one document per source at which its target ends is in if at least half of it is.
+    There is a place for every document, so places are never broadcast. Slots are equally large and have no gaps,
+    so each task can take a stretch of them without a sampling pass over the texts.
     """
     uses = mix.pieces.where((F.col("start") == 0) & (2 * F.col("epoch_words") >= F.col("size")))
-    places = broadcast_if_small(uses.select("doc_id", "source", "slot", "offset"))
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    return _join_null_safe(rows, places, ["doc_id", "source"]).orderBy("slot", "offset").select("row.*")
+    stretch = max(mix.slots // _shuffle_tasks(docs) + 1, _LEAST_SLOTS_PER_TASK)
+    return (
+        _join_null_safe(rows, uses.select("doc_id", "source", "slot", "offset"), ["doc_id", "source"])
+        .repartitionById(mix.slots // stretch + 1, whole_ratio("slot", stretch).cast("int"))
+        .sortWithinPartitions("slot", "offset")
+        .select("row.*")
+    )
 
 
-def source_schedule(sources: DataFrame) -> DataFrame:
-    """The ``slot`` of each ``block`` of each source, which owns ``blocks`` points from its ``first_point`` on.
+def source_schedule(sources: DataFrame, points: int) -> DataFrame:
+    """The ``slot`` of each ``block`` of each source, which owns ``blocks`` of the ``points`` from ``first_point`` on.
 
     Slots visit the points in bit-reversed order. How many points of a range come before a given one has a closed
     form, so slots are numbered, and ranked within their source, without sorting them.
     """
-    (points,) = sources.agg(total("blocks")).first()
 
     def visited_before(below: Column) -> Column:
         """Counts, for each set bit of the point, the smaller ones that agree with it up to there and lack that bit."""
@@ -112,7 +122,7 @@ def source_schedule(sources: DataFrame) -> DataFrame:
     return (
         sources.where(F.col("blocks") > 0)
         .withColumn("from", F.explode(F.sequence(first, end - 1, F.lit(_POINTS_PER_ROW))))
-        .repartition(block_count(sources) // 4, "from")
+        .repartition(_shuffle_tasks(sources), "from")
         .withColumn("point", F.explode(F.sequence("from", F.least(F.col("from") + _POINTS_PER_ROW, end) - 1)))
         .select(
             "number",
@@ -175,6 +185,10 @@ def _blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _ceiling(numerator: Column, denominator: Column | int) -> Column:
     return whole_ratio(numerator + denominator - 1, denominator)
 

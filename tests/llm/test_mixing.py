@@ -72,7 +72,7 @@ def test_the_schedule_is_the_van_der_corput_order_and_keeps_every_stretch_near_t
         expected.append((owners[point], used[owners[point]], slot))
         used[owners[point]] += 1
         assert all(abs(used[number] - (slot + 1) * blocks / len(owners)) < 4 for number, _, blocks in shares)
-    assert_rows(source_schedule(sources), expected)
+    assert_rows(source_schedule(sources, len(owners)), expected)
 
 
 def test_slots_are_full_blocks_of_one_source_and_documents_follow_them(spark):
