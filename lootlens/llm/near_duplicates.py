@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lootlens.llm.batches import Batches, map_groups, offsets_of, slices
 from lootlens.llm.components import connected_components
-from lootlens.llm.probminhash import Bag, jaccard_ceiling, probability_jaccard, sketch
+from lootlens.llm.probminhash import Bag, Overlaps, probability_jaccard, sketch
 from lootlens.llm.tiles import TILE, into_tiles
 from lootlens.llm.words import shingle, split_words
 from lootlens.operators.frames import broadcast_if_small, stacked
@@ -188,20 +188,21 @@ def _spanning_links(
 ) -> Iterator[tuple[int, int]]:
     """Search outwards from the host and then from each text not yet reached, and tie all that is found to the start.
 
-    A pair is computed exactly only if its sketches, and the weight that each text shares with any other, allow a link.
+    A pair is computed exactly only if its sketches and its overlap allow a link.
     """
     least, registers = threshold - _ROUNDING, sketches.shape[1]
     least_agreement = registers * threshold - _SKETCH_ERRORS * np.sqrt(registers * threshold * (1 - threshold))
-    shares = _shared_weight(bags)
+    overlaps = Overlaps(bags)
     waiting = np.lexsort((labels, labels != host))
-    waiting = waiting[shares[waiting] >= least]
+    waiting = waiting[overlaps.shared_with_any[waiting] >= least]
     while len(waiting):
         root = labels[waiting[0]]
         reached, waiting = list(waiting[labels[waiting] == root]), waiting[labels[waiting] != root]
         while reached and len(waiting):
             text, found = reached.pop(), set()
-            possible = waiting[jaccard_ceiling(shares[text], shares[waiting]) >= least]
-            for other in possible[np.count_nonzero(sketches[possible] == sketches[text], axis=1) >= least_agreement]:
+            possible = waiting[overlaps.rough_ceilings(text, waiting) >= least]
+            possible = possible[np.count_nonzero(sketches[possible] == sketches[text], axis=1) >= least_agreement]
+            for other in possible[overlaps.ceilings(text, possible) >= least]:
                 if labels[other] not in found and probability_jaccard(bags[text], bags[other]) >= least:
                     found.add(labels[other])
                     yield labels[other], root
@@ -210,15 +211,6 @@ def _spanning_links(
                 reached, waiting = reached + list(waiting[joined]), waiting[~joined]
 
 
-def _shared_weight(bags: list[Bag]) -> np.ndarray:
-    """The share of each bag's weight that lies on shingles which another bag has too."""
-    hashes, weights = map(np.concatenate, zip(*bags))
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    owners = np.repeat(np.arange(len(bags)), [len(bag.hashes) for bag in bags])
-    shared = np.bincount(owners, weights * (np.bincount(codes) > 1)[codes], len(bags))
-    return shared / np.maximum(np.bincount(owners, weights, len(bags)), 1)
-
-
 def _bags(batch: pa.RecordBatch, similarity: Similarity) -> list[Bag]:
     owners, hashes, repeats = shingle(split_words(pc.utf8_lower(batch["text"])), similarity.shingle_words)
     weights, bounds = 1 + np.log(repeats), offsets_of(np.bincount(owners, minlength=len(batch))).tolist()

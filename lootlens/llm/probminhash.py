@@ -1,9 +1,12 @@
 """The probability Jaccard similarity of weighted shingles (Moulton and Jiang, 2018) and its sketch (Ertl, 2020)."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from lootlens.llm.batches import offsets_of, ragged_range
 from lootlens.llm.words import scramble
 
 _STREAM_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -56,9 +59,39 @@ def probability_jaccard(left: Bag, right: Bag) -> float:
     return float(np.sum(1 / (x_after / x + y_through / y)))
 
 
-def jaccard_ceiling(left_share: float, right_share: np.ndarray) -> np.ndarray:
-    """The highest similarity of two texts that have at most these positive shares of their weight in common."""
-    return 1 / (1 / left_share + 1 / right_share - 1)
+class Overlaps:
+    """Upper bounds on the similarity between some bags, many at a time.
+
+    Two bags that have the shares ``a`` and ``b`` of their weight in common are at most ``ab / (a + b - ab)`` alike,
+    and exactly that if all weights are equal.
+    """
+
+    def __init__(self, bags: Sequence[Bag]):
+        hashes, weights = map(np.concatenate, zip(*bags))
+        self._sizes = np.array([len(bag.hashes) for bag in bags])
+        self._offsets = offsets_of(self._sizes)
+        self._codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+        owners, holders = np.repeat(np.arange(len(bags)), self._sizes), np.bincount(self._codes)
+        self._shares = weights / np.bincount(owners, weights)[owners]
+        self._own_shares = np.zeros(len(holders))
+        self.shared_with_any = np.bincount(owners, self._shares * (holders > 1)[self._codes], len(bags))
+
+    def rough_ceilings(self, bag: int, others: np.ndarray) -> np.ndarray:
+        """From the weight that each bag shares with any other, without looking at the shingles."""
+        return _ceiling(self.shared_with_any[bag], self.shared_with_any[others])
+
+    def ceilings(self, bag: int, others: np.ndarray) -> np.ndarray:
+        """From the weight that ``bag`` shares with each of the non-empty ``others``."""
+        own = slice(self._offsets[bag], self._offsets[bag + 1])
+        theirs, starts = ragged_range(self._offsets[others], self._sizes[others]), offsets_of(self._sizes[others])[:-1]
+        self._own_shares[self._codes[own]] = self._shares[own]
+        matched = self._own_shares[self._codes[theirs]]
+        self._own_shares[self._codes[own]] = 0
+        return _ceiling(np.add.reduceat(matched, starts), np.add.reduceat(self._shares[theirs] * (matched > 0), starts))
+
+
+def _ceiling(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left * right / np.maximum(left + right - left * right, np.finfo(float).tiny)
 
 
 def _packed(times: np.ndarray, hashes: np.ndarray) -> np.ndarray:

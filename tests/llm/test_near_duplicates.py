@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lootlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from lootlens.llm.probminhash import Bag, jaccard_ceiling, probability_jaccard, sketch
+from lootlens.llm.probminhash import Bag, Overlaps, probability_jaccard, sketch
 from tests.compare import assert_rows
 from tests.llm.samples import TEXTS, edited, prose, smallest_reachable, table
 
@@ -38,9 +38,8 @@ def shingles(text: str) -> dict:
 def test_the_similarity_follows_its_definition_and_stays_under_its_ceiling(x, y):
     similarity = probability_jaccard(bag(x), bag(y))
     assert similarity == pytest.approx(by_definition(x, y))
-    if common := x.keys() & y.keys():
-        shares = [sum(weights[key] for key in common) / sum(weights.values()) for weights in (x, y)]
-        assert similarity <= jaccard_ceiling(*shares) + 1e-12
+    overlaps, second = Overlaps([bag(x), bag(y), bag({3: 1})]), np.array([1])
+    assert similarity - 1e-12 <= overlaps.ceilings(0, second) <= overlaps.rough_ceilings(0, second) + 1e-12
 
 
 @pytest.mark.parametrize("size", [2, 30, 300])
