@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootlens.operators.frames import broadcast_if_small
 from lootlens.runtime import checkpointed
 
 
@@ -28,12 +29,16 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's smallest neighbour."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    smallest = _smallest_neighbours(edges).toDF("low", "smallest")
     return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Tie each id, and its other smaller neighbours, to its smallest neighbour."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = _smallest_neighbours(edges)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return broadcast_if_small(edges.groupBy("high").agg(F.min("low").alias("smallest")))
