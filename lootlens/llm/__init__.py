@@ -1,5 +1,8 @@
 """Preparing text and embeddings for training language models.
 
+Every operator reads texts of any length whole, gives no rows for an empty table, and is not disturbed by further
+columns, whatever their names. Each one's docstring says what it does with nulls, ties and repeated rows.
+
 Nothing else in the library imports this package, so it can be left out of a deployment.
 """
 

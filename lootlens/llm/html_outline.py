@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,6 +13,7 @@ _BLOCK = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _IMPLIED = frozenset(["html", "head", "body", "tbody", "thead", "tfoot"])
 _ENDED_BY = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "td": ["td", "th"], "th": ["td", "th"]}
 _ENDED_BY["tr"] = ["td", "th", "tr"]
@@ -37,7 +39,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_BETWEEN_WORDS = re.compile(r"[\W_]+|(?<=[a-z])(?=[A-Z][a-z])")
 _DESCRIBES_PAGE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|enabled)$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
@@ -109,7 +111,8 @@ class PageReader:
             return
         if (element := self._elements.get((tag, attributes))) is None:
             element = self._elements[tag, attributes] = _element(tag, attributes)
-        if tag in _BLOCK or element.is_furniture or self._open[tag]:
+        # In highlighted code, a span called "comment" is part of the text.
+        if tag in _BLOCK or element.is_furniture and not self._open["pre"] or self._open[tag]:
             self._top = Box(element, self._top)
             self._boxes.append(self._top)
             self._open[tag] += 1
@@ -151,10 +154,9 @@ def _element(tag: str, attributes: str) -> Element:
     classes, identity = sorted(set(values.get("class", "").split())), values.get("id", "")
     # The id of a heading or an anchor is made from its text, and says nothing about its purpose.
     names = [*classes, values.get("role", ""), values.get("itemprop", "")]
-    names += [identity] if tag in _BLOCK and not re.fullmatch(r"h\d", tag) else []
-    words = frozenset(
-        word.lower() for name in names if not _DESCRIBES_PAGE.search(name) for word in _NAME_WORD.findall(name)
-    )
+    names += [identity] if tag in _BLOCK - HEADINGS else []
+    parts = (part for name in names if not _DESCRIBES_PAGE.search(name) for part in _BETWEEN_WORDS.split(name))
+    words = frozenset(part.lower().rstrip(string.digits) for part in parts) - ({"header"} if tag in HEADINGS else set())
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     step = ".".join([tag, *classes]) if classes or not identity else f"{tag}#{identity}"
     is_furniture = bool(tag in _FURNITURE_TAGS or hidden or tag not in ("main", "h1") and words & _FURNITURE_WORDS)

@@ -3,12 +3,12 @@
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 
-from lootlens.llm.html_outline import Block, Box
+from lootlens.llm.html_outline import HEADINGS, Block, Box
 
 _CONTAINERS = frozenset(["article", "body", "div", "form", "main", "section", "td"])
 # Words in class names, ids and roles that suggest an article.
-_ARTICLE_WORDS = frozenset(["article", "body", "content", "entry", "main", "post", "story", "text"])
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+_POST_WORDS = frozenset(["article", "entry", "post", "story"])
+_ARTICLE_WORDS = _POST_WORDS | {"body", "content", "main", "text"}
 _MENU_LINK_SHARE = 0.8
 
 
@@ -71,7 +71,7 @@ class PageLayout:
             if box.parent in inside and box not in self._menus:
                 inside.add(box)
         places = [place for place, block in enumerate(self._blocks) if block.box in inside]
-        if places and places[0] and self._blocks[places[0]].box.element.tag not in _HEADINGS:
+        if places and places[0] and self._blocks[places[0]].box.element.tag not in HEADINGS:
             before = self._blocks[places[0] - 1]
             if before.box.element.tag == "h1" and before.box.parent is container.parent and not before.linked:
                 places.insert(0, places[0] - 1)
@@ -82,7 +82,7 @@ def _frames(boxes: list[Box], blocks: list[Block]) -> set[Box]:
     """Boxes that surround the article whatever they are called: those around ``main``, or a headline and most prose."""
     prose = Counter()
     for box, text, linked in blocks:
-        prose[box] += (len(text) - linked) * (box.element.tag not in _HEADINGS)
+        prose[box] += (len(text) - linked) * (box.element.tag not in HEADINGS)
     for box in reversed(boxes):
         prose[box.parent] += prose[box]
     headed = _ancestors(box for box in boxes if box.element.tag == "h1")
@@ -96,8 +96,8 @@ def _outside(dropped: set[Box], blocks: list[Block]) -> Iterator[Block]:
         header = block.box.parent
         if block.box not in dropped:
             yield block
-        elif block.box.element.tag in _HEADINGS and _is_header(header) and header.parent.element.tag == "article":
-            if header.parent not in dropped:
+        elif block.box.element.tag in HEADINGS and _is_header(header) and header.parent not in dropped:
+            if _POST_WORDS & {header.parent.element.tag, *header.parent.element.words, *header.element.words}:
                 yield block._replace(box=header.parent)
 
 

@@ -52,6 +52,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<p title="a>b">1 < 2 <!-- <p>no --> and 3 > 2<script>x="</p>"</script >.', "1 < 2 and 3 > 2."),
         ("<p>a<span hidden>b<span>c</span>d</span>e<svg/>f<span style='display: none'>g</p><p>h", "aef\n\nh"),
         ("<article><h2 id=related-work>Work</h2><ul><li>a<li>b</ul><pre>c\n d</pre>", "Work\n\na\n\nb\n\nc d"),
+        ("<div class=post><div class=post-header><h1>a</h1>by b</div><h2 class=header>c</h2>d", "a\n\nc\n\nd"),
+        ("<div class=x3ad9f><pre>x <span class=comment># y</span></pre></div><div class=ad1>Buy now</div>", "x # y"),
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
         ("</div></p>plain<script>never closed", "plain"),
     ],
