@@ -8,11 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 2 * 2**20
 _BYTES_PER_ROW = 512
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str) -> Column:
@@ -20,6 +22,17 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows. Unless the session has its own limit, its batches are from now on a few slices.
+
+    Spark's default of 64 MB is held several times over by each task, outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    return rows.mapInArrow(process, schema)
+
+
 def slices(batches: Batches, text: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches of at most 4,096 rows and ``SLICE_BYTES`` of ``text`` plus one more whole text."""
     for batch in batches:
@@ -52,7 +65,7 @@ def map_groups(
             finished = pa.concat_batches(unfinished)
             yield from process(finished, bounds(finished))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(by_group, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), by_group, schema)
 
 
 def run_bounds(*columns: np.ndarray) -> list[int]:

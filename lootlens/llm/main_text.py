@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlens.llm.batches import Batches, slices, whole_text
+from lootlens.llm.batches import Batches, map_batches, slices, whole_text
 from lootlens.llm.html_outline import PageReader
 from lootlens.llm.page_layout import PageLayout
 from lootlens.llm.url_lists import url_host
@@ -34,7 +34,7 @@ def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES, templates: int = TE
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
     ranked = F.sort_array(F.collect_list(F.struct("place", "path", "count")))
     return (
-        voters.mapInArrow(vote, "host STRING, path STRING")
+        map_batches(voters, vote, "host STRING, path STRING")
         .dropna()
         .groupBy("host", "path")
         .count()
@@ -65,4 +65,4 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     winners = broadcast_if_small((host_paths(pages) if winners is None else winners).select("host", "paths"))
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"))
     rows = rows.withColumn("host", url_host("url")).join(winners, "host", "left").drop("host")
-    return rows.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING, path STRING")
+    return map_batches(rows, extract, "page_id BIGINT, url STRING, text STRING, path STRING")

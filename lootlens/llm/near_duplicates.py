@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlens.llm.batches import Batches, map_groups, offsets_of, slices
+from lootlens.llm.batches import Batches, map_batches, map_groups, offsets_of, slices
 from lootlens.llm.components import connected_components
 from lootlens.llm.probminhash import Bag, Overlaps, probability_jaccard, sketch
 from lootlens.llm.tiles import TILE, into_tiles
@@ -122,7 +122,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch_batches, "id BIGINT, size BIGINT, sketch BINARY, fingerprint BINARY")
+    return map_batches(texts, sketch_batches, "id BIGINT, size BIGINT, sketch BINARY, fingerprint BINARY")
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:

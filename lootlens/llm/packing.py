@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.llm.batches import Batches, ragged_range, slices, whole_text
+from lootlens.llm.batches import Batches, map_batches, ragged_range, slices, whole_text
 from lootlens.llm.bpe import BytePairEncoder
 from lootlens.operators.ordered import range_block
 
@@ -72,7 +72,7 @@ def pack_documents(
                 position, sequence = position + len(texts), pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    return rows.mapInArrow(pack, PIECE_COLUMNS)
+    return map_batches(rows, pack, PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import column, total
-from lootlens.llm.batches import Batches, slices, whole_text
+from lootlens.llm.batches import Batches, map_batches, slices, whole_text
 from lootlens.llm.text_features import FEATURES, text_features
 from lootlens.llm.url_lists import url_host, url_segments
 from lootlens.operators.frames import broadcast_if_small
@@ -171,7 +171,7 @@ def _measure(rows: DataFrame) -> DataFrame:
             yield pa.record_batch([*keys.columns, words, *features.T], [*keys.column_names, "words", *FEATURES])
 
     columns = [rows.drop("text").schema.toDDL(), "words BIGINT", *(f"{name} DOUBLE" for name in FEATURES)]
-    return rows.mapInArrow(measure, ", ".join(columns))
+    return map_batches(rows, measure, ", ".join(columns))
 
 
 def _place_key(levels: Levels) -> Column:

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.llm.batches import Batches, slices, whole_text
+from lootlens.llm.batches import Batches, map_batches, slices, whole_text
 from lootlens.llm.bpe import BytePairEncoder
 
 
@@ -22,4 +22,4 @@ def count_tokens(docs: DataFrame, encoder: BytePairEncoder, key: str = "doc_id",
             counts = encoder.count(batch["text"].to_pylist())
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
-    return rows.mapInArrow(count, rows.select(key, "n_bytes", F.col("n_bytes").alias("n_tokens")).schema)
+    return map_batches(rows, count, rows.select(key, "n_bytes", F.col("n_bytes").alias("n_tokens")).schema)
