@@ -71,12 +71,13 @@ def run_nightly(source: TableSource, store: Store, period: Period, archive: Stor
 
 def fill_missing_days(source: TableSource, store: Store, log: Table) -> None:
     """Store the days of a log that the store lacks. Payments are numbered on the way in."""
-    if not store.exists(log):
-        _note_loaded(store, log, source.read(log))
+    rows, is_first_load = source.read(log), not store.exists(log)
     if log == PURCHASES:
-        add_payments(store, store[log].missing_from(source.read(log)))
+        add_payments(store, store[log].missing_from(rows))
     else:
-        store[log].fill_missing_days(source.read(log))
+        store[log].fill_missing_days(rows)
+    if is_first_load:
+        _note_loaded(store, log, rows)
 
 
 def delivery(source: TableSource, log: Table, since: date | None) -> DataFrame:
