@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lootlens.llm.batches import Batches, map_batches, map_groups, offsets_of, slices
 from lootlens.llm.components import connected_components
 from lootlens.llm.probminhash import Bag, Overlaps, probability_jaccard, sketch
-from lootlens.llm.tiles import TILE, into_tiles
+from lootlens.llm.tiles import TILE, blocks_needed, into_tiles
 from lootlens.llm.words import shingle, split_words
 from lootlens.operators.frames import broadcast_if_small, stacked
 from lootlens.runtime import checkpointed
@@ -145,7 +145,7 @@ def _around_best_hosts(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which each text meets its best host and some of that host's other guests."""
     guests = members.groupBy("id").agg(F.max("host")["id"].alias("group"), F.max("size").alias("size"))
     guests = checkpointed(guests.where(F.col("id") != F.col("group")))
-    blocks = guests.groupBy("group").agg(F.ceil(F.sum("size") / similarity.block_bytes).alias("blocks"))
+    blocks = guests.groupBy("group").agg(blocks_needed(F.col("size"), similarity.block_bytes).alias("blocks"))
     blocks = broadcast_if_small(blocks)
     seats = guests.join(blocks, "group").select("group", "id", F.pmod(F.xxhash64("id"), "blocks").alias("low_block"))
     hosts = blocks.select("group", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -1,6 +1,6 @@
 """Letting the members of a group of any size meet in tasks of bounded size, without a row for each pair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import total
@@ -8,18 +8,29 @@ from lootlens.operators.frames import broadcast_if_small
 
 TILE = ("group", "low_block", "high_block")
 
+_FEW_MEMBERS = 64
+
+
+def blocks_needed(size: Column, block_size: int) -> Column:
+    """An aggregate: into how many blocks to deal the members that have a ``size``.
+
+    A block's sizes add up to about ``block_size`` at most. As a tile's work grows with the square of its members,
+    a group of small ones also gets a block for each doubling of their number.
+    """
+    return F.greatest(F.ceil(total(size) / block_size), F.ceil(F.log2(F.count(size) / _FEW_MEMBERS)))
+
 
 def into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Repeat each of ``members(group, id, size, settled)`` for its tiles, adding ``block`` and the ``TILE`` columns.
 
-    A group is dealt into blocks whose sizes add up to about ``block_size``, and a tile is two blocks, or one with
-    itself. Members that are ``settled`` need not meet each other. They get blocks of their own, so a huge group
-    with few unsettled members costs only as much as reading it.
+    A group is dealt into :func:`blocks_needed`, and a tile is two blocks, or one with itself. Members that are
+    ``settled`` need not meet each other. They get blocks of their own, so a huge group with few unsettled members
+    costs only as much as reading it.
     """
     settled = F.col("settled")
     blocks = members.groupBy("group").agg(
-        F.ceil(total(F.when(~settled, F.col("size"))) / block_size).alias("open_blocks"),
-        F.ceil(total(F.when(settled, F.col("size"))) / block_size).alias("settled_blocks"),
+        blocks_needed(F.when(~settled, F.col("size")), block_size).alias("open_blocks"),
+        blocks_needed(F.when(settled, F.col("size")), block_size).alias("settled_blocks"),
     )
     opened, closed, lot = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("id")
     partners = F.when(settled, opened).otherwise(opened + closed)

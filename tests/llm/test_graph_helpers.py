@@ -36,6 +36,14 @@ def test_members_meet_once_unless_both_are_settled(spark):
     assert max(map(len, tiles.values())) < 60
 
 
+def test_a_crowd_that_would_fit_in_one_block_is_spread_and_a_small_group_is_not(spark):
+    members = spark.range(3050).selectExpr("id DIV 3000 AS group", "id", "1 AS size", "false AS settled")
+    tiles = into_tiles(members, 10**6).groupBy(*TILE).count().collect()
+    crowd, small = ([tile["count"] for tile in tiles if tile.group == group] for group in (0, 1))
+    assert max(crowd) < 1200 and sum(crowd) <= 6 * 3000
+    assert small == [50]
+
+
 def test_groups_arrive_whole_however_the_batches_are_cut(spark):
     def sizes(batch, bounds):
         for start, end in zip(bounds, bounds[1:]):
