@@ -5,16 +5,18 @@ kept beside them, the signs give an unbiased estimate of any inner product and a
 whose bound reaches a query's best exact scores are scored exactly.
 """
 
+import json
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lootlens.functions.numbers import or_zero, total
 from lootlens.llm.batches import Batches, map_groups
 from lootlens.llm.vectors import by_length, matrix, norms, usable_vectors
 from lootlens.operators.frames import stacked
@@ -25,6 +27,7 @@ _TILE = ("length", "index_block", "query_block")
 _VALUES_PER_BLOCK = 2**22
 _VALUES_AT_ONCE = 2**21
 _FLOAT_ROUNDING = 1e-5
+_DOUBLE_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -91,6 +94,22 @@ def build_index(embeddings: DataFrame, coding: Coding = Coding()) -> OneBitIndex
     return OneBitIndex(checkpointed(vectors.mapInArrow(encode, columns)), counts, centres, coding)
 
 
+def save_index(index: OneBitIndex, folder: str) -> None:
+    """Write an index into the new ``folder``. Its settings come last, so a stopped write cannot be loaded."""
+    lengths = [(length, count, index.centres[length].tolist()) for length, count in index.counts.items()]
+    settings = json.dumps({"coding": asdict(index.coding), "lengths": lengths})
+    index.rows.write.parquet(f"{folder}/rows")
+    index.rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(settings)).write.text(f"{folder}/settings")
+
+
+def load_index(spark: SparkSession, folder: str) -> OneBitIndex:
+    """The index that :func:`save_index` wrote."""
+    settings = json.loads(spark.read.text(f"{folder}/settings").first().value)
+    counts = {length: count for length, count, _ in settings["lengths"]}
+    centres = {length: np.array(centre) for length, _, centre in settings["lengths"]}
+    return OneBitIndex(spark.read.parquet(f"{folder}/rows"), counts, centres, Coding(**settings["coding"]))
+
+
 def nearest_neighbours(index: OneBitIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of the ``k`` nearest found for each query.
 
@@ -123,6 +142,40 @@ def nearest_neighbours(index: OneBitIndex, queries: DataFrame, k: int = 5) -> Da
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measure_recall(index: OneBitIndex, queries: DataFrame, k: int = 5, audit_size: int = 1024) -> float:
+    """The share of the true ``k`` nearest that the search finds, for a hash sample of at most ``audit_size`` queries.
+
+    The truth comes from comparing those with every original vector. A vector that ties with a true neighbour is as
+    good as that one. Where there is nothing to find, recall is 1.
+    """
+    lot = F.xxhash64("id", F.lit(index.coding.seed))
+    sample = checkpointed(usable_vectors(queries).orderBy(lot).limit(audit_size))
+    probes = [(part["id"].to_numpy(), units) for part, units in by_length(sample.toArrow().to_batches())]
+
+    def best_scores(batches: Batches) -> Batches:
+        for part, units in by_length(batches):
+            for ids, probe_units in probes:
+                if probe_units.shape[1] == units.shape[1]:
+                    scores = np.where(ids[:, None] != part["id"].to_numpy(), probe_units @ units.T, -np.inf)
+                    best = np.sort(scores)[:, -k:]
+                    rows, columns = np.isfinite(best).nonzero()
+                    yield pa.record_batch({"query_id": ids[rows], "score": best[rows, columns]})
+
+    truth = (
+        index.rows.select("id", "vector", "length")
+        .mapInArrow(best_scores, "query_id BIGINT, score DOUBLE")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"))))
+        .where(F.col("rank") <= k)
+        .groupBy("query_id")
+        .agg(F.count("*").alias("due"), (F.min("score") - _DOUBLE_ROUNDING).alias("bar"))
+    )
+    matches = nearest_neighbours(index, sample.select("id", "vector").toDF("vec_id", "embedding"), k)
+    scores = matches.groupBy("query_id").agg(F.collect_list("score").alias("scores"))
+    hits = or_zero(F.array_size(F.filter("scores", lambda score: score >= F.col("bar"))))
+    found, due = truth.join(scores, "query_id", "left").agg(total(hits), total("due")).first()
+    return found / due if due else 1.0
+
+
 class CodeBlock:
     """Some rows of an index, ready to estimate their cosines with unit queries from the codes alone."""
 

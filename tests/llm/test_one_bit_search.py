@@ -2,7 +2,15 @@ import numpy as np
 import pytest
 
 from lootlens.llm import queries
-from lootlens.llm.one_bit_search import CodeBlock, Coding, build_index, nearest_neighbours
+from lootlens.llm.one_bit_search import (
+    CodeBlock,
+    Coding,
+    build_index,
+    load_index,
+    measure_recall,
+    nearest_neighbours,
+    save_index,
+)
 from lootlens.llm.vectors import directions
 from tests.compare import assert_rows
 from tests.llm.samples import EMBEDDINGS, UNUSABLE_VECTORS, cosine_matrix, table
@@ -38,10 +46,31 @@ def test_vectors_in_a_narrow_cone_are_estimated_within_bounds_and_found_across_b
     assert recall_against_brute_force(result, vectors, range(450)) >= 0.98
 
 
+def test_the_measured_recall_is_the_true_one_and_falls_without_error_bounds(spark):
+    vectors = np.random.default_rng(1).standard_normal((1500, 64)).astype(np.float32)
+    embeddings = table(spark, EMBEDDINGS, enumerate(vectors.tolist()))
+    asked, careless = embeddings.where("vec_id < 100"), build_index(embeddings, Coding(least_bits=64, error_width=1.0))
+    recall = recall_against_brute_force(nearest_neighbours(careless, asked), vectors, range(100))
+    assert measure_recall(careless, asked) == pytest.approx(recall)
+    assert recall < measure_recall(build_index(embeddings), asked, audit_size=60)
+
+
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_saved_index_answers_as_the_original_does(spark, tmp_path, count):
+    random = np.random.default_rng(2)
+    embeddings = table(spark, EMBEDDINGS, [(key, random.normal(1, 1, 8 + key % 2).tolist()) for key in range(count)])
+    index = build_index(embeddings, Coding(seed=7))
+    save_index(index, f"{tmp_path}/index")
+    loaded = load_index(spark, f"{tmp_path}/index")
+    assert (loaded.coding, loaded.counts) == (index.coding, index.counts)
+    assert_rows(nearest_neighbours(loaded, embeddings), nearest_neighbours(index, embeddings).collect())
+
+
 def test_ties_go_to_the_smaller_id(spark):
     embeddings = table(spark, EMBEDDINGS, [(key, [1.0, 0.3, 0.7 * (key % 3)]) for key in range(300)])
     result = nearest_neighbours(build_index(embeddings, Coding(block_rows=100)), embeddings.where("vec_id = 3"))
     assert [row.vec_id for row in result.orderBy("rank").collect()] == [0, 6, 9, 12, 15]
+    assert measure_recall(build_index(embeddings), embeddings) == 1
 
 
 def test_odd_vectors_take_no_part(spark):
@@ -52,3 +81,4 @@ def test_odd_vectors_take_no_part(spark):
     expected = [(10, 1, 11, -0.6), (11, 1, 10, -0.6), (12, 1, 13, 1.0), (13, 1, 12, 1.0)]
     assert_rows(nearest_neighbours(index, embeddings), expected)
     assert nearest_neighbours(index, none).count() == nearest_neighbours(build_index(none), embeddings).count() == 0
+    assert measure_recall(index, embeddings) == measure_recall(index, none) == 1
