@@ -3,7 +3,8 @@
 1. One pass sketches every text. Of texts with the same words, only the one with the smallest id goes on.
 2. Texts that agree in a whole band share a bucket. A bucket's *host* is its best-connected text.
 3. Each text is verified among those that have the same best host. This settles large groups in linear time.
-4. Buckets that still hold texts not known to be connected are verified in full, in tiles. Nothing is capped.
+4. Buckets that still hold texts not known to be connected are verified in full, in tiles. Nothing is capped, but a
+   crowd first counts its shingles, which clears the texts that have no more than a passage in common.
 
 Candidate pairs exist only inside tasks, which return a spanning forest of the links that they find.
 """
@@ -19,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lootlens.functions.numbers import total
 from lootlens.llm.batches import Batches, map_batches, map_groups, offsets_of, slices
 from lootlens.llm.components import connected_components
 from lootlens.llm.probminhash import Bag, Overlaps, probability_jaccard, sketch
@@ -73,7 +75,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     suspects = originals.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi")
     evidence = checkpointed(texts.dropna().join(broadcast_if_small(suspects), "id"))
     gathered = checkpointed(_verified_links(_around_best_hosts(members, similarity), evidence, similarity))
-    remaining = _verified_links(_unsettled_tiles(members, gathered, similarity), evidence, similarity)
+    remaining = _verified_links(_unsettled_tiles(members, gathered, evidence, similarity), evidence, similarity)
 
     classes = broadcast_if_small(connected_components(stacked(copies, gathered, remaining)))
     return (
@@ -152,7 +154,7 @@ def _around_best_hosts(members: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.union(hosts).withColumns({"high_block": F.col("low_block"), "label": F.col("id")})
 
 
-def _unsettled_tiles(members: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
+def _unsettled_tiles(members: DataFrame, links: DataFrame, evidence: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which any two texts of a bucket meet, unless ``links`` gives them the same ``label``."""
     labels = broadcast_if_small(links.groupBy("id").agg(F.min("other").alias("label")))
     labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
@@ -163,7 +165,48 @@ def _unsettled_tiles(members: DataFrame, links: DataFrame, similarity: Similarit
     cases = labelled.join(broadcast_if_small(buckets.where("mixed")), "bucket").select(
         "group", "id", "size", "label", (F.col("label") == F.col("group")).alias("settled")
     )
-    return into_tiles(checkpointed(cases.distinct()), similarity.block_bytes)
+    return into_tiles(_without_cleared(checkpointed(cases.distinct()), evidence, similarity), similarity.block_bytes)
+
+
+def _without_cleared(cases: DataFrame, evidence: DataFrame, similarity: Similarity) -> DataFrame:
+    """``cases`` without the members of crowds that provably link with no other label there.
+
+    A text is no more similar to another than the share of its weight that they have in common. One aggregation finds
+    the shingles that several labels of a group hold, so the cost is linear where that of tiles is quadratic. A group
+    that fits one block needs none of this, as its task applies the same bound.
+    """
+    unsettled = ~F.col("settled")
+    sizes = cases.where(unsettled).groupBy("group").agg(total("size").alias("size"))
+    crowds = broadcast_if_small(sizes.where(F.col("size") > similarity.block_bytes).select("group"))
+    if crowds.isEmpty():
+        return cases
+
+    def weigh(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            bags = _bags(batch, similarity)
+            offsets = offsets_of([len(bag.hashes) for bag in bags])
+            hashes = np.concatenate([bag.hashes for bag in bags]).astype(np.int64)
+            shares = np.concatenate([bag.weights / bag.weights.sum() for bag in bags])
+            keys = batch.drop_columns("text").append_column("hashes", pa.ListArray.from_arrays(offsets, hashes))
+            yield keys.append_column("shares", pa.ListArray.from_arrays(offsets, shares))
+
+    texts = evidence.select("id", "text").join(broadcast_if_small(cases.drop("size").join(crowds, "group")), "id")
+    keys = texts.drop("text")
+    shingles = (
+        map_batches(texts, weigh, f"{keys.schema.toDDL()}, hashes ARRAY<BIGINT>, shares ARRAY<DOUBLE>")
+        .select(*keys.columns, F.inline(F.arrays_zip("hashes", "shares")))
+        .withColumn("shingle", F.xxhash64("group", "hashes"))
+    )
+    holders = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("shared"))
+    # Texts under one id add up, which can only raise their bound.
+    cleared = (
+        shingles.where(unsettled)
+        .join(broadcast_if_small(holders.where("shared")), "shingle", "left")
+        .groupBy("group", "id")
+        .agg(total(F.when(F.col("shared"), F.col("shares"))).alias("ceiling"))
+        .where(F.col("ceiling") < similarity.threshold - 2 * _ROUNDING)
+    )
+    return checkpointed(cases.join(cleared, ["group", "id"], "left_anti"))
 
 
 def _verified_links(tiles: DataFrame, evidence: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lootlens.llm import near_duplicates
 from lootlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from lootlens.llm.probminhash import Bag, Overlaps, probability_jaccard, sketch
 from tests.compare import assert_rows
+from tests.faults import calls_of
 from tests.llm.samples import TEXTS, edited, prose, smallest_reachable, table
 
 WEIGHTED = st.dictionaries(st.integers(0, 12), st.floats(0.1, 20), min_size=1)
@@ -84,6 +86,19 @@ def test_the_classes_are_those_of_comparing_all_pairs(spark, corpus, similarity)
     assert_rows(result, [(key, smallest, key == smallest, 1) for key, smallest in classes.items()])
 
 
+def test_a_crowd_that_shares_only_a_passage_never_reaches_the_tiles(spark, monkeypatch):
+    def largest_crowd(cases):
+        strangers = cases.where("NOT settled AND id BETWEEN 20 AND 599")
+        return max(size for _, size in strangers.groupBy("group").sum("size").collect())
+
+    texts = [f"{prose(1, 150)} {prose(100 + seed, 60)}" for seed in range(600)]
+    texts += [edited(texts[seed], seed, 1) for seed in range(20)]
+    sifted, tiled = (calls_of(monkeypatch, near_duplicates, step) for step in ("_without_cleared", "into_tiles"))
+    result = near_duplicate_classes(table(spark, TEXTS, enumerate(texts)), Similarity(block_bytes=10_000))
+    assert_rows(result, [(key, key % 600, key < 600, 1) for key in range(620)])
+    assert largest_crowd(sifted[0][0]) > 100_000 and largest_crowd(tiled[0][0]) <= 10_000
+
+
 def test_one_row_of_each_class_stays_whatever_the_rows(spark):
     long = prose(5, 400_000)
     stay = [(1, None), (2, None), (3, ""), (5, "One"), (7, "a b"), (None, "One"), (None, "One"), (8, long)]
