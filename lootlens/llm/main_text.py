@@ -17,32 +17,39 @@ from lootlens.operators.frames import broadcast_if_small
 MIN_VOTES = 2
 TEMPLATES_PER_HOST = 8
 
+_FINALISTS = 6
+_UNDISPUTED_SHARE = 0.9
+
 
 def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES, templates: int = TEMPLATES_PER_HOST) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, most ``votes`` first and ties in text order.
+    """Each ``host`` with its winning ``paths``: undisputed ones first, then by most ``votes``, then in text order.
 
-    Votes are counted before the shuffle, so a host may have any number of pages.
+    A path is undisputed if it wins on nearly all pages where it is a finalist. That marks a template, whose pages must
+    not be read at a more common template's path just because they have a box there too. Votes are counted before the
+    shuffle, so a host may have any number of pages.
     """
 
     def vote(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
             reader = PageReader()
-            paths = [PageLayout(*reader.read(html)).best_path() for html in batch["html"].to_pylist()]
-            yield pa.record_batch({"host": batch["host"], "path": pa.array(paths, pa.string())})
+            ballots = [PageLayout(*reader.read(html)).ballot(_FINALISTS) for html in batch["html"].to_pylist()]
+            yield pa.record_batch({"host": batch["host"], "ballot": pa.array(ballots, pa.list_(pa.string()))})
 
     voters = pages.select(url_host("url").alias("host"), whole_text("html").alias("html")).dropna(subset="host")
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
-    ranked = F.sort_array(F.collect_list(F.struct("place", "path", "count")))
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
+    disputed = F.col("votes") < _UNDISPUTED_SHARE * F.col("finals")
+    ranked = F.sort_array(F.collect_list(F.struct(disputed, "place", "path", "votes")))
     return (
-        map_batches(voters, vote, "host STRING, path STRING")
+        map_batches(voters, vote, "host STRING, ballot ARRAY<STRING>")
+        .select("host", F.posexplode("ballot").alias("choice", "path"))
         .dropna()
         .groupBy("host", "path")
-        .count()
-        .where(F.col("count") >= min_votes)
+        .agg(F.count_if(F.col("choice") == 0).alias("votes"), F.count("*").alias("finals"))
+        .where(F.col("votes") >= min_votes)
         .withColumn("place", place)
         .where(F.col("place") <= templates)
         .groupBy("host")
-        .agg(ranked["path"].alias("paths"), ranked["count"].alias("votes"))
+        .agg(ranked["path"].alias("paths"), ranked["votes"].alias("votes"))
     )
 
 

@@ -1,5 +1,6 @@
 """Scoring one page's containers, and taking the text of one of them."""
 
+import heapq
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 
@@ -44,7 +45,12 @@ class PageLayout:
     def best_path(self) -> str | None:
         """The steps from the body to the best container; none if that is the body itself or holds no prose."""
         best = self._best(self._scores)
-        return " ".join(_steps(best)[::-1]) if best.parent and self._scores[best] > 0 else None
+        return _path(best) if best.parent and self._scores[best] > 0 else None
+
+    def ballot(self, finalists: int) -> list[str | None]:
+        """The :meth:`best_path`, and then the other paths among the page's best few containers, which it has beaten."""
+        best, leading = self.best_path(), heapq.nlargest(finalists, self._scores, key=self._scores.get)
+        return [best, *{_path(box) for box in leading if box.parent} - {best}]
 
     def extract(self, paths: Sequence[str]) -> tuple[str, str | None]:
         """The text at the first of ``paths`` that the page has, and that path; failing that, its best container's."""
@@ -146,9 +152,9 @@ def _ancestors(boxes: Iterable[Box]) -> set[Box]:
     return found
 
 
-def _steps(box: Box | None) -> list[str]:
+def _path(box: Box | None) -> str:
     steps = []
     while box:
         steps.append(box.element.step)
         box = box.parent
-    return steps
+    return " ".join(reversed(steps))

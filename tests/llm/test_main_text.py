@@ -89,6 +89,14 @@ def test_a_hosts_vote_corrects_a_page_that_misleads_the_scorer(spark):
     assert_rows(extract_main_text(pages).drop("url"), [*expected, (6, NOISE, None)])
 
 
+def test_a_rare_template_is_not_read_at_the_common_templates_path(spark):
+    news = [f"<div class=m>{FIRST}</div><div class=n>{NOISE}</div>"] * 30
+    essays = [f"<div class=m>{NOISE}</div><div class=e>{SECOND}</div>"] * 5
+    pages = table(spark, PAGES, [(key, f"//a.example/{key}", markup) for key, markup in enumerate(news + essays)])
+    expected = [(key, FIRST, "body div.m") if key < 30 else (key, SECOND, "body div.e") for key in range(35)]
+    assert_rows(extract_main_text(pages).drop("url"), expected)
+
+
 def test_odd_rows_all_get_a_text(spark):
     long = prose(0, 400_000)
     rows = [(1, None, None), (None, "", ""), (2, None, "<p>a"), (2, None, "<p>a"), (3, "x", f"<main>{long}")]
