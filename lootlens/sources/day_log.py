@@ -4,12 +4,12 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.runtime import default_setting
+from lootlens.runtime import concurrently, default_setting
 from lootlens.sources.location import Location, StagingFolder
 from lootlens.sources.stored_table import StoredTable
 
@@ -164,14 +164,16 @@ class DayLog(StoredTable):
         ]
 
     def _move_in(self, staging: Location) -> None:
-        for day in _days_in(staging):
+        """An object store moves by copying, so moves run side by side, and a stop can leave a file in both places."""
+
+        def moves(day: date) -> list[tuple[Location, Location]]:
             staged, target = _day_folder(staging, day), _day_folder(self.folder, day)
             if not target.exists():
-                staged.move_to(target)
-                continue
-            # An object store moves by copying, so a stop can leave a file in both places.
-            for name in set(staged.names()).difference(target.names()):
-                (staged / name).move_to(target / name)
+                return [(staged, target)]
+            return [(staged / name, target / name) for name in set(staged.names()).difference(target.names())]
+
+        due = chain.from_iterable(concurrently(self.spark, moves, _days_in(staging)))
+        concurrently(self.spark, lambda move: Location.move_to(*move), due)
 
     def _new_staging(self) -> StagingFolder:
         if self._state().get("pending"):
