@@ -69,26 +69,27 @@ def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, Data
 
     Returns the nodes with their ``neighbours``, the number of ``links`` among those and the ``floor`` that a new
     entry must beat; pairs of ids that links connect; and the share of the audited nodes' links that were found.
+    The tolerance and the audit go by the lists that have room, since a crowd's full lists would outweigh all others.
     """
     no_neighbours = F.array().cast("array<struct<other:bigint,cosine:double,fresh:boolean>>")
     graph = checkpointed(
         nodes.withColumns({"neighbours": no_neighbours, "links": F.lit(0), "floor": F.lit(_BELOW_ANY_COSINE)})
     )
-    truth = _audited_links(graph, descent)
-    connections, known, recall = [], -1, 1.0
+    measures = F.col("links"), F.least("links", or_zero("due")), F.col("due")
+    with_room = [total(F.when(_has_room(descent), measure)) for measure in measures]
+    connections, truth, known, recall = [], None, -1, 1.0
     for number in range(descent.max_passes):
         offers = forest_offers(graph, descent, number)
         offers = checkpointed(stacked(offers, neighbour_offers(graph, descent, number)) if number else offers)
         roots = offers.where(F.col("root") < F.col("id")).select("id", F.col("root").alias("other"))
         connections.append(checkpointed(roots.distinct()))
         graph = checkpointed(_accept(graph, offers, descent))
-        links, found, due = (
-            graph.join(F.broadcast(truth), "id", "left")
-            .agg(total("links"), total(F.least("links", or_zero("due"))), total("due"))
-            .first()
-        )
+        if truth is None:
+            truth = _audited_links(graph, descent)
+        audited = graph.join(F.broadcast(truth), "id", "left")
+        links, open_links, found, due = audited.agg(total("links"), *with_room).first()
         recall = found / due if due else 1.0
-        if links - known <= descent.tolerance * links and recall >= descent.target_recall:
+        if links - known <= descent.tolerance * open_links and recall >= descent.target_recall:
             break
         known = links
     else:
@@ -96,6 +97,11 @@ def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, Data
     return graph, stacked(*connections), recall
 
 
+def _has_room(descent: Descent) -> Column:
+    """Whether a node's list could hold another link."""
+    return F.col("links") < descent.max_neighbours
+
+
 def _accept(graph: DataFrame, offers: DataFrame, descent: Descent) -> DataFrame:
     """Merge the offers into the lists, and double each list until its links no longer fill it."""
     held = graph.select("id", F.inline("neighbours")).withColumn("fresh", F.lit(False))
@@ -130,9 +136,10 @@ def _accept(graph: DataFrame, offers: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _audited_links(graph: DataFrame, descent: Descent) -> DataFrame:
-    """For a sample of ``audit_size`` nodes, how many links are ``due`` in their lists, by brute force."""
+    """For a sample of ``audit_size`` nodes with room, how many links are ``due`` in their lists, by brute force."""
     vectors = graph.select("id", "vector", "length")
-    sample = vectors.orderBy(F.xxhash64("id", F.lit(descent.seed))).limit(descent.audit_size).toArrow()
+    candidates = graph.where(_has_room(descent)).select(*vectors.columns)
+    sample = candidates.orderBy(F.xxhash64("id", F.lit(descent.seed))).limit(descent.audit_size).toArrow()
     probes = [(part["id"].to_numpy(), units) for part, units in by_length(sample.to_batches())]
 
     def count(batches: Batches) -> Batches:

@@ -22,8 +22,8 @@ class Descent:
 
     A list holds ``neighbours`` entries and doubles, up to ``max_neighbours``, whenever all of them reach the
     ``threshold``. Each pass plants ``trees`` more random projection trees and joins neighbours of neighbours. It
-    ends once a pass adds at most ``tolerance`` of the links and ``audit_size`` sampled vectors, compared with all
-    others, show ``target_recall``; or, with a warning, after ``max_passes``.
+    ends once a pass adds at most ``tolerance`` of the links in lists that are not full, and ``audit_size`` sampled
+    vectors with such lists, compared with all others, show ``target_recall``; or, with a warning, after ``max_passes``.
     """
 
     threshold: float = 0.9

@@ -33,6 +33,13 @@ def planted_vectors() -> np.ndarray:
     return random.permutation(np.concatenate(groups)).astype(np.float32)
 
 
+def turned(vector: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vector at this cosine with ``vector``, on the side of ``towards``."""
+    unit = vector / np.linalg.norm(vector)
+    aside = towards - (towards @ unit) * unit
+    return cosine * unit + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
+
+
 def test_links_and_components_are_those_of_comparing_all_pairs(spark):
     vectors = planted_vectors()
     linked = cosine_matrix(vectors) >= 0.9
@@ -52,6 +59,20 @@ def test_neighbours_of_neighbours_find_what_poor_trees_miss_and_the_audit_sees_i
     assert "has not settled" in caplog.text
 
 
+def test_a_crowd_does_not_end_the_search_for_pairs_near_the_threshold(spark):
+    random = np.random.default_rng(7)
+    strangers = random.standard_normal((1940, 64))
+    partners = [turned(vector, random.standard_normal(64), 0.905) for vector in strangers[:60]]
+    crowd = random.standard_normal(64) + 0.02 * random.standard_normal((1000, 64))
+    vectors = np.concatenate([strangers, partners, crowd])
+    nodes = usable_vectors(table(spark, EMBEDDINGS, enumerate(vectors.tolist())))
+    # One tree and a wide tolerance do to this table what the defaults do to one of millions.
+    graph, _, recall = neighbour_graph(nodes, Descent(trees=1, leaf_size=160, tolerance=0.01, audit_size=3000))
+    paired = {key for (key,) in graph.where("links = 1").select("id").collect()}
+    assert (len(paired), recall) == (120, 1.0)
+    assert paired == {*range(60), *range(1940, 2000)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(UNUSABLE_VECTORS * 2), (None, [1.0, 2.0, 3.0]), (22, [1.0, 2.0]), (23, [-1.0, -2.0, -3.0])]
     rows += [(20, [1.0, 2.0, 3.0]), (20, [1.0, 2.0, 3.0]), (21, [1e30, 2e30, 3e30])]
