@@ -2,11 +2,13 @@
 
 Equal vectors are one node. Every node keeps a list of its nearest others; each pass offers it the neighbours of its
 neighbours, and its leaf mates in new random trees. The entries that reach the threshold are the links. Where a list
-is still full of links at its largest size, the links of that component are counted exactly, without being listed.
+is still full of links at its largest size, its component is a crowd. All links of a crowd, within it and to any other
+node, are found exactly and counted without being listed.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +20,7 @@ from lootlens.functions.numbers import or_zero, total
 from lootlens.llm.batches import Batches, map_groups
 from lootlens.llm.components import connected_components
 from lootlens.llm.local_joins import Descent, forest_offers, neighbour_offers
-from lootlens.llm.tiles import TILE, into_tiles
+from lootlens.llm.tiles import TILE, into_tiles, into_visitor_tiles
 from lootlens.llm.vectors import by_length, directions, usable_vectors
 from lootlens.operators.frames import broadcast_if_small, stacked
 from lootlens.runtime import checkpointed
@@ -44,9 +46,20 @@ def embedding_components(embeddings: DataFrame, descent: Descent = Descent()) ->
     graph, connections, recall = neighbour_graph(nodes, descent)
     components = broadcast_if_small(connected_components(connections))
     placed = checkpointed(graph.join(components, "id", "left").withColumn("group", F.coalesce("component", "id")))
-    counts = stacked(_listed_links(placed, descent), _crowd_links(placed, descent))
-    decided = placed.join(counts.groupBy("id").agg(F.max("linked").alias("linked")), "id", "left").select(
-        "fingerprint", "group", (or_zero("linked") + F.col("copies") - 1).alias("n_links")
+    crowds = _crowds(placed, descent)
+    crossing = checkpointed(_crossing_links(placed, crowds, descent))
+    bridges = crossing.select(F.col("home").alias("id"), F.col("group").alias("other"))
+    merged = broadcast_if_small(connected_components(bridges).toDF("group", "merged"))
+    within = stacked(_listed_links(placed, descent), _crowd_links(crowds, descent))
+    counts = stacked(within.groupBy("id").agg(F.max("linked").alias("linked")), crossing.select("id", "linked"))
+    decided = (
+        placed.join(counts.groupBy("id").agg(F.sum("linked").alias("linked")), "id", "left")
+        .join(merged, "group", "left")
+        .select(
+            "fingerprint",
+            F.coalesce("merged", "group").alias("group"),
+            (or_zero("linked") + F.col("copies") - 1).alias("n_links"),
+        )
     )
     linked = vectors.select("id", "fingerprint").join(broadcast_if_small(decided.where("n_links > 0")), "fingerprint")
     component = F.coalesce("group", "id")
@@ -161,23 +174,35 @@ def _listed_links(placed: DataFrame, descent: Descent) -> DataFrame:
     return both_ways.join(copies, "other").groupBy("id").agg(F.sum("copies").alias("linked"))
 
 
-def _crowd_links(placed: DataFrame, descent: Descent) -> DataFrame:
-    """The same count, made exactly for all nodes of the components in which some list has overflowed.
-
-    Nodes within half the threshold's angle of a centre are all linked with each other, so they are only counted.
-    The other nodes are compared with their whole component, in tiles.
-    """
+def _crowds(placed: DataFrame, descent: Descent) -> DataFrame:
+    """The nodes of the components with a full list: whether each ``is_centre``, and its ``cosine`` with that centre."""
+    densest = F.struct("floor", "id")
     centres = (
-        placed.where(F.col("links") >= descent.max_neighbours)
+        placed.where(~_has_room(descent))
         .groupBy("group")
-        .agg(F.max_by("vector", F.struct("floor", "id")).alias("centre"))
+        .agg(F.max_by("vector", densest).alias("centre"), F.max(densest)["id"].alias("centre_id"))
     )
-    is_central = _cosine("vector", "centre") >= math.sqrt((1 + descent.threshold) / 2) + _ROUNDING
-    crowds = checkpointed(
-        placed.join(broadcast_if_small(centres), "group").select(
-            "group", "id", "vector", "copies", F.lit(1).alias("size"), is_central.eqNullSafe(True).alias("settled")
-        )
+    members = placed.join(broadcast_if_small(centres), "group").select(
+        "group", "id", "vector", "length", "copies", "centre", (F.col("id") == F.col("centre_id")).alias("is_centre")
     )
+
+    def measure(batches: Batches) -> Batches:
+        for part, units in by_length(batches):
+            cosines = (units * directions(part["centre"])).sum(axis=1)
+            yield part.drop_columns("centre").append_column("cosine", pa.array(cosines))
+
+    measured = members.drop("centre").withColumn("cosine", F.lit(None).cast("double"))
+    return checkpointed(members.mapInArrow(measure, measured.schema))
+
+
+def _crowd_links(crowds: DataFrame, descent: Descent) -> DataFrame:
+    """Exactly how many vectors of its own crowd, other than its copies, are ``linked`` with each node.
+
+    Nodes within half the threshold's angle of a centre are all linked with each other, so they are only counted.
+    The other nodes are compared with their whole component, in tiles.
+    """
+    is_central = F.col("cosine") >= math.sqrt((1 + descent.threshold) / 2) + _ROUNDING
+    crowds = crowds.select("group", "id", "vector", "copies", F.lit(1).alias("size"), is_central.alias("settled"))
     central = crowds.where("settled").select("group", "id", "copies")
     sizes = broadcast_if_small(central.groupBy("group").agg(F.sum("copies").alias("central")))
     counted = central.join(sizes, "group").select("id", (F.col("central") - F.col("copies")).alias("linked"))
@@ -198,10 +223,59 @@ def _crowd_links(placed: DataFrame, descent: Descent) -> DataFrame:
     return stacked(counted, compared).groupBy("id").agg(F.sum("linked").alias("linked"))
 
 
-def _cosine(left: str, right: str) -> Column:
-    """Null where the squares overflow or vanish."""
+def _crossing_links(placed: DataFrame, crowds: DataFrame, descent: Descent) -> DataFrame:
+    """Every link between a crowd and a node outside it, as partial counts of the vectors ``linked`` with both ends.
+
+    Each row also shows that the node's ``home`` component is one with the crowd's ``group``.
+    """
+
+    def compare(batch: pa.RecordBatch, bounds: list[int]) -> Batches:
+        for hosts, visitors, cosines in _visits(batch, bounds):
+            linked = cosines >= descent.threshold
+            for side, links, others in (hosts, linked, visitors), (visitors, linked.T, hosts):
+                found = links.any(axis=1)
+                counts = pa.array(links[found] @ others["copies"].to_numpy())
+                yield side.select(["id", "home", "group"]).filter(found).append_column("linked", counts)
+
+    members = crowds.select("group", F.col("group").alias("home"), "id", "vector", "copies")
+    tiles = into_visitor_tiles(members, _within_reach(placed, crowds, descent), descent.block_size)
+    return map_groups(tiles, TILE, compare, "id BIGINT, home BIGINT, group BIGINT, linked BIGINT")
+
+
+def _within_reach(placed: DataFrame, crowds: DataFrame, descent: Descent) -> DataFrame:
+    """Each node, with its ``home`` component, once for the ``group`` of every other crowd that it could link with.
+
+    By the triangle inequality, its angle to the centre is then at most the crowd's radius plus the threshold's angle.
+    Of two crowds, only the one with the larger ``group`` visits the other, so that each pair meets once.
+    """
+    radius = F.acos(F.greatest(F.min("cosine") - _ROUNDING, F.lit(-1.0)))
+    reach = F.cos(F.least(radius + math.acos(descent.threshold), F.lit(math.pi))) - _ROUNDING
+    reaches = broadcast_if_small(crowds.groupBy("group").agg(reach.alias("reach")))
+    # A centre meets all vectors of its length, so here the lengths are the groups that are tiled.
+    columns = F.col("length").alias("group"), F.col("group").alias("home"), "id", "vector", "copies", "reach"
+    centres = crowds.where("is_centre").join(reaches, "group").select(*columns)
+    nodes = placed.join(reaches, "group", "left").select(*columns)
+
+    def sift(batch: pa.RecordBatch, bounds: list[int]) -> Batches:
+        for hosts, visitors, cosines in _visits(batch, bounds):
+            groups = hosts["home"].to_numpy()
+            uncrowded = visitors["reach"].is_null().to_numpy(zero_copy_only=False)
+            near = cosines >= hosts["reach"].to_numpy()[:, None]
+            near &= uncrowded | (visitors["home"].to_numpy() > groups[:, None])
+            for crowd in np.flatnonzero(near.any(axis=1)):
+                rows = visitors.select(["home", "id", "vector", "copies"]).filter(near[crowd])
+                yield rows.append_column("group", pa.array(np.full(len(rows), groups[crowd])))
+
+    vector_type = placed.schema["vector"].dataType.simpleString()
+    schema = f"home BIGINT, id BIGINT, vector {vector_type}, copies BIGINT, group BIGINT"
+    return checkpointed(map_groups(into_visitor_tiles(centres, nodes, descent.block_size), TILE, sift, schema))
 
-    def dot(first: str, second: str) -> Column:
-        return F.aggregate(F.zip_with(first, second, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
 
-    return F.nanvl(F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right))), F.lit(None))
+def _visits(batch: pa.RecordBatch, bounds: list[int]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
+    """Each tile's hosts, its visitors, and the cosines between them."""
+    for start, end in pairwise(bounds):
+        tile = batch[start:end]
+        is_visitor = tile["is_visitor"].to_numpy(zero_copy_only=False)
+        hosts, visitors = tile.filter(~is_visitor), tile.filter(is_visitor)
+        if len(hosts) and len(visitors):
+            yield hosts, visitors, directions(hosts["vector"]) @ directions(visitors["vector"]).T

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import total
-from lootlens.operators.frames import broadcast_if_small
+from lootlens.operators.frames import broadcast_if_small, stacked
 
 TILE = ("group", "low_block", "high_block")
 
@@ -41,3 +41,24 @@ def into_tiles(members: DataFrame, block_size: int) -> DataFrame:
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .drop("open_blocks", "settled_blocks", "partner")
     )
+
+
+def into_visitor_tiles(hosts: DataFrame, visitors: DataFrame, block_size: int) -> DataFrame:
+    """Repeat ``hosts(group, id)`` and ``visitors(group, id)`` for their tiles, adding ``is_visitor`` and ``TILE``.
+
+    A tile is a block of a group's hosts and one of its visitors, so each host meets each visitor exactly once.
+    """
+    members = stacked(hosts.withColumn("is_visitor", F.lit(False)), visitors.withColumn("is_visitor", F.lit(True)))
+    visiting = F.col("is_visitor")
+    blocks = members.groupBy("group").agg(
+        blocks_needed(F.when(~visiting, 1), block_size).alias("host_blocks"),
+        blocks_needed(F.when(visiting, 1), block_size).alias("visitor_blocks"),
+    )
+    low, high, lot, partner = F.col("host_blocks"), F.col("visitor_blocks"), F.xxhash64("id"), F.col("partner")
+    return (
+        members.join(broadcast_if_small(blocks.where((low > 0) & (high > 0))), "group")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(visiting, low).otherwise(high) - 1)))
+        .withColumn("low_block", F.when(visiting, partner).otherwise(F.pmod(lot, low)))
+        .withColumn("high_block", F.when(visiting, F.pmod(lot, high)).otherwise(partner))
+        .drop("host_blocks", "visitor_blocks", "partner")
+    )

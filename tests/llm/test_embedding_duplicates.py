@@ -73,6 +73,22 @@ def test_a_crowd_does_not_end_the_search_for_pairs_near_the_threshold(spark):
     assert paired == {*range(60), *range(1940, 2000)}
 
 
+def test_crowds_far_larger_than_a_leaf_are_joined_by_their_few_links(spark):
+    random = np.random.default_rng(11)
+    axes = np.eye(64)
+    centres = [axes[0], turned(axes[0], axes[1], 0.876), turned(axes[0], -axes[1], 0.876), axes[2]]
+    crowds = [centre + 0.1 * random.standard_normal((400, 64)) / 8 for centre in centres]
+    loner = turned(crowds[3][0], crowds[3][0] - axes[2], 0.901)
+    vectors = np.concatenate([*crowds, crowds[1], [loner] * 2, random.standard_normal((300, 64))]).astype(np.float32)
+    linked = cosine_matrix(vectors) >= 0.9
+    assert 0 < linked[:400, 400:800].sum() < 20 and 0 < linked[:400, 800:1200].sum() < 20
+    roots = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    expected = [(key, int(linked[key].sum()), root, key == root) for key, root in roots.items()]
+    embeddings = table(spark, EMBEDDINGS, [*enumerate(vectors.tolist()), (-1, [1.0, 0.0])])
+    result = embedding_components(embeddings, Descent(trees=4, leaf_size=48, block_size=150))
+    assert_rows(result.drop("audited_recall"), [*expected, (-1, 0, -1, True)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(UNUSABLE_VECTORS * 2), (None, [1.0, 2.0, 3.0]), (22, [1.0, 2.0]), (23, [-1.0, -2.0, -3.0])]
     rows += [(20, [1.0, 2.0, 3.0]), (20, [1.0, 2.0, 3.0]), (21, [1e30, 2e30, 3e30])]
