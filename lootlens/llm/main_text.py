@@ -12,22 +12,56 @@ from lootlens.llm.batches import Batches, map_batches, slices, whole_text
 from lootlens.llm.html_outline import PageReader
 from lootlens.llm.page_layout import PageLayout
 from lootlens.llm.url_lists import url_host
-from lootlens.operators.frames import broadcast_if_small
+from lootlens.operators.frames import broadcast_if_small, stacked
+from lootlens.runtime import checkpointed
 
 MIN_VOTES = 2
-TEMPLATES_PER_HOST = 8
 
+# A host's paths travel with each of its pages up to this number; pages of other hosts look theirs up.
+_CARRIED_PATHS = 8
 _FINALISTS = 6
 _UNDISPUTED_SHARE = 0.9
 
 
-def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES, templates: int = TEMPLATES_PER_HOST) -> DataFrame:
-    """Each ``host`` with its winning ``paths``: undisputed ones first, then by most ``votes``, then in text order.
+def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Each ``host`` with all its winning ``paths``: undisputed ones first, then by most ``votes``, then in text order.
 
     A path is undisputed if it wins on nearly all pages where it is a finalist. That marks a template, whose pages must
     not be read at a more common template's path just because they have a box there too. Votes are counted before the
     shuffle, so a host may have any number of pages.
     """
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "path", "votes")))
+    winners = _winning_paths(pages, min_votes)
+    return winners.groupBy("host").agg(ranked["path"].alias("paths"), ranked["votes"].alias("votes"))
+
+
+def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """``page_id``, ``url``, main ``text`` and the winning ``path`` it was found at, for each of ``pages``.
+
+    The text is the article's blocks in page order, joined by empty lines, with character references decoded and
+    white space made single blanks. It is empty for null ``html`` and pages without an article. A page that has none
+    of its host's paths, or no host, is read at its own best container and has no ``path``. ``winners`` may be the
+    :func:`host_paths` of an earlier crawl. Repeated rows stay repeated; other columns are ignored.
+    """
+
+    def extract(batches: Batches) -> Batches:
+        for batch in slices(batches, "html"):
+            reader, rows = PageReader(), zip(batch["html"].to_pylist(), batch["paths"].to_pylist())
+            texts, used = zip(*(PageLayout(*reader.read(html)).extract(paths or []) for html, paths in rows))
+            found = [pa.array(column, pa.string()) for column in (texts, used)]
+            yield pa.record_batch([batch["page_id"], batch["url"], *found], ["page_id", "url", "text", "path"])
+
+    if winners is None:
+        ranked = _winning_paths(pages, MIN_VOTES)
+    else:
+        ranked = winners.select("host", F.posexplode("paths").alias("rank", "path"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"))
+    rows = _with_paths(rows.withColumn("host", url_host("url")), checkpointed(ranked)).drop("host")
+    return map_batches(rows, extract, "page_id BIGINT, url STRING, text STRING, path STRING")
+
+
+def _winning_paths(pages: DataFrame, min_votes: int) -> DataFrame:
+    """A row for each ``host`` and winning ``path``, with its ``votes`` and a ``rank`` that sorts the best first."""
 
     def vote(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
@@ -36,9 +70,7 @@ def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES, templates: int = TE
             yield pa.record_batch({"host": batch["host"], "ballot": pa.array(ballots, pa.list_(pa.string()))})
 
     voters = pages.select(url_host("url").alias("host"), whole_text("html").alias("html")).dropna(subset="host")
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
     disputed = F.col("votes") < _UNDISPUTED_SHARE * F.col("finals")
-    ranked = F.sort_array(F.collect_list(F.struct(disputed, "place", "path", "votes")))
     return (
         map_batches(voters, vote, "host STRING, ballot ARRAY<STRING>")
         .select("host", F.posexplode("ballot").alias("choice", "path"))
@@ -46,30 +78,43 @@ def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES, templates: int = TE
         .groupBy("host", "path")
         .agg(F.count_if(F.col("choice") == 0).alias("votes"), F.count("*").alias("finals"))
         .where(F.col("votes") >= min_votes)
-        .withColumn("place", place)
-        .where(F.col("place") <= templates)
+        .select("host", "path", "votes", F.struct(disputed, -F.col("votes"), "path").alias("rank"))
+    )
+
+
+def _with_paths(pages: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Add the ``paths`` to try: all of a host's if they are few, and else the first of them that the page has."""
+    # One path more than is carried is enough to tell the two kinds of host apart.
+    lists = broadcast_if_small(
+        ranked.withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("rank")))
+        .where(F.col("place") <= _CARRIED_PATHS + 1)
         .groupBy("host")
-        .agg(ranked["path"].alias("paths"), ranked["votes"].alias("votes"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
     )
+    listed, has_more = pages.join(lists, "host", "left"), F.get("paths", _CARRIED_PATHS).isNotNull()
+    if lists.where(has_more).isEmpty():
+        return listed
+    return stacked(listed.where(~has_more), _with_first_path(listed.where(has_more).drop("paths"), ranked))
 
 
-def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
-    """``page_id``, ``url``, main ``text`` and the winning ``path`` it was found at, for each of ``pages``.
+def _with_first_path(pages: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Add, as ``paths``, the best ranked of all its host's paths at which each page has a container, if any.
 
-    The text is the article's blocks in page order, joined by empty lines, with character references decoded and
-    white space made single blanks. It is empty for null ``html`` and pages without an article. A page that has none
-    of its host's paths, or no host, is read at its own best container and has no ``path``. ``winners`` may be the
-    :func:`host_paths` of an earlier crawl. Repeated rows stay repeated; other columns are ignored.
+    Only digests are matched with the paths. A page goes by that of its markup, as ids may be null or repeated.
     """
 
-    def extract(batches: Batches) -> Batches:
+    def outline(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
-            reader, rows = PageReader(), zip(batch["html"].to_pylist(), batch["paths"].to_pylist())
-            texts, used = zip(*(PageLayout(*reader.read(html)).extract(paths or []) for html, paths in rows))
-            found = [pa.array(column, pa.string()) for column in (texts, used)]
-            yield pa.record_batch([batch["page_id"], batch["url"], *found], ["page_id", "url", "text", "path"])
+            reader = PageReader()
+            digests = [PageLayout(*reader.read(html)).path_digests() for html in batch["html"].to_pylist()]
+            yield batch.drop_columns("html").append_column("digests", pa.array(digests, pa.list_(pa.binary())))
 
-    winners = broadcast_if_small((host_paths(pages) if winners is None else winners).select("host", "paths"))
-    rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"))
-    rows = rows.withColumn("host", url_host("url")).join(winners, "host", "left").drop("host")
-    return map_batches(rows, extract, "page_id BIGINT, url STRING, text STRING, path STRING")
+    pages = pages.withColumn("page", F.unhex(F.sha2("html", 256)))
+    chosen = (
+        map_batches(pages.select("host", "page", "html"), outline, "host STRING, page BINARY, digests ARRAY<BINARY>")
+        .select("host", "page", F.explode("digests").alias("digest"))
+        .join(broadcast_if_small(ranked.withColumn("digest", F.unhex(F.sha2("path", 256)))), ["host", "digest"])
+        .groupBy("host", "page")
+        .agg(F.array(F.min_by("path", "rank")).alias("paths"))
+    )
+    return pages.join(broadcast_if_small(chosen), ["host", "page"], "left").drop("page")

@@ -1,5 +1,6 @@
 """Scoring one page's containers, and taking the text of one of them."""
 
+import hashlib
 import heapq
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
@@ -52,6 +53,14 @@ class PageLayout:
         best, leading = self.best_path(), heapq.nlargest(finalists, self._scores, key=self._scores.get)
         return [best, *{_path(box) for box in leading if box.parent} - {best}]
 
+    def path_digests(self) -> list[bytes]:
+        """The SHA-256 of each path that leads to a container. Unlike the paths, they take linear time at any depth."""
+        hashes = {}
+        for box in self._boxes:
+            hashes[box] = hashes[box.parent].copy() if box.parent else hashlib.sha256()
+            hashes[box].update((f" {box.element.step}" if box.parent else box.element.step).encode())
+        return list({hashes[box].digest() for box in self._scores})
+
     def extract(self, paths: Sequence[str]) -> tuple[str, str | None]:
         """The text at the first of ``paths`` that the page has, and that path; failing that, its best container's."""
         for path in paths:

@@ -97,6 +97,22 @@ def test_a_rare_template_is_not_read_at_the_common_templates_path(spark):
     assert_rows(extract_main_text(pages).drop("url"), expected)
 
 
+@pytest.mark.parametrize("earlier_crawl", [False, True])
+def test_every_template_of_a_host_counts_however_many_it_has(spark, earlier_crawl):
+    cases = [(f"<div class=m>{FIRST}</div><div class=n>{NOISE}</div>", FIRST, "body div.m")] * 30
+    for name in "opqrstuvwxyz":
+        cases += [(f"<div class={name}>{FIRST}</div>", FIRST, f"body div.{name}")] * 12
+    cases += [(f"<div class=m>{NOISE}</div><div class=e>{SECOND}</div>", SECOND, "body div.e")] * 10
+    # This essay's own best container is the teaser, so only its template's votes can correct it.
+    cases += [(f"<div class=m>{NOISE}</div><div class=e>Brief.</div>", "Brief.", "body div.e")]
+    cases += [("<article>Other template.</article>", "Other template.", None), (None, "", None)]
+    rows = [(key % 3 or None, "//a.example", *case) for key, case in enumerate(cases)]
+    rows += [(1, "//b.example", *cases[0])] * 2 + [(1, None, cases[0][0], FIRST, None)]
+    pages = table(spark, PAGES, [row[:3] for row in rows])
+    texts = extract_main_text(pages, host_paths(pages) if earlier_crawl else None)
+    assert_rows(texts, [(key, url, text, path) for key, url, _, text, path in rows])
+
+
 def test_odd_rows_all_get_a_text(spark):
     long = prose(0, 400_000)
     rows = [(1, None, None), (None, "", ""), (2, None, "<p>a"), (2, None, "<p>a"), (3, "x", f"<main>{long}")]
