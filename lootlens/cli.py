@@ -14,7 +14,7 @@ from lootlens.models.drift import feature_drift
 from lootlens.models.registry import run_history
 from lootlens.models.tasks import CHURN, LTV
 from lootlens.period import DEFAULT_PERIOD, Period
-from lootlens.plans import dashboard, log_days, model_refresh, publish, quarantine, refresh
+from lootlens.plans import audit, dashboard, log_days, model_refresh, publish, quarantine, refresh
 from lootlens.queries import battles, experiments, gacha, jobs, kpis, models, players, risk, sessions
 from lootlens.runtime import build_session
 from lootlens.sources import sync
@@ -55,6 +55,7 @@ _FOLDERS = {
     "exports": "folder of the exported <table>.parquet tables",
     "store": "root of the Parquet store",
     "warehouse": "root of the served tables",
+    "archive": "root of the store that keeps a copy of the raw zone",
     "destination": "root of the store to copy to",
     "landing": "folder in which files arrive under <table>/",
 }
@@ -80,7 +81,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Backfill the store, or add the last day's delivery to it."""
+    """Backfill the store, or add the deliveries that are due to it."""
     source, store = Exports(spark, args.exports), Store(spark, args.store)
     archive = Store(spark, args.archive) if args.archive else None
     if args.mode == "incremental":
@@ -89,6 +90,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh.store_contents(store).groupBy("table_name").sum("row_count").toDF("table_name", "row_count")
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the due deliveries, and account for every day that nights have added to, in the store and the archive."""
+    source, store, archive = Exports(spark, args.exports), Store(spark, args.store), Store(spark, args.archive)
+    account = refresh.catch_up(source, store, archive, _period(args)).dropna(subset="last_added_on")
+    return account.orderBy(account.last_added_on.desc(), "table_name", "day")
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the days and deliveries in which the stored logs differ from the exported ones."""
+    shares = audit.reconcile_store(Exports(spark, args.exports), Store(spark, args.store))
+    return shares.where(shares.status != "ok").orderBy("table_name", "day", "load_date")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill in missing days, rebuild the marts and replace the served tables."""
     source, store = Exports(spark, args.exports), Store(spark, args.store)
@@ -201,7 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "exports", "store", dated=False)
     options = command("refresh", _refresh, "exports", "store")
     options.add_argument("mode", choices=refresh.MODES)
-    options.add_argument("--archive", help="root of a store to copy the last day to")
+    options.add_argument("--archive", help=_FOLDERS["archive"])
+    command("catch-up", _catch_up, "exports", "store", "archive")
+    command("reconcile", _reconcile, "exports", "store", dated=False)
     command("publish", _publish, "exports", "store", "warehouse")
     options = command("models", _models, "store", "warehouse")
     options.add_argument("--stages", nargs="+", choices=model_refresh.STAGES, default=model_refresh.STAGES)

@@ -1,5 +1,6 @@
 """Arithmetic on dates and zone-less timestamps. None of it depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -56,3 +57,9 @@ def next_full_minute(instant: Column | str) -> Column:
     """The instant rounded up to a whole minute."""
     back_to_midnight = micros_between(instant, midnight(F.to_date(instant)))
     return add_micros(instant, F.pmod(back_to_midnight, F.lit(MICROS_PER_MINUTE)))
+
+
+def is_among(name: str, days: Collection[date]) -> Column:
+    """Whether the named date column holds one of ``days``. Unlike ``isin``, it is built in one call to the JVM."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"`{name}` IN ({listed})") if days else F.lit(False)

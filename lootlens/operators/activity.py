@@ -71,22 +71,30 @@ def login_streaks(reports: DataFrame, last_day: date) -> DataFrame:
 
 
 def refresh_last_login(
-    users: DataFrame, reports: DataFrame, day: date, recent_days: int | None = RECENT_LOGIN_DAYS
+    users: DataFrame,
+    reports: DataFrame,
+    day: date,
+    recent_days: int | None = RECENT_LOGIN_DAYS,
+    since: date | None = None,
 ) -> DataFrame:
     """Move ``last_login_date`` up to ``day`` for players who logged in on it.
 
     Only players last seen in the ``recent_days`` before are updated. With None, so is everyone whose
-    stored date is earlier or missing. No date ever moves back.
+    stored date is earlier or missing. No date ever moves back. With ``since``, one pass does this for
+    each day from then on in turn.
     """
-    visitors = reports.where(F.to_date("login_time") == day).select("user_id", F.lit(True).alias("_visited"))
-    stored = F.col("last_login_date")
-    if recent_days is None:
-        due = stored.isNull() | (stored < day)
-    else:
-        due = stored.between(day - timedelta(days=recent_days), day - timedelta(days=1))
+
+    def advance(stored: Column, visit: Column) -> Column:
+        due = F.lit(True) if recent_days is None else F.datediff(visit, stored) <= recent_days
+        return F.when(due, F.greatest(stored, visit)).otherwise(stored)
+
+    login_day = F.to_date("login_time")
+    visits = F.sort_array(F.collect_set(login_day)).alias("_visited")
+    visitors = reports.where(login_day.between(since or day, day)).groupBy("user_id").agg(visits)
+    advanced = F.aggregate("_visited", F.col("last_login_date"), advance)
     return (
-        users.join(visitors.distinct(), "user_id", "left")
-        .withColumn("last_login_date", F.when(due & F.col("_visited"), F.lit(day)).otherwise(stored))
+        users.join(visitors, "user_id", "left")
+        .withColumn("last_login_date", F.coalesce(advanced, "last_login_date"))
         .drop("_visited")
     )
 

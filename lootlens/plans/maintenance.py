@@ -63,15 +63,17 @@ def merge_inventory(store: Store, draws: DataFrame | None) -> DataFrame:
     return stacked(owned.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True)))
 
 
-def update_last_logins(store: Store, reports: DataFrame, day: date, signups: DataFrame | None = None) -> DataFrame:
+def update_last_logins(
+    store: Store, reports: DataFrame, day: date, signups: DataFrame | None = None, since: date | None = None
+) -> DataFrame:
     """Bring the stored players' last logins up to ``day``, adding those of ``signups`` who are not stored.
 
-    Returns the new table, with the changed rows marked ``updated``.
+    ``since`` is the first of several days to catch up on. Returns the new table, with changed rows marked ``updated``.
     """
     users = store.read(USERS)
     if signups is not None:
         users = users.unionByName(signups.join(users, "user_id", "left_anti"))
-    stored = store.write(USERS, refresh_last_login(users, reports, day))
+    stored = store.write(USERS, refresh_last_login(users, reports, day, since=since))
     before = users.select("user_id", F.col("last_login_date").alias("_before"))
     updated = ~F.col("last_login_date").eqNullSafe(F.col("_before"))
     return stored.join(before, "user_id").select(*stored.columns, updated.alias("updated"))

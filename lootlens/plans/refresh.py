@@ -1,26 +1,42 @@
-"""Filling the store from the game's exports: all of history at once, or one delivery each night."""
+"""Filling the store from the game's exports: all of history at once, or the due deliveries each night."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootlens.functions.dates import is_among
 from lootlens.operators.frames import stacked
 from lootlens.operators.gacha import unit_inventory
 from lootlens.period import Period
+from lootlens.plans.deliveries import (
+    Backlog,
+    applied_deliveries,
+    applied_on,
+    backlog,
+    deliveries_outside,
+    has_record,
+    record_deliveries,
+)
 from lootlens.plans.ledger import add_payments
 from lootlens.plans.maintenance import merge_inventory, rebuild_marts, update_last_logins
 from lootlens.runtime import concurrently
+from lootlens.sources.day_log import DayLog
 from lootlens.sources.store import Store
-from lootlens.sources.sync import sync_day
+from lootlens.sources.sync import sync_changes
 from lootlens.sources.tables import (
     CATALOGUES,
     DERIVED,
     DRAWS,
     INVENTORY,
+    LEDGER,
     LOGS,
+    METRICS,
     PURCHASES,
+    RAW_LOGS,
+    SERVED,
     SESSIONS,
+    SNAPSHOT,
     USERS,
     Table,
     TableSource,
@@ -29,70 +45,105 @@ from lootlens.sources.tables import (
 MODES = ("backfill", "incremental")
 STORE_TABLES = (USERS, *CATALOGUES, *LOGS, *DERIVED)
 
-# Each log notes the latest delivery up to which it has all rows.
-_LOADED_THROUGH = "loaded_through"
+# Figures that depend on earlier days, and so show whether a late delivery was carried through.
+_CARRIED_FIGURES = {LEDGER: "payment_count", SNAPSHOT: "total_playtime", METRICS: "dau"}
 
 
-def refresh_store(source: TableSource, store: Store, mode: str, period: Period, archive: Store | None = None) -> None:
-    """Bring the store up to the period's last day, and copy that day to the ``archive`` if one is given.
+def refresh_store(
+    source: TableSource, store: Store, mode: str, period: Period, archive: Store | None = None
+) -> dict[Table, Backlog]:
+    """Bring the store up to the period's last day, and the ``archive`` up to the store.
 
-    'backfill' stores every day that the store lacks. 'incremental' adds the last day's delivery and any
-    that skipped nights have left over, each row to its own day, and updates last logins and the inventory
-    from them. Both then recompute the marts from the stored logs.
+    'backfill' stores every day that the store lacks. 'incremental' adds every delivery that a log has not recorded,
+    in whatever order they have landed, each row to its own day; it updates last logins and the inventory from them,
+    and returns what was due. Both then recompute the marts from the stored logs. The archive gets the whole tables
+    and every day that has changed since it was last copied; after a backfill, also all other days that it lacks.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     if mode == "backfill":
         _backfill(source, store)
+        taken_in, archive_from = {}, date.min
     else:
-        _add_delivery(source, store, period.last_day)
+        taken_in, archive_from = _add_deliveries(source, store, period.last_day), period.last_day
     rebuild_marts(store, store.read(USERS), period)
     if archive is not None:
-        sync_day(store, archive, period.last_day)
+        sync_changes(store, archive, archive_from)
+    return taken_in
 
 
 def run_nightly(source: TableSource, store: Store, period: Period, archive: Store | None = None) -> DataFrame:
     """Run an incremental refresh, and report each table's rows before and after and the days it touched."""
     tables = [table for table in STORE_TABLES if table in DERIVED or source.exists(table)]
     before = concurrently(store.spark, lambda table: store.read(table).count(), tables)
-    due = {table: delivery(source, table, _first_due(store, table, period.last_day)) for table in LOGS}
-    refresh_store(source, store, "incremental", period, archive)
-
-    def outcome(table: Table) -> tuple[int, int | None]:
-        touched = len(store[table].days_of(due[table])) if table.by_day else None
-        return store.read(table).count(), touched
-
-    after = concurrently(store.spark, outcome, tables)
+    taken_in = refresh_store(source, store, "incremental", period, archive)
+    after = concurrently(store.spark, lambda table: store.read(table).count(), tables)
+    touched = [len(taken_in[table].days) if table.by_day else None for table in tables]
     return store.spark.createDataFrame(
-        [(table.name, rows, *result) for table, rows, result in zip(tables, before, after)],
+        list(zip((table.name for table in tables), before, after, touched)),
         "table_name STRING, rows_before BIGINT, rows_after BIGINT, days_touched BIGINT",
     )
 
 
-def fill_missing_days(source: TableSource, store: Store, log: Table) -> None:
-    """Store the days of a log that the store lacks. Payments are numbered on the way in."""
-    rows, is_first_load = source.read(log), not store.exists(log)
-    if log == PURCHASES:
-        add_payments(store, store[log].missing_from(rows))
-    else:
-        store[log].fill_missing_days(rows)
-    if is_first_load:
-        _note_loaded(store, log, rows)
+def catch_up(source: TableSource, store: Store, archive: Store, period: Period) -> DataFrame:
+    """Run an incremental refresh after missed nights or held-up deliveries, and give the :func:`daily_account`."""
+    refresh_store(source, store, "incremental", period, archive)
+    return daily_account(store, archive)
 
 
-def delivery(source: TableSource, log: Table, since: date | None) -> DataFrame:
-    """The rows of a log that were delivered since that day began, or ever."""
-    return source.read(log).where(F.col("load_date") >= since) if since else source.read(log)
+def fill_missing_days(source: TableSource, store: Store, table: Table) -> None:
+    """Store the days of a log that the store lacks. Payments are numbered on the way in.
+
+    A delivery with rows on a day that was stored already stays due, so that the next night adds those rows.
+    """
+    rows, log = source.read(table), store[LEDGER if table == PURCHASES else table]
+    log.recover()
+    skipped = log.days()
+    if table == PURCHASES:
+        add_payments(store, log.missing_from(rows))
+    else:
+        log.fill_missing_days(rows)
+    record_deliveries(log, deliveries_outside(log, rows, skipped))
 
 
 def store_contents(store: Store) -> DataFrame:
     """The rows that the store holds, per table and day; the day is null for tables without dates."""
+    everything = stacked(*concurrently(store.spark, lambda table: _labelled(store, table), STORE_TABLES))
+    return everything.groupBy("table_name", "day").agg(F.count("*").alias("row_count"))
 
-    def labelled(table: Table) -> DataFrame:
-        return store.read(table).select(F.lit(table.name).alias("table_name"), table.own_day.alias("day"))
 
-    everything = stacked(*concurrently(store.spark, labelled, STORE_TABLES))
-    return everything.groupBy("table_name", "day").agg(F.count("*").alias("row_count"))
+def daily_account(store: Store, archive: Store) -> DataFrame:
+    """Per log or mart and stored day: its rows, a raw log's rows in the archive, and the last night that added any.
+
+    ``control_total`` sums the ledger's ``payment_count``, the snapshot's ``total_playtime`` and the KPIs' ``dau``.
+    """
+
+    def stored(table: Table) -> DataFrame:
+        figures = {"stored": F.lit(True)}
+        if table.by_day:
+            figures["added_on"] = applied_on(store[table])
+        if table in _CARRIED_FIGURES:
+            figures["control"] = F.col(_CARRIED_FIGURES[table])
+        return _labelled(store, table, **figures)
+
+    held = concurrently(store.spark, stored, (*RAW_LOGS, *SERVED))
+    archived = concurrently(store.spark, lambda log: _labelled(archive, log, stored=F.lit(False)), RAW_LOGS)
+    is_archived = F.col("table_name").isin([log.name for log in RAW_LOGS])
+    return (
+        stacked(*held, *archived)
+        .groupBy("table_name", "day")
+        .agg(
+            F.count_if("stored").alias("row_count"),
+            F.when(is_archived, F.count_if(~F.col("stored"))).alias("archived_rows"),
+            F.max("added_on").alias("last_added_on"),
+            F.sum("control").alias("control_total"),
+        )
+    )
+
+
+def _labelled(store: Store, table: Table, **figures: Column) -> DataFrame:
+    named = (figure.alias(name) for name, figure in figures.items())
+    return store.read(table).select(F.lit(table.name).alias("table_name"), table.own_day.alias("day"), *named)
 
 
 def _backfill(source: TableSource, store: Store) -> None:
@@ -111,49 +162,50 @@ def _backfill(source: TableSource, store: Store) -> None:
     concurrently(store.spark, load, [*LOGS, USERS, *filter(source.exists, CATALOGUES)])
 
 
-def _add_delivery(source: TableSource, store: Store, run_day: date) -> None:
-    def load(table: Table) -> None:
+def _add_deliveries(source: TableSource, store: Store, run_day: date) -> dict[Table, Backlog]:
+    """Deliveries are recorded last, and every step before that can be repeated, so a stop leaves them due."""
+
+    def load(table: Table) -> Backlog | None:
         if not table.by_day:
             store[table].replace(source.read(table))
-            return
-        since = _first_due(store, table, run_day)
-        delivered = delivery(source, table, since)
+            return None
+        due = backlog(store[table], source.read(table))
         if table == PURCHASES:
-            add_payments(store, delivered)
+            add_payments(store, due.rows)
         else:
-            _append_once(store, table, delivered, since)
+            _append_once(store[table], due)
         if table == SESSIONS:
-            skipped = [day for day in store[SESSIONS].days() if since and since <= day < run_day]
-            for day in [*skipped, run_day]:
-                update_last_logins(store, store[SESSIONS].read([day]), day, signups=source.read(USERS))
+            _replay_logins(store, due, run_day, source.read(USERS))
         if table == DRAWS and store.exists(DRAWS):
-            merge_inventory(store, delivered)
-        _note_loaded(store, table, delivered.where(F.col("load_date") <= run_day))
-
-    concurrently(store.spark, load, [*LOGS, *filter(source.exists, CATALOGUES)])
+            _merge_draws(store, due)
+        record_deliveries(store[table], due.deliveries, run_day)
+        return due
 
+    return dict(zip(LOGS, concurrently(store.spark, load, [*LOGS, *filter(source.exists, CATALOGUES)])))
 
-def _first_due(store: Store, log: Table, run_day: date) -> date | None:
-    """The first delivery that the log may lack. It is unknown for a log that no refresh has loaded."""
-    loaded = store[log].note(_LOADED_THROUGH)
-    return min(date.fromisoformat(loaded) + timedelta(days=1), run_day) if loaded else None
 
-
-def _note_loaded(store: Store, log: Table, rows: DataFrame) -> None:
-    """The note follows the rows and not the calendar, so that a delivery which lands after its night stays due."""
-    (latest,) = rows.agg(F.max("load_date").cast("string")).first()
-    if latest and latest > (store[log].note(_LOADED_THROUGH) or ""):
-        store[log].set_notes(**{_LOADED_THROUGH: latest})
-
-
-def _append_once(store: Store, table: Table, delivered: DataFrame, since: date | None) -> None:
+def _append_once(log: DayLog, due: Backlog) -> None:
     """Append deliveries, except to the days that hold their share of one from an earlier attempt or a backfill."""
-    log = store[table]
     log.recover()
+    if not due.deliveries:
+        return
     share = ["own_day", "load_date"]
-    stored = log.read(log.days_of(delivered))
-    if since:
-        stored = stored.where(F.col("load_date") >= since)
+    stored = log.read(due.days).where(is_among("load_date", due.deliveries))
     # The broadcast holds one row per day and delivery at most.
-    held = F.broadcast(stored.withColumn("own_day", table.own_day).select(*share).distinct())
-    log.append(delivered.withColumn("own_day", table.own_day).join(held, share, "left_anti"))
+    held = F.broadcast(stored.withColumn("own_day", log.table.own_day).select(*share).distinct())
+    log.append(due.rows.withColumn("own_day", log.table.own_day).join(held, share, "left_anti"))
+
+
+def _replay_logins(store: Store, due: Backlog, run_day: date, signups: DataFrame) -> None:
+    """A login counts only if the one before it is recent, so all nights from the oldest due delivery are replayed."""
+    log = store[SESSIONS]
+    since = min([*due.deliveries, run_day]) if has_record(log) else run_day
+    update_last_logins(store, log.read(day for day in log.days() if since <= day <= run_day), run_day, signups, since)
+
+
+def _merge_draws(store: Store, due: Backlog) -> None:
+    """A delivery that was overtaken also corrects the dates of units that a later one has claimed meanwhile."""
+    merge_inventory(store, due.rows if due.deliveries else None)
+    latest = max(applied_deliveries(store[DRAWS]), default=date.min)
+    if overtaken := [delivery for delivery in due.deliveries if delivery < latest]:
+        store[INVENTORY].append(unit_inventory(due.rows.where(is_among("load_date", overtaken))))

@@ -1,10 +1,12 @@
 """Logs that are stored in one ``date=YYYY-MM-DD`` folder per day."""
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date
 from itertools import accumulate, chain
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,20 +36,25 @@ class DayLog(StoredTable):
     def exists(self) -> bool:
         return bool(self.days())
 
+    def stamps(self) -> dict[date, str]:
+        """A mark for each day whose rows have changed since the log was first loaded.
+
+        Every change gives the day a new one, compaction keeps it, and a copy of the day carries it along.
+        """
+        return {date.fromisoformat(day): stamp for day, stamp in self._state().get("stamps", {}).items()}
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All stored days, or the stored ones among ``days``; no other folder is listed or opened."""
-        wanted = set(self.days()) if days is None else set(self.days()).intersection(days)
-        if not wanted:
-            return self.table.empty(self.spark)
-        reader = self.spark.read.schema(f"{self.table.ddl}, {DAY} DATE").option("basePath", self.folder.uri)
-        # Left alone, Spark starts a task for every folder that it lists.
-        with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = reader.parquet(*(_day_folder(self.folder, day).uri for day in sorted(wanted)))
+        rows = self._read_folders(set(self.days()) if days is None else set(self.days()).intersection(days))
         if dict(rows.dtypes)[self.table.dated_by] == "date":
             # Taking the date from the folder's name lets any filter on it skip whole folders.
             rows = rows.withColumn(self.table.dated_by, F.col(DAY))
         return rows.drop(DAY)
 
+    def read_as_written(self) -> DataFrame:
+        """What the stored days' files hold, for an audit: dates are the rows' own, and a lost folder has no rows."""
+        return self._read_folders(set(self._intact_days())).drop(DAY)
+
     def half_written(self) -> set[date]:
         """The days whose folders a stopped write has left behind."""
         return set(_days_in(self.folder)).difference(self.days())
@@ -69,25 +76,29 @@ class DayLog(StoredTable):
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the files of all other days alone."""
         self.recover()
-        self._commit_days(self._overwrite(self._gathered(rows)))
+        if not self.exists():
+            self.fill_missing_days(rows)
+        elif days := self.days_of(rows):
+            self._overwrite(self._gathered(rows))
+            self._commit_days(_newly_stamped(days))
 
     def fill_missing_days(self, rows: DataFrame) -> list[date]:
         """Write the days of ``rows`` that are not stored, and return them."""
         self.recover()
-        before = self._intact_days()
-        self.replace_days(self.missing_from(rows))
-        return sorted(set(self._intact_days()).difference(before))
+        listed, intact = set(self.days()), set(self._intact_days())
+        completed = self._overwrite(self._gathered(self.missing_from(rows)))
+        if written := sorted({*completed, *self._intact_days()} - intact):
+            self._commit_days(_newly_stamped(written) if listed else dict.fromkeys(written))
+        return written
 
     def copy_days(self, source: "DayLog", days: Iterable[date] | None = None) -> None:
         """Take some days from another log or, without ``days``, come to hold exactly its days."""
         self.recover()
         copied = source.days() if days is None else sorted(set(days).intersection(source.days()))
+        stamps = source.stamps()
         # The source's files already hold one day each, so the copy needs no shuffle.
         self._overwrite(source.read(copied).withColumn(DAY, self.table.own_day))
-        if days is None:
-            self._commit(days=[day.isoformat() for day in copied])
-        else:
-            self._commit_days(copied)
+        self._commit_days({day: stamps.get(day) for day in copied}, keep_others=days is not None)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to their days as new files, so that a few late rows do not rewrite a large day."""
@@ -102,17 +113,9 @@ class DayLog(StoredTable):
         self.recover()
         staging.remove()
 
-    def restate_days(self, rows: DataFrame, files: Mapping[date, int] | None = None) -> None:
-        """Replace days with rows computed from this very log, which a retry could not compute again.
-
-        ``files`` fixes each day's number of files, which otherwise follows from its size.
-        """
-        staging = self._new_staging()
-        self.table.conform(rows).write.mode("append").parquet(staging.uri)
-        layout = {day.isoformat(): count for day, count in (files or {}).items()}
-        self._commit(pending={"action": "restate", "staging": staging.name, "files": layout})
-        self.recover()
-        staging.remove()
+    def restate_days(self, rows: DataFrame) -> None:
+        """Replace days with rows computed from this very log, which a retry could not compute again."""
+        self._rewrite(rows, action="restate")
 
     def compact(self, rows_per_file: int) -> list[date]:
         """Rewrite the days that have more files than their rows need into that many, and return those days."""
@@ -121,7 +124,7 @@ class DayLog(StoredTable):
         sizes = self.read(day for day in files if files[day] > 1).groupBy(self.table.own_day).count().collect()
         needed = {day: math.ceil(rows / rows_per_file) for day, rows in sizes}
         if due := {day: count for day, count in needed.items() if files[day] > count}:
-            self.restate_days(self.read(due), due)
+            self._rewrite(self.read(due), action="compact", files={str(day): count for day, count in due.items()})
         return sorted(due)
 
     def recover(self) -> None:
@@ -132,12 +135,30 @@ class DayLog(StoredTable):
         staging = self.folder / pending["staging"]
         if pending["action"] == "append":
             self._move_in(staging)
-            written = [date.fromisoformat(day) for day in pending["days"]]
+            changed = [date.fromisoformat(day) for day in pending["days"]]
+        else:
+            staged, files = self.spark.read.schema(self.table.ddl).parquet(staging.uri), pending.get("files")
+            self._overwrite(self._dealt(staged, files) if files else self._gathered(staged))
+            changed = [] if pending["action"] == "compact" else self.days_of(staged)
+        if changed:
+            self._commit_days(_newly_stamped(changed), pending=None)
         else:
-            staged = self.spark.read.schema(self.table.ddl).parquet(staging.uri)
-            files = pending.get("files")
-            written = self._overwrite(self._dealt(staged, files) if files else self._gathered(staged))
-        self._commit(days=self._listed_with(written), pending=None)
+            self._commit(pending=None)
+
+    def _read_folders(self, days: set[date]) -> DataFrame:
+        if not days:
+            return self.table.empty(self.spark).withColumn(DAY, self.table.own_day)
+        reader = self.spark.read.schema(f"{self.table.ddl}, {DAY} DATE").option("basePath", self.folder.uri)
+        # Left alone, Spark starts a task for every folder that it lists.
+        with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.parquet(*(_day_folder(self.folder, day).uri for day in sorted(days)))
+
+    def _rewrite(self, rows: DataFrame, **plan: Any) -> None:
+        staging = self._new_staging()
+        self.table.conform(rows).write.mode("append").parquet(staging.uri)
+        self._commit(pending={"staging": staging.name, **plan})
+        self.recover()
+        staging.remove()
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows brought together by day. Rebalancing splits a large day over as many tasks as it needs."""
@@ -183,12 +204,15 @@ class DayLog(StoredTable):
     def _intact_days(self) -> list[date]:
         return sorted(set(_days_in(self.folder)).intersection(self.days()))
 
-    def _commit_days(self, days: list[date]) -> None:
-        if days:
-            self._commit(days=self._listed_with(days))
+    def _commit_days(self, stamps: Mapping[date, str | None], keep_others: bool = True, **changes: Any) -> None:
+        """List the days of ``stamps`` as stored, each with its stamp if it has one."""
+        listed = {**dict.fromkeys(self.days()), **self.stamps(), **stamps} if keep_others else stamps
+        stamped = {str(day): listed[day] for day in sorted(listed) if listed[day]}
+        self._commit_rows(days=sorted(map(str, listed)), stamps=stamped, **changes)
+
 
-    def _listed_with(self, days: list[date]) -> list[str]:
-        return sorted(day.isoformat() for day in {*self.days(), *days})
+def _newly_stamped(days: Iterable[date]) -> dict[date, str]:
+    return dict.fromkeys(days, uuid.uuid4().hex[:12])
 
 
 def _write_days(dated_rows: DataFrame, parent: Location) -> None:

@@ -28,8 +28,8 @@ class StoredTable:
         return batch_id == last_written
 
     def version(self) -> int:
-        """A number that rises with every commit."""
-        return self._state().get("number", 0)
+        """A number that rises whenever the rows change. Notes and compaction leave it as it is."""
+        return self._state().get("data_version", 0)
 
     def note(self, name: str) -> Any:
         """What a job has last recorded about the table under this name, if anything."""
@@ -49,6 +49,10 @@ class StoredTable:
             found, missing = (middle, missing) if self._record(middle).exists() else (found, middle)
         return self._record(found).read_json() if found else {}
 
+    def _commit_rows(self, batch_id: int | None = None, **changes: Any) -> None:
+        """Commit a write that has changed the rows. Its own number becomes the version."""
+        self._commit(batch_id, data_version=self._state().get("number", 0) + 1, **changes)
+
     def _commit(self, batch_id: int | None = None, **changes: Any) -> None:
         state = {**self._state(), **changes}
         state["number"] = state.get("number", 0) + 1

@@ -1,4 +1,4 @@
-"""Copying the raw zone to another storage location, whole or one day at a time."""
+"""Copying the raw zone to another storage location: all of it, one day, or what has changed."""
 
 import logging
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lootlens.runtime import concurrently
+from lootlens.sources.day_log import DayLog
 from lootlens.sources.store import Store
 from lootlens.sources.tables import RAW_ZONE, Table
 
@@ -56,6 +57,33 @@ def sync_day(source: Store, destination: Store, day: date, tables: Sequence[Tabl
     return due
 
 
+def sync_changes(
+    source: Store, destination: Store, since: date = date.min, tables: Sequence[Table] = RAW_ZONE
+) -> dict[Table, list[date]]:
+    """Copy each log's :func:`outdated_days` and the current version of each whole table; return the days copied.
+
+    What is due follows from the two stores alone, so it stays due through skipped nights and stopped copies.
+    """
+    _check_destination(source, destination)
+
+    def copy(table: Table) -> list[date]:
+        if not table.by_day:
+            _copy_whole(source, destination, table)
+            return []
+        if days := outdated_days(source[table], destination[table], since):
+            destination[table].copy_days(source[table], days)
+        return days
+
+    present = list(filter(source.exists, tables))
+    return dict(zip(present, concurrently(source.spark, copy, present)))
+
+
+def outdated_days(log: DayLog, copy: DayLog, since: date = date.min) -> list[date]:
+    """The days, however old, whose last change has not reached ``copy``, and all from ``since`` on that it lacks."""
+    stamps, copied, held = log.stamps(), copy.stamps(), set(copy.days())
+    return [day for day in log.days() if stamps.get(day) != copied.get(day) or day >= since and day not in held]
+
+
 def archived_rows(destination: Store, day: date, tables: Sequence[Table] = RAW_ZONE) -> DataFrame:
     """Per table, the rows that :func:`sync_day` has put at the destination, and all rows there."""
 

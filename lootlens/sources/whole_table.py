@@ -39,7 +39,7 @@ class WholeTable(StoredTable):
         return self.table.empty(self.spark)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> None:
-        self._commit(batch_id, parts=[self._write_part(rows)], **notes)
+        self._commit_rows(batch_id, parts=[self._write_part(rows)], **notes)
 
     def replace_unless_empty(self, rows: DataFrame, notes: Callable[[DataFrame], dict] = lambda written: {}) -> bool:
         """Replace the table only if there are rows, and say whether there were. ``notes`` on them go with it."""
@@ -48,13 +48,13 @@ class WholeTable(StoredTable):
         # Asking the written part is a glance at a footer, while asking ``rows`` would compute them twice.
         if written.isEmpty():
             return False
-        self._commit(parts=[part], **notes(written))
+        self._commit_rows(parts=[part], **notes(written))
         return True
 
     def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as written."""
         part = self._write_part(rows)
-        self._commit(batch_id, parts=[*self._parts(), part], **notes)
+        self._commit_rows(batch_id, parts=[*self._parts(), part], **notes)
         return self._read((self.folder / part).uri)
 
     def summarises(self, source: StoredTable) -> bool:
@@ -68,7 +68,7 @@ class WholeTable(StoredTable):
         """
         sizes = [(self.folder / part).size() for part in self._parts()]
         if len(sizes) >= MAX_PARTS or (len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]):
-            self.replace(self.read())
+            self._commit(parts=[self._write_part(self.read())])
 
     def _parts(self) -> list[str]:
         return self._state().get("parts", [])

@@ -93,7 +93,9 @@ def test_a_night_that_is_stopped_and_repeated_ends_like_a_backfill(spark, export
     pairs = f"SELECT user_id, unit_id FROM ({gacha_sql.UNIT_INVENTORY})"
     assert_matches_sql(archive.read(t.INVENTORY).select("user_id", "unit_id"), awkward_dir, pairs)
     assert owned < set(store.read(t.INVENTORY).collect())
-    assert archive[t.DRAWS].days() == [RUN_DAY]
+    delivered = {row["gacha_date"] for row in awkward_tables()[t.DRAWS] if row["load_date"] >= RUN_DAY}
+    assert archive[t.DRAWS].days() == sorted(delivered) and min(delivered) < RUN_DAY
+    assert_same(archive.read(t.DRAWS), store[t.DRAWS].read(delivered))
 
 
 def test_the_night_after_a_skipped_one_catches_up_and_a_backfill_keeps_its_logins(spark, store, tmp_path):
