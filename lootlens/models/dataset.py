@@ -1,11 +1,12 @@
 """From a feature table to the rows that a model learns from."""
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.models.tasks import Task
-from lootlens.operators.sampling import train_test_split
+from lootlens.operators.sampling import TEST_SHARE, random_fraction, train_test_split
+from lootlens.rules import SEED
 
 
 def usable_rows(task: Task, features: DataFrame) -> DataFrame:
@@ -14,22 +15,31 @@ def usable_rows(task: Task, features: DataFrame) -> DataFrame:
     return complete if task.classifies else complete.where(F.col(task.label) > 0)
 
 
+def is_held_out() -> Column:
+    """True for about a fifth of all players. It follows from ``user_id`` alone, whoever else joins or leaves."""
+    return random_fraction(SEED, "user_id") < float(TEST_SHARE)
+
+
 def balanced_split(rows: DataFrame, label: str) -> DataFrame:
     """Add a ``weight`` that makes both classes weigh the same (1 for negatives), and a stratified ``split``."""
-    positive = F.col(label) == 1
-    balance = rows.agg(F.count_if(~positive) / F.greatest(F.count_if(positive), F.lit(1))).scalar()
-    weighted = rows.withColumn("weight", F.when(positive, balance).otherwise(1.0))
-    return train_test_split(weighted, "user_id", stratify=label)
+    return train_test_split(rows.withColumn("weight", _class_weight(rows, label)), "user_id", stratify=label)
 
 
 def training_split(task: Task, features: DataFrame) -> DataFrame:
-    """The usable rows with their ``weight`` and ``split``: a random fifth is held out, of each class."""
+    """The usable rows with their ``weight`` and ``split``: a random fifth of each class, or the stable hold-out."""
     rows = usable_rows(task, features)
-    if task.classifies:
-        return balanced_split(rows, task.label)
-    return train_test_split(rows.withColumn("weight", F.lit(1.0)), "user_id")
+    weighted = rows.withColumn("weight", _class_weight(rows, task.label) if task.classifies else F.lit(1.0))
+    if task.stable_hold_out:
+        return weighted.withColumn("split", F.when(is_held_out(), "test").otherwise("train"))
+    return train_test_split(weighted, "user_id", stratify=task.label if task.classifies else None)
 
 
 def with_vectors(task: Task, rows: DataFrame) -> DataFrame:
     """Add the task's features as the vector column ``features``."""
     return VectorAssembler(inputCols=list(task.features), outputCol="features").transform(rows)
+
+
+def _class_weight(rows: DataFrame, label: str) -> Column:
+    positive = F.col(label) == 1
+    balance = rows.agg(F.count_if(~positive) / F.greatest(F.count_if(positive), F.lit(1))).scalar()
+    return F.when(positive, balance).otherwise(1.0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import or_zero, total, whole_ratio
 from lootlens.models.dataset import usable_rows
-from lootlens.models.registry import ZONE
+from lootlens.models.registry import ZONE, Registry, version_table
 from lootlens.models.tasks import Task
 from lootlens.operators.frames import stacked
 from lootlens.operators.ordered import RunningSum, running_sums, with_ranges
@@ -22,13 +22,24 @@ _LEAST_SHARE = 1e-4
 _FEATURE = ["experiment", "feature"]
 
 
-def baseline_table(task: Task) -> Table:
-    """Per feature and decile bin of a training day: its upper edge, its players, and the feature's mean."""
+def baseline_table(task: Task, version: str | None = None) -> Table:
+    """Per feature and decile bin of a training day: its upper edge, its players, and the feature's mean.
+
+    Each ``version`` of the models has its own. The one without a version serves while the current model has none.
+    """
     columns = "experiment STRING, feature STRING, bin INT, edge DOUBLE, players BIGINT, mean DOUBLE"
-    return Table(f"{task.name}_feature_baseline", ZONE, columns)
+    if version is None:
+        return Table(f"{task.name}_feature_baseline", ZONE, columns)
+    return version_table(task.name, version, "feature_baseline", columns)
+
+
+def current_baseline(task: Task, store: Store) -> DataFrame:
+    """The baseline of the features that the task's current champion learned from."""
+    own = baseline_table(task, Registry(store, task.name).current_version())
+    return store.read(own if store.exists(own) else baseline_table(task))
 
 
-def save_baseline(task: Task, features: DataFrame, store: Store) -> None:
+def save_baseline(task: Task, features: DataFrame, store: Store, version: str | None = None) -> None:
     """Keep the exact deciles of the features that the task trains on. They outlive the feature table."""
     histogram = _values(task, features).groupBy(*_FEATURE, "value").agg(F.count("*").alias("tied"))
     histogram = with_ranges(histogram, ["feature", "value"], "range")
@@ -47,7 +58,7 @@ def save_baseline(task: Task, features: DataFrame, store: Store) -> None:
         .withColumn("bin", F.explode(closed_bins))
         .withColumn("players", through - F.lag(through, 1, 0).over(Window.partitionBy("feature").orderBy("bin")))
     )
-    store[baseline_table(task)].replace(edges.withColumnRenamed("value", "edge"))
+    store[baseline_table(task, version)].replace(edges.withColumnRenamed("value", "edge"))
 
 
 def feature_drift(current: Mapping[Task, DataFrame], store: Store) -> DataFrame:
@@ -55,7 +66,7 @@ def feature_drift(current: Mapping[Task, DataFrame], store: Store) -> DataFrame:
 
     The index is null if a side is empty. A model is stale once any of its features reaches ``STALE_PSI``.
     """
-    baseline = stacked(*(store.read(baseline_table(task)) for task in current))
+    baseline = stacked(*(current_baseline(task, store) for task in current))
     edges = baseline.where(F.col("bin") < BINS - 1).groupBy(*_FEATURE).agg(F.collect_list("edge").alias("edges"))
     now = (
         stacked(*(_values(task, features) for task, features in current.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import or_zero, total
-from lootlens.operators.ordered import block_count, rows_before
+from lootlens.operators.ordered import RunningSum, block_count, rows_before, running_sums, with_ranges
 
 THRESHOLD = 0.5
 
@@ -50,6 +50,34 @@ def classification_metrics(scored: DataFrame, score: str, label: str, per: Seque
     )
 
 
+def paired_auc(scored: DataFrame, first: str, second: str, label: str) -> DataFrame:
+    """One row: the players, the exact ROC AUCs of two scores for them, and the standard error of the difference.
+
+    The error is that of DeLong, DeLong and Clarke-Pearson (1988), which allows for both scores being tested on the
+    same players. It needs each player's placement among the other class, and those come from distributed ranks
+    instead of pairs. An AUC is null without scores or without a class, and the error if a class has under two players.
+    """
+    positive, placed = F.col(label) == 1, scored.select(first, second, label)
+    for score, name in ((first, "first_beats"), (second, "second_beats")):
+        beaten = F.when(positive, F.col("negatives")).otherwise(F.col("positives")).alias(name)
+        placed = placed.join(_outscored(scored, score, label), score, "left").select(*placed.columns, beaten)
+    positives, negatives = (F.count_if(members).cast("double") for members in (positive, ~positive))
+    lead = F.col("second_beats") - F.col("first_beats")
+
+    def auc(beaten: str) -> Column:
+        return F.try_divide(F.sum(F.when(positive, F.col(beaten))), positives * negatives)
+
+    def variance(members: Column, size: Column, others: Column) -> Column:
+        return F.try_divide(F.var_samp(F.when(members, lead)), size * others * others)
+
+    return placed.agg(
+        F.count("*").alias("user_count"),
+        auc("first_beats").alias("first_auc"),
+        auc("second_beats").alias("second_auc"),
+        F.sqrt(variance(positive, positives, negatives) + variance(~positive, negatives, positives)).alias("std_error"),
+    )
+
+
 def rmse(prediction: Column, target: Column) -> Column:
     """The aggregate root mean squared error."""
     return F.sqrt(F.avg(F.pow(prediction - target, 2)))
@@ -66,5 +94,14 @@ def regression_metrics(scored: DataFrame, prediction: str, target: str, *extra:
     )
 
 
+def _outscored(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """Per distinct score, how many ``positives`` and ``negatives`` score lower, ties counting half."""
+    classes = {"positives": F.col(label) == 1, "negatives": F.col(label) != 1}
+    counts = (F.count_if(members).alias(f"tied_{name}") for name, members in classes.items())
+    ties = with_ranges(scored.dropna(subset=score).groupBy(score).agg(*counts), [score], "range")
+    through = running_sums(ties, ["range"], [score], {name: RunningSum(F.col(f"tied_{name}"), []) for name in classes})
+    return through.select(score, *((F.col(name) - F.col(f"tied_{name}") / 2).alias(name) for name in classes))
+
+
 def _negatives_before(per: Sequence[str], order: str) -> Column:
     return or_zero(F.sum("negatives").over(rows_before(per, [order]))).cast("double")

@@ -16,11 +16,16 @@ from lootlens.sources.store import Store
 from lootlens.sources.tables import Table
 
 ZONE = "models"
-RECORD = "champion.json"
+# A version's JSON files, in the order in which they are written. Later ones overrule earlier ones.
+PLAN, RECORD, TRIAL = "plan.json", "champion.json", "trial.json"
 _RUN_COLUMNS = (
     "version STRING, candidate BIGINT, train_size BIGINT, test_size BIGINT, parameters STRING, "
     "metrics STRING, is_champion BOOLEAN, run_date DATE, run_name STRING"
 )
+_TRIAL_COLUMNS = (
+    "run_date DATE, version STRING, champion_version STRING, held_out BIGINT, champion_auc DOUBLE, "
+    "challenger_auc DOUBLE, std_error DOUBLE, promoted BOOLEAN"
+)
 _METRICS = "auc DOUBLE, f1 DOUBLE, rmse DOUBLE, mae DOUBLE, baseline_rmse DOUBLE"
 
 
@@ -35,11 +40,28 @@ class Run:
     metrics: Mapping[str, float]
 
 
+@dataclass(frozen=True)
+class Trial:
+    """How a challenger fared against the champion on the ``held_out`` players. Undefined figures are None."""
+
+    champion_version: str | None
+    held_out: int
+    champion_auc: float | None
+    challenger_auc: float | None
+    std_error: float | None
+    promoted: bool
+
+
+def version_table(experiment: str, version: str, name: str, ddl: str) -> Table:
+    """A table that belongs to one version of an experiment's models, and lies in its folder."""
+    return Table(f"{experiment}/{version}/{name}", ZONE, ddl)
+
+
 def select_champion(runs: Sequence[Run]) -> int:
     """The candidate with the highest AUC or, for regressors, the lowest RMSE; the first on a tie."""
 
     def shortfall(run: Run) -> tuple[float, int]:
-        return -run.metrics["auc"] if "auc" in run.metrics else run.metrics["rmse"], run.candidate
+        return -(run.metrics["auc"] or 0) if "auc" in run.metrics else run.metrics["rmse"], run.candidate
 
     return min(runs, key=shortfall).candidate
 
@@ -51,13 +73,18 @@ class Registry:
         self._experiment = experiment
         self.folder = store.root / ZONE / experiment
         self._runs = store[Table(f"{experiment}_runs", ZONE, _RUN_COLUMNS)]
+        self._trials = store[Table(f"{experiment}_trials", ZONE, _TRIAL_COLUMNS)]
 
-    def new_version(self) -> str:
-        versions = self.folder.names()
-        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-        (self.folder / version).make_folder()
+    def new_version(self, run_date: date | None = None, on_trial: bool = False) -> str:
+        """Start a version. One that is ``on_trial`` never becomes current unless :meth:`record_trial` promotes it."""
+        newest = self.newest_version()
+        version = f"v{int(newest[1:]) + 1 if newest else 1:06d}"
+        (self.folder / version / PLAN).write_json({"run_date": run_date and str(run_date), "promoted": not on_trial})
         return version
 
+    def newest_version(self) -> str | None:
+        return max(self.folder.names(), default=None)
+
     def save_model(self, version: str, candidate: int, model: Model) -> None:
         """Save a model. It gets its name only once all its files are there."""
         draft = self.folder / version / f"draft_{candidate}"
@@ -84,58 +111,87 @@ class Registry:
         record = {"champion": champion, "run_date": run_date.isoformat(), "runs": [asdict(run) for run in runs]}
         (self.folder / version / RECORD).write_json(record)
 
+    def record_trial(self, version: str, trial: Trial, run_date: date) -> None:
+        """Append a challenger's trial to the history. The decision takes effect with the JSON file that follows."""
+        row = {"run_date": run_date, "version": version, **asdict(trial)}
+        self._trials.append(self.folder.spark.createDataFrame([row], _TRIAL_COLUMNS).coalesce(1))
+        self._trials.compact_if_due()
+        (self.folder / version / TRIAL).write_json({**row, "run_date": str(run_date)})
+
     def runs(self) -> DataFrame:
         """Every recorded run, with its parameters and metrics as JSON."""
         return self._runs.read()
 
+    def trials(self) -> DataFrame:
+        """Every recorded :class:`Trial`, with its day and the challenger's version."""
+        return self._trials.read()
+
     def champion(self, version: str) -> int:
         """The candidate that a version's record names; candidate 1 without a record."""
-        return self._record(version).get("champion", DEFAULT_CANDIDATE)
+        return self._facts(version).get("champion", DEFAULT_CANDIDATE)
+
+    def parameters(self, version: str) -> dict[str, Any]:
+        """The settings of a version's champion; none without a record."""
+        runs, champion = self._facts(version).get("runs", []), self.champion(version)
+        return next((run["parameters"] for run in runs if run["candidate"] == champion), {})
 
-    def model_path(self, candidate: int | None = None) -> str | None:
-        """The current saved model of ``candidate``; by default the champion, or else candidate 1."""
-        current = self._current(candidate)
-        return current and self._model_folder(*current).uri
+    def current_version(self, as_of: date = date.max, candidate: int | None = None) -> str | None:
+        """Of the promoted versions with a saved model, the newest of the latest run day up to ``as_of``.
+
+        So neither a refused challenger nor a rerun of an earlier week becomes current, finished or not.
+        """
+        ranked, latest = [], ""
+        for version in self.folder.names():
+            facts = self._facts(version)
+            run_date = facts.get("run_date") or latest
+            latest = max(latest, run_date)
+            if facts.get("promoted", True) and run_date <= str(as_of):
+                ranked.append((run_date, version))
+        return next((version for _, version in sorted(ranked, reverse=True) if self._saved(version, candidate)), None)
+
+    def model_path(self, candidate: int | None = None, version: str | None = None) -> str | None:
+        """The saved model of ``candidate``, by default the champion or else candidate 1, of the current ``version``."""
+        version = version or self.current_version(candidate=candidate)
+        return version and self._saved(version, candidate)
 
     def model_date(self) -> date | None:
-        """The run day of the current model, if it has a record."""
-        current = self._current(None)
-        run_date = current and self._record(current[0]).get("run_date")
+        """The run day of the current model, if it is known."""
+        version = self.current_version()
+        run_date = version and self._facts(version).get("run_date")
         return run_date and date.fromisoformat(run_date)
 
-    def _current(self, candidate: int | None) -> tuple[str, int] | None:
-        """The newest version with a saved model, and its candidate. A rerun of an earlier week does not count."""
-        versions, latest = [], ""
-        for version in self.folder.names():
-            if (run_date := self._record(version).get("run_date", latest)) >= latest:
-                versions, latest = [version, *versions], run_date
-        for version in versions:
-            for choice in [candidate] if candidate else [self.champion(version), DEFAULT_CANDIDATE]:
-                if self._model_folder(version, choice).exists():
-                    return version, choice
-        return None
-
-    def _record(self, version: str) -> dict[str, Any]:
-        record = self.folder / version / RECORD
-        return record.read_json() if record.exists() else {}
+    def _saved(self, version: str, candidate: int | None) -> str | None:
+        choices = [candidate] if candidate else [self.champion(version), DEFAULT_CANDIDATE]
+        folders = (self._model_folder(version, choice) for choice in choices)
+        return next((folder.uri for folder in folders if folder.exists()), None)
+
+    def _facts(self, version: str) -> dict[str, Any]:
+        files = (self.folder / version / name for name in (PLAN, RECORD, TRIAL))
+        return {key: value for file in files if file.exists() for key, value in file.read_json().items()}
 
     def _model_folder(self, version: str, candidate: int) -> Location:
         return self.folder / version / f"candidate_{candidate}"
 
 
 def run_history(store: Store, tasks: Sequence[Task]) -> DataFrame:
-    """One row per run day, task and candidate, with its metrics. Of a day that was run again, the last runs count.
+    """One row per run day, task and candidate, with its metrics. ``is_current`` marks each task's current champion.
 
-    ``is_current`` marks each task's champion of its latest run day.
+    Of a day that was run again, the current runs count, or else the last.
     """
-    runs = stacked(*(Registry(store, t.name).runs().withColumn("experiment", F.lit(t.experiment)) for t in tasks))
-    is_last = F.col("version") == F.max("version").over(Window.partitionBy("experiment", "run_date"))
-    is_latest = F.col("run_date").eqNullSafe(F.max("run_date").over(Window.partitionBy("experiment")))
+
+    def runs_of(task: Task) -> DataFrame:
+        registry = Registry(store, task.name)
+        reigns = F.col("version").eqNullSafe(registry.current_version())
+        return registry.runs().withColumns({"experiment": F.lit(task.experiment), "reigns": reigns})
+
+    standing = F.struct("reigns", "version")
+    counts = standing == F.max(standing).over(Window.partitionBy("experiment", "run_date"))
     return (
-        runs.withColumns({"is_last": is_last, "metrics": F.from_json("metrics", _METRICS)})
-        .where("is_last")
+        stacked(*map(runs_of, tasks))
+        .withColumns({"counts": counts, "metrics": F.from_json("metrics", _METRICS)})
+        .where("counts")
         .select(
             *("run_date", "experiment", "candidate", "run_name", "train_size", "test_size", "metrics.*", "is_champion"),
-            (F.col("is_champion") & is_latest).alias("is_current"),
+            (F.col("is_champion") & F.col("reigns")).alias("is_current"),
         )
     )

@@ -1,6 +1,7 @@
 """Applying a model to players."""
 
 import logging
+from datetime import date
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -24,19 +25,19 @@ def predict(task: Task, model: Model, rows: DataFrame) -> DataFrame:
     return predicted.select(*rows.columns, value.alias("prediction"))
 
 
-def predict_with_champion(task: Task, features: DataFrame, store: Store) -> DataFrame:
-    """Predict for every usable player with the saved champion; no rows, and a warning, if none is saved."""
-    rows = usable_rows(task, features)
-    path = Registry(store, task.name).model_path()
-    if path is None:
+def predict_with_champion(task: Task, features: DataFrame, store: Store, as_of: date = date.max) -> DataFrame:
+    """Predict for every usable player with the champion as of a day; no rows, and a warning, if none is saved."""
+    rows, registry = usable_rows(task, features), Registry(store, task.name)
+    version = registry.current_version(as_of)
+    if version is None:
         log.warning("Not scoring: %s holds no %s model", store.root, task.name)
         return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    return predict(task, task.load(path), rows)
+    return predict(task, task.load(registry.model_path(version=version)), rows)
 
 
-def score_churn(features: DataFrame, store: Store, task: Task = CHURN) -> DataFrame:
+def score_churn(features: DataFrame, store: Store, task: Task = CHURN, as_of: date = date.max) -> DataFrame:
     """Each player's churn probability to four decimals, with its risk level and the true label."""
-    scored = predict_with_champion(task, features, store).withColumn(SCORE, F.round("prediction", SCORE_PLACES))
+    scored = predict_with_champion(task, features, store, as_of).withColumn(SCORE, F.round("prediction", SCORE_PLACES))
     return scored.select("user_id", SCORE, risk_level(), task.label)
 
 

@@ -26,6 +26,8 @@ class Task:
 
     Spark ML samples rows per partition, so ``partitions`` is a setting of the model like its seed, and is saved
     with each run. By default there is one per ``PLAYERS_PER_PARTITION``. It never depends on the cluster.
+
+    With a ``stable_hold_out``, the same players are held out every week, so that weeks' models can be compared.
     """
 
     name: str
@@ -36,6 +38,7 @@ class Task:
     trees: int = 300
     learning_rate: float = 0.05
     partitions: int | None = None
+    stable_hold_out: bool = False
 
     @property
     def experiment(self) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lootlens.models.dataset import training_split, usable_rows, with_vectors
+from lootlens.models.drift import save_baseline
 from lootlens.models.metrics import classification_metrics, regression_metrics, rmse
 from lootlens.models.registry import Registry, Run, select_champion
 from lootlens.models.scoring import predict
@@ -28,24 +29,29 @@ def fit(task: Task, candidate: int, rows: DataFrame, row_count: int) -> Model:
     return task.estimator(candidate).fit(checkpointed(vectors))
 
 
-def train_candidates(task: Task, features: DataFrame, store: Store, run_date: date) -> list[Run]:
+def train_candidates(
+    task: Task, features: DataFrame, store: Store, run_date: date, on_trial: bool = False
+) -> list[Run]:
     """Fit all candidates on one split, save them, and record their runs and the champion under ``run_date``.
 
+    The new version also keeps the features' baseline. If it is ``on_trial``, it does not become current yet.
     Nothing is trained, and no runs are returned, if there are too few players.
     """
     players = checkpointed(training_split(task, features))
     facts = _split_facts(task, players)
-    if facts.smallest_class < MIN_PLAYERS:
+    if facts.smallest_class < MIN_PLAYERS or not facts.train_size:
         log.warning("Not training %s models: there are too few players", task.name)
         return []
     registry = Registry(store, task.name)
-    version = registry.new_version()
+    version = registry.new_version(run_date, on_trial)
+    save_baseline(task, players, store, version)
 
     def train(candidate: int) -> Run:
         model = fit(task, candidate, players.where(F.col("split") == "train"), facts.train_size)
         registry.save_model(version, candidate, model)
         held_out = predict(task, model, players.where(F.col("split") == "test"))
-        parameters = {**task.parameters(candidate), "partitions": task.partitions_for(facts.train_size)}
+        layout = {"partitions": task.partitions_for(facts.train_size), "stable_hold_out": task.stable_hold_out}
+        parameters = task.parameters(candidate) | layout
         if task.classifies:
             parameters["positive_weight"] = facts.positive_weight
             metrics = classification_metrics(held_out, "prediction", task.label).select("auc", "f1")

@@ -1,12 +1,20 @@
-"""The weekly model job. Its stages hand over through the store, so each can be retried on its own."""
+"""The weekly model job. Its stages hand over through the store, so each can be retried on its own.
+
+An earlier week can be run again at any time. Its features, models, baseline and scores are then kept beside the
+current ones, which stay as they are.
+"""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootlens.models.challenge import challenge_champion
 from lootlens.models.drift import baseline_table, save_baseline
+from lootlens.models.registry import Registry, version_table
 from lootlens.models.scoring import score_churn
 from lootlens.models.tasks import CHURN, LTV, Task
 from lootlens.models.training import train_candidates
@@ -24,6 +32,7 @@ from lootlens.sources.tables import (
     PURCHASES,
     SCORED_SNAPSHOT,
     SNAPSHOT,
+    Table,
     TableSource,
 )
 from lootlens.sources.warehouse import Warehouse
@@ -31,6 +40,7 @@ from lootlens.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STAGES = ("features", "train", "score")
+FEATURE_TABLES = (CHURN_FEATURES, LTV_FEATURES)
 
 
 def refresh_models(
@@ -41,35 +51,74 @@ def refresh_models(
     stages: Collection[str] = STAGES,
     churn: Task = CHURN,
     ltv: Task = LTV,
+    guarded: bool = False,
 ) -> DataFrame | None:
     """Build both feature tables, train both pairs of candidates, and write the churn scores back.
 
-    ``source`` holds the activity and payments, and is normally the warehouse itself. If 'score' is among
-    the ``stages``, returns the served snapshot with the rows of scored players marked ``scored``.
+    ``source`` holds the activity and payments, and is normally the warehouse itself. If the job is ``guarded``, the
+    new churn model has to beat the champion to replace it. If 'score' is among the ``stages``, returns the served
+    snapshot with the rows of scored players marked ``scored``.
     """
     if unknown := set(stages).difference(STAGES):
         raise ValueError(f"stages must be among {', '.join(STAGES)}, not {', '.join(sorted(unknown))}")
-    events, purchases = source.read(EVENTS), source.read(PURCHASES)
+
+    def train(task: Task, table: Table) -> None:
+        features = store.read(_of_week(store, table, period.as_of))
+        fit = challenge_champion if guarded and task.classifies else train_candidates
+        fit(task, features, store, period.as_of)
+        if Registry(store, task.name).current_version() is None and not store.exists(baseline_table(task)):
+            save_baseline(task, features, store)
+
     if "features" in stages:
-        features = {
-            CHURN_FEATURES: churn_features(events, purchases, period.as_of),
-            LTV_FEATURES: ltv_features(events, purchases),
-        }
-        concurrently(store.spark, lambda table: store[table].replace(features[table]), features)
+        write_features(source, store, period.as_of)
     if "train" in stages:
-        inputs = {churn: CHURN_FEATURES, ltv: LTV_FEATURES}
-        concurrently(store.spark, lambda task: _train(task, store.read(inputs[task]), store, period), inputs)
+        concurrently(store.spark, lambda pair: train(*pair), zip((churn, ltv), FEATURE_TABLES))
     if "score" not in stages:
         return None
     if not store.exists(SNAPSHOT):
-        store[SNAPSHOT].replace_unless_empty(user_daily_snapshot(events, purchases))
+        store[SNAPSHOT].replace_unless_empty(user_daily_snapshot(source.read(EVENTS), source.read(PURCHASES)))
     return write_scores(store, warehouse, save_scores(store, period, churn), flag="scored")
 
 
+def run_challenge(source: TableSource, store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
+    """Build this week's churn features, and let a model trained on them challenge the store's champion."""
+    (features,) = write_features(source, store, period.as_of, [CHURN_FEATURES])
+    return challenge_champion(churn, features, store, period.as_of)
+
+
+def write_features(
+    source: TableSource, store: Store, as_of: date, tables: Sequence[Table] = FEATURE_TABLES
+) -> list[DataFrame]:
+    """Store a week's feature tables, and return them as stored."""
+    logs = source.read(EVENTS), source.read(PURCHASES)
+
+    def write(table: Table) -> DataFrame:
+        features = churn_features(*logs, as_of) if table == CHURN_FEATURES else ltv_features(*logs)
+        stored = store[_of_week(store, table, as_of)]
+        stored.replace(features, as_of=str(as_of))
+        return stored.read()
+
+    return concurrently(store.spark, write, tables)
+
+
+def scores_table(churn: Task, version: str, scored_on: date) -> Table:
+    """The scores that one version's champion gave on one day."""
+    return version_table(churn.name, version, f"scores_{scored_on:%Y%m%d}", CHURN_SCORES.ddl)
+
+
 def save_scores(store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
-    """Score the stored features with the saved champion, and keep the scores with their day apart from the snapshot."""
-    scores = score_churn(store.read(CHURN_FEATURES), store, churn)
-    return store.write(CHURN_SCORES, scores.withColumn("scored_on", F.lit(period.as_of)))
+    """Score a week's features with the champion of its day, and keep the scores with that version.
+
+    They become the latest saved scores, which are returned, unless the store has a later champion or later scores.
+    """
+    registry, day = Registry(store, churn.name), period.as_of
+    features, version = store.read(_of_week(store, CHURN_FEATURES, day)), registry.current_version(day)
+    scores = score_churn(features, store, churn, day).withColumn("scored_on", F.lit(day))
+    if version is not None:
+        scores = store.write(scores_table(churn, version, day), scores)
+    if version == registry.current_version() and store.read(CHURN_SCORES).where(F.col("scored_on") > day).isEmpty():
+        store.write(CHURN_SCORES, scores)
+    return store.read(CHURN_SCORES)
 
 
 def rescore_snapshot(source: TableSource, store: Store) -> DataFrame:
@@ -86,7 +135,7 @@ def rescore_snapshot(source: TableSource, store: Store) -> DataFrame:
     return store.read(SCORED_SNAPSHOT)
 
 
-def _train(task: Task, features: DataFrame, store: Store, period: Period) -> None:
-    """Train, and keep the features' baseline unless an earlier champion stays current."""
-    if train_candidates(task, features, store, period.as_of) or not store.exists(baseline_table(task)):
-        save_baseline(task, features, store)
+def _of_week(store: Store, table: Table, as_of: date) -> Table:
+    """The feature table itself or, if it holds a later week's rows, a dated one beside it."""
+    is_superseded = str(as_of) < (store[table].note("as_of") or "")
+    return replace(table, name=f"{table.name}_{as_of:%Y%m%d}") if is_superseded else table
