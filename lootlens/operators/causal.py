@@ -4,18 +4,21 @@ Treatment is randomised, so the average treatment effect (ATE) is a plain differ
 and outcome are both binary, so four counts carry all the information, and no sample is needed.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootlens.functions.numbers import or_zero
+from lootlens.functions.bitsets import bit_of, member_count, word_of
+from lootlens.functions.numbers import from_units, or_zero
 from lootlens.functions.stats import student_t_p_value
 from lootlens.operators.audience import SEGMENT, with_segment
 from lootlens.operators.calendar import last_n_days
 from lootlens.operators.experiments import is_treated
 from lootlens.operators.ordered import rows_before, rows_so_far
+from lootlens.operators.regression import ESTIMATE_COLUMNS, least_squares
 from lootlens.operators.sampling import random_fraction
+from lootlens.operators.snapshots import player_log
 from lootlens.rules import GUEST_ACCOUNT, SEED
 
 PLACEBO_SIMULATIONS = 20
@@ -83,6 +86,55 @@ def player_level_effect(marketing: DataFrame, as_of: date, n_days: int) -> DataF
     )
 
 
+def earlier_engagement(events: DataFrame, purchases: DataFrame, before: date) -> DataFrame:
+    """Each player's distinct ``active_days``, ``playtime`` and ``spend`` on the days ``before`` a date."""
+    day = F.unix_date("day")
+    return (
+        player_log(events, purchases)
+        .where(F.col("day") < before)
+        .groupBy("user_id", word_of(day))
+        .agg(
+            F.bit_or(F.when(F.col("played"), bit_of(day))).alias("days"),
+            *(F.sum(name).alias(name) for name in ("playtime_minutes", "cents")),
+        )
+        .groupBy("user_id")
+        .agg(
+            member_count("days").alias("active_days"),
+            F.sum("playtime_minutes").alias("playtime"),
+            from_units(F.sum("cents")).alias("spend"),
+        )
+    )
+
+
+def adjusted_effect(
+    marketing: DataFrame, events: DataFrame, purchases: DataFrame, as_of: date, n_days: int
+) -> DataFrame:
+    """The regression of conversion on treatment and on each player's :func:`earlier_engagement`: a row per term.
+
+    The coefficient of 'treatment' is the effect with those held equal. They are measured before the range, so the
+    reward shown in it cannot have moved them, and enter as ``ln(1 + x)``, with 0 for a negative or missing ``x``.
+    A term that earlier ones already explain is left out, and there are no rows unless both groups occur.
+    """
+    history = earlier_engagement(events, purchases, as_of - timedelta(days=n_days))
+    covariates = {name: F.log1p(F.greatest(name, F.lit(0))) for name in history.drop("user_id").columns}
+    cells = (
+        F.struct(F.lit(treated).alias("treatment"), F.lit(outcome).alias("outcome"), count.alias("repeats"))
+        for treated, (rows, hits) in enumerate((map(F.col, _COUNTS[:2]), map(F.col, _COUNTS[2:])))
+        for outcome, count in enumerate((rows - hits, hits))
+    )
+    # A player's impressions share their covariates, so the guest's and all anonymous ones are four rows at most.
+    design = (
+        outcome_counts(marketing, as_of, n_days, "user_id")
+        .join(history, "user_id", "left")
+        .withColumns(covariates)
+        .select(*covariates, F.inline(F.array(*cells)))
+        .where(F.col("repeats") > 0)
+    )
+    estimates = least_squares(design, ["treatment", *covariates], "outcome", "repeats")
+    has_both_groups = any(estimate.term == "treatment" for estimate in estimates)
+    return marketing.sparkSession.createDataFrame(estimates if has_both_groups else [], ESTIMATE_COLUMNS)
+
+
 def effect_by_segment(marketing: DataFrame, users: DataFrame, as_of: date, n_days: int) -> DataFrame:
     """Both arms' counts and the effect, per country and device. It is null where an arm has no rows."""
     segments = (

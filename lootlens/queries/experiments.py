@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lootlens.operators import causal, experiments
+from lootlens.operators import causal, experiments, sequential
 from lootlens.period import DEFAULT_PERIOD, Period
 from lootlens.sources.exports import read_exports
 from lootlens.sources.tables import EVENTS, MARKETING, PURCHASES, USERS
@@ -34,6 +34,12 @@ def ab_treatment_effect(spark: SparkSession, data_dir: str, period: Period = DEF
     return causal.average_treatment_effect(marketing, period.as_of, period.range_days)
 
 
+def ab_adjusted_effect(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The larger reward's effect on conversion, with players' earlier activity, playtime and spend held equal."""
+    tables = read_exports(spark, data_dir, MARKETING, EVENTS, PURCHASES)
+    return causal.adjusted_effect(*tables, period.as_of, period.range_days)
+
+
 def ab_placebo_refutation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Check the treatment effect against 20 random reshuffles of who was treated."""
     return causal.placebo_refutation(*read_exports(spark, data_dir, MARKETING), period.as_of, period.range_days)
@@ -55,6 +61,11 @@ def ab_daily_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ab_daily_significance(*read_exports(spark, data_dir, MARKETING))
 
 
+def ab_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test both rates with p-values that allow a look every day, to tell when the experiment may stop."""
+    return sequential.ab_sequential_test(*read_exports(spark, data_dir, MARKETING))
+
+
 def ab_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the arms' sizes, and that players saw the reward of the arm they were assigned to."""
     return experiments.ab_assignment_audit(*read_exports(spark, data_dir, USERS, MARKETING))

@@ -140,3 +140,63 @@ SELECT count(*) AS players, sum(effect) AS ate, sqrt(sum(score * score)) AS std_
 FROM (SELECT sum(leverage * outcome) AS effect, sum(leverage * residual) AS score FROM observations GROUP BY user_id)
 HAVING (SELECT count(DISTINCT arm) FROM observations) = 2
 """
+
+AB_SEQUENTIAL_TEST = f"""
+WITH counted AS (
+    SELECT campaign_date, 'CTR' AS metric, arm, true AS trial, click_yn AS success FROM {IMPRESSIONS}
+    UNION ALL SELECT campaign_date, 'CVR', arm, click_yn, conversion_yn FROM {IMPRESSIONS}
+), looks AS (
+    SELECT days.campaign_date, metric,
+        {count_if("arm = 'A' AND trial")} AS trials_a, {count_if("arm = 'A' AND success")} AS successes_a,
+        {count_if("arm = 'B' AND trial")} AS trials_b, {count_if("arm = 'B' AND success")} AS successes_b
+    FROM (SELECT DISTINCT campaign_date FROM counted) days JOIN counted ON counted.campaign_date <= days.campaign_date
+    GROUP BY 1, 2
+), ratios AS (
+    SELECT *, successes_a / trials_a AS a, successes_b / trials_b AS b, if(metric = 'CTR', 0.02, 0.015) ^ 2 AS t,
+        a * (1 - a) / trials_a + b * (1 - b) / trials_b AS v,
+        CASE WHEN least(successes_a, trials_a - successes_a, successes_b, trials_b - successes_b) >= 5
+            THEN ln(v / (v + t)) / 2 + (b - a) ^ 2 * t / (2 * v * (v + t)) END AS log_ratio
+    FROM looks
+)
+SELECT * EXCLUDE (a, b, t, v, p), round(p, 4) AS p_value, p < 0.05 AS significant FROM (
+    SELECT *, exp(-greatest(0, max(log_ratio) OVER (PARTITION BY metric ORDER BY campaign_date))) AS p FROM ratios
+)
+"""
+
+_TERMS = ["intercept", "treatment", "active_days", "playtime", "spend"]
+
+# One step of Gauss-Jordan elimination on the normal equations. It passes over a term that has nothing left to add.
+_ELIMINATION = """step{k} AS MATERIALIZED (
+    SELECT m.i, m.j, m.n, p.value > 1e-10 * m.n AS keeps{k}, if(m.i = {k}, keeps{k}, m.kept) AS kept,
+        CASE WHEN NOT keeps{k} THEN m.value WHEN m.i = {k} THEN m.value / p.value
+            ELSE m.value - left_of.value * above.value / p.value END AS value
+    FROM step{before} m JOIN step{before} p ON p.i = {k} AND p.j = {k}
+    JOIN step{before} left_of ON left_of.i = m.i AND left_of.j = {k}
+    JOIN step{before} above ON above.i = {k} AND above.j = m.j
+)"""
+
+AB_ADJUSTED_EFFECT = f"""
+WITH design AS (
+    SELECT [1, (arm = 'B')::INT]::DOUBLE[] || [ln(1 + greatest(x, 0)) FOR x IN [days, playtime, spend]::DOUBLE[]] AS x,
+        conversion_yn::INT AS y
+    FROM {IMPRESSIONS} LEFT JOIN (
+        SELECT user_id, count(DISTINCT event_date) AS days, sum(playtime_minutes)::DOUBLE AS playtime
+        FROM game_events WHERE event_date < {RANGE_START} GROUP BY 1
+    ) USING (user_id) LEFT JOIN (
+        SELECT user_id, sum({AMOUNT})::DOUBLE AS spend FROM purchases WHERE purchase_date < {RANGE_START} GROUP BY 1
+    ) USING (user_id)
+    WHERE campaign_date >= {RANGE_START} AND conversion_yn IS NOT NULL QUALIFY count(DISTINCT arm) OVER () = 2
+), step0 AS MATERIALIZED (
+    SELECT i, j, count(*) AS n, false AS kept,
+        CASE WHEN j <= 5 THEN fsum(x[i] * x[j]) WHEN j = 11 THEN fsum(x[i] * y) ELSE (j = i + 5)::INT END AS value
+    FROM design, range(1, 6) AS terms(i), range(1, 12) AS places(j) GROUP BY i, j
+), {", ".join(_ELIMINATION.format(k=k + 1, before=k) for k in range(len(_TERMS)))},
+solution AS (SELECT list(if(kept, value, 0) ORDER BY i) AS b, count_if(kept) AS terms FROM step5 WHERE j = 11),
+noise AS (
+    SELECT round(fsum((y - list_dot_product(x, b)) ^ 2), 12) / nullif(count(*) - any_value(terms), 0) AS variance
+    FROM design, solution
+)
+SELECT {_TERMS}[i] AS term, fit.n AS row_count, fit.value AS coefficient, sqrt(variance * inverse.value) AS std_error,
+    coefficient / nullif(std_error, 0) AS t_statistic
+FROM step5 fit JOIN step5 inverse USING (i), noise WHERE fit.kept AND fit.j = 11 AND inverse.j = i + 5
+"""

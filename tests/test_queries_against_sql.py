@@ -64,9 +64,11 @@ STATEMENTS = {
     experiments.ab_chi_square: experiments_sql.AB_CHI_SQUARE,
     experiments.ab_revenue_impact: experiments_sql.AB_REVENUE_IMPACT,
     experiments.ab_treatment_effect: experiments_sql.AB_TREATMENT_EFFECT,
+    experiments.ab_adjusted_effect: experiments_sql.AB_ADJUSTED_EFFECT,
     experiments.ab_player_level_effect: experiments_sql.AB_PLAYER_LEVEL_EFFECT,
     experiments.ab_effect_by_segment: experiments_sql.AB_EFFECT_BY_SEGMENT,
     experiments.ab_daily_significance: experiments_sql.AB_DAILY_SIGNIFICANCE,
+    experiments.ab_sequential_test: experiments_sql.AB_SEQUENTIAL_TEST,
     experiments.ab_assignment_audit: experiments_sql.AB_ASSIGNMENT_AUDIT,
     experiments.ab_player_outcomes: experiments_sql.AB_PLAYER_OUTCOMES,
     sessions.conform_sessions: sessions_sql.CONFORMED_SESSIONS,
