@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lootlens.models.drift import feature_drift
-from lootlens.models.registry import run_history
+from lootlens.models.registry import Registry, run_history
 from lootlens.models.tasks import CHURN, LTV
 from lootlens.period import DEFAULT_PERIOD, Period
 from lootlens.plans import audit, dashboard, log_days, model_refresh, publish, quarantine, refresh
@@ -21,6 +21,7 @@ from lootlens.sources import sync
 from lootlens.sources.adhoc import MAX_ANSWER_ROWS, run_sql
 from lootlens.sources.exports import Exports
 from lootlens.sources.location import Location
+from lootlens.sources.player_buckets import BUCKETS, PlayerBuckets
 from lootlens.sources.store import Store
 from lootlens.sources.tables import CHURN_FEATURES, LEDGER, LOGS, LTV_FEATURES, SERVED
 from lootlens.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -109,14 +110,30 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish.publish_week(source, store, _warehouse(spark, args), _period(args))
 
 
+def _buckets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the served activity, payments and snapshot into buckets by player, and build the features from them."""
+    copies = PlayerBuckets(_warehouse(spark, args), args.buckets)
+    players = publish.publish_player_buckets(copies, Store(spark, args.store), _period(args))
+    sizes = players.groupBy("table_name", "bucket").sum("row_count").toDF("table_name", "bucket", "row_count")
+    return sizes.orderBy("table_name", "bucket")
+
+
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Train the models from the served tables and write the churn scores back."""
     warehouse, store = _warehouse(spark, args), Store(spark, args.store)
     tasks = (replace(task, partitions=args.fit_partitions) for task in (CHURN, LTV))
-    snapshot = model_refresh.refresh_models(warehouse, store, warehouse, _period(args), args.stages, *tasks)
+    settings = _period(args), args.stages, *tasks, args.guarded
+    snapshot = model_refresh.refresh_models(warehouse, store, warehouse, *settings)
     return None if snapshot is None else snapshot.groupBy("scored").count()
 
 
+def _challenge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a churn model on the stored logs, promote it only if it beats the champion, and list all such trials."""
+    store = Store(spark, args.store)
+    model_refresh.run_challenge(store, store, _period(args))
+    return Registry(store, CHURN.name).trials().orderBy("run_date", "version")
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute and store the dashboard's reports."""
     return dashboard.store_reports(_warehouse(spark, args), Store(spark, args.store), _period(args))
@@ -219,9 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, "exports", "store", "archive")
     command("reconcile", _reconcile, "exports", "store", dated=False)
     command("publish", _publish, "exports", "store", "warehouse")
+    options = command("buckets", _buckets, "store", "warehouse")
+    options.add_argument("--buckets", type=int, default=BUCKETS, help="about one per GB of the largest table")
     options = command("models", _models, "store", "warehouse")
     options.add_argument("--stages", nargs="+", choices=model_refresh.STAGES, default=model_refresh.STAGES)
     options.add_argument("--fit-partitions", type=int, help="the tasks that fit a model; a setting of the model")
+    options.add_argument("--guarded", action="store_true", help="keep the churn champion unless it is beaten")
+    command("challenge", _challenge, "store")
     command("reports", _reports, "store", "warehouse")
     command("panels", _panels, "store", "warehouse")
     command("rescore", _rescore, "store", dated=False)

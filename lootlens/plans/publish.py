@@ -1,8 +1,8 @@
-"""The weekly load of the five tables that reports and models read."""
+"""The weekly load of the five tables that reports and models read, and of their copies by player."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import from_units, to_units, total
@@ -12,8 +12,10 @@ from lootlens.operators.payments import purchase_ledger
 from lootlens.operators.snapshots import user_daily_snapshot
 from lootlens.period import Period
 from lootlens.plans.maintenance import rebuild_marts
+from lootlens.plans.model_refresh import write_features
 from lootlens.plans.refresh import fill_missing_days
 from lootlens.runtime import concurrently
+from lootlens.sources.player_buckets import PlayerBuckets
 from lootlens.sources.store import Store
 from lootlens.sources.tables import (
     ANALYTICS_LOGS,
@@ -38,6 +40,7 @@ CONTROL_COLUMNS = {
     SNAPSHOT: "total_playtime",
     METRICS: "mau",
 }
+PLAYER_TABLES = (EVENTS, LEDGER, SNAPSHOT)
 
 
 def publish_week(source: TableSource, store: Store, warehouse: Warehouse, period: Period) -> DataFrame:
@@ -51,13 +54,13 @@ def publish_week(source: TableSource, store: Store, warehouse: Warehouse, period
 def tables_to_serve(source: TableSource, period: Period) -> dict[Table, DataFrame]:
     """The five served tables as plans straight over ``source``, for use without a store."""
     events, purchases, marketing, users = map(source.read, (EVENTS, PURCHASES, MARKETING, USERS))
-    return {
-        EVENTS: events,
-        LEDGER: purchase_ledger(purchases),
-        MARKETING: marketing,
-        SNAPSHOT: user_daily_snapshot(events, purchases),
-        METRICS: daily_game_metrics(events, purchases, users, period.launch, period.last_day),
-    }
+    metrics = daily_game_metrics(events, purchases, users, period.launch, period.last_day)
+    return player_tables(events, purchases) | {MARKETING: marketing, METRICS: metrics}
+
+
+def player_tables(events: DataFrame, purchases: DataFrame) -> dict[Table, DataFrame]:
+    """The three served tables that hold players' histories."""
+    return dict(zip(PLAYER_TABLES, (events, purchase_ledger(purchases), user_daily_snapshot(events, purchases))))
 
 
 def publish_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
@@ -65,24 +68,38 @@ def publish_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> N
     concurrently(warehouse.spark, lambda table: warehouse.publish(table, tables[table]), tables)
 
 
+def publish_player_buckets(copies: PlayerBuckets, store: Store, period: Period) -> DataFrame:
+    """Replace the copies by player with the served rows, write both feature tables from them, and report on them.
+
+    The report has each player's bucket, rows and control total in each copy, as the copy's files hold them.
+    """
+    concurrently(store.spark, copies.publish, PLAYER_TABLES)
+    write_features(copies, store, period.as_of)
+
+    def players(table: Table) -> DataFrame:
+        rows = copies.read_with_bucket(table).withColumn("units", _control_units(table))
+        totals = rows.groupBy("user_id", "bucket").agg(F.count("*").alias("row_count"), _control_total())
+        return totals.select(F.lit(table.name).alias("table_name"), "*")
+
+    return stacked(*map(players, PLAYER_TABLES))
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per served table with rows: their number, first and last date, and the sum of its control column."""
     figures = [
         warehouse.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            table.own_day.alias("day"),
-            # Running totals summed over a whole table can outgrow a BIGINT.
-            to_units(control).cast("decimal(28,0)").alias("units"),
+            F.lit(table.name).alias("table_name"), table.own_day.alias("day"), _control_units(table).alias("units")
         )
-        for table, control in CONTROL_COLUMNS.items()
+        for table in CONTROL_COLUMNS
     ]
-    return (
-        stacked(*figures)
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-            from_units(total("units")).cast("double").alias("control_total"),
-        )
-    )
+    dates = F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    return stacked(*figures).groupBy("table_name").agg(F.count("*").alias("row_count"), *dates, _control_total())
+
+
+def _control_units(table: Table) -> Column:
+    # Running totals summed over a whole table can outgrow a BIGINT.
+    return to_units(CONTROL_COLUMNS[table]).cast("decimal(28,0)")
+
+
+def _control_total() -> Column:
+    return from_units(total("units")).cast("double").alias("control_total")

@@ -6,9 +6,10 @@ from lootlens.operators import validation
 from lootlens.period import DEFAULT_PERIOD, Period
 from lootlens.plans import dashboard, model_refresh, publish, quarantine, refresh
 from lootlens.sources.adhoc import run_sql
-from lootlens.sources.exports import Exports
+from lootlens.sources.exports import Exports, read_exports
+from lootlens.sources.player_buckets import PlayerBuckets
 from lootlens.sources.store import Store
-from lootlens.sources.tables import LOGS
+from lootlens.sources.tables import EVENTS, LOGS, PURCHASES
 from lootlens.sources.warehouse import Warehouse
 
 TOP_SPENDERS = """
@@ -54,6 +55,15 @@ def dashboard_reports(
     return dashboard.store_reports(warehouse, Store(spark, store_dir), period)
 
 
+def publish_player_buckets(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None
+) -> DataFrame:
+    """Serve activity, payments and the snapshot in 16 buckets by player, and list what each holds of each player."""
+    warehouse = Warehouse.scratch(spark)
+    publish.publish_tables(warehouse, publish.player_tables(*read_exports(spark, data_dir, EVENTS, PURCHASES)))
+    return publish.publish_player_buckets(PlayerBuckets(warehouse), Store(spark, store_dir), period)
+
+
 def weekly_model_refresh(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None
 ) -> DataFrame:

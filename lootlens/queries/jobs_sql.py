@@ -87,3 +87,14 @@ SELECT user_id,
     count(DISTINCT event_date) AS active_days, max(event_date) AS last_active_date
 FROM game_events e GROUP BY user_id ORDER BY revenue DESC, user_id LIMIT 500
 """
+
+# The report on the copies by player but for the bucket, which comes from Spark's own hash function.
+PLAYER_TOTALS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, user_id, count(*) AS row_count,
+        CAST(coalesce(sum({control}), 0) AS DOUBLE) AS control_total FROM {rows} GROUP BY user_id"""
+    for name, rows, control in [
+        ("game_events", "game_events", "playtime_minutes"),
+        ("purchases", "purchases", AMOUNT),
+        ("user_daily_snapshot", f"({players_sql.USER_DAILY_SNAPSHOT})", "total_playtime"),
+    ]
+)

@@ -35,6 +35,11 @@ class Table:
     by_day: bool = False
     fold: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return [field.split()[0] for field in self.ddl.split(",")]
+
     @property
     def own_day(self) -> Column:
         """The day that a row belongs to; null in a table without dates."""

@@ -36,6 +36,11 @@ class Warehouse:
         """A new warehouse in the work folder, under a database name that nothing else uses."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
 
+    def create_database(self) -> None:
+        """Enter the database in the catalog, unless it is there."""
+        statement = f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root"
+        self.spark.sql(statement, {"root": self.root.absolute()})
+
     def exists(self, table: Table) -> bool:
         return self._stored(table).exists()
 
@@ -77,8 +82,8 @@ class Warehouse:
     def _point_catalog_at(self, stored: WholeTable) -> None:
         table, files = stored.table, Location(self.spark, *stored.paths())
         name = f"`{self.database}`.`{table.name}`"
-        places = {"root": self.root.absolute(), "files": files.absolute()}
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root", places)
+        places = {"files": files.absolute()}
+        self.create_database()
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :files", places)
         else:

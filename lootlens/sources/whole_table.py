@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from lootlens.sources.location import Location
 from lootlens.sources.stored_table import StoredTable
 from lootlens.sources.tables import MissingTableError
 
@@ -76,9 +77,12 @@ class WholeTable(StoredTable):
     def _write_part(self, rows: DataFrame) -> str:
         in_use = self._parts()
         part = next(name for name in (f"part-{n:02d}" for n in count()) if name not in in_use)
-        self.table.conform(rows).write.mode("overwrite").parquet((self.folder / part).uri)
+        self._write(self.table.conform(rows), self.folder / part)
         return part
 
+    def _write(self, rows: DataFrame, part: Location) -> None:
+        rows.write.mode("overwrite").parquet(part.uri)
+
     def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.table.ddl) if self.table.ddl else self.spark.read
         return reader.parquet(*paths)

@@ -21,13 +21,17 @@ def test_from_exports_to_reports(run, awkward_dir, tmp_path):
     assert "known_unit" in run("validate", *exports, *store)
     assert "user_unit_inventory" in run("refresh", "backfill", *exports, *store, *today)
     assert "stage_unit_log" in run("sync", *store, "--destination", tmp_path / "archive", "--day", "2026-04-27")
+    assert "archived_rows" in run("catch-up", *exports, *store, "--archive", tmp_path / "archive", *today)
+    assert "_log" not in run("reconcile", *exports, *store)
     assert "daily_game_metrics" in run("publish", *exports, *store, *warehouse, *today)
+    assert "user_daily_snapshot" in run("buckets", *store, *warehouse, *today, "--buckets", 2)
     assert "false" in run("models", *store, *warehouse, *today, "--stages", "features", "score")
     assert "|kpi_trend        |30 " in run("reports", *store, *warehouse, *today, "--range-days", 30)
     assert "risk_spend_sample" in run("panels", *store, *warehouse, *today)
     assert "|NULL" in run("rescore", *store)
     assert "is_current" in run("history", *store)
     assert "avg_purchase_amount" in run("drift", *store)
+    assert "challenger_auc" in run("challenge", *store, "--as-of", "2030-01-01")
     assert "files_after" in run("compact", "purchases", *store)
     assert "|301" in run("sql", *warehouse, "SELECT count(*) FROM daily_game_metrics")
     assert "TABLE_OR_VIEW_NOT_FOUND" in run("sql", *warehouse, "SELECT * FROM nothing", status=1)
