@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 2 * 2**20
-_BYTES_PER_ROW = 512
+BYTES_PER_ROW = 512
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -36,7 +36,7 @@ def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema:
 def slices(batches: Batches, text: str) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches of at most 4,096 rows and ``SLICE_BYTES`` of ``text`` plus one more whole text."""
     for batch in batches:
-        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy() + _BYTES_PER_ROW
+        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy() + BYTES_PER_ROW
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // SLICE_BYTES)):
             yield batch[start:end]
 
@@ -83,3 +83,32 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each pair, end to end."""
     offsets = offsets_of(lengths)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binaries end to end, and their :func:`offsets_of`, without a copy of the bytes."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`bytes_of`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def packed_rows(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    return binary_array(rows, np.arange(len(rows) + 1) * rows.shape[1] * rows.itemsize)
+
+
+def byte_rows(values: pa.Array, kind: type) -> np.ndarray:
+    """The inverse of :func:`packed_rows`."""
+    return bytes_of(values)[0].view(kind).reshape(len(values), -1)
+
+
+def byte_set(members: bytes) -> np.ndarray:
+    """A table that tells, for each byte, whether it is among ``members``."""
+    return np.isin(np.arange(256), list(members))

@@ -17,6 +17,7 @@ UNUSABLE_VECTORS = [None, [], [0.0] * 3, [1.0, None, 2.0], [1.0, float("nan"), 2
 
 # Names that the operators give to columns of their own.
 CLASHING = "id row size slot kept keep lane host path paths length vector label content offset rule moment".split()
+CLASHING += "key count range code error spans lot".split()
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu an el".split()
 
 
