@@ -1,18 +1,22 @@
 """Each operator with its production settings, on a folder of documents, labels, pages and embeddings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlens.llm.bpe import BytePairEncoder
+from lootlens.llm.collocations import collocations, top_collocations
 from lootlens.llm.embedding_duplicates import embedding_components
 from lootlens.llm.main_text import extract_main_text
 from lootlens.llm.mixing import plan_mix, repeating_weights, words_taken
 from lootlens.llm.near_duplicates import near_duplicate_classes
 from lootlens.llm.one_bit_search import build_index, nearest_neighbours
 from lootlens.llm.packing import pack_documents
+from lootlens.llm.product_codes import compress_vectors
 from lootlens.llm.quality import score_quality
+from lootlens.llm.secret_scan import RULES, TAGGED, find_secrets, fit_tagger, listed
 from lootlens.llm.sharding import write_shards
 from lootlens.llm.token_counts import count_tokens
+from lootlens.operators.frames import broadcast_if_small
 from lootlens.runtime import scratch_folder
 
 # Documents have no URL. Their source stands for the host, and their language for the section of the site.
@@ -21,6 +25,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = range(64)
 TOKEN_LIMIT = 512
 QUERY_SPACING = 50
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +87,38 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, and whether to keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return score_quality(docs, labels, DOCUMENT_PLACES)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: how many each rule finds, a digest of their spans, and those with the tagger's."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, by_rules = read_table(spark, data_dir, "documents"), F.filter("spans", lambda span: span.kind != TAGGED)
+    return find_secrets(docs, fit_tagger(docs)).select(
+        "doc_id",
+        *map(count, RULES),
+        F.sha2(listed(by_rules), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(TAGGED),
+    )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that belong together most firmly."""
+    return top_collocations(collocations(read_table(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of eight parts, the error of that and of all codes of its label, and the codebooks' digest."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), "label")
+    total_error = F.when(F.count("error") == F.count("*"), F.try_sum("error"))
+    labels = compressed.codes.groupBy(F.col("label").alias("group")).agg(total_error.alias("label_error"))
+    return compressed.codes.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.digest()).alias("codebooks_sha256"),
+    )
