@@ -90,6 +90,7 @@ def _look_alike(chance: random.Random) -> tuple[str, str, str]:
         words[0] + "".join(word.title() for word in words[1:]) + chance.choice(["", numbers[0]]),
         chance.choice("_-/.").join([*words, numbers[0]]),
         f"{words[0]}{numbers[0]}@{words[1]}.example",
+        f"{_drawn(chance, string.ascii_lowercase, 2, 9)}{chance.choice('._-+')}{numbers[0]}@{'.'.join(words)}",
         f"https://{words[0]}.example{chance.choice(['', ':8080'])}/{words[1]}/{_drawn(chance, ALPHANUMERIC, 4, 14)}",
         f"data:image/png;base64,{_drawn(chance, BASE64, 30, 200)}",
     ]

@@ -51,17 +51,17 @@ def fit_tagger(
     """Fit a tagger on a hash sample of at most ``passages`` short passages of ``docs``, and on any ``labelled`` texts.
 
     The passages show what is ordinary in this corpus, and what the rules find in them counts as secret. Each is given
-    a random credential or a look-alike. A small corpus lends its passages several times, and an empty one none.
+    a random credential or a look-alike. In a small corpus each text lends several, and an empty one needs none.
     """
-    text, lot = F.col("text"), F.col("lot")
-    start = F.pmod(lot, F.greatest(F.length(text) - _PASSAGE_CHARS + 1, F.lit(1)))
+    text, lot, rows = F.col("text"), F.col("lot"), max(docs.count(), 1)
+    draws, start = -(-passages // rows), F.pmod(lot, F.greatest(F.length(text) - _PASSAGE_CHARS + 1, F.lit(1)))
     # A passage loses its first and last word, which may be part of a secret that the rules would no longer know.
     passage = F.regexp_extract(F.substring(text, start.cast("int") + 1, F.lit(_PASSAGE_CHARS)), r"(?s)\s(.*)\s", 1)
     sample = (
-        docs.select(whole_text("text").alias("text"))
-        .withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), text), 1))
+        docs.select(whole_text("text").alias("text"), F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
+        .withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "draw", text), 1))
         # Thinning first keeps every task from sending its own ``passages`` to the final sort.
-        .where(lot / 2.0**63 * docs.count() <= 2 * passages)
+        .where(lot / 2.0**63 * rows * draws <= 2 * passages)
         .select(lot, passage.alias("passage"))
         .distinct()
     )
