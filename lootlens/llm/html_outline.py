@@ -18,17 +18,30 @@ _IMPLIED = frozenset(["html", "head", "body", "tbody", "thead", "tfoot"])
 _ENDED_BY = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "td": ["td", "th"], "th": ["td", "th"]}
 _ENDED_BY["tr"] = ["td", "th", "tr"]
 
-# Elements, roles and words in class names or ids that mark a page's furniture.
+# The elements and roles that declare themselves a page's furniture.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+
+# Words in class names and ids that only cast doubt on a box. Those of adverts and consent boxes count anywhere in a
+# name, and the others as its last word but for the generic ones: in "related-posts", but not in "related-work".
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertising gdpr newsletter popup promo sponsored".split()
+)
+_READER_WORDS = frozenset("comment commentlist comments consent cookie cookies replies reply respond".split())
+_LAYOUT_WORDS = frozenset(
+    "alert banner breadcrumb breadcrumbs copyright dialog discussion foot footer header masthead menu modal nav navbar "
+    "navigation notice pager pagination recommended related responses search share sharing side sidebar signup social "
+    "sponsor subscribe toolbar topbar widget".split()
 )
+_GENERIC_WORDS = frozenset(
+    "area articles author bar block body bottom box button buttons col column container content form icons inner item "
+    "items left link links list main media message meta outer panel posts primary right row secondary section stories "
+    "text this thread title tools top wrap wrapper".split()
+)
+# What is left of a container's score inside an advert or readers' comments, and inside a form or a part of the layout.
+FOREIGN_TRUST, LAYOUT_TRUST = 0.02, 0.25
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -46,12 +59,16 @@ _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 
 
 class Element(NamedTuple):
-    """What a start tag says. ``step`` is its tag and sorted classes, or else its id, without serial numbers."""
+    """What a start tag says. ``step`` is its tag and sorted classes, or else its id, without serial numbers.
+
+    ``trust`` is below 1 if its names suggest that it holds no article.
+    """
 
     tag: str
     step: str
     words: frozenset[str]
     is_furniture: bool
+    trust: float
 
 
 @dataclass(slots=True, eq=False)
@@ -76,7 +93,7 @@ class PageReader:
 
     def read(self, markup: str) -> tuple[list[Box], list[Block]]:
         """The page's boxes, each after its parent and the body first, and its blocks in order."""
-        self._top = Box(Element("body", "body", frozenset(), False), None)
+        self._top = Box(Element("body", "body", frozenset(), False, 1.0), None)
         self._boxes, self._blocks, self._open = [self._top], [], Counter()
         self._texts, self._linked, self._in_link = [], 0, False
         parts = _MARKUP.split(markup.lstrip("\ufeff"))
@@ -111,8 +128,7 @@ class PageReader:
             return
         if (element := self._elements.get((tag, attributes))) is None:
             element = self._elements[tag, attributes] = _element(tag, attributes)
-        # In highlighted code, a span called "comment" is part of the text.
-        if tag in _BLOCK or element.is_furniture and not self._open["pre"] or self._open[tag]:
+        if tag in _BLOCK or element.is_furniture or self._open[tag]:
             self._top = Box(element, self._top)
             self._boxes.append(self._top)
             self._open[tag] += 1
@@ -151,13 +167,18 @@ class PageReader:
 
 def _element(tag: str, attributes: str) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, identity = sorted(set(values.get("class", "").split())), values.get("id", "")
+    classes = sorted({name for name in values.get("class", "").split() if not _DESCRIBES_PAGE.search(name)})
+    identity, role = values.get("id", ""), values.get("role", "")
     # The id of a heading or an anchor is made from its text, and says nothing about its purpose.
-    names = [*classes, values.get("role", ""), values.get("itemprop", "")]
-    names += [identity] if tag in _BLOCK - HEADINGS else []
-    parts = (part for name in names if not _DESCRIBES_PAGE.search(name) for part in _BETWEEN_WORDS.split(name))
-    words = frozenset(part.lower().rstrip(string.digits) for part in parts) - ({"header"} if tag in HEADINGS else set())
+    names = [*classes, role, values.get("itemprop", ""), identity if tag in _BLOCK - HEADINGS else ""]
+    phrases = [[part.lower().rstrip(string.digits) for part in _BETWEEN_WORDS.split(name)] for name in names]
+    own_parts = {"header", "footer"} if tag in HEADINGS or tag in _ENDED_BY else set()
+    words = frozenset(word for phrase in phrases for word in phrase) - own_parts
+    heads = {next((w for w in reversed(phrase) if w and w not in _GENERIC_WORDS), "") for phrase in phrases} - own_parts
+    is_advert, is_layout = bool(words & _ADVERT_WORDS), tag == "form" or heads & _LAYOUT_WORDS
+    trust = FOREIGN_TRUST if is_advert or heads & _READER_WORDS else LAYOUT_TRUST if is_layout else 1.0
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    is_furniture = bool(tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden or is_advert and tag not in _BLOCK)
     step = ".".join([tag, *classes]) if classes or not identity else f"{tag}#{identity}"
-    is_furniture = bool(tag in _FURNITURE_TAGS or hidden or tag not in ("main", "h1") and words & _FURNITURE_WORDS)
-    return Element(tag, _SERIAL_NUMBER.sub("*", "_".join(step.split())), words, is_furniture)
+    step = _SERIAL_NUMBER.sub("*", "_".join(step.split()))
+    return Element(tag, step, words, is_furniture, 1.0 if tag in ("main", "h1") else trust)

@@ -1,120 +1,147 @@
 """The main text of web pages, from the containers that each host's pages agree on.
 
-One page can mislead a scorer, as when a short article stands beside a long teaser. A site's pages share a template,
-so each votes for the path of its best container, and all are then read at their host's winning paths.
+One page can mislead a scorer, as when a short article stands beside a long teaser. A site's pages share templates,
+so each votes for the path of its best container against every other path that it has. Between two of its paths, a
+page is then read at the one that wins on the pages that have both. A rare template is therefore never outvoted by
+a common one that lacks its box, however many pages that has.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.llm.batches import Batches, map_batches, slices, whole_text
 from lootlens.llm.html_outline import PageReader
-from lootlens.llm.page_layout import PageLayout
+from lootlens.llm.page_layout import PageLayout, path_keys
 from lootlens.llm.url_lists import url_host
 from lootlens.operators.frames import broadcast_if_small, stacked
 from lootlens.runtime import checkpointed
 
-MIN_VOTES = 2
+_OUTLINE = {"steps": pa.list_(pa.string()), "parents": pa.list_(pa.int32()), "ballot": pa.list_(pa.int32())}
+# A path is compared as it stands, or else without the classes that vary within its host.
+_READINGS = ("exact", "general")
 
-# A host's paths travel with each of its pages up to this number; pages of other hosts look theirs up.
-_CARRIED_PATHS = 8
-_FINALISTS = 6
-_UNDISPUTED_SHARE = 0.9
 
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """The ``host``, best ``path`` and :meth:`PageLayout.outline` of each page that has both: all that a vote needs.
 
-def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """Each ``host`` with all its winning ``paths``: undisputed ones first, then by most ``votes``, then in text order.
-
-    A path is undisputed if it wins on nearly all pages where it is a finalist. That marks a template, whose pages must
-    not be read at a more common template's path just because they have a box there too. Votes are counted before the
-    shuffle, so a host may have any number of pages.
+    ``page`` is a digest of the host and the markup, since ids may be null or repeated.
     """
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "path", "votes")))
-    winners = _winning_paths(pages, min_votes)
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"), ranked["votes"].alias("votes"))
+
+    def outline(batches: Batches) -> Batches:
+        for batch in slices(batches, "html"):
+            reader, kind = PageReader(), pa.struct(_OUTLINE)
+            layouts = (PageLayout(*reader.read(html)) for html in batch["html"].to_pylist())
+            paths, outlines = zip(*((layout.best_path(), layout.outline()) for layout in layouts))
+            found = {"path": pa.array(paths, pa.string()), "outline": pa.array(outlines, kind)}
+            yield pa.record_batch({"host": batch["host"], "page": batch["page"], **found})
+
+    voters = _keyed(pages).select("host", "page", "html").dropna()
+    columns = "outline STRUCT<steps: ARRAY<STRING>, parents: ARRAY<INT>, ballot: ARRAY<INT>>"
+    return map_batches(voters, outline, f"host STRING, page BINARY, path STRING, {columns}").dropna()
 
 
-def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
-    """``page_id``, ``url``, main ``text`` and the winning ``path`` it was found at, for each of ``pages``.
+def host_paths(pages: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` with its ``votes``: the pages whose own best container lies there."""
+    return page_outlines(pages).groupBy("host", "path").agg(F.count("*").alias("votes"))
+
+
+def extract_main_text(pages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """``page_id``, ``url``, main ``text`` and the ``path`` it was found at, for each of ``pages``.
 
     The text is the article's blocks in page order, joined by empty lines, with character references decoded and
-    white space made single blanks. It is empty for null ``html`` and pages without an article. A page that has none
-    of its host's paths, or no host, is read at its own best container and has no ``path``. ``winners`` may be the
-    :func:`host_paths` of an earlier crawl. Repeated rows stay repeated; other columns are ignored.
+    white space made single blanks. It is empty for null ``html`` and pages without an article, which have no ``path``.
+    A page without a host, or on which the vote is tied, is read at its own best container. The :func:`page_outlines`
+    of an ``earlier`` crawl vote too. Repeated rows stay repeated and vote as often; other columns are ignored.
     """
 
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
-            reader, rows = PageReader(), zip(batch["html"].to_pylist(), batch["paths"].to_pylist())
-            texts, used = zip(*(PageLayout(*reader.read(html)).extract(paths or []) for html, paths in rows))
+            reader, rows = PageReader(), zip(batch["html"].to_pylist(), batch["winner"].to_pylist())
+            texts, used = zip(*(PageLayout(*reader.read(html)).extract(winner) for html, winner in rows))
             found = [pa.array(column, pa.string()) for column in (texts, used)]
             yield pa.record_batch([batch["page_id"], batch["url"], *found], ["page_id", "url", "text", "path"])
 
-    if winners is None:
-        ranked = _winning_paths(pages, MIN_VOTES)
-    else:
-        ranked = winners.select("host", F.posexplode("paths").alias("rank", "path"))
-    rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"))
-    rows = _with_paths(rows.withColumn("host", url_host("url")), checkpointed(ranked)).drop("host")
+    outlines = checkpointed(page_outlines(pages))
+    template = _digest(F.to_json(F.struct("host", "outline")))
+    voters = outlines if earlier is None else stacked(outlines, earlier)
+    templates = voters.groupBy("host", "outline").agg(F.count("*").alias("pages")).withColumn("template", template)
+    winners = _overruling_paths(checkpointed(_contests(checkpointed(templates))))
+    # Most pages' own best paths win, so only the others need to be told.
+    overruled = outlines.withColumn("template", template).join(winners, "template").select("page", "winner").distinct()
+    rows = _keyed(pages).join(broadcast_if_small(overruled), "page", "left").drop("host", "page")
     return map_batches(rows, extract, "page_id BIGINT, url STRING, text STRING, path STRING")
 
 
-def _winning_paths(pages: DataFrame, min_votes: int) -> DataFrame:
-    """A row for each ``host`` and winning ``path``, with its ``votes`` and a ``rank`` that sorts the best first."""
+def generalised(step: str, uses: dict[str, int]) -> str:
+    """A step without the classes that at most half as many of its host's pages use as its commonest class."""
+    tag, *classes = step.split(".")
+    most = max(map(uses.get, classes), default=0)
+    return ".".join([tag, *(name for name in classes if 2 * uses[name] > most)])
 
-    def vote(batches: Batches) -> Batches:
-        for batch in slices(batches, "html"):
-            reader = PageReader()
-            ballots = [PageLayout(*reader.read(html)).ballot(_FINALISTS) for html in batch["html"].to_pylist()]
-            yield pa.record_batch({"host": batch["host"], "ballot": pa.array(ballots, pa.list_(pa.string()))})
-
-    voters = pages.select(url_host("url").alias("host"), whole_text("html").alias("html")).dropna(subset="host")
-    disputed = F.col("votes") < _UNDISPUTED_SHARE * F.col("finals")
-    return (
-        map_batches(voters, vote, "host STRING, ballot ARRAY<STRING>")
-        .select("host", F.posexplode("ballot").alias("choice", "path"))
-        .dropna()
-        .groupBy("host", "path")
-        .agg(F.count_if(F.col("choice") == 0).alias("votes"), F.count("*").alias("finals"))
-        .where(F.col("votes") >= min_votes)
-        .select("host", "path", "votes", F.struct(disputed, -F.col("votes"), "path").alias("rank"))
-    )
 
+def _contests(templates: DataFrame) -> DataFrame:
+    """For each ``template`` of so many ``pages``, its ``chosen`` path beside each ``rival``, in both readings."""
 
-def _with_paths(pages: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Add the ``paths`` to try: all of a host's if they are few, and else the first of them that the page has."""
-    # One path more than is carried is enough to tell the two kinds of host apart.
-    lists = broadcast_if_small(
-        ranked.withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("rank")))
-        .where(F.col("place") <= _CARRIED_PATHS + 1)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
-    )
-    listed, has_more = pages.join(lists, "host", "left"), F.get("paths", _CARRIED_PATHS).isNotNull()
-    if lists.where(has_more).isEmpty():
-        return listed
-    return stacked(listed.where(~has_more), _with_first_path(listed.where(has_more).drop("paths"), ranked))
+    def pair_up(batches: Batches) -> Batches:
+        for batch in batches:
+            paths = []
+            for outline, uses in zip(batch["outline"].to_pylist(), map(dict, batch["uses"].to_pylist())):
+                steps, parents, ballot = outline.values()
+                keys = path_keys(steps, parents), path_keys([generalised(step, uses) for step in steps], parents)
+                paths.append([tuple(reading[place] for reading in keys) for place in ballot])
+            kind = pa.list_(pa.struct(dict.fromkeys(_READINGS, pa.int64())))
+            yield batch.select(["host", "template", "pages"]).append_column("paths", pa.array(paths, kind))
 
+    names = F.array_distinct(F.regexp_extract_all(F.array_join("outline.steps", " "), F.lit(r"\.([^. ]*)")))
+    classes = templates.select("host", "template", "pages", F.explode(names).alias("name"))
+    usage = broadcast_if_small(classes.groupBy("host", "name").agg(F.sum("pages").alias("uses")))
+    uses = F.map_from_entries(F.collect_list(F.struct("name", "uses"))).alias("uses")
+    described = templates.join(classes.join(usage, ["host", "name"]).groupBy("template").agg(uses), "template", "left")
+    columns = "host STRING, template BINARY, pages BIGINT, paths ARRAY<STRUCT<exact: BIGINT, general: BIGINT>>"
+    ballots = map_batches(described.withColumn("uses", F.coalesce("uses", F.create_map())), pair_up, columns)
+    rivals = F.explode(F.slice("paths", 2, F.size("paths")))
+    return ballots.select("host", "template", "pages", F.get("paths", 0).alias("chosen"), rivals.alias("rival"))
 
-def _with_first_path(pages: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Add, as ``paths``, the best ranked of all its host's paths at which each page has a container, if any.
 
-    Only digests are matched with the paths. A page goes by that of its markup, as ids may be null or repeated.
-    """
+def _overruling_paths(contests: DataFrame) -> DataFrame:
+    """The ``winner`` of each ``template`` whose own choice loses to a rival.
 
-    def outline(batches: Batches) -> Batches:
-        for batch in slices(batches, "html"):
-            reader = PageReader()
-            digests = [PageLayout(*reader.read(html)).path_digests() for html in batch["html"].to_pylist()]
-            yield batch.drop_columns("html").append_column("digests", pa.array(digests, pa.list_(pa.binary())))
-
-    pages = pages.withColumn("page", F.unhex(F.sha2("html", 256)))
-    chosen = (
-        map_batches(pages.select("host", "page", "html"), outline, "host STRING, page BINARY, digests ARRAY<BINARY>")
-        .select("host", "page", F.explode("digests").alias("digest"))
-        .join(broadcast_if_small(ranked.withColumn("digest", F.unhex(F.sha2("path", 256)))), ["host", "digest"])
-        .groupBy("host", "page")
-        .agg(F.array(F.min_by("path", "rank")).alias("paths"))
+    The pages with the same two paths decide or, if there is no other, those with the same generalised ones. Of
+    several rivals that win, the one with the largest lead takes over, and the rest challenge it in turn.
+    """
+    duels = {reading: _duel(F.col("chosen")[reading], F.col("rival")[reading]) for reading in _READINGS}
+    cast = F.array(*(F.struct(F.lit(reading), *duel) for reading, duel in duels.items()))
+    tally = broadcast_if_small(
+        contests.select("host", "pages", F.inline(cast).alias("reading", "pair", "side"))
+        .groupBy("host", "reading", "pair")
+        .agg(F.sum(F.col("side") * F.col("pages")).alias("margin"), F.sum("pages").alias("voters"))
+        .where(F.col("voters") > 1)
+        .drop("voters")
     )
-    return pages.join(broadcast_if_small(chosen), ["host", "page"], "left").drop("page")
+    takeovers = []
+    while not takeovers or not contests.isEmpty():
+        for reading, (pair, side) in duels.items():
+            asked = contests.withColumns({"reading": F.lit(reading), "pair": pair})
+            answered = asked.join(tally, ["host", "reading", "pair"], "left")
+            contests = answered.withColumn(reading, -side * F.col("margin")).drop("margin")
+        lead = F.coalesce(*_READINGS)
+        contests = checkpointed(contests.where(lead > 0))
+        leaders = contests.groupBy("template").agg(F.max(F.struct(lead, "rival"))["rival"].alias("chosen"))
+        takeovers.append(leaders.withColumn("turn", F.lit(len(takeovers))))
+        contests = contests.drop("chosen").join(leaders, "template").where(F.col("rival") != F.col("chosen"))
+    return stacked(*takeovers).groupBy("template").agg(F.max_by("chosen.exact", "turn").alias("winner"))
+
+
+def _duel(chosen: Column, rival: Column) -> tuple[Column, Column]:
+    """A key for two paths in either order, and 1 or -1 for which of them is ``chosen``; 0 if they are the same."""
+    return chosen.bitwiseXOR(rival), (chosen < rival).cast("int") - (chosen > rival).cast("int")
+
+
+def _keyed(pages: DataFrame) -> DataFrame:
+    rows = pages.select(F.col("page_id").cast("long"), "url", url_host("url"), whole_text("html"))
+    return rows.toDF("page_id", "url", "host", "html").withColumn("page", _digest(F.concat_ws("/", "host", "html")))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))

@@ -1,96 +1,158 @@
 """Scoring one page's containers, and taking the text of one of them."""
 
-import hashlib
-import heapq
 from collections import Counter
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Sequence
+from itertools import takewhile
 
-from lootlens.llm.html_outline import HEADINGS, Block, Box
+import xxhash
+
+from lootlens.llm.html_outline import HEADINGS, LAYOUT_TRUST, Block, Box
 
 _CONTAINERS = frozenset(["article", "body", "div", "form", "main", "section", "td"])
-# Words in class names, ids and roles that suggest an article.
+# Words in class names, ids and roles that suggest an article, or the lines between its headline and its body.
 _POST_WORDS = frozenset(["article", "entry", "post", "story"])
 _ARTICLE_WORDS = _POST_WORDS | {"body", "content", "main", "text"}
+_LEAD_WORDS = frozenset(["abstract", "intro", "lead", "lede", "standfirst", "subtitle", "summary"])
 _MENU_LINK_SHARE = 0.8
+_HEADING_WEIGHT = 0.1
+# The score of a line or two. A doubted box with no sign of an article has to hold more than that.
+_NOTICE_SCORE = 300
 
 
 class PageLayout:
-    """A page without its furniture: menus, headers, footers, sidebars, notices, adverts, forms and comments.
+    """A page without what declares itself furniture: menus, headers, footers, sidebars and hidden parts.
 
     A container scores the characters of its own prose less those of its links, and a part of the scores of its inner
     containers and of its series. The tightest box around the article therefore beats both its paragraphs and the page.
+    A form, or a box that is named like furniture, is *doubted*: it is no part of the text of the boxes around it, and
+    the containers in it score less. One of those can still be the best, or win its host's vote.
     """
 
     def __init__(self, boxes: list[Box], blocks: list[Block]):
+        _lift_headlines(boxes)
         dropped, frames = set(), _frames(boxes, blocks)
         for box in boxes:
             if box.parent in dropped or box.element.is_furniture and box not in frames:
                 dropped.add(box)
         self._boxes = [box for box in boxes if box not in dropped]
-        self._blocks = list(_outside(dropped, blocks))
-        self._menus = _link_lists(self._boxes, self._blocks)
-        prose = Counter()
+        self._blocks = [block for block in blocks if block.box not in dropped]
+        self._doubted = {box for box in self._boxes if box.element.trust < 1} - frames
+        self._left_out = self._doubted | _link_lists(self._boxes, self._blocks, self._doubted)
+        self._scores = self._with_doubts(self._prose_scores())
+
+    def best_path(self) -> str | None:
+        """The steps from the body to the best container; none if that is the body itself or holds no prose."""
+        return _path(self._own_choice())
+
+    def outline(self) -> tuple[list[str], list[int], list[int]]:
+        """The distinct paths to the containers, as each one's last step and the place of the path before that.
+
+        With them comes the page's ballot: the place of the :meth:`best_path`, then those of the containers it beats.
+        """
+        places, steps, parents = self._paths()
+        best = places[self._own_choice()]
+        return steps, parents, [best, *sorted({places[box] for box in self._scores if box.parent} - {best})]
+
+    def extract(self, winner: int | None = None) -> tuple[str, str | None]:
+        """The text and path of the best container or, given one of the :func:`path_keys`, of the best one there."""
+        if winner is None:
+            container = self._own_choice()
+        else:
+            places, *paths = self._paths()
+            keys = path_keys(*paths)
+            container = self._best(box for box in self._scores if keys[places[box]] == winner)
+        return self._text(container), _path(container)
+
+    def _prose_scores(self) -> dict[Box, float]:
+        prose, per_series = Counter(), Counter()
         for box, text, linked in self._blocks:
-            prose[box] += len(text) - 1.5 * linked
+            prose[box] += (len(text) - 1.5 * linked) * (_HEADING_WEIGHT if box.element.tag in HEADINGS else 1)
         for box in reversed(self._boxes):
-            prose[box.parent] += prose[box] * _share_passed_on(box)
-        headed = _ancestors(block.box for block in self._blocks if block.box.element.tag == "h1") - {boxes[0]}
-        containers, per_series = [box for box in self._boxes if box.element.tag in _CONTAINERS], Counter()
+            prose[box.parent] += prose[box] * _share_passed_on(box) * (box not in self._doubted)
+        headed = _ancestors(block.box for block in self._blocks if block.box.element.tag == "h1") - {self._boxes[0]}
+        containers = [box for box in self._boxes if box.element.tag in _CONTAINERS]
         for box in containers:
             per_series[_series(box)] += prose[box]
-        self._scores = {
+        return {
             box: (prose[box] + per_series[_series(box)]) * _promise(box) * (1.5 if box in headed else 1)
             for box in containers
         }
 
-    def best_path(self) -> str | None:
-        """The steps from the body to the best container; none if that is the body itself or holds no prose."""
-        best = self._best(self._scores)
-        return _path(best) if best.parent and self._scores[best] > 0 else None
-
-    def ballot(self, finalists: int) -> list[str | None]:
-        """The :meth:`best_path`, and then the other paths among the page's best few containers, which it has beaten."""
-        best, leading = self.best_path(), heapq.nlargest(finalists, self._scores, key=self._scores.get)
-        return [best, *{_path(box) for box in leading if box.parent} - {best}]
-
-    def path_digests(self) -> list[bytes]:
-        """The SHA-256 of each path that leads to a container. Unlike the paths, they take linear time at any depth."""
-        hashes = {}
+    def _with_doubts(self, scores: dict[Box, float]) -> dict[Box, float]:
+        """Unless it is named as a post, a doubted container cannot beat an ``article`` element that is above doubt."""
+        trust, in_post = {None: 1.0}, {None: False}
         for box in self._boxes:
-            hashes[box] = hashes[box.parent].copy() if box.parent else hashlib.sha256()
-            hashes[box].update((f" {box.element.step}" if box.parent else box.element.step).encode())
-        return list({hashes[box].digest() for box in self._scores})
-
-    def extract(self, paths: Sequence[str]) -> tuple[str, str | None]:
-        """The text at the first of ``paths`` that the page has, and that path; failing that, its best container's."""
-        for path in paths:
-            if found := self._at(path.split(" ")):
-                return self._text(self._best(found)), path
-        return self._text(self._best(self._scores)), None
+            trust[box] = min(trust[box.parent], box.element.trust if box in self._doubted else 1)
+            in_post[box] = in_post[box.parent] or _is_post(box)
+        has_article = any(box.element.tag == "article" and trust[box] == 1 for box in scores)
+        headed = _ancestors(block.box for block in self._blocks if block.box.element.tag in HEADINGS)
+        for box, score in scores.items():
+            if trust[box] < (LAYOUT_TRUST if in_post[box] else 1):
+                score = 0 if has_article else score - _NOTICE_SCORE * (box not in headed)
+            scores[box] = score * trust[box]
+        return scores
+
+    def _own_choice(self) -> Box:
+        best = self._best(self._scores)
+        return best if self._scores[best] > 0 else self._boxes[0]
 
     def _best(self, boxes: Iterable[Box]) -> Box:
         return max(reversed(list(boxes)), key=self._scores.get)
 
-    def _at(self, steps: list[str]) -> list[Box]:
-        depths = {None: 0}
-        for box in self._boxes:
-            depth = depths.get(box.parent, len(steps))
-            if depth < len(steps) and box.element.step == steps[depth]:
-                depths[box] = depth + 1
-        return [box for box, depth in depths.items() if depth == len(steps) and box in self._scores]
+    def _paths(self) -> tuple[dict[Box, int], list[str], list[int]]:
+        """Each box's place among the distinct paths to containers, and those paths' steps and parents."""
+        places, paths, needed = {None: -1}, {}, _ancestors(self._scores)
+        for box in filter(needed.__contains__, self._boxes):
+            places[box] = paths.setdefault((box.element.step, places[box.parent]), len(paths))
+        return places, [step for step, _ in paths], [parent for _, parent in paths]
 
     def _text(self, container: Box) -> str:
-        """The blocks of its series, without lists of links, after the headline just before it."""
-        inside = {container} | {box for box in self._scores if _series(box) == _series(container)} - self._menus
-        for box in self._boxes:
-            if box.parent in inside and box not in self._menus:
-                inside.add(box)
+        """The blocks of its series, without doubted boxes and lists of links, after the article's opening."""
+        series = {box for box in self._scores if _series(box) == _series(container)}
+        inside = self._within({container} | series - (self._left_out - self._doubted))
         places = [place for place, block in enumerate(self._blocks) if block.box in inside]
-        if places and places[0] and self._blocks[places[0]].box.element.tag not in HEADINGS:
-            before = self._blocks[places[0] - 1]
-            if before.box.element.tag == "h1" and before.box.parent is container.parent and not before.linked:
-                places.insert(0, places[0] - 1)
-        return "\n\n".join(self._blocks[place].text for place in places)
+        blocks = [self._blocks[place] for place in places]
+        if blocks and container.parent and blocks[0].box.element.tag not in HEADINGS:
+            blocks[:0] = self._opening(container.parent, self._blocks[: places[0]])
+        return "\n\n".join(block.text for block in blocks)
+
+    def _opening(self, parent: Box, before: list[Block]) -> list[Block]:
+        """The headline and lead that stand before a container in its ``parent``.
+
+        In the body itself, only a bare ``h1``, paragraphs and boxes that are named as a lead can belong to it.
+        """
+
+        def is_lead(block: Block) -> bool:
+            return any(box.element.words & _LEAD_WORDS for box in (block.box, block.box.parent or parent))
+
+        def is_bare(block: Block) -> bool:
+            return block.box.parent is parent and block.box.element.tag in ("h1", "p")
+
+        around = self._within({parent})
+        nearest = [block for block in reversed(before) if block.box in around]
+        if parent.parent is None:
+            nearest = list(takewhile(lambda block: is_bare(block) or is_lead(block), nearest))
+        leads = len(list(takewhile(lambda block: is_lead(block) and block.box.element.tag not in HEADINGS, nearest)))
+        for tag, reach in (("h1", len(nearest)), ("h2", leads + 1)):
+            for place, block in enumerate(nearest[:reach]):
+                if block.box.element.tag == tag and not block.linked:
+                    return nearest[place::-1]
+        return nearest[:leads][::-1]
+
+    def _within(self, tops: set[Box]) -> set[Box]:
+        """These boxes and all in them that are not left out."""
+        for box in self._boxes:
+            if box.parent in tops and box not in self._left_out:
+                tops.add(box)
+        return tops
+
+
+def path_keys(steps: Sequence[str], parents: Sequence[int]) -> list[int]:
+    """A 63-bit hash of each path of an outline. Unlike the paths themselves, they take linear time at any depth."""
+    keys = []
+    for step, parent in zip(steps, parents):
+        keys.append(xxhash.xxh3_64_intdigest(step.encode(), keys[parent] if keys else 0) >> 1)
+    return keys
 
 
 def _frames(boxes: list[Box], blocks: list[Block]) -> set[Box]:
@@ -105,26 +167,24 @@ def _frames(boxes: list[Box], blocks: list[Block]) -> set[Box]:
     return wrappers | _ancestors(box.parent for box in boxes if box.element.tag == "main")
 
 
-def _outside(dropped: set[Box], blocks: list[Block]) -> Iterator[Block]:
-    """The blocks outside ``dropped`` boxes, and the heading in an article's own header."""
-    for block in blocks:
-        header = block.box.parent
-        if block.box not in dropped:
-            yield block
-        elif block.box.element.tag in HEADINGS and _is_header(header) and header.parent not in dropped:
-            if _POST_WORDS & {header.parent.element.tag, *header.parent.element.words, *header.element.words}:
-                yield block._replace(box=header.parent)
+def _lift_headlines(boxes: list[Box]) -> None:
+    """Move the headings in an article's own header up into the article, as the rest of the header is furniture."""
+    for box in boxes:
+        header = box.parent
+        if box.element.tag in HEADINGS and _is_header(header) and (_is_post(header) or _is_post(header.parent)):
+            box.parent = header.parent
 
 
-def _link_lists(boxes: list[Box], blocks: list[Block]) -> set[Box]:
+def _link_lists(boxes: list[Box], blocks: list[Block], doubted: set[Box]) -> set[Box]:
     """The boxes that hold little but links. A single paragraph that is a link is not one."""
     surplus, count = Counter(), Counter()
     for box, text, linked in blocks:
         surplus[box] += linked - _MENU_LINK_SHARE * len(text)
         count[box] += 1
     for box in reversed(boxes):
-        surplus[box.parent] += surplus[box]
-        count[box.parent] += count[box]
+        if box not in doubted:
+            surplus[box.parent] += surplus[box]
+            count[box.parent] += count[box]
     return {box for box in boxes if surplus[box] > 0 and (count[box] > 1 or box.element.tag == "div")}
 
 
@@ -134,6 +194,10 @@ def _series(box: Box) -> Hashable:
     return (box.parent, id(element)) if element.step != element.tag or element.tag == "section" else box
 
 
+def _is_post(box: Box) -> bool:
+    return box.element.tag == "article" or not _POST_WORDS.isdisjoint(box.element.words)
+
+
 def _is_header(box: Box) -> bool:
     return box.element.tag == "header" or "header" in box.element.words
 
@@ -161,9 +225,10 @@ def _ancestors(boxes: Iterable[Box]) -> set[Box]:
     return found
 
 
-def _path(box: Box | None) -> str:
+def _path(box: Box) -> str | None:
+    """The steps from the body to a box other than the body."""
     steps = []
     while box:
         steps.append(box.element.step)
         box = box.parent
-    return " ".join(reversed(steps))
+    return " ".join(reversed(steps)) if len(steps) > 1 else None

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from lootlens.llm import queries
 from lootlens.llm.html_outline import PageReader
-from lootlens.llm.main_text import extract_main_text, host_paths
-from lootlens.llm.page_layout import PageLayout
+from lootlens.llm.main_text import extract_main_text, host_paths, page_outlines
+from lootlens.llm.page_layout import PageLayout, path_keys
 from tests.compare import assert_rows
 from tests.llm.samples import prose, table
 
@@ -17,6 +17,7 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 # All pages, their adverts and their readers' comments are made up.
 FIRST, SECOND, NOISE = prose(1, 40), prose(2, 30), prose(3, 12)
 TITLE, BODY = "<h1>The title</h1>", f"<p>{FIRST}</p><p>{SECOND}</p>"
+POST = f"<h2>The title</h2>{BODY}"
 LINKS = "".join(f'<li><a href="/{n}">Link {n}</a>' for n in range(6))
 COMMENTS = f"<p>{prose(4, 90)}</p>" * 5
 LAYOUTS = {
@@ -32,11 +33,19 @@ LAYOUTS = {
     "sections": f"<article><header>{TITLE}<p>By someone</header><section>{FIRST}</section><section>{SECOND}</section>"
     f"<ul>{LINKS}</ul><form><p>{NOISE}</form></article>",
     "no containers": f"<html><head><title>Tab</title><style>p{{}}</style></head><body>{TITLE}{BODY}",
+    "a frame named after its sidebar": f'<div class="layout sidebar-right"><article>{POST}</article></div><p>{NOISE}',
+    "an article named after its section": f'<article class="story section-social">{POST}</article><div>{NOISE}</div>',
+    "a form around a lesser title": f"<form><div>{POST}</div><button>Go</button></form>",
+    "a widget": f'<div><h1>The name of the site</h1></div><div class="widget Blog">{POST}</div>'
+    f'<div class=widget><h2>About</h2>{NOISE}</div><div class=comments>{COMMENTS}</div>',
+    "a lead beside the body": f"<div>{TITLE}<div class=x>{FIRST[:9]}</div></div><div><h2>The title</h2>"
+    f"<div class=lead>{FIRST}</div><div class=ad>{NOISE}</div><div class=body><p>{SECOND}</div></div>",
+    "a body named like a widget": f"<article><header>{TITLE}</header><div class=text-widget>{BODY}</div></article>",
 }
 
 
 def text_of(markup: str) -> str:
-    return PageLayout(*PageReader().read(markup)).extract([])[0]
+    return PageLayout(*PageReader().read(markup)).extract()[0]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -54,6 +63,13 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><h2 id=related-work>Work</h2><ul><li>a<li>b</ul><pre>c\n d</pre>", "Work\n\na\n\nb\n\nc d"),
         ("<div class=post><div class=post-header><h1>a</h1>by b</div><h2 class=header>c</h2>d", "a\n\nc\n\nd"),
         ("<div class=x3ad9f><pre>x <span class=comment># y</span></pre></div><div class=ad1>Buy now</div>", "x # y"),
+        ("<p>The <span class=search-hit>river</span> <em class=alert>flooded</em><i class=ad>!</i>.", "The river flooded."),
+        ("<article><section id=related-work>a</section><p class=share-price>b<table><tr class=header><th>c", "a\n\nb\n\nc"),
+        ("<article>a<div class=related-posts>b</div><p class=share>c</p><div class=xy-comments>d</div>", "a"),
+        (f"<h1>a</h1><div class=lead>b</div><div class=body>{FIRST}</div>", f"a\n\nb\n\n{FIRST}"),
+        (f"<div><h1>a</h1><div>b</div><div>{FIRST}</div></div>", f"a\n\nb\n\n{FIRST}"),
+        (f"<div class=ad>{FIRST}</div><div class=sidebar>{COMMENTS}</div><article>a</article>", "a"),
+        (f"<div class=cookie-notice>{NOISE}</div>", ""),
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
         ("</div></p>plain<script>never closed", "plain"),
     ],
@@ -72,7 +88,10 @@ def test_endless_broken_markup_is_read_in_linear_time(piece):
 def test_a_page_can_be_read_at_its_own_best_path(markup):
     layout = PageLayout(*PageReader().read(markup))
     if path := layout.best_path():
-        assert layout.extract([path]) == (layout.extract([])[0], path)
+        steps, parents, (best, *others) = layout.outline()
+        keys = path_keys(steps, parents)
+        assert layout.extract(keys[best]) == (layout.extract()[0], path)
+        assert len({path, *(layout.extract(keys[other])[1] for other in others)}) == 1 + len(others)
 
 
 def test_a_hosts_vote_corrects_a_page_that_misleads_the_scorer(spark):
@@ -83,18 +102,46 @@ def test_a_hosts_vote_corrects_a_page_that_misleads_the_scorer(spark):
     rows = [(key, f"https://A.example/{key}", page(key, article)) for key, article in enumerate(articles)]
     rows += [(5, "https://a.example/other", "<article>Other template.</article>"), (6, "//b.example", page(6, "Hi."))]
     pages = table(spark, PAGES, rows)
-    winner, loser = "body div.k.page-* div.m", "body div.k.page-* div.n"
-    assert_rows(host_paths(pages), [("a.example", [winner, loser], [3, 2])])
-    expected = [*((key, article, winner) for key, article in enumerate(articles)), (5, "Other template.", None)]
-    assert_rows(extract_main_text(pages).drop("url"), [*expected, (6, NOISE, None)])
+    winner, loser, other = "body div.k.page-* div.m", "body div.k.page-* div.n", "body article"
+    votes = [("a.example", winner, 3), ("a.example", loser, 2), ("a.example", other, 1)]
+    assert_rows(host_paths(pages), [*votes, ("b.example", loser, 1)])
+    expected = [*((key, article, winner) for key, article in enumerate(articles)), (5, "Other template.", other)]
+    assert_rows(extract_main_text(pages).drop("url"), [*expected, (6, NOISE, loser)])
+    with_earlier_votes = extract_main_text(pages.where("page_id = 3"), page_outlines(pages.where("page_id < 3")))
+    assert with_earlier_votes.first().text == "Brief."
 
 
 def test_a_rare_template_is_not_read_at_the_common_templates_path(spark):
-    news = [f"<div class=m>{FIRST}</div><div class=n>{NOISE}</div>"] * 30
-    essays = [f"<div class=m>{NOISE}</div><div class=e>{SECOND}</div>"] * 5
-    pages = table(spark, PAGES, [(key, f"//a.example/{key}", markup) for key, markup in enumerate(news + essays)])
-    expected = [(key, FIRST, "body div.m") if key < 30 else (key, SECOND, "body div.e") for key in range(35)]
-    assert_rows(extract_main_text(pages).drop("url"), expected)
+    extras = "".join(f"<div class={name}>A small box.</div>" for name in "opqrstu")
+    news = f"<div class=m>{FIRST}</div><div class=n>{NOISE}</div>", FIRST, "body div.m"
+    essay = f"<div class=m>Teaser.</div><div class=e>{SECOND}</div>", SECOND, "body div.e"
+    one_off = f"<div class=m></div><article>{SECOND}</article>", SECOND, "body article"
+    hosts = [[news] * count + [essay] * 5 for count in (30, 50, 5000)]
+    hosts += [[news] * 50 + [(essay[0] + extras, *essay[1:])] * 5, [news] * 50 + [essay, one_off]]
+    rows = [(key, f"//h{host}.example", *case) for host, cases in enumerate(hosts) for key, case in enumerate(cases)]
+    texts = extract_main_text(table(spark, PAGES, [row[:3] for row in rows]))
+    assert_rows(texts, [(key, url, text, path) for key, url, _, text, path in rows])
+
+
+def test_of_several_paths_that_overrule_a_page_the_one_that_beats_the_others_wins(spark):
+    def page(**boxes):
+        return "".join(f"<div class={name}>{text}</div>" for name, text in boxes.items())
+
+    cases = [(page(m=FIRST, n=NOISE), FIRST)] * 40 + [(page(m="Teaser.", n=NOISE, e=SECOND), SECOND)] * 3
+    cases += [(page(m="Teaser.", n=NOISE, e="Brief."), "Brief.")]
+    texts = extract_main_text(table(spark, PAGES, [(key, "a.example", case[0]) for key, case in enumerate(cases)]))
+    assert_rows(texts.select("page_id", "text"), [(key, text) for key, (_, text) in enumerate(cases)])
+
+
+def test_classes_that_vary_within_a_host_do_not_split_its_vote_unless_they_mark_a_template(spark):
+    def page(topic, first, second=NOISE):
+        boxes = f'<div class="m {topic}">{first}</div><div class=n>{second}</div>'
+        return f'<div class="category-{topic} tag-{topic}">{boxes}</div>'
+
+    cases = [(page(topic, FIRST), FIRST) for topic in ("rain", "ball", "vote", "film", "food")]
+    cases += [(page("snow", "Brief."), "Brief."), *[(page("gallery", "Teaser.", SECOND), SECOND)] * 2]
+    texts = extract_main_text(table(spark, PAGES, [(key, "a.example", case[0]) for key, case in enumerate(cases)]))
+    assert_rows(texts.select("page_id", "text"), [(key, text) for key, (_, text) in enumerate(cases)])
 
 
 @pytest.mark.parametrize("earlier_crawl", [False, True])
@@ -105,11 +152,11 @@ def test_every_template_of_a_host_counts_however_many_it_has(spark, earlier_craw
     cases += [(f"<div class=m>{NOISE}</div><div class=e>{SECOND}</div>", SECOND, "body div.e")] * 10
     # This essay's own best container is the teaser, so only its template's votes can correct it.
     cases += [(f"<div class=m>{NOISE}</div><div class=e>Brief.</div>", "Brief.", "body div.e")]
-    cases += [("<article>Other template.</article>", "Other template.", None), (None, "", None)]
+    cases += [("<article>Other template.</article>", "Other template.", "body article"), (None, "", None)]
     rows = [(key % 3 or None, "//a.example", *case) for key, case in enumerate(cases)]
-    rows += [(1, "//b.example", *cases[0])] * 2 + [(1, None, cases[0][0], FIRST, None)]
+    rows += [(1, "//b.example", *cases[0])] * 2 + [(1, None, *cases[0])]
     pages = table(spark, PAGES, [row[:3] for row in rows])
-    texts = extract_main_text(pages, host_paths(pages) if earlier_crawl else None)
+    texts = extract_main_text(pages, page_outlines(pages) if earlier_crawl else None)
     assert_rows(texts, [(key, url, text, path) for key, url, _, text, path in rows])
 
 
