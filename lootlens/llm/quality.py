@@ -1,8 +1,8 @@
 """Document quality by hierarchical empirical Bayes: a text classifier's evidence, weighed by where the text is from.
 
-A logistic regression says how much likelier a text is among good documents than among bad ones. The documents of a
-host, and of a path within it, say how likely a good one is there. Each group's rate is shrunk towards its parent's,
-by an amount that is estimated from how much the groups of its level really differ.
+A logistic regression on a text's shape, words and spellings says how much likelier it is among good documents than
+among bad ones. The documents of a host, and of a path within it, say how likely a good one is there. Each group's rate
+is shrunk towards its parent's, by an amount that is estimated from how much the groups of its level really differ.
 """
 
 import logging
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import column, total
 from lootlens.llm.batches import Batches, map_batches, slices, whole_text
-from lootlens.llm.text_features import FEATURES, text_features
+from lootlens.llm.ngram_evidence import NGRAM_FEATURES, NgramEvidence, fit_ngram_evidence
+from lootlens.llm.text_features import SHAPE_FEATURES, shape_features
 from lootlens.llm.url_lists import url_host, url_segments
+from lootlens.llm.words import split_words
 from lootlens.operators.frames import broadcast_if_small
 from lootlens.runtime import checkpointed
 
@@ -25,7 +27,10 @@ logger = logging.getLogger(__name__)
 
 Levels = Sequence[Column | str]
 
+FEATURES = SHAPE_FEATURES + NGRAM_FEATURES
 MAX_TRAINING_ROWS = 100_000
+# Of the training rows, this many at most have their n-grams counted.
+MAX_NGRAM_ROWS = 20_000
 _RIDGE = 1.0
 _NEWTON_STEPS = 30
 # A parent counts as at least one document and at most a million, and no place makes a verdict certain.
@@ -88,17 +93,10 @@ def drop_low_quality(
     return rows.join(rejected, same, "left_anti").select("row.*")
 
 
-def fit_classifier(measured: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> TextClassifier:
+def fit_classifier(measured: DataFrame, verdicts: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> TextClassifier:
     """Ridge logistic regression by Newton's method, on a hash sample of at most ``max_rows`` labelled documents."""
-    verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
-    examples = checkpointed(
-        measured.where(F.col("words") > 0)
-        .join(verdicts.where(F.col("label").isin(0, 1)), "doc_id")
-        .select((F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63).alias("lot"), "label", *FEATURES)
-    )
-    # Thinning first keeps every task from sending its own ``max_rows`` to the final sort.
-    thinned = examples.where(F.col("lot") * examples.count() <= 2 * max_rows)
-    sample = thinned.orderBy(*examples.columns).limit(max_rows).toArrow()
+    examples = measured.where(F.col("words") > 0).join(verdicts, "doc_id").select("doc_id", "label", *FEATURES)
+    sample = _hash_sample(examples, max_rows).toArrow()
     x, y = np.column_stack([sample[name].to_numpy() for name in FEATURES]), sample["label"].to_numpy()
     if len(np.unique(y)) < 2:
         logger.warning("There are no labels of both kinds, so no text is held against its document")
@@ -145,8 +143,13 @@ def place_posteriors(evidence: DataFrame, places: Sequence[str]) -> DataFrame:
 def _scored(docs: DataFrame, labels: DataFrame, levels: Levels, max_training_rows: int) -> DataFrame:
     places = {f"place_{depth}": _place_key(levels[: depth + 1]) for depth in range(max(len(levels), 1))}
     rows = docs.select("doc_id", _content_key(levels), *places.values(), whole_text("text"))
-    measured = checkpointed(_measure(rows.toDF("doc_id", "content", *places, "text")))
-    classifier = fit_classifier(measured, labels, max_training_rows)
+    rows = rows.toDF("doc_id", "content", *places, "text")
+    verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
+    verdicts = checkpointed(verdicts.where(F.col("label").isin(0, 1)).join(rows, "doc_id", "left_semi"))
+    # The broadcast holds ``MAX_NGRAM_ROWS`` ids at most.
+    counted = rows.join(F.broadcast(_hash_sample(verdicts, min(max_training_rows, MAX_NGRAM_ROWS))), "doc_id")
+    measured = checkpointed(_measure(rows, fit_ngram_evidence(counted.select("text", "label"))))
+    classifier = fit_classifier(measured, verdicts, max_training_rows)
     has_words = F.col("words") > 0
     judged = measured.withColumn("log_odds", F.when(has_words, classifier.log_odds()))
     judged = judged.withColumn("text_score", _chance(F.col("log_odds")))
@@ -161,14 +164,20 @@ def _scored(docs: DataFrame, labels: DataFrame, levels: Levels, max_training_row
     )
 
 
-def _measure(rows: DataFrame) -> DataFrame:
+def _hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    rows, lot = checkpointed(rows), F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    # Thinning first keeps every task from sending its own ``size`` rows to the final sort.
+    return rows.where(lot * rows.count() <= 2 * size).orderBy(lot, *rows.columns).limit(size)
+
+
+def _measure(rows: DataFrame, evidence: NgramEvidence) -> DataFrame:
     """Replace ``text`` by its number of ``words`` and its ``FEATURES``."""
 
     def measure(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            words, features = text_features(batch["text"])
-            keys = batch.drop_columns("text")
-            yield pa.record_batch([*keys.columns, words, *features.T], [*keys.column_names, "words", *FEATURES])
+            keys, words = batch.drop_columns("text"), split_words(batch["text"])
+            features = np.hstack([shape_features(words), evidence.features(batch["text"], words)])
+            yield pa.record_batch([*keys.columns, words.counts, *features.T], [*keys.column_names, "words", *FEATURES])
 
     columns = [rows.drop("text").schema.toDDL(), "words BIGINT", *(f"{name} DOUBLE" for name in FEATURES)]
     return map_batches(rows, measure, ", ".join(columns))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lootlens.llm.words import shingle, split_words
+from lootlens.llm.words import Words, shingle
 
 # Features that are the share of a text's words that match a pattern.
 WORD_PATTERNS = {
@@ -18,25 +18,25 @@ WORD_PATTERNS = {
     "short": r"^\pL{1,3}$",
     "overlong": r"^.{30}",
 }
-FEATURES = (*WORD_PATTERNS, "stuttered", "commonest_word", "repeated_words", "repeated_phrases", "word_length", "size")
+_REPEATS = ("stuttered", "commonest_word", "repeated_words", "repeated_phrases")
+SHAPE_FEATURES = (*WORD_PATTERNS, *_REPEATS, "word_length", "size")
 
 # Shares are taken as if every text had this many more ordinary words, so that one word is weak evidence.
 _ORDINARY_WORDS = 4
 _PHRASE_WORDS = 3
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each whole text's number of words, and a row of its ``FEATURES``."""
-    words = split_words(texts)
+def shape_features(words: Words) -> np.ndarray:
+    """A row of ``SHAPE_FEATURES`` for each whole text."""
 
     def per_text(values: np.ndarray, owners: np.ndarray = words.owners) -> np.ndarray:
-        return np.bincount(owners, values, len(texts))
+        return np.bincount(owners, values, len(words.counts))
 
     def per_word(values: pa.Array) -> np.ndarray:
         return values.to_numpy(zero_copy_only=False)[words.codes]
 
     single, phrases = shingle(words, 1), shingle(words, _PHRASE_WORDS)
-    commonest = np.zeros(len(texts), np.int64)
+    commonest = np.zeros_like(words.counts)
     np.maximum.at(commonest, single.owners, single.repeats - 1)
     sums = [
         *(per_text(per_word(pc.match_substring_regex(words.vocabulary, word))) for word in WORD_PATTERNS.values()),
@@ -47,4 +47,4 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ]
     word_length = np.log1p(per_text(per_word(pc.utf8_length(words.vocabulary))) / np.maximum(words.counts, 1))
     shares = np.array(sums) / (words.counts + _ORDINARY_WORDS)
-    return words.counts, np.column_stack([*shares, word_length, np.log1p(words.counts)])
+    return np.column_stack([*shares, word_length, np.log1p(words.counts)])

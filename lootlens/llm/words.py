@@ -40,8 +40,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def shingle(words: Words, width: int) -> Shingles:
     """All runs of ``width`` words of up to 65,536 texts. A shorter text is one shingle, unless it has no words."""
-    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    word_hashes = hashes_of(words.vocabulary)
     spaced_offsets = offsets_of(words.counts + width)
     spaced = np.zeros(spaced_offsets[-1] + width, np.uint64)
     spaced[np.arange(len(words.codes)) + words.owners * width] = word_hashes[words.codes]
@@ -56,6 +55,12 @@ def shingle(words: Words, width: int) -> Shingles:
     return Shingles((keys >> _HASH_BITS).astype(np.int64), keys & ((1 << _HASH_BITS) - 1), repeats)
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    values = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The output function of SplitMix64 (Steele, Lea and Flood, 2014)."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
