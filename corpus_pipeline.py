@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lootlens.llm.bpe import BytePairEncoder
 from lootlens.llm.mixing import mixed_documents, plan_mix, repeating_weights
 from lootlens.llm.near_duplicates import drop_near_duplicates
-from lootlens.llm.packing import pack_documents
+from lootlens.llm.packing import in_written_order, pack_documents
 from lootlens.llm.quality import drop_low_quality
 from lootlens.llm.queries import DOCUMENT_PLACES, SOURCE_WEIGHTS, piece_checksums, read_table
 from lootlens.runtime import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, null and blank texts included. It learns from the table of labels."""
+    """Drop what the quality classifier rejects, null and blank texts included. It learns from the table of labels.
+
+    Repeated rows, and rows that share an id or have none, are judged one by one.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), DOCUMENT_PLACES)
 
 
@@ -26,13 +29,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put whole documents in the order of the mix, each up to twice under its own id. Those without words go."""
+    """Put whole documents in the order of the mix, each up to twice under its own id. Those without words go.
+
+    Rows that share a source and an id, even a null one, are taken together.
+    """
     return mixed_documents(docs, plan_mix(docs, repeating_weights(SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, in its stored order, and return the pieces with their token ids. A null text is empty."""
-    return piece_checksums(pack_documents(docs, BytePairEncoder(), as_stored=True))
+    """Pack every row, repeats too, in the order it was written in, and return the pieces. A null text is empty."""
+    return piece_checksums(pack_documents(in_written_order(docs), BytePairEncoder(), position="position"))
 
 
 STAGES = [

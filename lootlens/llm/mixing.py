@@ -88,6 +88,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` in the order of the mix, once for each time that it takes them.
 
     Texts stay whole: the one document per source at which its target ends is in if at least half of it is.
+    Rows that are one document follow each other in the order of their texts.
     There is a place for every document, so places are never broadcast. Slots are equally large and have no gaps,
     so each task can take a stretch of them without a sampling pass over the texts.
     """
@@ -97,7 +98,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return (
         _join_null_safe(rows, uses.select("doc_id", "source", "slot", "offset"), ["doc_id", "source"])
         .repartitionById(mix.slots // stretch + 1, whole_ratio("slot", stretch).cast("int"))
-        .sortWithinPartitions("slot", "offset")
+        .sortWithinPartitions("slot", "offset", "row.text")
         .select("row.*")
     )
 

@@ -98,10 +98,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     classes = near_duplicate_classes(docs, similarity)
     decided = broadcast_if_small(classes.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept"))
-    single = docs.join(decided, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = rows.join(decided, "doc_id", "left_anti").select("row.*")
     if decided.where("kept").count() == 0:
         return single
-    repeated = docs.join(decided.where("kept"), "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    repeated = rows.join(decided.where("kept"), "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("row.doc_id").orderBy(F.asc_nulls_last("row.text")))
     return single.unionByName(repeated.withColumn("place", place).where(F.col("place") == 1).select("row.*"))
 

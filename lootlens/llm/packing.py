@@ -12,12 +12,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootlens.functions.numbers import or_zero, whole_ratio
 from lootlens.llm.batches import Batches, map_batches, ragged_range, slices, whole_text
 from lootlens.llm.bpe import BytePairEncoder
-from lootlens.operators.ordered import range_block
+from lootlens.operators.frames import broadcast_if_small
+from lootlens.operators.ordered import range_block, rows_before
+from lootlens.runtime import checkpointed
 
 PIECE_COLUMNS = (
     "doc_id BIGINT, doc_position BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
@@ -46,18 +50,26 @@ class Packing:
 
 
 def pack_documents(
-    docs: DataFrame, encoder: BytePairEncoder, packing: Packing = Packing(), as_stored: bool = False
+    docs: DataFrame,
+    encoder: BytePairEncoder,
+    packing: Packing = Packing(),
+    as_stored: bool = False,
+    position: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document in a sequence, with its ``ids`` as little-endian 32-bit numbers.
 
     A document is the ids of its ``text`` and then ``end_id``; a null text is empty. Documents follow each other
-    by ``doc_id`` (null first, ties by text), whatever the partitioning. With ``as_stored`` they keep their order
-    within each input partition instead, which needs no shuffle. ``sequence_id`` and ``doc_position`` rise along
-    that order, with gaps. Every row is packed, and ``doc_position`` tells apart rows that share a ``doc_id``.
-    Other columns are ignored.
+    by ``doc_id`` (null first, ties by text), or by a ``position`` column that numbers them from 0, whatever the
+    partitioning. With ``as_stored`` they keep their order within each input partition instead, which needs no shuffle.
+    ``sequence_id`` and ``doc_position`` rise along that order, with gaps. Every row is packed, and ``doc_position``
+    tells apart rows that share a ``doc_id``. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    if as_stored:
+    columns = F.col("doc_id").cast("long"), whole_text("text").alias("text")
+    rows = docs.select(*columns)
+    if position is not None:
+        rows = docs.select(*columns, whole_ratio(position, packing.docs_per_lane).alias("lane"), position)
+        rows = rows.repartition("lane").sortWithinPartitions(position).drop(position)
+    elif as_stored:
         rows = rows.withColumn("lane", F.spark_partition_id())
     else:
         rows = rows.withColumn("lane", range_block(rows, "doc_id", _MOST_LANES, packing.docs_per_lane))
@@ -66,17 +78,41 @@ def pack_documents(
     def pack(batches: Batches) -> Batches:
         stream = (row for batch in slices(batches, "text") for row in zip(*batch.to_pydict().values()))
         for lane, members in groupby(stream, key=itemgetter(2)):
-            position = sequence = lane << _LANE_SHIFT
+            place = sequence = lane << _LANE_SHIFT
             for doc_ids, texts, _ in _runs(members, packing.chars_per_run):
-                pieces = _pack_run(doc_ids, texts, encoder, packing, position, sequence)
-                position, sequence = position + len(texts), pieces["sequence_id"][-1].as_py() + 1
+                pieces = _pack_run(doc_ids, texts, encoder, packing, place, sequence)
+                place, sequence = place + len(texts), pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
     return map_batches(rows, pack, PIECE_COLUMNS)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``text`` and ``position`` from 0 in the Parquet table that ``docs`` was read from.
+
+    Spark reads the largest files first and splits them by its cores, so the order comes from the files' names and the
+    rows' places in them. Rows that do not come straight from such files are numbered as their partitions hold them.
+    """
+    try:
+        source = docs.metadataColumn("_metadata")
+        # A part's number grows longer after 99999.
+        part, place = F.struct(F.length(source.file_path), source.file_path), source.row_index
+        rows = docs.select("doc_id", "text", part.alias("part"), place.alias("place"))
+    except AnalysisException:
+        part, place = F.spark_partition_id(), F.monotonically_increasing_id()
+        rows = checkpointed(docs.select("doc_id", "text", part.alias("part"), place.alias("place")))
+    parts = rows.groupBy("part").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    # This window has no partition key, but it only sees one row per file.
+    earlier = or_zero(F.sum(F.col("last") - F.col("first") + 1).over(rows_before([], ["part"])))
+    shifts = broadcast_if_small(parts.select("part", (earlier - F.col("first")).alias("shift")))
+    return rows.join(shifts, "part").select("doc_id", "text", (F.col("place") + F.col("shift")).alias("position"))
+
+
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
-    """Each sequence's ``ids``, padded to the window, with its real ``length`` and its pieces' ``offsets``."""
+    """Each sequence's ``ids``, padded to the window, with its real ``length`` and its pieces' ``offsets``.
+
+    ``pieces`` are those of :func:`pack_documents`, which has no nulls but in ``doc_id`` and never repeats a place.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())

@@ -15,9 +15,9 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 UNUSABLE_VECTORS = [None, [], [0.0] * 3, [1.0, None, 2.0], [1.0, float("nan"), 2.0], [float("-inf"), 1.0, 2.0]]
 
-# Names that the operators give to columns of their own.
+# Names that the operators give to columns of their own, and two that Spark could take for something else.
 CLASHING = "id row size slot kept keep lane host path paths length vector label content offset rule moment".split()
-CLASHING += "key count range code error spans lot".split()
+CLASHING += "key count range code error spans lot page part place position meta.url _metadata".split()
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu an el".split()
 
 

@@ -3,7 +3,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from lootlens.llm.mixing import plan_mix, repeating_weights
+from lootlens.llm.queries import SOURCE_WEIGHTS
 from lootlens.operators import frames
+from lootlens.runtime import concurrently, session_with
 from tests.llm.samples import DOCUMENTS, edited, junk, prose, table
 
 CLEAN = [(key, prose(key, 120), "en", ["a", "b", None][key % 3]) for key in range(60)]
@@ -13,7 +16,7 @@ JUNK = [*((key, junk(key, 80), "en", "a") for key in range(200, 215)), (300, Non
 
 def run_on(spark, folder, rows):
     table(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
-    labels = [(key, int(key < 200)) for key, *_ in rows]
+    labels = [(key, int(key < 200)) for key, *_ in rows if key is not None]
     table(spark, "doc_id BIGINT, quality INT", labels).write.parquet(f"{folder}/labels.parquet")
     return corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
 
@@ -33,5 +36,29 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch,
     assert pieces.groupBy().sum("length").first()[0] == sum(len(library_ids(CLEAN[key][1])) + 1 for key in mixed)
 
 
+def test_packing_follows_the_mix_whatever_the_files_and_the_cores(spark, tmp_path):
+    rows = [(key, "So it goes. " * (40 + key % 90) + f"No. {key}", "en", "abc"[key % 3]) for key in range(4500)]
+
+    def packed(shuffle_tasks, reading_tasks):
+        files = {"spark.sql.files.minPartitionNum": reading_tasks, "spark.sql.files.openCostInBytes": "1"}
+        session = session_with(spark, {"spark.sql.shuffle.partitions": shuffle_tasks, **files})
+        mixed = corpus_pipeline.mix_sources(session, table(session, DOCUMENTS, rows), "")
+        mixed.write.option("maxRecordsPerFile", 1500).parquet(folder := f"{tmp_path}/{shuffle_tasks}")
+        assert len((stored := session.read.parquet(folder)).inputFiles()) > 3
+        return corpus_pipeline.pack_sequences(session, stored, "").orderBy("sequence_id", "offset").collect()
+
+    few, many = concurrently(spark, lambda tasks: packed(*tasks), [("2", "1"), ("7", "4")])
+    uses = plan_mix(table(spark, DOCUMENTS, rows), repeating_weights(SOURCE_WEIGHTS)).pieces
+    in_slot_order = uses.where("start = 0 AND 2 * epoch_words >= size").orderBy("slot", "offset").collect()
+    assert few == many and [piece.doc_id for piece in few if piece.start == 0] == [use.doc_id for use in in_slot_order]
+
+
+def test_a_very_long_text_and_a_row_without_an_id_reach_the_sequences_whole(spark, tmp_path, library_ids):
+    odd = {99: prose(99, 150_000), None: prose(98, 120)}
+    pieces = run_on(spark, tmp_path, [*CLEAN, *JUNK, *((key, text, "en", "a") for key, text in odd.items())])
+    documents = pieces.groupBy("doc_position", "doc_id").sum("length").drop("doc_position")
+    assert set(documents.collect()) >= {(key, len(library_ids(text)) + 1) for key, text in odd.items()}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert run_on(spark, tmp_path, []).count() == 0

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lootlens.llm import queries
-from lootlens.llm.packing import ID_TYPE, Packing, assemble_sequences, cheapest_cuts, pack_documents
+from lootlens.llm.packing import ID_TYPE, Packing, assemble_sequences, cheapest_cuts, in_written_order, pack_documents
 from tests.compare import assert_same, plan_of
 from tests.llm.samples import TEXTS, prose, table, words
 
@@ -72,6 +72,11 @@ def test_the_stored_order_needs_no_shuffle(spark, encoder):
     assert [piece.doc_id for piece in in_order(pieces)] == [-key for key in range(9)]
 
 
+def test_rows_that_come_from_no_file_are_numbered_by_their_partitions(spark):
+    docs = spark.range(9, numPartitions=4).selectExpr("-id AS doc_id", "'Some text.' AS text")
+    assert dict(in_written_order(docs).select("position", "doc_id").collect()) == {key: -key for key in range(9)}
+
+
 def test_no_documents_give_no_pieces(spark, encoder):
     assert pack_documents(table(spark, TEXTS, []), encoder).count() == 0
 
