@@ -1,4 +1,4 @@
-"""Each operator with its production settings, on a folder of documents, labels, pages and embeddings."""
+"""Each operator with its production settings, on a folder of documents, labels, pages, embeddings and URL lists."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from lootlens.llm.quality import score_quality
 from lootlens.llm.secret_scan import RULES, TAGGED, find_secrets, fit_tagger, listed
 from lootlens.llm.sharding import write_shards
 from lootlens.llm.token_counts import count_tokens
+from lootlens.llm.url_lists import judge_captures
 from lootlens.operators.frames import broadcast_if_small
 from lootlens.runtime import scratch_folder
 
@@ -37,6 +38,18 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(read_table(spark, data_dir, "embeddings"))
 
 
+def judged_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`capture_verdicts` of the tables ``captures`` and ``url_lists``."""
+    return capture_verdicts(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "url_lists"))
+
+
+def capture_verdicts(captures: DataFrame, url_lists: DataFrame) -> DataFrame:
+    """Each capture's time in Unix seconds, whether the lists of that time let it stay, and the entry that decides."""
+    return judge_captures(captures, url_lists).select(
+        "page_id", "url", F.unix_seconds("fetched_at").alias("fetch_time"), "kept", "action", "list_name", "rule"
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the documents as 64 shards, by default to the work folder, and list the shard that holds each."""
     stored = write_shards(read_table(spark, data_dir, "documents"), folder or scratch_folder(spark, "shards"), SHARDS)

@@ -1,5 +1,22 @@
 """The queries whose results SQL can state, in DuckDB's dialect."""
 
+# For URLs and patterns that are in their normal form already, and captures with ids of their own.
+CAPTURE_VERDICTS = """
+WITH latest AS (
+    SELECT page_id, list_name, pattern AS rule, arg_max(action, effective_at) AS action
+    FROM captures JOIN url_lists ON effective_at <= fetched_at AND pattern <> ''
+        AND ends_with('.' || split_part(url, '/', 3), '.' || split_part(pattern, '/', 1))
+        AND starts_with(regexp_extract(url, '//[^/]*([^?#]*)', 1) || '/', regexp_extract(pattern, '/.*') || '/')
+    GROUP BY ALL
+), deciding AS (
+    SELECT * FROM latest WHERE action <> 'remove' QUALIFY row_number() OVER (
+        PARTITION BY page_id ORDER BY (length(split_part(rule, '/', 1)), length(rule), action, list_name) DESC) = 1
+)
+SELECT page_id, url, epoch(fetched_at)::BIGINT AS fetch_time, action IS DISTINCT FROM 'block' AS kept,
+    action, list_name, rule
+FROM captures LEFT JOIN deciding USING (page_id)
+"""
+
 TOP_COLLOCATIONS = r"""
 WITH pieces AS (
     SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(

@@ -28,10 +28,17 @@ def url_host(url: Column | str) -> Column:
 
 
 def url_segments(url: Column | str) -> Column:
-    """The path's non-empty segments, percent-decoded where that is possible. Their case counts."""
+    """The path's non-empty segments, percent-decoded where possible, with '.' and '..' resolved. Their case counts."""
+
+    def follow(above: Column, segment: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(above, segment))
+
     path = F.rtrim(F.regexp_extract(url, _URL, 2))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    segments = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -72,26 +79,25 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
     entries that are still open. Repeated rows stay repeated; other columns are ignored.
 
     The as-of join is an equi-join on rule and time cell. Each interval lies in at most three cells of its own scale,
-    and a cell holds few intervals of one list, however long the rule's history is.
+    and a cell holds few intervals of one list, however long the rule's history is. A capture is tried only at the
+    depths that are listed for its domains, and those tries travel as digests, so a long URL is not copied for each.
     """
-    intervals = checkpointed(_with_cells(validity_intervals(entries)))
-    depths = intervals.agg(F.max(F.size(F.split(_domain("rule"), r"\."))), F.max(F.size(F.split("rule", "/")))).first()
+    intervals = checkpointed(_with_cells(validity_intervals(entries)).withColumn("rule_key", _digest("rule")))
     fetches = checkpointed(captures.select(key, "url", "fetched_at", _micros("fetched_at").alias("moment")))
+    fetches = fetches.withColumn("url_key", _digest("url"))
 
-    scales = broadcast_if_small(intervals.select("rule", "scale").distinct())
+    scales = broadcast_if_small(intervals.select("rule_key", "scale").distinct())
     covering = (
-        fetches.select("url", "moment", url_host("url").alias("host"), url_segments("url").alias("segments"))
-        .where(F.col("host").isNotNull())
-        .select("url", "moment", F.explode(_covering_rules(*(depth or 1 for depth in depths))).alias("rule"))
-        .join(scales, "rule")
+        _covering_rules(fetches, intervals)
+        .join(scales, "rule_key")
         .withColumn("cell", _cell(F.col("moment")))
-        .join(broadcast_if_small(intervals), ["rule", "scale", "cell"])
+        .join(broadcast_if_small(intervals), ["rule_key", "scale", "cell"])
         .where(F.col("moment").between(F.col("first"), F.col("last")))
     )
     decision = ["action", "list_name", "rule", "valid_from", "valid_to"]
     strongest = F.max(F.struct(F.length(_domain("rule")), F.length("rule"), *decision))
-    verdicts = covering.groupBy("url", "moment").agg(strongest.alias("entry"))
-    return fetches.join(verdicts, ["url", "moment"], "left").select(
+    verdicts = covering.groupBy("url_key", "moment").agg(strongest.alias("entry"))
+    return fetches.join(verdicts, ["url_key", "moment"], "left").select(
         key,
         "url",
         "fetched_at",
@@ -112,19 +118,28 @@ def _with_cells(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _covering_rules(most_labels: int, most_segments: int) -> Column:
-    """All rules that could cover ``host`` and ``segments``, but for those deeper than any listed."""
-    labels = F.when(F.col("host").rlike(_ADDRESS), F.array("host")).otherwise(F.split("host", r"\."))
-    domains = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))),
-        lambda n: F.array_join(F.slice(labels, -n, n), "."),
-    )
-    depths = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments - 1)))
-    return F.flatten(
-        F.transform(domains, lambda domain: F.transform(depths, lambda n: _rule(domain, F.slice("segments", 1, n))))
+def _covering_rules(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
+    """For each fetch, the ``rule_key`` of each listed domain of its host with its path cut at each listed depth."""
+    shapes = intervals.select(_domain("rule").alias("domain"), F.regexp_count("rule", F.lit("/")).alias("depth"))
+    shapes = broadcast_if_small(shapes.distinct())
+    (label_counts,) = shapes.agg(F.collect_set(F.size(F.split("domain", r"\.")))).first()
+    host = F.col("host")
+    counts = F.lit(label_counts).cast("array<int>")
+    suffixes = F.array_distinct(F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n)))
+    rule = _rule(F.col("domain"), F.slice("segments", 1, F.col("depth")))
+    return (
+        fetches.select("url_key", "moment", url_host("url").alias("host"), url_segments("url").alias("segments"))
+        .withColumn("domain", F.explode(F.when(host.rlike(_ADDRESS), F.array(host)).otherwise(suffixes)))
+        .join(shapes, "domain")
+        .where(F.col("depth") <= F.size("segments"))
+        .select("url_key", "moment", _digest(rule).alias("rule_key"))
     )
 
 
+def _digest(text: Column | str) -> Column:
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def _rule(domain: Column, segments: Column) -> Column:
     return F.when(domain.isNotNull(), F.concat_ws("/", domain, segments))
 

@@ -1,9 +1,10 @@
 import random
 from datetime import datetime, timedelta
 
+from lootlens.llm import queries, queries_sql
 from lootlens.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from lootlens.operators import frames
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.samples import table
 
 ENTRIES = "list_name STRING, pattern STRING, action STRING, effective_at TIMESTAMP"
@@ -18,6 +19,7 @@ def dated(spark, ddl, rows):
     return table(spark, ddl, [(*row[:-1], at(row[-1])) for row in rows])
 
 
+DEEP = "a." * 20_000 + "deep.example" + "/b" * 20_000
 # These lists, sites and the sign-in in one URL are made up.
 LISTS = [
     ("spam", "Bad.example", "block", 10),
@@ -34,6 +36,8 @@ LISTS = [
     ("odd", "fine.example", None, 0),
     (None, "192.0.2.1", "block", -30_000),
     ("legal", "fine.example/a b/C", "block", 0),
+    ("legal", "fine.example/bad", "block", 0),
+    ("legal", DEEP, "block", 0),
 ]
 VERDICTS = [
     ("http://bad.example", 9.999, True, None),
@@ -52,6 +56,11 @@ VERDICTS = [
     ("http://fine.example/a%20b/C/d", 0, False, "fine.example/a b/C"),
     ("http://fine.example/a%20b/c/%zz", 0, True, None),
     ("http://" + "a." * 20_000 + "bad.example" + "/b" * 20_000, 15, False, "bad.example"),
+    (f"http://x.{DEEP}/c", 15, False, DEEP),
+    (f"http://{DEEP}/..", 15, True, None),
+    ("http://fine.example/ok/../bad/x", 0, False, "fine.example/bad"),
+    ("http://fine.example/../ok/./a/%2e%2E/../bad", 0, False, "fine.example/bad"),
+    ("http://fine.example/bad/../ok", 0, True, None),
     ("", 15, True, None),
     (None, 15, True, None),
 ]
@@ -91,6 +100,17 @@ def test_long_histories_too_large_to_broadcast_match_replaying_the_lists(spark,
     assert_rows(result.select("page_id", "rule", "action", "list_name"), expected)
 
 
+def test_the_query_matches_its_sql(spark, tmp_path):
+    chance, places = random.Random(4), [host + path for host in ("a.b", "x.a.b", "c.b") for path in ("", "/p", "/p/q")]
+    entries = [(*map(chance.choice, ("xy", places, ACTIONS)), day) for day in range(60)]
+    captures = [(key, f"http://{chance.choice(places)}/{key}", chance.randint(-5, 65)) for key in range(300)]
+    dated(spark, ENTRIES, entries).select("list_name", "pattern", "action", "effective_at").write.parquet(
+        f"{tmp_path}/url_lists.parquet"
+    )
+    dated(spark, CAPTURES, captures).select("page_id", "url", "fetched_at").write.parquet(f"{tmp_path}/captures.parquet")
+    assert_matches_sql(queries.judged_captures(spark, str(tmp_path)), str(tmp_path), queries_sql.CAPTURE_VERDICTS)
+
+
 def test_empty_tables(spark):
     assert judge_captures(table(spark, CAPTURES, []), dated(spark, ENTRIES, LISTS)).count() == 0
     unlisted = judge_captures(dated(spark, CAPTURES, [(1, "a.b", 0)]), table(spark, ENTRIES, []))
