@@ -1,15 +1,15 @@
 """Nearest neighbours by cosine from randomly rotated one-bit codes (RaBitQ; Gao and Long, 2024).
 
 A vector's direction, less the mean direction, is rotated at random and reduced to its signs. With three numbers
-kept beside them, the signs give an unbiased estimate of any inner product and a bound on its error. Only vectors
-whose bound reaches a query's best exact scores are scored exactly.
+kept beside them, the signs give an unbiased estimate of any inner product and a bound on its error. Searches scan
+the codes alone. Only vectors whose bound reaches a query's best exact scores are looked up and scored exactly.
 """
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +17,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import or_zero, total
-from lootlens.llm.batches import Batches, map_groups
-from lootlens.llm.vectors import by_length, matrix, norms, usable_vectors
+from lootlens.llm.batches import Batches, byte_rows, map_batches, map_groups, offsets_of, run_bounds
+from lootlens.llm.vectors import by_length, directions, matrix, norms, usable_vectors
 from lootlens.operators.frames import stacked
 from lootlens.runtime import checkpointed
 
+# Which query and which code make each chosen pair, in the order of the queries, and the estimates of all pairs.
+Choice = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _MATCH_COLUMNS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-_TILE = ("length", "index_block", "query_block")
+_BLOCK = ("length", "index_block")
+_TILE = (*_BLOCK, "query_block")
 _VALUES_PER_BLOCK = 2**22
-_VALUES_AT_ONCE = 2**21
+# So many queries' tables, and their sums for so many codes, stay in the processor's cache.
+_QUERIES_AT_ONCE = 128
+_CODES_AT_ONCE = 1024
+_SIGNS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
 _FLOAT_ROUNDING = 1e-5
 _DOUBLE_ROUNDING = 1e-12
 
@@ -113,33 +120,62 @@ def load_index(spark: SparkSession, folder: str) -> OneBitIndex:
 def nearest_neighbours(index: OneBitIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of the ``k`` nearest found for each query.
 
-    ``queries`` has ``vec_id`` and ``embedding``, and may be of any size: each block of them meets each block of the
-    index in one task. A query is not its own neighbour, and ties go to the smaller id. Only usable vectors of the
-    query's length take part, so a query may get fewer rows, or none. Other columns are ignored.
+    ``queries`` has ``vec_id`` and ``embedding``, and may be of any size. A query is not its own neighbour, and ties go
+    to the smaller id. Only usable vectors of the query's length take part, so a query may get fewer rows, or none.
+    Other columns are ignored.
+
+    A first scan finds each query's best estimates in the whole index, and their exact scores set one bar for all
+    blocks. A second finds the codes whose bounds reach it.
+    """
+    asked, shortlist = checkpointed(usable_vectors(queries)), 3 * k + 1
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("estimate"), "candidate"))
+    promising = (
+        scan_codes(index, asked, lambda codes, part: codes.leading(part, shortlist))
+        .select(*_BLOCK, "id", F.inline(F.arrays_zip("candidates", "estimates")).alias("candidate", "estimate"))
+        .withColumn("place", place)
+        .where(F.col("place") <= shortlist)
+        .groupBy(*_BLOCK, "id")
+        .agg(F.collect_list("candidate").alias("candidates"))
+    )
+    first = checkpointed(best_of(_reranked(index, promising.join(asked.drop("length"), "id"), k)))
+    bars = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+    survivors = scan_codes(index, checkpointed(asked.join(bars, "id")), CodeBlock.reaching).drop("estimates")
+    return best_of(stacked(first.drop("rank"), _reranked(index, survivors, k)).distinct())
+
+
+def scan_codes(
+    index: OneBitIndex, asked: DataFrame, choose: Callable[["CodeBlock", pa.RecordBatch], Choice]
+) -> DataFrame:
+    """For each query and block of the index, the ``candidates`` that ``choose`` takes there, with their ``estimates``.
+
+    Each block of the queries meets each block of codes in one task. The indexed vectors are not read.
     """
     coding, centres = index.coding, index.centres
-    asked = checkpointed(usable_vectors(queries))
     index_blocks = coding.blocks(index.counts)
     query_blocks = coding.blocks(dict(asked.groupBy("length").count().collect()))
 
     def tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), own_blocks))
+        rows = rows.withColumn(own, _block_among(own_blocks))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
 
-    def search(batch: pa.RecordBatch, bounds: list[int]) -> Batches:
+    def scan(batch: pa.RecordBatch, bounds: list[int]) -> Batches:
         for start, end in pairwise(bounds):
             tile = batch[start:end]
-            stored, asking = tile.filter(tile["code"].is_valid()), tile.filter(tile["code"].is_null())
-            if len(stored) and len(asking):
-                yield from _search_tile(stored, asking, centres[tile["length"][0].as_py()], coding, k)
+            stored, asking = tile.filter(tile["code"].is_valid()).sort_by("id"), tile.filter(tile["code"].is_null())
+            if len(stored):
+                yield from CodeBlock(stored, centres[tile["length"][0].as_py()], coding).requests(asking, choose)
 
     tiles = stacked(
-        tiled(index.rows, "index_block", index_blocks, "query_block", query_blocks),
+        tiled(index.rows.drop("vector"), "index_block", index_blocks, "query_block", query_blocks),
         tiled(asked, "query_block", query_blocks, "index_block", index_blocks),
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    matches = map_groups(tiles, _TILE, search, _MATCH_COLUMNS)
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    carried = tiles.select(*_BLOCK, "id", "vector").schema.toDDL()
+    return map_groups(tiles, _TILE, scan, f"{carried}, candidates ARRAY<BIGINT>, estimates ARRAY<FLOAT>")
 
 
 def measure_recall(index: OneBitIndex, queries: DataFrame, k: int = 5, audit_size: int = 1024) -> float:
@@ -177,22 +213,91 @@ def measure_recall(index: OneBitIndex, queries: DataFrame, k: int = 5, audit_siz
 
 
 class CodeBlock:
-    """Some rows of an index, ready to estimate their cosines with unit queries from the codes alone."""
+    """Some rows of an index, ready to estimate their cosines with unit queries from the packed codes alone.
+
+    A query is rounded to whole numbers and turned into a table of its products with the 256 values of each byte. Its
+    product with a code is then one 16-bit look-up per byte, and the codes are never unpacked.
+    """
 
     def __init__(self, rows: pa.RecordBatch, centre: np.ndarray, coding: Coding):
         self._centre, self._rotation = centre, coding.rotation(len(centre))
-        packed = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        signs = np.unpackbits(packed, axis=1, count=self._rotation.shape[1]) * np.float32(2) - 1
-        self._scaled_signs = signs * rows["scale"].to_numpy()[:, None]
-        self._shifts = rows["shift"].to_numpy()
-        self._errors = coding.error_width * rows["error"].to_numpy()
+        self._ids, self._scales, self._shifts = (rows[name].to_numpy() for name in ("id", "scale", "shift"))
+        self._codes, self._errors = byte_rows(rows["code"], np.uint8), coding.error_width * rows["error"].to_numpy()
 
     def estimate(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The estimates and their error bounds, with a row per query and a column per code."""
-        residuals = ((units - self._centre) @ self._rotation).astype(np.float32)
-        estimates = residuals @ self._scaled_signs.T + self._shifts
-        estimates += (units @ self._centre)[:, None]
-        return estimates, np.outer(norms(residuals), self._errors) + _FLOAT_ROUNDING
+        return self._estimates(units), self._bounds(units)
+
+    def leading(self, queries: pa.RecordBatch, count: int) -> Choice:
+        """Each query's ``count`` highest estimates."""
+        estimates, count = self._estimates(directions(queries["vector"])), min(count, len(self._ids))
+        columns = np.argpartition(estimates, -count)[:, -count:]
+        return np.repeat(np.arange(len(queries)), count), columns.ravel(), estimates
+
+    def reaching(self, queries: pa.RecordBatch) -> Choice:
+        """All estimates whose bounds reach their query's ``bar``."""
+        estimates, highest = self.estimate(directions(queries["vector"]))
+        highest += estimates
+        return *(highest >= queries["bar"].to_numpy().astype(np.float32)[:, None]).nonzero(), estimates
+
+    def requests(self, asking: pa.RecordBatch, choose: Callable[["CodeBlock", pa.RecordBatch], Choice]) -> Batches:
+        """The queries for which ``choose`` takes other rows than their own, with those rows' ids and estimates."""
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            queries = asking[start : start + _QUERIES_AT_ONCE]
+            rows, columns, estimates = choose(self, queries)
+            others = queries["id"].to_numpy()[rows] != self._ids[columns]
+            rows, columns = rows[others], columns[others]
+            sizes, requests = np.bincount(rows, minlength=len(queries)), queries.select([*_BLOCK, "id", "vector"])
+            for name, values in (("candidates", self._ids[columns]), ("estimates", estimates[rows, columns])):
+                requests = requests.append_column(name, pa.ListArray.from_arrays(offsets_of(sizes), values))
+            yield requests.filter(sizes > 0)
+
+    def _estimates(self, units: np.ndarray) -> np.ndarray:
+        rotated = (units - self._centre) @ self._rotation
+        rotated = np.pad(rotated, [(0, 0), (0, -rotated.shape[1] % 8)])
+        steps = np.abs(rotated).sum(axis=1, keepdims=True) / (2**15 - rotated.shape[1]) + np.finfo(float).tiny
+        by_byte = np.rint(rotated / steps).astype(np.float32).T.reshape(-1, 8, len(units))
+        tables, estimates = (_SIGNS_OF_BYTES @ by_byte).astype(np.int16), np.empty((len(units), len(self._ids)), "f4")
+        for start in range(0, len(self._ids), _CODES_AT_ONCE):
+            codes = self._codes[start : start + _CODES_AT_ONCE]
+            sums, found = np.zeros((2, len(codes), len(units)), np.int16)
+            for table, values in zip(tables, codes.T):
+                sums += table.take(values, axis=0, out=found, mode="clip")
+            estimates[:, start : start + _CODES_AT_ONCE] = sums.T
+        estimates *= self._scales
+        estimates *= steps.astype(np.float32)
+        estimates += self._shifts
+        estimates += (units @ self._centre).astype(np.float32)[:, None]
+        return estimates
+
+    def _bounds(self, units: np.ndarray) -> np.ndarray:
+        """Beside a code's own error, they allow for some ten standard deviations of the query's rounding."""
+        rounding = self._scales * np.float32(3 * self._rotation.shape[1] / 2**15)
+        bounds = np.outer(norms(units - self._centre).astype(np.float32), self._errors + rounding)
+        bounds += _FLOAT_ROUNDING
+        return bounds
+
+
+class VectorBlock:
+    """The original vectors of some rows of an index, sorted by id."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self._ids, self._vectors = rows["id"].to_numpy(), matrix(rows["vector"])
+        self._norms = norms(self._vectors)
+        self._units = (self._vectors / self._norms[:, None]).astype(np.float32)
+
+    def rerank(self, requests: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """The exact cosines of each query's best ``k`` candidates. Single precision rules out the hopeless ones."""
+        queries, lists, found = matrix(requests["vector"]), requests["candidates"], []
+        places = np.searchsorted(self._ids, lists.flatten().to_numpy())
+        wanted = np.split(places, np.cumsum(lists.value_lengths())[:-1])
+        for query_id, query, norm, rows in zip(requests["id"].to_numpy(), queries, norms(queries), wanted):
+            rough = self._units.take(rows, axis=0) @ (query / norm).astype(np.float32)
+            rows = rows[rough >= np.sort(rough)[-k:][0] - (len(query) + 2) * np.finfo(np.float32).eps]
+            scores = (self._vectors[rows] * query).sum(axis=1) / (norm * self._norms[rows])
+            best = np.lexsort((rows, -scores))[:k]
+            found.append((np.full(len(best), query_id), self._ids[rows[best]], scores[best]))
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
 def _encode(units: np.ndarray, centre: np.ndarray, rotation: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
@@ -207,28 +312,27 @@ def _encode(units: np.ndarray, centre: np.ndarray, rotation: np.ndarray) -> dict
     }
 
 
-def _search_tile(stored: pa.RecordBatch, asking: pa.RecordBatch, centre: np.ndarray, coding: Coding, k: int) -> Batches:
-    """Each query's best ``k`` here. Its best estimates set a bar, and all whose bound reaches the bar are reranked."""
-    codes, ids, vectors = CodeBlock(stored, centre, coding), stored["id"].to_numpy(), matrix(stored["vector"])
-    vector_norms, shortlist = norms(vectors), min(3 * k + 1, len(ids))
-
-    def exact(queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        parts = np.array_split(np.arange(len(rows)), 1 + len(rows) * len(centre) // _VALUES_AT_ONCE)
-        products = np.concatenate([(queries[rows[part]] * vectors[columns[part]]).sum(axis=1) for part in parts])
-        return products / (norms(queries)[rows] * vector_norms[columns])
-
-    step = max(_VALUES_AT_ONCE // len(ids), 1)
-    for start in range(0, len(asking), step):
-        part = asking[start : start + step]
-        query_ids, queries = part["id"].to_numpy(), matrix(part["vector"])
-        estimates, errors = codes.estimate(queries / norms(queries)[:, None])
-        candidates = query_ids[:, None] != ids
-        if shortlist < len(ids):
-            rows = np.repeat(np.arange(len(part)), shortlist)
-            columns = np.argpartition(estimates, -shortlist)[:, -shortlist:].ravel()
-            scores = np.where(candidates[rows, columns], exact(queries, rows, columns), -np.inf)
-            candidates &= estimates + errors >= np.sort(scores.reshape(len(part), -1))[:, [-k]]
-        rows, columns = candidates.nonzero()
-        scores = exact(queries, rows, columns)
-        best = np.lexsort((ids[columns], -scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        yield pa.record_batch({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def _reranked(index: OneBitIndex, requests: DataFrame, k: int) -> DataFrame:
+    """Exact scores for the ``requests``. A task holds one block of vectors, and any number of requests stream by."""
+
+    def by_block(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[name].to_numpy(zero_copy_only=False) for name in (*_BLOCK, "is_request")]
+            for start, end in pairwise(run_bounds(*keys)):
+                yield tuple(key[start] for key in keys), batch[start:end]
+
+    def rerank(batches: Batches) -> Batches:
+        for (*_, is_request), parts in groupby(by_block(batches), lambda keyed: keyed[0]):
+            if not is_request:
+                block = VectorBlock(pa.concat_batches([part for _, part in parts]))
+            else:
+                yield from (block.rerank(part, k) for _, part in parts)
+
+    blocks = _block_among(index.coding.blocks(index.counts))
+    rows = stacked(index.rows.select("length", "id", "vector", blocks.alias("index_block")), requests)
+    rows = rows.withColumn("is_request", F.isnotnull("candidates")).repartition(*_BLOCK)
+    return map_batches(rows.sortWithinPartitions(*_BLOCK, "is_request", "id"), rerank, _MATCH_COLUMNS)

@@ -1,5 +1,8 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lootlens.llm import queries
 from lootlens.llm.one_bit_search import (
@@ -10,8 +13,9 @@ from lootlens.llm.one_bit_search import (
     measure_recall,
     nearest_neighbours,
     save_index,
+    scan_codes,
 )
-from lootlens.llm.vectors import directions
+from lootlens.llm.vectors import directions, usable_vectors
 from tests.compare import assert_rows
 from tests.llm.samples import EMBEDDINGS, UNUSABLE_VECTORS, cosine_matrix, table
 
@@ -66,6 +70,16 @@ def test_a_saved_index_answers_as_the_original_does(spark, tmp_path, count):
     assert_rows(nearest_neighbours(loaded, embeddings), nearest_neighbours(index, embeddings).collect())
 
 
+def test_the_scan_needs_no_indexed_vector_and_rules_out_most_codes(spark):
+    vectors = np.random.default_rng(3).standard_normal((2000, 64)).astype(np.float32)
+    embeddings = table(spark, EMBEDDINGS, enumerate(vectors.tolist()))
+    index = build_index(embeddings, Coding(block_rows=500))
+    codes_only = replace(index, rows=index.rows.withColumn("vector", F.raise_error("a vector was read")))
+    asked = usable_vectors(embeddings.where("vec_id = 0")).withColumn("bar", F.lit(0.3))
+    found = {key for row in scan_codes(codes_only, asked, CodeBlock.reaching).collect() for key in row.candidates}
+    assert set(np.flatnonzero(cosine_matrix(vectors)[0] >= 0.3)) <= found and 10 < len(found) < 250
+
+
 def test_ties_go_to_the_smaller_id(spark):
     embeddings = table(spark, EMBEDDINGS, [(key, [1.0, 0.3, 0.7 * (key % 3)]) for key in range(300)])
     result = nearest_neighbours(build_index(embeddings, Coding(block_rows=100)), embeddings.where("vec_id = 3"))
