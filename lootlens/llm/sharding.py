@@ -71,6 +71,9 @@ def write_shards(
 def shard_moves(
     rows: DataFrame, before: Shards, after: Shards, key: str = "doc_id", table_size: int = TABLE_SIZE
 ) -> DataFrame:
-    """What changing the shards would cost: ``n_rows`` for each ``old_shard`` and ``shard``, equal ones included."""
+    """What changing the shards would cost: ``n_rows`` for each ``old_shard`` and ``shard``, equal ones included.
+
+    Every row counts, repeats and null keys too.
+    """
     old = assign_shards(rows.select(key), before, key, table_size).withColumnRenamed("shard", "old_shard")
     return assign_shards(old, after, key, table_size).groupBy("old_shard", "shard").agg(F.count("*").alias("n_rows"))

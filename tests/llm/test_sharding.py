@@ -1,6 +1,8 @@
 from collections import Counter
+from itertools import cycle
 
 import pytest
+import xxhash
 
 from lootlens.llm.sharding import assign_shards, lookup_table, shard_moves, write_shards
 from tests.compare import assert_same, plan_of
@@ -12,6 +14,26 @@ def test_shards_own_equal_or_weighted_shares_of_the_slots():
     assert Counter(lookup_table({1: 1, 5: 2, 9: 7}, 101)) == {1: 10, 5: 20, 9: 71}
 
 
+def by_taking_turns(shards, size):
+    """The table as each shard in turn claims the first free slot of its written-out preferences."""
+    preferences, owners = {}, {}
+    for shard in shards:
+        start, stride = (xxhash.xxh64_intdigest(b"%s %d" % (name, shard)) for name in (b"start", b"stride"))
+        preferences[shard] = [(start + turn * (stride % (size - 1) + 1)) % size for turn in range(size)]
+        assert sorted(preferences[shard]) == list(range(size))
+    for _, shard in zip(range(size), cycle(sorted(shards))):
+        owners[next(slot for slot in preferences[shard] if slot not in owners)] = shard
+    return [owners[slot] for slot in range(size)]
+
+
+@pytest.mark.parametrize("shards, size", [([4], 2), ([9, -2, 5], 7), (range(13), 13), (range(64), 1009)])
+def test_rows_go_where_a_plain_fill_sends_them(spark, shards, size):
+    expected = by_taking_turns(shards, size)
+    assert lookup_table(shards, size) == expected
+    rows = spark.range(200).selectExpr("id", f"pmod(xxhash64(string(id)), {size}) AS slot")
+    assert all(row.shard == expected[row.slot] for row in assign_shards(rows, shards, "id", size).collect())
+
+
 def test_the_table_does_not_depend_on_the_order_of_the_shards():
     assert lookup_table([3, 1, 2], 1009) == lookup_table([1, 2, 3], 1009)
 
