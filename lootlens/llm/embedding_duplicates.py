@@ -36,7 +36,8 @@ def embedding_components(embeddings: DataFrame, descent: Descent = Descent()) ->
 
     Vectors are linked if found with a cosine of at least the threshold. ``component_id`` is the smallest id that
     links lead to, and that vector is kept. Vectors of different lengths are not compared, and those that
-    :func:`usable_vectors` leaves out link with nothing. Other columns are ignored.
+    :func:`usable_vectors` leaves out link with nothing. The recall is null if the audited vectors have no link to
+    find. Other columns are ignored.
     """
     fingerprint = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64("length", "vector").alias("high"))
     vectors = checkpointed(usable_vectors(embeddings).withColumn("fingerprint", fingerprint))
@@ -72,12 +73,12 @@ def embedding_components(embeddings: DataFrame, descent: Descent = Descent()) ->
             or_zero("n_links").alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
     )
 
 
-def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
+def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float | None]:
     """Refine the lists of ``nodes(id, vector, length)`` until they stop gaining links and pass the audit.
 
     Returns the nodes with their ``neighbours``, the number of ``links`` among those and the ``floor`` that a new
@@ -90,7 +91,7 @@ def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, Data
     )
     measures = F.col("links"), F.least("links", or_zero("due")), F.col("due")
     with_room = [total(F.when(_has_room(descent), measure)) for measure in measures]
-    connections, truth, known, recall = [], None, -1, 1.0
+    connections, truth, known, recall = [], None, -1, None
     for number in range(descent.max_passes):
         offers = forest_offers(graph, descent, number)
         offers = checkpointed(stacked(offers, neighbour_offers(graph, descent, number)) if number else offers)
@@ -101,12 +102,12 @@ def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, Data
             truth = _audited_links(graph, descent)
         audited = graph.join(F.broadcast(truth), "id", "left")
         links, open_links, found, due = audited.agg(total("links"), *with_room).first()
-        recall = found / due if due else 1.0
-        if links - known <= descent.tolerance * open_links and recall >= descent.target_recall:
+        recall = found / due if due else None
+        if links - known <= descent.tolerance * open_links and found >= descent.target_recall * due:
             break
         known = links
     else:
-        logger.warning("The neighbour graph has not settled in %d passes; recall is %.4f", descent.max_passes, recall)
+        logger.warning("The neighbour graph has not settled in %d passes; recall is %s", descent.max_passes, recall)
     return graph, stacked(*connections), recall
 
 

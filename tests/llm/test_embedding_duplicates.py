@@ -97,5 +97,10 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_rows(result, [*alone, (20, 1, 20, True), (21, 1, 20, False)])
 
 
+def test_an_audit_without_links_claims_no_recall(spark):
+    nodes = usable_vectors(table(spark, EMBEDDINGS, [(1, [1.0, 0.0]), (2, [0.0, 1.0])]))
+    assert neighbour_graph(nodes, Descent(trees=1))[2] is None
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_components(table(spark, EMBEDDINGS, [])).count() == 0
