@@ -14,7 +14,7 @@ from lootlens.models.drift import feature_drift
 from lootlens.models.registry import Registry, run_history
 from lootlens.models.tasks import CHURN, LTV
 from lootlens.period import DEFAULT_PERIOD, Period
-from lootlens.plans import audit, dashboard, log_days, model_refresh, publish, quarantine, refresh
+from lootlens.plans import audit, dashboard, erasure, log_days, model_refresh, publish, quarantine, refresh
 from lootlens.queries import battles, experiments, gacha, jobs, kpis, models, players, risk, sessions
 from lootlens.runtime import build_session
 from lootlens.sources import sync
@@ -104,6 +104,13 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return shares.where(shares.status != "ok").orderBy("table_name", "day", "load_date")
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take all rows of the listed accounts out of the store and its archive."""
+    store, archive = Store(spark, args.store), Store(spark, args.archive)
+    days = erasure.erase_players(store, archive, spark.read.text(args.accounts).toDF("user_id"), _period(args))
+    return days.where(days.erased_users > 0).orderBy("table_name", "day")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill in missing days, rebuild the marts and replace the served tables."""
     source, store = Exports(spark, args.exports), Store(spark, args.store)
@@ -235,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--archive", help=_FOLDERS["archive"])
     command("catch-up", _catch_up, "exports", "store", "archive")
     command("reconcile", _reconcile, "exports", "store", dated=False)
+    options = command("erase", _erase, "store", "archive")
+    options.add_argument("--accounts", required=True, help="a text file with one user id on each line")
     command("publish", _publish, "exports", "store", "warehouse")
     options = command("buckets", _buckets, "store", "warehouse")
     options.add_argument("--buckets", type=int, default=BUCKETS, help="about one per GB of the largest table")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lootlens.runtime import concurrently, default_setting
 from lootlens.sources.location import Location, StagingFolder
-from lootlens.sources.stored_table import StoredTable
+from lootlens.sources.stored_table import COMMITS, StoredTable
 
 DAY = "date"
 
@@ -57,7 +57,12 @@ class DayLog(StoredTable):
 
     def half_written(self) -> set[date]:
         """The days whose folders a stopped write has left behind."""
-        return set(_days_in(self.folder)).difference(self.days())
+        return {day for day, files in self._unlisted_files().items() if files}
+
+    def leftovers(self) -> list[Location]:
+        """The folders in which stopped writes may have left rows."""
+        strays = (name for name in self.folder.folder_names() if name != COMMITS and not name.startswith(f"{DAY}="))
+        return [self.folder / name for name in strays] + [_day_folder(self.folder, day) for day in self.half_written()]
 
     def file_counts(self) -> Counter[date]:
         """How many data files a reader sees for each day."""
@@ -98,7 +103,7 @@ class DayLog(StoredTable):
         stamps = source.stamps()
         # The source's files already hold one day each, so the copy needs no shuffle.
         self._overwrite(source.read(copied).withColumn(DAY, self.table.own_day))
-        self._commit_days({day: stamps.get(day) for day in copied}, keep_others=days is not None)
+        self._commit_days({day: stamps.get(day) for day in copied}, instead_of=self.days() if days is None else ())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to their days as new files, so that a few late rows do not rewrite a large day."""
@@ -117,6 +122,13 @@ class DayLog(StoredTable):
         """Replace days with rows computed from this very log, which a retry could not compute again."""
         self._rewrite(rows, action="restate")
 
+    def take_out(self, keys: DataFrame) -> None:
+        """Restate the days that have rows with one of the ``keys`` without those. A day may be left with no row."""
+        self.recover()
+        if days := self.days_of(self.read().join(keys, keys.columns, "left_semi")):
+            others = self.read(days).join(keys, keys.columns, "left_anti")
+            self._rewrite(others, action="restate", days=list(map(str, days)))
+
     def compact(self, rows_per_file: int) -> list[date]:
         """Rewrite the days that have more files than their rows need into that many, and return those days."""
         self.recover()
@@ -132,16 +144,19 @@ class DayLog(StoredTable):
         pending = self._state().get("pending")
         if not pending:
             return
-        staging = self.folder / pending["staging"]
+        staging, days = self.folder / pending["staging"], list(map(date.fromisoformat, pending.get("days", [])))
         if pending["action"] == "append":
             self._move_in(staging)
-            changed = [date.fromisoformat(day) for day in pending["days"]]
+            written = days
         else:
             staged, files = self.spark.read.schema(self.table.ddl).parquet(staging.uri), pending.get("files")
             self._overwrite(self._dealt(staged, files) if files else self._gathered(staged))
-            changed = [] if pending["action"] == "compact" else self.days_of(staged)
-        if changed:
-            self._commit_days(_newly_stamped(changed), pending=None)
+            written = [] if pending["action"] == "compact" else self.days_of(staged)
+            for day in set(days).difference(written):
+                no_rows = self._gathered(staged.limit(0)).write.option("partitionOverwriteMode", "static")
+                no_rows.parquet(_day_folder(self.folder, day).uri, "overwrite", DAY)
+        if days or written:
+            self._commit_days(_newly_stamped(written), instead_of=days, pending=None)
         else:
             self._commit(pending=None)
 
@@ -174,8 +189,7 @@ class DayLog(StoredTable):
 
     def _overwrite(self, dated_rows: DataFrame) -> list[date]:
         """Overwrite the days that occur in the rows, and return the days that this makes complete."""
-        known = set(self.days())
-        leftovers = {day: _day_folder(self.folder, day).names() for day in self.half_written()}
+        known, leftovers = set(self.days()), self._unlisted_files()
         _write_days(dated_rows, self.folder)
         return [
             day
@@ -201,12 +215,17 @@ class DayLog(StoredTable):
             raise RuntimeError(f"A write to {self.folder} is unfinished; call recover() before reading it")
         return StagingFolder(self.folder)
 
+    def _unlisted_files(self) -> dict[date, list[str]]:
+        unlisted = set(_days_in(self.folder)).difference(self.days())
+        return {day: _day_folder(self.folder, day).names() for day in unlisted}
+
     def _intact_days(self) -> list[date]:
         return sorted(set(_days_in(self.folder)).intersection(self.days()))
 
-    def _commit_days(self, stamps: Mapping[date, str | None], keep_others: bool = True, **changes: Any) -> None:
-        """List the days of ``stamps`` as stored, each with its stamp if it has one."""
-        listed = {**dict.fromkeys(self.days()), **self.stamps(), **stamps} if keep_others else stamps
+    def _commit_days(self, stamps: Mapping[date, str | None], instead_of: Iterable[date] = (), **changes: Any) -> None:
+        """List the days of ``stamps`` as stored, each with its stamp if it has one, ``instead_of`` some others."""
+        earlier = self.stamps()
+        listed = {day: earlier.get(day) for day in set(self.days()).difference(instead_of)} | dict(stamps)
         stamped = {str(day): listed[day] for day in sorted(listed) if listed[day]}
         self._commit_rows(days=sorted(map(str, listed)), stamps=stamped, **changes)
 

@@ -38,6 +38,11 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def folder_names(self) -> list[str]:
+        """The sorted names of the folders in this one, hidden ones too."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in entries if status.isDirectory())
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

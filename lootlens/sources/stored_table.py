@@ -5,6 +5,8 @@ from typing import Any
 from lootlens.sources.location import Location
 from lootlens.sources.tables import Table
 
+COMMITS = "_commits"
+
 
 class StoredTable:
     """A table's folder of Parquet files.
@@ -61,4 +63,4 @@ class StoredTable:
         self._record(state["number"]).write_json(state)
 
     def _record(self, number: int) -> Location:
-        return self.folder / f"_commits/{number:010d}.json"
+        return self.folder / f"{COMMITS}/{number:010d}.json"

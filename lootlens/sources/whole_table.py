@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from lootlens.runtime import checkpointed
 from lootlens.sources.location import Location
 from lootlens.sources.stored_table import StoredTable
 from lootlens.sources.tables import MissingTableError
@@ -52,6 +53,35 @@ class WholeTable(StoredTable):
         self._commit_rows(parts=[part], **notes(written))
         return True
 
+    def replace_if_different(self, rows: DataFrame) -> None:
+        """Replace a table whose rows are all distinct, unless it holds just these."""
+        rows, stored = checkpointed(self.table.conform(rows)), self.read()
+        if not rows.union(stored).groupBy(rows.columns).count().where("count = 1").isEmpty():
+            self.replace(rows)
+
+    def take_out(self, keys: DataFrame) -> None:
+        """Write each part that has rows with one of the ``keys`` anew without those, whether it is in use or not."""
+
+        def others(part: str) -> DataFrame:
+            rows = self._read((self.folder / part).uri)
+            return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+
+        def is_affected(part: str) -> bool:
+            rows = self._read((self.folder / part).uri)
+            return set(keys.columns) <= set(rows.columns) and not rows.join(keys, keys.columns, "left_semi").isEmpty()
+
+        for part in filter(is_affected, self._parts()):
+            rewritten = self._write_part(others(part))
+            self._commit_rows(parts=[rewritten if each == part else each for each in self._parts()])
+        retired = (part for part in self.folder.names() if part not in self._parts() and (self.folder / part).names())
+        for part in filter(is_affected, retired):
+            self._write(checkpointed(others(part)), self.folder / part)
+
+    def leftovers(self) -> list[Location]:
+        """The folders in which writes that were killed may have left rows."""
+        parts = [self.folder / part for part in self.folder.names()]
+        return [part / name for part in parts for name in part.folder_names()]
+
     def append(self, rows: DataFrame, batch_id: int | None = None, **notes: Any) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as written."""
         part = self._write_part(rows)

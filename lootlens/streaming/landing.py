@@ -11,6 +11,7 @@ from lootlens.sources.tables import Table
 from lootlens.sources.whole_table import WholeTable
 
 ZONE = "live"
+CHECKPOINTS = "checkpoints"
 
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -49,7 +50,7 @@ class Landing:
         """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(**trigger)
-        writer.option("checkpointLocation", (store.root / "checkpoints" / job).uri).start().awaitTermination()
+        writer.option("checkpointLocation", (store.root / CHECKPOINTS / job).uri).start().awaitTermination()
 
 
 def merge_once(table: WholeTable, summary: DataFrame, batch_id: int, **notes: int) -> None:

@@ -32,6 +32,9 @@ def test_from_exports_to_reports(run, awkward_dir, tmp_path):
     assert "is_current" in run("history", *store)
     assert "avg_purchase_amount" in run("drift", *store)
     assert "challenger_auc" in run("challenge", *store, "--as-of", "2030-01-01")
+    (tmp_path / "erased.txt").write_text("U000000\n")
+    erased = "--accounts", tmp_path / "erased.txt"
+    assert "session_log" in run("erase", *store, "--archive", tmp_path / "archive", *erased, *today)
     assert "files_after" in run("compact", "purchases", *store)
     assert "|301" in run("sql", *warehouse, "SELECT count(*) FROM daily_game_metrics")
     assert "TABLE_OR_VIEW_NOT_FOUND" in run("sql", *warehouse, "SELECT * FROM nothing", status=1)
