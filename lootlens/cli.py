@@ -104,6 +104,12 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return shares.where(shares.status != "ok").orderBy("table_name", "day", "load_date")
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restate the stored days that differ from the exports, and rebuild what is derived from them."""
+    days = audit.repair_store(Exports(spark, args.exports), Store(spark, args.store), _period(args))
+    return days.orderBy("table_name", "day")
+
+
 def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take all rows of the listed accounts out of the store and its archive."""
     store, archive = Store(spark, args.store), Store(spark, args.archive)
@@ -242,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--archive", help=_FOLDERS["archive"])
     command("catch-up", _catch_up, "exports", "store", "archive")
     command("reconcile", _reconcile, "exports", "store", dated=False)
+    command("repair", _repair, "exports", "store")
     options = command("erase", _erase, "store", "archive")
     options.add_argument("--accounts", required=True, help="a text file with one user id on each line")
     command("publish", _publish, "exports", "store", "warehouse")

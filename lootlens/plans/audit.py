@@ -1,4 +1,4 @@
-"""Auditing the stored logs against the delivered ones."""
+"""Auditing the stored logs against the delivered ones, and mending what the audit finds."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.operators.frames import stacked
+from lootlens.operators.gacha import unit_inventory
+from lootlens.operators.payments import purchase_ledger
 from lootlens.operators.reconciliation import reconcile
+from lootlens.period import Period
+from lootlens.plans.maintenance import rebuild_marts
 from lootlens.runtime import concurrently
 from lootlens.sources.store import Store
-from lootlens.sources.tables import LOGS, Table, TableSource
+from lootlens.sources.tables import DRAWS, INVENTORY, LEDGER, LOGS, PURCHASES, USERS, Table, TableSource
 
 
 def reconcile_store(source: TableSource, store: Store, logs: Sequence[Table] = LOGS) -> DataFrame:
@@ -24,3 +28,33 @@ def reconcile_store(source: TableSource, store: Store, logs: Sequence[Table] = L
         return shares.select(F.lit(log.name).alias("table_name"), "*")
 
     return stacked(*concurrently(store.spark, audit, logs))
+
+
+def repair_store(source: TableSource, store: Store, period: Period) -> DataFrame:
+    """Restate from ``source`` just the days that differ from it, then rebuild the inventory and the marts.
+
+    Payments are numbered anew from the first damaged day on. The source has the last word, so erased accounts must be
+    gone from it too. The next night takes the mended days to the archive, and a stopped repair is simply run again.
+    Returns each damaged log day with its rows before, those restored and removed, and those that it now holds.
+    """
+
+    def repair(table: Table) -> DataFrame:
+        log, exported = store[LEDGER if table == PURCHASES else table], source.read(table)
+        log.recover()
+        figures = {"stored_rows": "rows_before", "missing_rows": "rows_restored", "extra_rows": "rows_removed"}
+        days = reconcile_store(source, store, [table]).groupBy("table_name", "day")
+        days = days.agg(*(F.sum(figure).alias(name) for figure, name in figures.items()))
+        damaged = days.where("rows_restored + rows_removed > 0").collect()
+        due = {row.day for row in damaged if row.day}.union(log.misfiled_days() if damaged else [])
+        if due:
+            if table == PURCHASES:
+                exported, due = purchase_ledger(exported), due | {day for day in log.days() if day > min(due)}
+            log.restate_days(exported.where(table.own_day.isin(due)), due)
+        now = log.read(due).groupBy(table.own_day.alias("day")).agg(F.count("*").alias("rows_after"))
+        report = store.spark.createDataFrame(damaged, days.schema).join(now, "day", "left")
+        return report.select(*days.columns, F.zeroifnull("rows_after").alias("rows_after"))
+
+    reports = concurrently(store.spark, repair, LOGS)
+    store[INVENTORY].replace(unit_inventory(store.read(DRAWS)))
+    rebuild_marts(store, source.read(USERS), period)
+    return stacked(*reports)

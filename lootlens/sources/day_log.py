@@ -55,6 +55,11 @@ class DayLog(StoredTable):
         """What the stored days' files hold, for an audit: dates are the rows' own, and a lost folder has no rows."""
         return self._read_folders(set(self._intact_days())).drop(DAY)
 
+    def misfiled_days(self) -> list[date]:
+        """The days whose folders hold a row of another day."""
+        strays = self._read_folders(set(self._intact_days())).where(~self.table.own_day.eqNullSafe(F.col(DAY)))
+        return sorted(day for (day,) in strays.select(DAY).distinct().collect())
+
     def half_written(self) -> set[date]:
         """The days whose folders a stopped write has left behind."""
         return {day for day, files in self._unlisted_files().items() if files}
@@ -118,16 +123,15 @@ class DayLog(StoredTable):
         self.recover()
         staging.remove()
 
-    def restate_days(self, rows: DataFrame) -> None:
-        """Replace days with rows computed from this very log, which a retry could not compute again."""
-        self._rewrite(rows, action="restate")
+    def restate_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Replace the days of ``rows``, which may come from this very log, and leave any other ``days`` no row."""
+        self._rewrite(rows, action="restate", days=sorted(map(str, set(days).intersection(self.days()))))
 
     def take_out(self, keys: DataFrame) -> None:
         """Restate the days that have rows with one of the ``keys`` without those. A day may be left with no row."""
         self.recover()
         if days := self.days_of(self.read().join(keys, keys.columns, "left_semi")):
-            others = self.read(days).join(keys, keys.columns, "left_anti")
-            self._rewrite(others, action="restate", days=list(map(str, days)))
+            self.restate_days(self.read(days).join(keys, keys.columns, "left_anti"), days)
 
     def compact(self, rows_per_file: int) -> list[date]:
         """Rewrite the days that have more files than their rows need into that many, and return those days."""

@@ -1,4 +1,4 @@
-"""Deliveries that are skipped, held up and overtaken; the archive behind them; and the audit of the stored logs."""
+"""Deliveries that are skipped, held up and overtaken; the archive behind them; and auditing the stored logs."""
 
 import shutil
 from collections import Counter
@@ -192,7 +192,8 @@ def test_reconciling_equals_subtracting_multisets(spark, common, lost, added):
     sizes = [Counter(row[:2] for row in side.elements()) for side in sides]
     expected = [(*share, *(size[share] for size in sizes)) for share in sizes[0] + sizes[1]]
     statuses = {(False, False): "ok", (True, False): "lost", (False, True): "surplus", (True, True): "altered"}
-    logs = (frame(spark, t.MARKETING, "campaign_date load_date click_yn conversion_yn", s.elements()) for s in sides[:2])
+    columns = "campaign_date load_date click_yn conversion_yn"
+    logs = (frame(spark, t.MARKETING, columns, side.elements()) for side in (exported, stored))
     assert_rows(reconcile(*logs, t.MARKETING.own_day), [(*row, statuses[row[4] > 0, row[5] > 0]) for row in expected])
 
 
@@ -208,15 +209,39 @@ def test_checksums_see_moved_nulls_and_pairs_of_copies_and_spare_equal_logs_a_se
     assert "click_yn" not in plan_of(reconcile(exported, exported.repartition(2), t.MARKETING.own_day))
 
 
+def damage(log):
+    """Damage a log on purpose: lose a folder, double a file, and file a row under another day's date."""
+    folder, stray = Path(log.folder.uri), {log.table.dated_by: april(3), "load_date": april(23)}
+    shutil.rmtree(folder / f"date={april(10)}")
+    shutil.copy(next((folder / f"date={april(24)}").glob("*.parquet")), folder / f"date={april(24)}/copy.parquet")
+    write_file(folder / f"date={april(23)}/odd.parquet", log.table, [stray])
+
+
+def test_a_stopped_repair_ends_like_a_backfill_and_rewrites_only_damaged_days(spark, landed, store):
+    exports = landed(23, 24, 25)
+    refresh.refresh_store(exports, store, "backfill", night(27))
+    store[t.DRAWS].append(frame(spark, t.DRAWS, "gacha_date load_date", [(april(5), april(10))]))
+    for log in (t.DRAWS, t.EVENTS, t.LEDGER):
+        damage(store[log])
+    before = log_files(store)
+
+    with stopping_at(DayLog, "_overwrite", call=2):
+        audit.repair_store(exports, store, night(27))
+    audit.repair_store(exports, store, night(27))
+
+    assert_holds_everything(store, exports.folder.uri)
+    assert_matches_sql(store.read(t.INVENTORY), exports.folder.uri, gacha_sql.UNIT_INVENTORY)
+    after = log_files(store)
+    assert {name for name in after if after[name] != before[name]} == {t.DRAWS.name, t.EVENTS.name, t.LEDGER.name}
+    rewritten = {name for name, files in after[t.DRAWS.name].items() if files != before[t.DRAWS.name].get(name)}
+    assert rewritten == {f"date={april(number)}" for number in (5, 10, 23, 24)}
+
+
 def test_the_audit_names_exactly_the_damaged_shares_and_changes_nothing(landed, store):
     exports, logs = landed(23, 24), (t.DRAWS, t.PURCHASES)
     for log in logs:
         refresh.fill_missing_days(exports, store, log)
-    # The draws are damaged on purpose: a folder is lost, a file doubled, and a row filed under another day's date.
-    folder = Path(store[t.DRAWS].folder.uri)
-    shutil.rmtree(folder / f"date={april(10)}")
-    shutil.copy(next((folder / f"date={april(24)}").glob("*.parquet")), folder / f"date={april(24)}/copy.parquet")
-    write_file(folder / f"date={april(23)}/odd.parquet", t.DRAWS, [{"gacha_date": april(3), "load_date": april(23)}])
+    damage(store[t.DRAWS])
     before = {path: path.stat().st_mtime_ns for path in Path(store.root.uri).rglob("*")}
 
     shares = audit.reconcile_store(exports, store, logs)

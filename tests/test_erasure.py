@@ -50,7 +50,7 @@ def users_in(files):
     return {user for path in files for user in pq.ParquetFile(path).read().to_pydict().get("user_id", [])}
 
 
-def test_a_stopped_erasure_ends_as_if_the_rows_had_never_come_and_leaves_them_in_no_file(spark, store, tmp_path, caplog):
+def test_a_stopped_erasure_ends_as_if_the_rows_had_never_come_to_any_file(spark, store, tmp_path, caplog):
     archive, erased = Store(spark, str(tmp_path / "archive")), frame(spark, t.USERS, "user_id", [("GONE",), (None,)])
     remaining = exports_of(spark, tmp_path / "rest", [row for row in enumerate(ROWS) if row[1][1] != "GONE"]).folder.uri
     everything = exports_of(spark, tmp_path / "all", list(enumerate(ROWS)))

@@ -53,7 +53,8 @@ def test_the_adjusted_effect_equals_least_squares_and_sees_through_a_lopsided_as
 
     result = adjusted_effect(marketing, *logs, *RANGE)
     assert_rows(result, by_numpy(TERMS, design, [row[-1] for row in shown]))
-    assert abs(result.collect()[1].t_statistic) < 2 and average_treatment_effect(marketing, *RANGE).first().t_statistic > 9
+    assert abs(result.collect()[1].t_statistic) < 2
+    assert average_treatment_effect(marketing, *RANGE).first().t_statistic > 9
     assert adjusted_effect(marketing.repartition(7), *logs, *RANGE).collect() == result.collect()
     assert adjusted_effect(marketing.where("reward_amount = 1500"), *logs, *RANGE).collect() == []
 
@@ -69,7 +70,8 @@ def test_a_term_that_earlier_ones_explain_is_left_out(spark):
 
 def test_a_perfect_fit_has_no_t_statistic_and_a_saturated_one_no_error(spark):
     line = [(a, 0.0, 0.0, 0.3 + a / 7, 1) for a in (0.1, 0.2, 0.6)]
-    assert fitted(spark, line) == [pytest.approx(("intercept", 3, 0.3, 0, None)), pytest.approx(("a", 3, 1 / 7, 0, None))]
+    expected = [("intercept", 3, 0.3, 0, None), ("a", 3, 1 / 7, 0, None)]
+    assert fitted(spark, line) == [pytest.approx(row) for row in expected]
     assert [estimate[3:] for estimate in fitted(spark, line[:2])] == [(None, None)] * 2
     assert fitted(spark, []) == []
 
@@ -103,7 +105,7 @@ def test_daily_looks_keep_the_error_rate_that_a_fixed_test_loses(spark):
     runs, days, trials = 300, 120, 500
     rates = np.array([[0.15, 0.15]] * runs + [[0.15, 0.17]] * 50)
     hits = np.random.default_rng(11).binomial(trials, rates[:, None], (len(rates), days, 2))
-    rows = [(run, look, trials, a, trials, b) for run, log in enumerate(hits.tolist()) for look, (a, b) in enumerate(log)]
+    rows = [(run, n, trials, a, trials, b) for run, log in enumerate(hits.tolist()) for n, (a, b) in enumerate(log)]
     looks = plain_frame(spark, ", ".join(f"{name} BIGINT" for name in ("run", "look", *COUNTS)), rows)
     tested = always_valid(looks, ["run"], "look", F.lit(0.02))
     alarms = [run for (run,) in tested.where("significant").select("run").distinct().collect()]

@@ -83,7 +83,7 @@ def test_a_challenger_reigns_only_if_it_beats_the_champion_on_players_that_neith
     worse = spoiled_for_training(toy_players(spark, 600), signal=9 - F.col("signal"))
 
     first = challenge_champion(TOY, weak, store, WEEKS[0]).collect()
-    assert {(row.champion_score, row.champion_auc, row.std_error, row.promoted) for row in first} == {(*[None] * 3, True)}
+    assert all(row.promoted and {row.champion_score, row.champion_auc, row.std_error} == {None} for row in first)
     second = challenge_champion(TOY, worse, store, WEEKS[1]).collect()
     assert not any(row.promoted for row in second) and registry.model_date() == WEEKS[0]
     assert drift.feature_drift({TOY: worse}, store).first().baseline_users == 500

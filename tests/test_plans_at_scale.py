@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lootlens.operators import activity, audience, features, payments, retention, sessions, snapshots
 from lootlens.operators.calendar import last_n_days
-from lootlens.plans.refresh import delivery
+from lootlens.plans.deliveries import backlog, record_deliveries
 from lootlens.queries import battles, experiments, kpis, risk
 from lootlens.runtime import default_setting
 from lootlens.sources.exports import Exports
@@ -106,11 +106,15 @@ def test_a_filter_on_a_stored_log_skips_day_folders(spark, store):
     assert re.search(r"PartitionFilters: .*>= 2025-07-02", plan_of(last_n_days(stored, "gacha_date", END, 0)))
 
 
-def test_a_delivery_is_read_from_its_own_folder_of_a_partitioned_export(spark, tmp_path):
+def test_a_delivery_is_read_from_its_own_folder_of_a_partitioned_export(spark, store, tmp_path):
     rows = frame(spark, DRAWS, "gacha_date load_date", [(START, START), (START, END)])
     rows.write.partitionBy("load_date").parquet(str(tmp_path / "gacha_history.parquet"))
-    delivered = delivery(Exports(spark, str(tmp_path)), DRAWS, END)
-    assert re.search(r"PartitionFilters: .*>= 2025-07-02", plan_of(delivered))
+    record_deliveries(store[DRAWS], [START])
+    # The applied delivery's files are made unreadable on purpose.
+    for file in tmp_path.glob(f"gacha_history.parquet/load_date={START}/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    delivered = backlog(store[DRAWS], Exports(spark, str(tmp_path)).read(DRAWS)).rows
+    assert re.search(r"PartitionFilters: .*= 2025-07-02", plan_of(delivered))
     assert_same(delivered, rows.where(F.col("load_date") == END))
 
 

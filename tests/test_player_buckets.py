@@ -41,7 +41,8 @@ def test_the_copies_hold_the_served_rows_and_give_the_features_without_a_shuffle
 
 def test_odd_rows_and_empty_tables_are_reported_on(spark, awkward_dir, empty_dir):
     def check(data_dir):
-        assert_matches_sql(jobs.publish_player_buckets(spark, data_dir).drop("bucket"), data_dir, jobs_sql.PLAYER_TOTALS)
+        report = jobs.publish_player_buckets(spark, data_dir)
+        assert_matches_sql(report.drop("bucket"), data_dir, jobs_sql.PLAYER_TOTALS)
 
     concurrently(spark, check, [awkward_dir, empty_dir])
 
