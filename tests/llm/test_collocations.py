@@ -36,7 +36,8 @@ def by_dictionary(rows, mining):
         if end - start < len(words) and 100 * a >= mining.covered_pct * counts[lang, words[start:end]]
     }
     for lang, words in candidates.keys() - covered:
-        a, cuts = counts[lang, words], [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        a = counts[lang, words]
+        cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
         left, right = min(cuts, key=lambda cut: 10**6 * a * a // (cut[0] * cut[1]))
         yield lang, " ".join(words), a, left, right, counts[lang, ()], 10**6 * a * a // (left * right)
 
@@ -54,7 +55,8 @@ def test_many_small_runs_ranges_and_batches_give_what_a_dictionary_gives(spark,
     monkeypatch.setattr(phrase_counts, "_SAMPLES_PER_RANGE", 1024)
     small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.adaptive.enabled": "false"}
     rows = [(babble(seed, 200), ["en", "en", "en", None, "und", "", "e n"][seed % 7]) for seed in range(50)]
-    rows += [rows[0], (babble(99, 8000), "en"), (None, "fr"), ("", "fr"), (" .. ", None), *[("la la la la", "日本")] * 5]
+    rows += [rows[0], (babble(99, 8000), "en"), (None, "fr"), ("", "fr"), (" .. ", None)]
+    rows += [("la la la la", "日本")] * 5
     assert_rows(collocations(table(session_with(spark, small), TEXTS, rows), mining), list(by_dictionary(rows, mining)))
 
 

@@ -63,8 +63,9 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><h2 id=related-work>Work</h2><ul><li>a<li>b</ul><pre>c\n d</pre>", "Work\n\na\n\nb\n\nc d"),
         ("<div class=post><div class=post-header><h1>a</h1>by b</div><h2 class=header>c</h2>d", "a\n\nc\n\nd"),
         ("<div class=x3ad9f><pre>x <span class=comment># y</span></pre></div><div class=ad1>Buy now</div>", "x # y"),
-        ("<p>The <span class=search-hit>river</span> <em class=alert>flooded</em><i class=ad>!</i>.", "The river flooded."),
-        ("<article><section id=related-work>a</section><p class=share-price>b<table><tr class=header><th>c", "a\n\nb\n\nc"),
+        ("<p>The <span class=search-hit>river</span> <em class=alert>rose</em><i class=ad>!</i>.", "The river rose."),
+        ("<article><section id=related-work>a</section><p class=share-price>b", "a\n\nb"),
+        ("<article><p>a<table><tr class=header><th>b", "a\n\nb"),
         ("<article>a<div class=related-posts>b</div><p class=share>c</p><div class=xy-comments>d</div>", "a"),
         (f"<h1>a</h1><div class=lead>b</div><div class=body>{FIRST}</div>", f"a\n\nb\n\n{FIRST}"),
         (f"<div><h1>a</h1><div>b</div><div>{FIRST}</div></div>", f"a\n\nb\n\n{FIRST}"),

@@ -18,6 +18,7 @@ from tests.llm.samples import TEXTS, junk, prose, table
 
 MADE_UP_HEX = "0123456789abcdef" * 2
 MADE_UP_KEY = "mAd3Up7fOrT3sT9qZx2Lk8VbN4cR6yHw1JdE"
+MADE_UP_KEY_FILE = f"{MADE_UP_KEY}+{MADE_UP_KEY}\nAb3dE5gh=="
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,7 @@ def test_held_out_credentials_are_found_exactly_and_clean_text_is_left_alone(tag
         ('  smtpPwd: "{}"', "m4De#uP&9z"),
         ("use {} for the deploy", f"demo_{MADE_UP_KEY}"),
         ("密钥是{}请保密", f"demo_{MADE_UP_KEY}"),
-        ("-----BEGIN DSA PRIVATE KEY-----\n{}\n-----END DSA PRIVATE KEY-----", f"{MADE_UP_KEY}+{MADE_UP_KEY}\nAb3dE5gh=="),
+        ("-----BEGIN DSA PRIVATE KEY-----\n{}\n-----END DSA PRIVATE KEY-----", MADE_UP_KEY_FILE),
         ("password = getpass()", ""),
         ("the secret is patience, and the key is practice", ""),
         ("trace_id: 123e4567-e89b-12d3-a456-426614174000", ""),

@@ -5,7 +5,7 @@ from lootlens.llm import queries, queries_sql
 from lootlens.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from lootlens.operators import frames
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.samples import table
+from tests.llm.samples import CLASHING, table
 
 ENTRIES = "list_name STRING, pattern STRING, action STRING, effective_at TIMESTAMP"
 CAPTURES = "page_id BIGINT, url STRING, fetched_at TIMESTAMP"
@@ -104,10 +104,8 @@ def test_the_query_matches_its_sql(spark, tmp_path):
     chance, places = random.Random(4), [host + path for host in ("a.b", "x.a.b", "c.b") for path in ("", "/p", "/p/q")]
     entries = [(*map(chance.choice, ("xy", places, ACTIONS)), day) for day in range(60)]
     captures = [(key, f"http://{chance.choice(places)}/{key}", chance.randint(-5, 65)) for key in range(300)]
-    dated(spark, ENTRIES, entries).select("list_name", "pattern", "action", "effective_at").write.parquet(
-        f"{tmp_path}/url_lists.parquet"
-    )
-    dated(spark, CAPTURES, captures).select("page_id", "url", "fetched_at").write.parquet(f"{tmp_path}/captures.parquet")
+    dated(spark, ENTRIES, entries).drop(*CLASHING).write.parquet(f"{tmp_path}/url_lists.parquet")
+    dated(spark, CAPTURES, captures).drop(*CLASHING).write.parquet(f"{tmp_path}/captures.parquet")
     assert_matches_sql(queries.judged_captures(spark, str(tmp_path)), str(tmp_path), queries_sql.CAPTURE_VERDICTS)
 
 
