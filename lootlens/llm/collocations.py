@@ -10,20 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.numbers import whole_ratio
 from lootlens.llm.batches import Batches, map_batches, offsets_of
 from lootlens.llm.phrase_counts import frequent_phrases, language_of, with_words, words_of
 from lootlens.operators.frames import stacked
-from lootlens.operators.ordered import with_ranges
+from lootlens.operators.ordered import RunningSum, running_sums, with_ranges
 
 SCORE_SCALE = 1_000_000
 
-# A language's best phrases are found in this many lots, then in fewer, so that no task sees all its candidates.
-_LOTS = (4096, 64, 1)
-
 
 @dataclass(frozen=True)
 class Mining:
@@ -68,12 +65,13 @@ def collocations(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
 
 def top_collocations(phrases: DataFrame, limit: int) -> DataFrame:
-    """Each language's first ``limit`` of :func:`collocations` with their ``rank``: by score, count, then text."""
-    for lots in _LOTS:
-        lot = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), lots))
-        rank = F.row_number().over(lot.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        phrases = phrases.withColumn("rank", rank).where(F.col("rank") <= limit)
-    return phrases.select("lang", F.col("rank").cast("long"), *phrases.drop("lang", "rank").columns)
+    """Each language's first ``limit`` of :func:`collocations` with their ``rank``: by score, count, then text.
+
+    Ranks are counted in equal ranges of that order, so a large language is spread over many tasks.
+    """
+    order, rank = [F.desc("score"), F.desc("a"), "phrase"], {"rank": RunningSum(F.lit(1), per=["lang"])}
+    ranked = running_sums(with_ranges(phrases, ["lang", *order], "range"), ["lang", "range"], order, rank)
+    return ranked.where(F.col("rank") <= limit).select("lang", "rank", *phrases.drop("lang").columns)
 
 
 def weakest_cut(count: Column, beginnings: Column, endings: Column) -> Column:
