@@ -24,8 +24,7 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 
-# Words in class names and ids that only cast doubt on a box. Those of adverts and consent boxes count anywhere in a
-# name, and the others as its last word but for the generic ones: in "related-posts", but not in "related-work".
+# Words in class names and ids that only cast doubt on a box, and generic ones that often follow them.
 _ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising gdpr newsletter popup promo sponsored".split()
 )
@@ -37,8 +36,8 @@ _LAYOUT_WORDS = frozenset(
 )
 _GENERIC_WORDS = frozenset(
     "area articles author bar block body bottom box button buttons col column container content form icons inner item "
-    "items left link links list main media message meta outer panel posts primary right row secondary section stories "
-    "text this thread title tools top wrap wrapper".split()
+    "items left link links list main media message meta module outer panel posts primary right row secondary section "
+    "stories text this thread title tools top wrap wrapper".split()
 )
 # What is left of a container's score inside an advert or readers' comments, and inside a form or a part of the layout.
 FOREIGN_TRUST, LAYOUT_TRUST = 0.02, 0.25
@@ -169,16 +168,32 @@ def _element(tag: str, attributes: str) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes = sorted({name for name in values.get("class", "").split() if not _DESCRIBES_PAGE.search(name)})
     identity, role = values.get("id", ""), values.get("role", "")
-    # The id of a heading or an anchor is made from its text, and says nothing about its purpose.
-    names = [*classes, role, values.get("itemprop", ""), identity if tag in _BLOCK - HEADINGS else ""]
-    phrases = [[part.lower().rstrip(string.digits) for part in _BETWEEN_WORDS.split(name)] for name in names]
+    # The id of a heading or an anchor is made from its text, and so is that of most sections.
+    is_slug = tag not in _BLOCK - HEADINGS or tag == "section" and _is_topic(_words(identity))
+    phrases = list(map(_words, [*classes, role, values.get("itemprop", ""), "" if is_slug else identity]))
     own_parts = {"header", "footer"} if tag in HEADINGS or tag in _ENDED_BY else set()
     words = frozenset(word for phrase in phrases for word in phrase) - own_parts
-    heads = {next((w for w in reversed(phrase) if w and w not in _GENERIC_WORDS), "") for phrase in phrases} - own_parts
-    is_advert, is_layout = bool(words & _ADVERT_WORDS), tag == "form" or heads & _LAYOUT_WORDS
-    trust = FOREIGN_TRUST if is_advert or heads & _READER_WORDS else LAYOUT_TRUST if is_layout else 1.0
+    is_layout = tag == "form" or any(_names_layout(phrase, own_parts) for phrase in phrases)
+    is_advert = bool(words & _ADVERT_WORDS)
+    trust = FOREIGN_TRUST if is_advert or words & _READER_WORDS else LAYOUT_TRUST if is_layout else 1.0
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     is_furniture = bool(tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden or is_advert and tag not in _BLOCK)
     step = ".".join([tag, *classes]) if classes or not identity else f"{tag}#{identity}"
     step = _SERIAL_NUMBER.sub("*", "_".join(step.split()))
     return Element(tag, step, words, is_furniture, 1.0 if tag in ("main", "h1") else trust)
+
+
+def _words(name: str) -> list[str]:
+    return list(filter(None, (part.lower().rstrip(string.digits) for part in _BETWEEN_WORDS.split(name))))
+
+
+def _is_topic(phrase: list[str]) -> bool:
+    """Whether a section's id reads like the heading of a chapter, such as "binary-search" or "discussion"."""
+    is_foreign = not (_ADVERT_WORDS | _READER_WORDS).isdisjoint(phrase)
+    return phrase == ["discussion"] or not (is_foreign or (_LAYOUT_WORDS | _GENERIC_WORDS).issuperset(phrase))
+
+
+def _names_layout(phrase: list[str], exempt: set[str]) -> bool:
+    """Whether a layout word stands for itself, as in "related-posts", and not for a topic, as in "related-work"."""
+    followers = (after for word, after in zip(phrase, [*phrase[1:], None]) if word in _LAYOUT_WORDS - exempt)
+    return any(after is None or after in _GENERIC_WORDS or after in _LAYOUT_WORDS for after in followers)

@@ -1,7 +1,7 @@
 """Scoring one page's containers, and taking the text of one of them."""
 
 from collections import Counter
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Collection, Hashable, Iterable, Sequence
 from itertools import takewhile
 
 import xxhash
@@ -13,6 +13,7 @@ _CONTAINERS = frozenset(["article", "body", "div", "form", "main", "section", "t
 _POST_WORDS = frozenset(["article", "entry", "post", "story"])
 _ARTICLE_WORDS = _POST_WORDS | {"body", "content", "main", "text"}
 _LEAD_WORDS = frozenset(["abstract", "intro", "lead", "lede", "standfirst", "subtitle", "summary"])
+_TITLE_WORDS = frozenset(["heading", "headline", "title"])
 _MENU_LINK_SHARE = 0.8
 _HEADING_WEIGHT = 0.1
 # The score of a line or two. A doubted box with no sign of an article has to hold more than that.
@@ -69,7 +70,7 @@ class PageLayout:
             prose[box] += (len(text) - 1.5 * linked) * (_HEADING_WEIGHT if box.element.tag in HEADINGS else 1)
         for box in reversed(self._boxes):
             prose[box.parent] += prose[box] * _share_passed_on(box) * (box not in self._doubted)
-        headed = _ancestors(block.box for block in self._blocks if block.box.element.tag == "h1") - {self._boxes[0]}
+        headed = self._around({"h1"}) - {self._boxes[0]}
         containers = [box for box in self._boxes if box.element.tag in _CONTAINERS]
         for box in containers:
             per_series[_series(box)] += prose[box]
@@ -79,19 +80,23 @@ class PageLayout:
         }
 
     def _with_doubts(self, scores: dict[Box, float]) -> dict[Box, float]:
-        """Unless it is named as a post, a doubted container cannot beat an ``article`` element that is above doubt."""
+        """Beside an ``article`` element above doubt, a doubted container needs the name or the heading of a post."""
         trust, in_post = {None: 1.0}, {None: False}
         for box in self._boxes:
             trust[box] = min(trust[box.parent], box.element.trust if box in self._doubted else 1)
             in_post[box] = in_post[box.parent] or _is_post(box)
-        has_article = any(box.element.tag == "article" and trust[box] == 1 for box in scores)
-        headed = _ancestors(block.box for block in self._blocks if block.box.element.tag in HEADINGS)
+        articles, headed = {b for b in scores if b.element.tag == "article" and trust[b] == 1}, self._around(HEADINGS)
+        has_headline = bool(articles & self._around({"h1"}))
         for box, score in scores.items():
             if trust[box] < (LAYOUT_TRUST if in_post[box] else 1):
-                score = 0 if has_article else score - _NOTICE_SCORE * (box not in headed)
+                may_compete = not articles or box in headed and trust[box] == LAYOUT_TRUST and not has_headline
+                score = score - _NOTICE_SCORE * (box not in headed) if may_compete else 0
             scores[box] = score * trust[box]
         return scores
 
+    def _around(self, tags: Collection[str]) -> set[Box]:
+        return _ancestors(block.box for block in self._blocks if block.box.element.tag in tags)
+
     def _own_choice(self) -> Box:
         best = self._best(self._scores)
         return best if self._scores[best] > 0 else self._boxes[0]
@@ -112,32 +117,40 @@ class PageLayout:
         inside = self._within({container} | series - (self._left_out - self._doubted))
         places = [place for place, block in enumerate(self._blocks) if block.box in inside]
         blocks = [self._blocks[place] for place in places]
-        if blocks and container.parent and blocks[0].box.element.tag not in HEADINGS:
-            blocks[:0] = self._opening(container.parent, self._blocks[: places[0]])
+        if blocks and container.parent and (first := blocks[0].box.element.tag) != "h1":
+            blocks[:0] = self._opening(container.parent, self._blocks[: places[0]], first in HEADINGS)
         return "\n\n".join(block.text for block in blocks)
 
-    def _opening(self, parent: Box, before: list[Block]) -> list[Block]:
+    def _opening(self, parent: Box, before: list[Block], has_heading: bool) -> list[Block]:
         """The headline and lead that stand before a container in its ``parent``.
 
-        In the body itself, only a bare ``h1``, paragraphs and boxes that are named as a lead can belong to it.
+        A headline is an ``h1``, or any title right before the lead, that is a child of the parent or lies in a box
+        named as a title. In the body itself, only paragraphs and leads may follow it. A container that ``has_heading``
+        of its own needs a lead or a parent that is a post to get another, which could be the site's name.
         """
 
         def is_lead(block: Block) -> bool:
-            return any(box.element.words & _LEAD_WORDS for box in (block.box, block.box.parent or parent))
+            boxes = (block.box, block.box.parent or parent)
+            return block.box.element.tag not in HEADINGS and any(box.element.words & _LEAD_WORDS for box in boxes)
 
-        def is_bare(block: Block) -> bool:
-            return block.box.parent is parent and block.box.element.tag in ("h1", "p")
+        def is_headline(box: Box) -> bool:
+            names = box.parent.element.words
+            return box.parent is parent or bool(names & (_TITLE_WORDS | _POST_WORDS)) and "site" not in names
 
         around = self._within({parent})
         nearest = [block for block in reversed(before) if block.box in around]
-        if parent.parent is None:
-            nearest = list(takewhile(lambda block: is_bare(block) or is_lead(block), nearest))
-        leads = len(list(takewhile(lambda block: is_lead(block) and block.box.element.tag not in HEADINGS, nearest)))
-        for tag, reach in (("h1", len(nearest)), ("h2", leads + 1)):
-            for place, block in enumerate(nearest[:reach]):
-                if block.box.element.tag == tag and not block.linked:
-                    return nearest[place::-1]
-        return nearest[:leads][::-1]
+        taken = leads = len(list(takewhile(is_lead, nearest)))
+        if leads or not has_heading or _is_post(parent) or parent.element.tag == "main":
+            for place, block in enumerate(nearest):
+                tag, names = block.box.element.tag, block.box.element.words
+                is_title = tag in HEADINGS or names & _TITLE_WORDS and "site" not in names
+                if (tag == "h1" or is_title and place == leads) and is_headline(block.box) and not block.linked:
+                    taken = place + 1
+                    if tag == "h1":
+                        break
+                elif parent.parent is None and not (is_lead(block) or tag == "p" and block.box.parent is parent):
+                    break
+        return nearest[:taken][::-1]
 
     def _within(self, tops: set[Box]) -> set[Box]:
         """These boxes and all in them that are not left out."""

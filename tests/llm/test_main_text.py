@@ -70,6 +70,12 @@ def test_the_article_is_found_in_any_layout(layout):
         (f"<h1>a</h1><div class=lead>b</div><div class=body>{FIRST}</div>", f"a\n\nb\n\n{FIRST}"),
         (f"<div><h1>a</h1><div>b</div><div>{FIRST}</div></div>", f"a\n\nb\n\n{FIRST}"),
         (f"<div class=ad>{FIRST}</div><div class=sidebar>{COMMENTS}</div><article>a</article>", "a"),
+        (f"<div><h1>a</h1><div class=lead>b</div><div><h2>c</h2>{FIRST}</div></div>", f"a\n\nb\n\nc\n\n{FIRST}"),
+        (f"<div><div class=brand><h1>Site</h1></div><div>Slogan</div><div>{FIRST}</div></div>", FIRST),
+        (f"<div class=sidebar-left><h2>a</h2>{FIRST}</div><article>A teaser.</article>", f"a\n\n{FIRST}"),
+        ("<article><section id=discussion>a</section><section id=binary-search>b</section>", "a\n\nb"),
+        ("<article>a<section id=related>b</section><p class=social-share-v2>c<p class=cookie-law-info>d", "a"),
+        (f"<div><div class=title>a</div><div class=lead>b</div><div>{FIRST}</div></div>", f"a\n\nb\n\n{FIRST}"),
         (f"<div class=cookie-notice>{NOISE}</div>", ""),
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
         ("</div></p>plain<script>never closed", "plain"),
