@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.functions.numbers import total
+from lootlens.functions.numbers import total, whole_ratio
 from lootlens.operators.frames import broadcast_if_small, stacked
 from lootlens.runtime import checkpointed
 
@@ -17,6 +17,7 @@ SHARE = ("day", "load_date")
 
 # A hash is summed in slices of this many bits, so that no sum overflows below 2**47 rows.
 _SLICE_BITS = 16
+_COPIES_AT_ONCE = 2**12
 
 
 def reconcile(exported: DataFrame, stored: DataFrame, own_day: Column) -> DataFrame:
@@ -25,17 +26,13 @@ def reconcile(exported: DataFrame, stored: DataFrame, own_day: Column) -> DataFr
     Rows match if they are equal in every column of ``exported``, null matching null, and each matches at most one
     other. The status is 'ok', 'lost' (rows are only missing), 'surplus' (only extra) or 'altered'.
     """
-    columns = exported.columns
-    signed = stacked(
-        exported.select(*columns, own_day.alias("day"), F.lit(1).alias("sign")),
-        stored.select(*columns, own_day.alias("day"), F.lit(-1).alias("sign")),
-    )
+    columns, signed = exported.columns, _signed(exported, stored, own_day)
     exports, held = F.col("export_rows"), F.col("stored_rows")
     shares = checkpointed(share_checksums(signed, columns))
     # A share that one side lacks altogether needs no matching either.
     suspect = ~F.col("agrees") & (exports > 0) & (held > 0)
     settled = shares.withColumn("surplus", F.when(~suspect, exports - held))
-    unmatched = _unmatched(signed, columns, shares.where(suspect).select(*SHARE))
+    unmatched = _unmatched(signed, columns, shares.where(suspect).select(*SHARE)).select(*SHARE, "surplus")
     missing, extra = F.col("missing_rows") > 0, F.col("extra_rows") > 0
     return (
         stacked(settled, unmatched)
@@ -52,6 +49,21 @@ def reconcile(exported: DataFrame, stored: DataFrame, own_day: Column) -> DataFr
     )
 
 
+def outstanding_rows(exported: DataFrame, stored: DataFrame, own_day: Column) -> DataFrame:
+    """The rows to add to ``stored`` so that no share has fewer than ``exported``, with copies as often as they lack.
+
+    Shares are first counted. Those that the store lacks altogether pass without a shuffle, and only those that it
+    holds in part are matched row by row. Rows are taken to be unaltered; :func:`reconcile` finds those that are not.
+    """
+    columns, signed, sign = exported.columns, _signed(exported, stored, own_day), F.col("sign")
+    shares = signed.groupBy(*SHARE).agg(F.sum(sign).alias("lacking"), (F.min(sign) < 0).alias("begun"))
+    short = checkpointed(shares.where("lacking > 0"))
+    absent = broadcast_if_small(short.where(~F.col("begun")).select(F.struct(*SHARE).alias("share")))
+    whole = signed.where(sign > 0).join(absent, F.struct(*SHARE) == F.col("share"), "left_semi")
+    rest = _unmatched(signed, columns, short.where("begun").select(*SHARE)).where("surplus > 0")
+    return stacked(whole, _repeated(rest, F.col("surplus"))).select(*columns)
+
+
 def share_checksums(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per share of rows whose ``sign`` is 1 or -1: the rows of each sign, and whether their checksums cancel out.
 
@@ -68,8 +80,23 @@ def share_checksums(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _signed(exported: DataFrame, stored: DataFrame, own_day: Column) -> DataFrame:
+    return stacked(
+        exported.select(*exported.columns, own_day.alias("day"), F.lit(1).alias("sign")),
+        stored.select(*exported.columns, own_day.alias("day"), F.lit(-1).alias("sign")),
+    )
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row a positive number of ``times``. Many copies of one row are made in short runs, spread over the tasks."""
+    runs = rows.withColumn("run", F.explode(F.sequence(F.lit(0), whole_ratio(times - 1, _COPIES_AT_ONCE))))
+    length = F.least(times - F.col("run") * _COPIES_AT_ONCE, F.lit(_COPIES_AT_ONCE))
+    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *runs.columns)
+    return spread.withColumn("run", F.explode(F.sequence(F.lit(1), length))).drop("run")
+
+
 def _unmatched(signed: DataFrame, columns: Sequence[str], suspects: DataFrame) -> DataFrame:
-    """For each distinct row of the suspect shares, the ``surplus`` of its exported copies over its stored ones."""
+    """Each distinct row of the suspect shares, with the ``surplus`` of its exported copies over its stored ones."""
     (first, last, undated), wanted = _deliveries_spanned(suspects), suspects.select(F.struct(*SHARE).alias("share"))
     # The range lets Parquet statistics skip other deliveries, and lets the optimiser drop both scans if it is empty.
     near = signed.where(F.col("load_date").between(first, last) | F.isnull("load_date") & F.lit(undated))
@@ -77,7 +104,6 @@ def _unmatched(signed: DataFrame, columns: Sequence[str], suspects: DataFrame) -
         near.join(broadcast_if_small(wanted), F.struct(*SHARE) == F.col("share"), "left_semi")
         .groupBy("day", *columns)
         .agg(F.sum("sign").alias("surplus"))
-        .select(*SHARE, "surplus")
     )
 
 

@@ -1,9 +1,12 @@
 """The record of which deliveries a stored log has taken in. A delivery is one log's rows of one ``load_date``.
 
-Deliveries can be held up and overtaken, so the record names each of them and not just the latest.
+Deliveries can be held up and overtaken, so the record names each of them and not just the latest. They can also land
+in parts, so it keeps a *mark* of what each one consisted of, and a delivery whose mark has changed is due again.
 """
 
-from collections.abc import Collection, Iterable
+import hashlib
+import re
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from itertools import groupby
 from typing import NamedTuple
@@ -15,14 +18,17 @@ from lootlens.functions.dates import is_among
 from lootlens.sources.day_log import DayLog
 
 _RECORD = "deliveries"
+_MARKS = "delivery_marks"
+_IN_DELIVERY_FOLDER = re.compile(r"/load_date=(\d{4}-\d\d-\d\d)/")
 
 
 class Backlog(NamedTuple):
-    """The deliveries that are due, the days that their rows belong to, and those rows."""
+    """The deliveries that are due, the days that their rows belong to, those rows, and the deliveries' marks."""
 
     deliveries: list[date]
     days: list[date]
     rows: DataFrame
+    marks: Mapping[date, str]
 
 
 def has_record(log: DayLog) -> bool:
@@ -31,23 +37,44 @@ def has_record(log: DayLog) -> bool:
 
 
 def applied_deliveries(log: DayLog) -> list[date]:
-    """The deliveries that the log holds in full."""
+    """The deliveries that the log has taken in, as far as they had landed then."""
     return sorted(map(date.fromisoformat, log.note(_RECORD) or {}))
 
 
-def record_deliveries(log: DayLog, deliveries: Iterable[date], run_day: date | None = None) -> None:
-    """Record deliveries as applied by the night of ``run_day``, or by a backfill."""
-    recorded = log.note(_RECORD)
-    extended = {**dict.fromkeys(map(str, deliveries), run_day and str(run_day)), **(recorded or {})}
-    if extended != recorded:
-        log.set_notes(**{_RECORD: dict(sorted(extended.items()))})
+def record_deliveries(
+    log: DayLog, deliveries: Iterable[date], run_day: date | None = None, marks: Mapping[date, str] | None = None
+) -> None:
+    """Record deliveries as applied by the night of ``run_day``, or by a backfill. One without a mark is final."""
+    nights = dict.fromkeys(map(str, deliveries), run_day and str(run_day))
+    if nights or not has_record(log):
+        marked = {str(delivery): mark for delivery, mark in (marks or {}).items() if str(delivery) in nights}
+        notes = {_RECORD: (log.note(_RECORD) or {}) | nights, _MARKS: (log.note(_MARKS) or {}) | marked}
+        log.set_notes(**{name: dict(sorted(note.items())) for name, note in notes.items()})
+
+
+def delivery_marks(exported: DataFrame) -> dict[date, str]:
+    """For each delivery, a short text that changes when another part of it lands.
+
+    In an export with a folder per ``load_date`` it is a digest of that folder's file names, so no file is opened.
+    In any other it is the number of rows, which costs a scan of that one column.
+    """
+    folders = [_IN_DELIVERY_FOLDER.search(path) for path in exported.inputFiles()]
+    if not folders or not all(folders):
+        return {delivery: f"{rows} rows" for delivery, rows in exported.groupBy("load_date").count().dropna().collect()}
+    files = sorted((date.fromisoformat(folder[1]), folder.string[folder.end() :]) for folder in folders)
+    return {
+        delivery: hashlib.sha256("\n".join(name for _, name in entries).encode()).hexdigest()[:16]
+        for delivery, entries in groupby(files, key=lambda entry: entry[0])
+    }
 
 
 def backlog(log: DayLog, exported: DataFrame) -> Backlog:
-    """All deliveries among the ``exported`` rows that the log has not recorded, however old they are."""
-    due = exported.where(_other_than(applied_deliveries(log)))
+    """All deliveries among the ``exported`` rows that are not recorded or have changed since, however old they are."""
+    marks, recorded = delivery_marks(exported), log.note(_MARKS) or {}
+    changed = {delivery for delivery, mark in marks.items() if recorded.get(str(delivery), mark) != mark}
+    due = exported.where(_other_than([delivery for delivery in applied_deliveries(log) if delivery not in changed]))
     deliveries, days = due.agg(F.collect_set("load_date"), F.collect_set(log.table.own_day)).first()
-    return Backlog(sorted(deliveries), sorted(days), exported.where(is_among("load_date", deliveries)))
+    return Backlog(sorted(deliveries), sorted(days), exported.where(is_among("load_date", deliveries)), marks)
 
 
 def deliveries_outside(log: DayLog, exported: DataFrame, days: Collection[date]) -> list[date]:
@@ -58,7 +85,7 @@ def deliveries_outside(log: DayLog, exported: DataFrame, days: Collection[date])
 
 
 def applied_on(log: DayLog) -> Column:
-    """For a stored row, the run day of the night that added it; null if a backfill did."""
+    """For a stored row, the run day of the last night that took in its delivery; null if only a backfill did."""
     nights = {delivery: run_day for delivery, run_day in (log.note(_RECORD) or {}).items() if run_day}
     deliveries, run_days = (F.lit(list(days)).cast("array<date>") for days in (nights, nights.values()))
     return F.try_element_at(F.map_from_arrays(deliveries, run_days), F.col("load_date"))

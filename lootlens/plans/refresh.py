@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lootlens.functions.dates import is_among
 from lootlens.operators.frames import stacked
 from lootlens.operators.gacha import unit_inventory
+from lootlens.operators.reconciliation import outstanding_rows
 from lootlens.period import Period
 from lootlens.plans.deliveries import (
     Backlog,
@@ -15,6 +16,7 @@ from lootlens.plans.deliveries import (
     applied_on,
     backlog,
     deliveries_outside,
+    delivery_marks,
     has_record,
     record_deliveries,
 )
@@ -55,9 +57,10 @@ def refresh_store(
     """Bring the store up to the period's last day, and the ``archive`` up to the store.
 
     'backfill' stores every day that the store lacks. 'incremental' adds every delivery that a log has not recorded,
-    in whatever order they have landed, each row to its own day; it updates last logins and the inventory from them,
-    and returns what was due. Both then recompute the marts from the stored logs. The archive gets the whole tables
-    and every day that has changed since it was last copied; after a backfill, also all other days that it lacks.
+    and any later part of a recorded one, in whatever order they have landed, each row to its own day; it updates last
+    logins and the inventory from them, and returns what was due. Both then recompute the marts from the stored logs.
+    The archive gets the whole tables and every day that has changed since it was last copied; after a backfill, also
+    all other days that it lacks.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
@@ -103,7 +106,7 @@ def fill_missing_days(source: TableSource, store: Store, table: Table) -> None:
         add_payments(store, log.missing_from(rows))
     else:
         log.fill_missing_days(rows)
-    record_deliveries(log, deliveries_outside(log, rows, skipped))
+    record_deliveries(log, deliveries_outside(log, rows, skipped), marks=delivery_marks(rows))
 
 
 def store_contents(store: Store) -> DataFrame:
@@ -115,6 +118,7 @@ def store_contents(store: Store) -> DataFrame:
 def daily_account(store: Store, archive: Store) -> DataFrame:
     """Per log or mart and stored day: its rows, a raw log's rows in the archive, and the last night that added any.
 
+    A night that completes a delivery counts for all days of that delivery.
     ``control_total`` sums the ledger's ``payment_count``, the snapshot's ``total_playtime`` and the KPIs' ``dau``.
     """
 
@@ -178,22 +182,19 @@ def _add_deliveries(source: TableSource, store: Store, run_day: date) -> dict[Ta
             _replay_logins(store, due, run_day, source.read(USERS))
         if table == DRAWS and store.exists(DRAWS):
             _merge_draws(store, due)
-        record_deliveries(store[table], due.deliveries, run_day)
+        record_deliveries(store[table], due.deliveries, run_day, due.marks)
         return due
 
     return dict(zip(LOGS, concurrently(store.spark, load, [*LOGS, *filter(source.exists, CATALOGUES)])))
 
 
 def _append_once(log: DayLog, due: Backlog) -> None:
-    """Append deliveries, except to the days that hold their share of one from an earlier attempt or a backfill."""
+    """Append deliveries, except for the rows that an earlier part, an earlier attempt or a backfill has stored."""
     log.recover()
     if not due.deliveries:
         return
-    share = ["own_day", "load_date"]
     stored = log.read(due.days).where(is_among("load_date", due.deliveries))
-    # The broadcast holds one row per day and delivery at most.
-    held = F.broadcast(stored.withColumn("own_day", log.table.own_day).select(*share).distinct())
-    log.append(due.rows.withColumn("own_day", log.table.own_day).join(held, share, "left_anti"))
+    log.append(due.rows if stored.isEmpty() else outstanding_rows(due.rows, stored, log.table.own_day))
 
 
 def _replay_logins(store: Store, due: Backlog, run_day: date, signups: DataFrame) -> None:
@@ -204,8 +205,8 @@ def _replay_logins(store: Store, due: Backlog, run_day: date, signups: DataFrame
 
 
 def _merge_draws(store: Store, due: Backlog) -> None:
-    """A delivery that was overtaken also corrects the dates of units that a later one has claimed meanwhile."""
+    """A delivery or a part that was overtaken also corrects the dates of units that a later one has claimed meanwhile."""
     merge_inventory(store, due.rows if due.deliveries else None)
     latest = max(applied_deliveries(store[DRAWS]), default=date.min)
-    if overtaken := [delivery for delivery in due.deliveries if delivery < latest]:
+    if overtaken := [delivery for delivery in due.deliveries if delivery <= latest]:
         store[INVENTORY].append(unit_inventory(due.rows.where(is_among("load_date", overtaken))))

@@ -1,4 +1,4 @@
-"""Deliveries that are skipped, held up and overtaken; the archive behind them; and auditing the stored logs."""
+"""Deliveries that are skipped, held up, overtaken or split; the archive behind them; and auditing the stored logs."""
 
 import shutil
 from collections import Counter
@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lootlens.operators import reconciliation
 from lootlens.operators.activity import refresh_last_login
-from lootlens.operators.reconciliation import reconcile
+from lootlens.operators.reconciliation import outstanding_rows, reconcile
 from lootlens.period import DEFAULT_PERIOD
 from lootlens.plans import audit, deliveries, ledger, refresh
 from lootlens.queries import gacha_sql
@@ -41,10 +42,10 @@ ARRIVALS = [
 
 @pytest.fixture
 def landed(spark, tmp_path):
-    """Makes the exports that hold the deliveries before the 23rd, and the given later ones."""
+    """Makes the exports that hold the deliveries before the 23rd, and the given later ones, but for rows ``held_up``."""
     folders = count()
 
-    def exports(*numbers):
+    def exports(*numbers, held_up=()):
         tables = {t.USERS: [{"user_id": user, "last_login_date": april(17)} for user in ("U1", "U2")]}
         for log in t.LOGS:
             tables[log] = [
@@ -58,7 +59,7 @@ def landed(spark, tmp_path):
                     "load_date": april(delivery),
                 }
                 for serial, (delivery, own_day, user) in enumerate(ARRIVALS)
-                if delivery < 23 or delivery in numbers
+                if (delivery < 23 or delivery in numbers) and serial not in held_up
             ]
         return Exports(spark, write_exports(tmp_path / f"exports{next(folders)}", tables))
 
@@ -119,6 +120,49 @@ def test_stopped_nights_lose_and_double_nothing_and_a_further_run_changes_no_day
     assert_complete(store, archive, everything)
 
 
+def test_deliveries_that_land_in_parts_end_like_a_backfill_despite_a_stop(landed, store, archive):
+    everything = landed(23, 24, 25, 26, 27)
+    # Held up are a late row of a backfilled delivery, one of two equal rows, and the first draws of two units.
+    refresh.refresh_store(landed(held_up={1}), store, "backfill", night(22), archive)
+    refresh.refresh_store(landed(23, 24, 25, held_up={1, 5, 6}), store, "incremental", night(25), archive)
+    before = log_files(store)[t.DRAWS.name]
+    with stopping_at(refresh, "record_deliveries"):
+        refresh.refresh_store(landed(23, 24, 25, held_up={6}), store, "incremental", night(26), archive)
+    taken_in = refresh.refresh_store(everything, store, "incremental", night(27), archive)
+
+    assert all(due.deliveries == [april(22), april(24), april(26), april(27)] for due in taken_in.values())
+    assert_complete(store, archive, everything)
+    after = log_files(store)[t.DRAWS.name]
+    assert all(before[name] <= after[name] for name in before)
+    assert {name for name in before if before[name] == after[name]} == {f"date={april(n)}" for n in (10, 22, 25)}
+    assert not deliveries.backlog(store[t.DRAWS], everything.read(t.DRAWS)).deliveries
+
+
+def test_a_later_part_of_the_latest_delivery_corrects_the_inventory(landed, store, monkeypatch):
+    monkeypatch.setattr(refresh, "rebuild_marts", lambda *_: None)
+    monkeypatch.setattr(refresh, "LOGS", (t.DRAWS,))
+    refresh.refresh_store(landed(held_up={1}), store, "backfill", night(22))
+    refresh.refresh_store(landed(), store, "incremental", night(22))
+    assert_rows(store.read(t.INVENTORY).select("user_id", "acquired_date"), [("U1", april(10)), ("U2", april(20))])
+
+
+def test_a_later_part_in_a_partitioned_export_is_found_without_opening_other_deliveries(spark, store, tmp_path):
+    def land(*rows):
+        draws = frame(spark, t.DRAWS, "gacha_date load_date", [tuple(map(april, row)) for row in rows])
+        draws.write.partitionBy("load_date").parquet(str(tmp_path / "gacha_history.parquet"), "append")
+
+    exports = Exports(spark, str(tmp_path))
+    land((1, 1), (2, 2), (3, 3))
+    refresh.fill_missing_days(exports, store, t.DRAWS)
+    # The files of the other deliveries are made unreadable on purpose.
+    for file in tmp_path.glob("gacha_history.parquet/load_date=*[13]/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    assert not deliveries.backlog(store[t.DRAWS], exports.read(t.DRAWS)).deliveries
+    land((1, 2))
+    due = deliveries.backlog(store[t.DRAWS], exports.read(t.DRAWS))
+    assert (due.deliveries, due.days, due.rows.count()) == ([april(2)], [april(1), april(2)], 2)
+
+
 def test_a_backfill_leaves_a_delivery_due_if_it_skips_some_of_its_rows(landed, store):
     log, exports = store[t.EVENTS], landed(23, 24, 25)
     refresh.fill_missing_days(landed(), store, t.EVENTS)
@@ -197,6 +241,21 @@ def test_reconciling_equals_subtracting_multisets(spark, common, lost, added):
     assert_rows(reconcile(*logs, t.MARKETING.own_day), [(*row, statuses[row[4] > 0, row[5] > 0]) for row in expected])
 
 
+@settings(max_examples=6, deadline=None)
+@given(IMPRESSIONS, IMPRESSIONS)
+def test_the_outstanding_rows_are_those_that_have_not_been_stored(spark, first_part, second_part):
+    columns = "campaign_date load_date click_yn conversion_yn"
+    exported, stored = (frame(spark, t.MARKETING, columns, rows) for rows in (second_part + first_part, first_part))
+    assert_rows(outstanding_rows(exported, stored, t.MARKETING.own_day).select(*columns.split()), second_part)
+
+
+@pytest.mark.parametrize("lacking", [8, 9])
+def test_many_outstanding_copies_are_made_in_runs(spark, monkeypatch, lacking):
+    monkeypatch.setattr(reconciliation, "_COPIES_AT_ONCE", 4)
+    copies = (frame(spark, t.DRAWS, "gacha_date load_date", [(april(1), april(1))] * n) for n in (lacking + 2, 2))
+    assert outstanding_rows(*copies, t.DRAWS.own_day).count() == lacking
+
+
 def test_checksums_see_moved_nulls_and_pairs_of_copies_and_spare_equal_logs_a_second_scan(spark):
     def impressions(*rows):
         return frame(spark, t.MARKETING, "campaign_date load_date user_id click_yn conversion_yn", rows)
