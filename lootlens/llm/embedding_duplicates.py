@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lootlens.functions.numbers import or_zero, total
 from lootlens.llm.batches import Batches, map_groups
 from lootlens.llm.components import connected_components
+from lootlens.llm.districts import into_districts
 from lootlens.llm.local_joins import Descent, forest_offers, neighbour_offers
 from lootlens.llm.tiles import TILE, into_tiles, into_visitor_tiles
 from lootlens.llm.vectors import by_length, directions, usable_vectors
@@ -247,13 +248,13 @@ def _within_reach(placed: DataFrame, crowds: DataFrame, descent: Descent) -> Dat
     """Each node, with its ``home`` component, once for the ``group`` of every other crowd that it could link with.
 
     By the triangle inequality, its angle to the centre is then at most the crowd's radius plus the threshold's angle.
+    The same bound rules out whole districts of centres first, and a node is shuffled only to those that remain.
     Of two crowds, only the one with the larger ``group`` visits the other, so that each pair meets once.
     """
     radius = F.acos(F.greatest(F.min("cosine") - _ROUNDING, F.lit(-1.0)))
     reach = F.cos(F.least(radius + math.acos(descent.threshold), F.lit(math.pi))) - _ROUNDING
     reaches = broadcast_if_small(crowds.groupBy("group").agg(reach.alias("reach")))
-    # A centre meets all vectors of its length, so here the lengths are the groups that are tiled.
-    columns = F.col("length").alias("group"), F.col("group").alias("home"), "id", "vector", "copies", "reach"
+    columns = "length", F.col("group").alias("home"), "id", "vector", "copies", "reach"
     centres = crowds.where("is_centre").join(reaches, "group").select(*columns)
     nodes = placed.join(reaches, "group", "left").select(*columns)
 
@@ -269,6 +270,7 @@ def _within_reach(placed: DataFrame, crowds: DataFrame, descent: Descent) -> Dat
 
     vector_type = placed.schema["vector"].dataType.simpleString()
     schema = f"home BIGINT, id BIGINT, vector {vector_type}, copies BIGINT, group BIGINT"
+    centres, nodes = into_districts(centres, nodes, descent.landmarks, descent.block_size)
     return checkpointed(map_groups(into_visitor_tiles(centres, nodes, descent.block_size), TILE, sift, schema))
 
 

@@ -24,6 +24,7 @@ class Descent:
     ``threshold``. Each pass plants ``trees`` more random projection trees and joins neighbours of neighbours. It
     ends once a pass adds at most ``tolerance`` of the links in lists that are not full, and ``audit_size`` sampled
     vectors with such lists, compared with all others, show ``target_recall``; or, with a warning, after ``max_passes``.
+    At most ``landmarks`` sampled centres of crowds are held by every task, to tell which crowds a vector is far from.
     """
 
     threshold: float = 0.9
@@ -37,6 +38,7 @@ class Descent:
     max_passes: int = 16
     block_size: int = 2048
     seed: int = 42
+    landmarks: int = 2048
 
 
 def forest_offers(graph: DataFrame, descent: Descent, number: int) -> DataFrame:
