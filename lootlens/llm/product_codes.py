@@ -6,22 +6,25 @@ stays where it is, only the entries that have moved can take the part over (Kauk
 
 import hashlib
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlens.llm.batches import Batches, byte_rows, map_batches, packed_rows
+from lootlens.operators.frames import stacked
 from lootlens.runtime import checkpointed
+from lootlens.sources.location import Location
 
 # In place of a distance that is not known yet, or does not fit 63 bits.
 UNKNOWN = -1
 
+_CODEBOOKS = "codebooks.json"
 _LARGEST_STEP = 2.0**62
 _VALUES_AT_ONCE = 2**22
 
@@ -85,8 +88,7 @@ def compress_vectors(embeddings: DataFrame, *carried: str, quantiser: Quantiser
     shortest common length that the parts divide, and their components stop at 2**62 steps. An error beyond a BIGINT
     is null. Repeated rows stay repeated and count as often; other columns are ignored.
     """
-    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    vectors = embeddings.where(finite).select(F.struct("vec_id", *carried).alias("row"), "embedding")
+    vectors = _finite(embeddings, carried)
     (longest,) = vectors.agg(F.max(F.size("embedding"))).first()
     seeds = vectors.orderBy(F.asc_nulls_last("row.vec_id"), "embedding").limit(quantiser.entries).toArrow()
     width = -(-(longest or 0) // quantiser.parts)
@@ -94,7 +96,7 @@ def compress_vectors(embeddings: DataFrame, *carried: str, quantiser: Quantiser
     moved = np.ones(codebooks.shape[:2], bool)
 
     # Each round's state is cached and keeps its short lineage, so a lost executor's share is simply computed again.
-    state = vectors.withColumns({"code": F.lit(b""), "distances": F.lit(b""), "error": F.lit(None).cast("long")})
+    state = _unassigned(vectors)
     for _ in range(quantiser.rounds):
         earlier, state = state, _assigned(state, codebooks, moved, quantiser).persist()
         means = _means(state, codebooks, quantiser)
@@ -107,6 +109,35 @@ def compress_vectors(embeddings: DataFrame, *carried: str, quantiser: Quantiser
     return Compressed(codes, codebooks, quantiser)
 
 
+def encode_vectors(embeddings: DataFrame, fitted: Compressed, *carried: str) -> Compressed:
+    """Encode further ``embeddings`` with codebooks that are ``fitted`` already, without a shuffle.
+
+    Rows are treated as by :func:`compress_vectors`. A vector that is longer than the codebooks' parts together, or for
+    which they have no entry, gets a null code and error.
+    """
+    vectors, (parts, entries, width) = _finite(embeddings, carried), fitted.codebooks.shape
+    fits = (F.size("embedding") <= parts * width) & F.lit(entries > 0)
+    every_entry = np.ones((parts, entries), bool)
+    encoded = _assigned(_unassigned(vectors.where(fits)), fitted.codebooks, every_entry, fitted.quantiser)
+    codes = stacked(encoded, vectors.where(~fits)).select("row.*", "code", "error")
+    return Compressed(codes, fitted.codebooks, fitted.quantiser)
+
+
+def save_compressed(compressed: Compressed, folder: str) -> None:
+    """Write the codes, and last their codebooks, to a folder that holds none yet."""
+    compressed.codes.write.parquet(f"{folder}/codes")
+    codebooks = {"shape": compressed.codebooks.shape, "components": compressed.codebooks.ravel().tolist()}
+    record = Location(compressed.codes.sparkSession, folder) / _CODEBOOKS
+    record.write_json({"quantiser": asdict(compressed.quantiser), **codebooks})
+
+
+def load_compressed(spark: SparkSession, folder: str) -> Compressed:
+    """What :func:`save_compressed` has written."""
+    record = (Location(spark, folder) / _CODEBOOKS).read_json()
+    codebooks = np.array(record["components"], np.int64).reshape(record["shape"])
+    return Compressed(spark.read.parquet(f"{folder}/codes"), codebooks, Quantiser(**record["quantiser"]))
+
+
 def reassign(
     parts: np.ndarray, codebook: np.ndarray, moved: np.ndarray, codes: np.ndarray, distances: np.ndarray
 ) -> int:
@@ -124,6 +155,15 @@ def reassign(
     return computed
 
 
+def _finite(embeddings: DataFrame, carried: Sequence[str]) -> DataFrame:
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    return embeddings.where(finite).select(F.struct("vec_id", *carried).alias("row"), "embedding")
+
+
+def _unassigned(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumns({"code": F.lit(b""), "distances": F.lit(b""), "error": F.lit(None).cast("long")})
+
+
 def _assigned(state: DataFrame, codebooks: np.ndarray, moved: np.ndarray, quantiser: Quantiser) -> DataFrame:
     def assign(batches: Batches) -> Batches:
         for batch, parts in _with_parts(batches, codebooks, quantiser):

@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from lootlens.llm import queries, queries_sql
-from lootlens.llm.product_codes import UNKNOWN, Quantiser, compress_vectors, reassign
+from lootlens.llm.product_codes import (
+    UNKNOWN,
+    Quantiser,
+    compress_vectors,
+    encode_vectors,
+    load_compressed,
+    reassign,
+    save_compressed,
+)
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.samples import EMBEDDINGS, table
 
@@ -79,3 +87,26 @@ def test_an_empty_table_has_no_codes(spark):
 
 def test_the_query_matches_its_sql(spark, usual_dir):
     assert_matches_sql(queries.embedding_codes(spark, usual_dir), usual_dir, queries_sql.PRODUCT_CODES)
+
+
+def test_saved_codebooks_encode_further_vectors_by_their_nearest_entries(spark, tmp_path):
+    vectors = np.random.default_rng(3).standard_normal((90, 16)).astype(np.float32)
+    fitted = compress_vectors(table(spark, EMBEDDINGS, enumerate(vectors[:60].tolist())), quantiser=Quantiser(rounds=2))
+    save_compressed(fitted, str(tmp_path / "saved"))
+    loaded = load_compressed(spark, str(tmp_path / "saved"))
+    assert (loaded.digest(), loaded.quantiser) == (fitted.digest(), fitted.quantiser)
+
+    steps = np.floor(4096 * vectors.astype(np.float64)).astype(np.int64).reshape(90, 8, 1, 2)
+    distances = ((steps - fitted.codebooks) ** 2).sum(axis=3)
+    codes, errors = distances.argmin(axis=2).tolist(), distances.min(axis=2).sum(axis=1).tolist()
+    expected = list(zip(range(90), map(bytes, codes), errors))
+    rows = [*enumerate(vectors.tolist()), (0, vectors[0].tolist()), (90, [1.0] * 17), (91, None)]
+    assert_rows(loaded.codes, expected[:60])
+    encoded = encode_vectors(table(spark, EMBEDDINGS, rows), loaded)
+    assert_rows(encoded.codes, [*expected, expected[0], (90, None, None)])
+
+
+def test_codebooks_of_an_empty_table_give_null_codes(spark):
+    fitted = compress_vectors(table(spark, EMBEDDINGS, []))
+    encoded = encode_vectors(table(spark, EMBEDDINGS, [(1, []), (2, [1.0])]), fitted)
+    assert_rows(encoded.codes, [(1, None, None), (2, None, None)])
