@@ -68,7 +68,11 @@ class Field:
 
 
 def fit_field(chain: Chain, tags: np.ndarray, features: int, joints: int, seed: int) -> Field:
-    """Maximise the ridge-penalised conditional likelihood of ``tags`` by AdaGrad, given the numbers of kinds."""
+    """Maximise the ridge-penalised conditional likelihood of ``tags`` by AdaGrad, given the numbers of kinds.
+
+    A span can only go on across the kinds of joint that some labelled span crosses. Otherwise a slight gain per token,
+    which short texts never show, would add up over a long run of one word until all of it is a span.
+    """
     starts, ends = np.flatnonzero(np.diff(chain.padding)).reshape(-1, 2).T + 1
     by_length = np.argsort(ends - starts, kind="stable")
     steps, numbers = [], np.array(chain.features)
@@ -86,6 +90,7 @@ def fit_field(chain: Chain, tags: np.ndarray, features: int, joints: int, seed:
                 part += _STEP_SIZE * slope / np.sqrt(energy)
     emissions, transitions = (np.rint(part / _UNIT).astype(np.int32) for part in weights)
     transitions[OUTSIDE, INSIDE] = _NEVER
+    transitions[:, INSIDE, np.setdiff1d(np.arange(joints), chain.joints[tags == INSIDE])] = _NEVER
     return Field(emissions, transitions)
 
 

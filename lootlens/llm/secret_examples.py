@@ -31,17 +31,45 @@ SETTINGS = (
     "<{name}>{value}</{name}>",
     "{name} => '{value}'",
     "the {name} is {value}",
+    "{word}['{name}'] = '{value}'",
+    '<{word} name="{name}" value="{value}"/>',
+    "https://{word}.example/{word}?{name}={value}&{word}=1",
+    "/{word}?page=2&{name}={value}&n={word}",
+    "Host={word};{name}={value};Mode={word}",
 )
 CARRIERS = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
     "postgres://{word}:{value}@{word}.example/{word}",
     "https://{word}:{value}@{word}.example",
+    "curl -u {word}:{value} {word}.example",
+    "login {word} password {value}",
 )
 KEY_FILE = "-----BEGIN {kind}PRIVATE KEY-----\n{value}\n-----END {kind}PRIVATE KEY-----"
 # What stands where a credential would, without being one.
 PLACEHOLDERS = ("None", "null", "true", "required", "********", "${{{upper}}}", "<your-{word}>", "get_{word}()")
 PLACEHOLDERS += ("os.environ['{upper}']", "self.{word}", "{word}", "not {word}", "")
+# Lines of harmless source code, whose names mix cases and digits much as passwords do.
+STATEMENTS = (
+    "{a} = {b}",
+    "{a} = {b}.{c}({d}, {n})",
+    "{a}.{b}({cue}.{c}({d}))",
+    "{cue} = {a}.{b}({c})",
+    "{cue} = {a}[{b}]",
+    "{a}({b}, {cue}={cue})",
+    "if {a}[{b}:{b}+{n}] != {c}:",
+    "def {a}(self, {cue}, {b}: {c} = {n}):",
+    "class {a}({b}):\n    pass\n{c}",
+    "return {a} * {n} % {b} & ~{c}.{d}",
+    "from {a} import {b}, {c}",
+    "'{a}': '{b}',",
+    '[("{a}", {n}), ("{b}", 0x{n}F)]',
+    "b'{a}\\x{n}\\x{n}\\n'",
+    "# {a} -> '{b}' and {c}",
+    "# {rule}",
+    "{a} = r'^[A-Za-z0-9_]+\\d{n}(?:\\s*)$'",
+    '"%s/%0{n}d" % ({a}, {b})',
+)
 
 
 class Example(NamedTuple):
@@ -52,10 +80,11 @@ class Example(NamedTuple):
 
 
 def with_insertion(passage: Example, chance: random.Random) -> Example:
-    """The passage with a random credential or a look-alike at one of its blanks, or at its start."""
+    """The passage with a random credential, a look-alike or some code at one of its blanks, or at its start."""
     text, spans = passage
     blanks = [place + 1 for place, character in enumerate(text) if character == " " and not spans]
-    place, (before, secret, after) = chance.choice([0, *blanks]), chance.choice([_credential, _look_alike])(chance)
+    place = chance.choice([0, *blanks])
+    before, secret, after = chance.choices([_credential, _look_alike, _code], [5, 4, 2])[0](chance)
     ideographs = "".join(map(chr, chance.choices(range(0x4E00, 0x9FFF), k=chance.randint(1, 12))))
     head = text[:place] + chance.choices(["", "\n", ideographs], [8, 8, 1])[0] + before
     middle = head + secret + after + chance.choices([" ", "\n", ". ", ", ", ideographs], [8, 6, 3, 1, 1])[0]
@@ -73,7 +102,7 @@ def _credential(chance: random.Random) -> tuple[str, str, str]:
         form, secret = "{value}", _issued_key(chance)
     else:
         form = chance.choice(SETTINGS if kind == "named" else CARRIERS)
-        secret = chance.choice([_issued_key, _random_key, _password])(chance)
+        secret = chance.choices([_issued_key, _random_key, _password, _uuid], [4, 4, 4, kind == "named"])[0](chance)
     before, after = _filled(form, chance, SECRET_NAMES, "\0").split("\0")
     return before, secret, after
 
@@ -84,7 +113,8 @@ def _look_alike(chance: random.Random) -> tuple[str, str, str]:
         return _filled(chance.choice(SETTINGS), chance, SECRET_NAMES, value), "", ""
     words, numbers = chance.sample(WORDS, chance.randint(2, 5)), [_drawn(chance, string.digits, 1, 4) for _ in range(4)]
     harmless = [
-        "-".join(_drawn(chance, HEX, size, size) for size in (8, 4, 4, 4, 12)),
+        *[_uuid(chance)] * 2,
+        *[f"{_drawn(chance, string.ascii_lowercase, 2, 9)} {_drawn(chance, string.digits, 2, 6)}"] * 2,
         _drawn(chance, HEX, 6, 64),
         chance.choice(".-: ").join(numbers),
         words[0] + "".join(word.title() for word in words[1:]) + chance.choice(["", numbers[0]]),
@@ -98,6 +128,30 @@ def _look_alike(chance: random.Random) -> tuple[str, str, str]:
     return _filled(form, chance, PLAIN_NAMES, chance.choice(harmless)), "", ""
 
 
+def _code(chance: random.Random) -> tuple[str, str, str]:
+    def line(form: str) -> str:
+        names, rule = {name: _identifier(chance) for name in "abcd"}, chance.choice("=-#*") * chance.randint(3, 16)
+        return form.format(**names, cue=chance.choice([*SECRET_NAMES, "key"]), n=chance.randint(0, 99), rule=rule)
+
+    return "\n".join(map(line, chance.sample(STATEMENTS, chance.randint(1, 2)))), "", ""
+
+
+def _identifier(chance: random.Random) -> str:
+    """A name made of words, abbreviations and numbers, such as ``readUtf8``, ``__RAW_TLSv1__`` or ``de_AT.CP-15``."""
+
+    def part() -> str:
+        word = chance.choice([chance.choice(WORDS), _drawn(chance, string.ascii_lowercase, 2, 5)])
+        number = chance.choice(["{}", "v{}", "{}D"]).format(_drawn(chance, string.digits, 1, 4))
+        return chance.choice([str.lower, str.title, str.upper])(word) + number * (chance.random() < 0.3)
+
+    name = part() + "".join(chance.choice(["", "", "_", "_", ".", "-"]) + part() for _ in range(chance.randint(0, 3)))
+    return chance.choices(["{}", "_{}", "__{}__"], [8, 1, 1])[0].format(name)
+
+
+def _uuid(chance: random.Random) -> str:
+    return "-".join(_drawn(chance, HEX, size, size) for size in (8, 4, 4, 4, 12))
+
+
 def _issued_key(chance: random.Random) -> str:
     """A web token of three parts, or a key with its issuer's prefix."""
     if chance.random() < 0.25:

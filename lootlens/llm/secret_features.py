@@ -4,6 +4,7 @@ A secret such as ``ab-C3d_E4`` has several tokens, so each is also described by
 it lies in: by the shape of that as a whole, and by what comes before it.
 """
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -25,6 +26,7 @@ JOINTS = 4 + len(TOUCHING_MARKS)
 # The marks that are a stretch by themselves.
 DELIMITERS = b"\"'`,;()[]{}<>@:=\n"
 
+_NEXT_PARAMETER = re.compile(rb"&[\w.-]{1,32}=")
 _WORD_OFFSETS = (-4, -3, -2, -1, 0, 1, 2)
 _SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 _REACH = 4
@@ -69,8 +71,9 @@ class Tokens:
         """The tokens' features, and how many kinds there are. Only words in the ``lexicon`` are told apart."""
         lowered, shapes, words = pc.ascii_lower(self._vocabulary), np.prod(_SHAPES), len(lexicon) + 1
         word = pc.index_in(lowered, pa.array(lexicon, pa.string())).fill_null(len(lexicon)).to_numpy()[self._codes]
-        measures, joints = _measures(self._vocabulary), self._joints()
-        shape, (opener, stretch) = _shapes(*measures)[self._codes], self._stretches(measures, joints)
+        measures, initials = _measures(self._vocabulary), self._initials()
+        joints = self._joints(initials)
+        shape, (opener, stretch) = _shapes(*measures)[self._codes], self._stretches(measures, initials, joints)
         is_cue, places = np.asarray(pc.match_substring_regex(lowered, CUE))[self._codes], np.arange(len(word))
         since_cue = np.roll(np.minimum(places - np.maximum.accumulate(np.where(is_cue, places, -_REACH)), _REACH), 1)
         firsts = np.searchsorted(self.starts, self.text_starts)
@@ -84,7 +87,7 @@ class Tokens:
             (since_cue[opener] * _SHAPES[0] + stretch // np.prod(_SHAPES[1:]), (_REACH + 1) * _SHAPES[0]),
             (lead_in[opener], (_REACH + 1) * words),
             (file_kind * shapes + stretch, _FILE_KINDS * shapes),
-            (file_kind, _FILE_KINDS),
+            (2 * file_kind + (places == opener), 2 * _FILE_KINDS),
             (joints * JOINTS + np.roll(joints, -1), JOINTS**2),
         ]
         bases = offsets_of([size for _, size in templates])
@@ -92,17 +95,25 @@ class Tokens:
         padding[firsts[:, None] - 1 - np.arange(_REACH)] = True
         return Chain([base + values for base, (values, _) in zip(bases, templates)], joints, padding), bases[-1]
 
-    def _joints(self) -> np.ndarray:
+    def _initials(self) -> np.ndarray:
+        """Each token's first byte. An ampersand before ``name=`` ends a value, so it counts as a semicolon."""
+        initials, separators = self.data[self.starts], [found.start() for found in _NEXT_PARAMETER.finditer(self.data)]
+        initials[np.searchsorted(self.starts, separators)] = ord(";")
+        return initials
+
+    def _joints(self, initials: np.ndarray) -> np.ndarray:
         joint_of = np.where(_KIND_OF_BYTE == _MARK, 3, 2)
         for number, marks in enumerate(TOUCHING_MARKS, 4):
             joint_of[byte_set(marks)] = number
         joint_of[_WIDE_LEAD:] = 0
-        initials, touches = self.data[self.starts], self.starts == np.roll(self.ends, 1)
+        touches = self.starts == np.roll(self.ends, 1)
         return np.where(initials == ord("\n"), 1, joint_of[initials] * touches)
 
-    def _stretches(self, measures: Sequence[np.ndarray], joints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _stretches(
+        self, measures: Sequence[np.ndarray], initials: np.ndarray, joints: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the first token and the shape of its stretch."""
-        alone = (byte_set(DELIMITERS) | (np.arange(256) >= _WIDE_LEAD))[self.data[self.starts]]
+        alone = (byte_set(DELIMITERS) | (np.arange(256) >= _WIDE_LEAD))[initials]
         openers = np.flatnonzero((joints == 0) | alone | np.roll(alone, 1))
         sizes, ways = np.diff(openers, append=len(joints)), (np.bitwise_or, np.add, np.add)
         wholes = (way.reduceat(measure[self._codes], openers) for way, measure in zip(ways, measures))

@@ -1,6 +1,8 @@
 """All passwords, keys and tokens in these tests are made up."""
 
 import hashlib
+import importlib
+import inspect
 import random
 import re
 from itertools import product
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from lootlens.llm import queries
-from lootlens.llm.crf import Chain, Field, likelihood_gradient
+from lootlens.llm.crf import BEGIN, INSIDE, Chain, Field, fit_field, likelihood_gradient
 from lootlens.llm.secret_examples import Example, with_insertion
 from lootlens.llm.secret_scan import find_secrets, fit_tagger, redact_secrets, secret_spans
 from tests.compare import assert_rows, plan_of
@@ -77,6 +79,23 @@ def test_the_gradient_is_that_of_the_likelihood_over_all_taggings():
     assert slope == pytest.approx((log_likelihood(1e-5) - log_likelihood(-1e-5)) / 2e-5)
 
 
+def test_a_span_never_runs_on_across_a_kind_of_joint_that_no_labelled_span_crosses():
+    def chain(features, joints):
+        padding = np.pad(np.zeros(len(joints), bool), 1, constant_values=True)
+        return Chain([np.pad(features, 1)], np.pad(joints, 1), padding)
+
+    # Feature 2 only ever occurs inside a span, but always at joint 1.
+    field = fit_field(chain([0, 1, 2, 2] * 9, [0, 0, 1, 1] * 9), np.pad([0, BEGIN, INSIDE, INSIDE] * 9, 1), 3, 2, 0)
+    assert (field.best_tags(chain([1] + [2] * 500, [0] + [1] * 500)) == INSIDE).sum() == 500
+    assert INSIDE not in field.best_tags(chain([1] + [2] * 500, [0] * 501))
+
+
+def test_real_source_code_is_left_alone(tagger):
+    modules = "argparse base64 hashlib hmac http.cookiejar json.decoder pickle ssl tarfile urllib.parse uuid".split()
+    sources = [inspect.getsource(importlib.import_module(name)) for name in modules]
+    assert sum(map(len, tagged(sources, tagger))) < sum(source.count("\n") for source in sources) / 1000
+
+
 def test_held_out_credentials_are_found_exactly_and_clean_text_is_left_alone(tagger):
     chance = random.Random(7)
     examples = [with_insertion(Example(prose(-key, chance.choice([5, 300])), []), chance) for key in range(2000, 3500)]
@@ -93,6 +112,8 @@ def test_held_out_credentials_are_found_exactly_and_clean_text_is_left_alone(tag
         ("DATABASE_URL=mysql://shop:{}@db.example:3306/shop", "Made9Up4Test"),
         ("the wifi password is {} if you need it", "Sunflower42!"),
         ('  smtpPwd: "{}"', "m4De#uP&9z"),
+        ("GET /v1/items?limit=9&auth={}&sort=asc HTTP/1.1", MADE_UP_KEY),
+        ("DEPLOY_KEY={}", "123e4567-e89b-12d3-a456-426614174000"),
         ("use {} for the deploy", f"demo_{MADE_UP_KEY}"),
         ("密钥是{}请保密", f"demo_{MADE_UP_KEY}"),
         ("-----BEGIN DSA PRIVATE KEY-----\n{}\n-----END DSA PRIVATE KEY-----", MADE_UP_KEY_FILE),
