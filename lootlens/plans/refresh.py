@@ -205,7 +205,7 @@ def _replay_logins(store: Store, due: Backlog, run_day: date, signups: DataFrame
 
 
 def _merge_draws(store: Store, due: Backlog) -> None:
-    """A delivery or a part that was overtaken also corrects the dates of units that a later one has claimed meanwhile."""
+    """An overtaken delivery or part also corrects the dates of units that a later one has claimed meanwhile."""
     merge_inventory(store, due.rows if due.deliveries else None)
     latest = max(applied_deliveries(store[DRAWS]), default=date.min)
     if overtaken := [delivery for delivery in due.deliveries if delivery <= latest]:

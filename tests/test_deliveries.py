@@ -42,7 +42,7 @@ ARRIVALS = [
 
 @pytest.fixture
 def landed(spark, tmp_path):
-    """Makes the exports that hold the deliveries before the 23rd, and the given later ones, but for rows ``held_up``."""
+    """Makes the exports of the deliveries before the 23rd, and the given later ones, but for rows ``held_up``."""
     folders = count()
 
     def exports(*numbers, held_up=()):
