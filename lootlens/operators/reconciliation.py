@@ -65,14 +65,8 @@ def outstanding_rows(exported: DataFrame, stored: DataFrame, own_day: Column) ->
 
 
 def share_checksums(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per share of rows whose ``sign`` is 1 or -1: the rows of each sign, and whether their checksums cancel out.
-
-    Hashes are added and not XORed, so that doubled rows do not cancel each other. Spark's hash skips a null, so
-    the nulls' places are hashed too.
-    """
-    sign = F.col("sign")
-    hashed = signed.withColumn("hash", F.xxhash64(*columns, *map(F.isnull, columns)))
-    slices = (F.shiftright("hash", shift).bitwiseAND(2**_SLICE_BITS - 1) for shift in range(0, 64, _SLICE_BITS))
+    """Per share of rows whose ``sign`` is 1 or -1: the rows of each sign, and whether their checksums cancel out."""
+    sign, (hashed, slices) = F.col("sign"), _hashed(signed, columns)
     return hashed.groupBy(*SHARE).agg(
         F.count_if(sign > 0).alias("export_rows"),
         F.count_if(sign < 0).alias("stored_rows"),
@@ -80,6 +74,22 @@ def share_checksums(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def fingerprints(rows: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``, a ``fingerprint`` of its rows in any order: their number, and then their checksums."""
+    hashed, slices = _hashed(rows, rows.columns)
+    return hashed.groupBy(key).agg(F.array(F.count("*"), *map(F.sum, slices)).alias("fingerprint"))
+
+
+def _hashed(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The rows with a hash, and the slices of it whose sums are their checksums.
+
+    Hashes are added and not XORed, so that doubled rows do not cancel each other. Spark's hash skips a null, so
+    the nulls' places are hashed too.
+    """
+    slices = [F.shiftright("hash", shift).bitwiseAND(2**_SLICE_BITS - 1) for shift in range(0, 64, _SLICE_BITS)]
+    return rows.withColumn("hash", F.xxhash64(*columns, *map(F.isnull, columns))), slices
+
+
 def _signed(exported: DataFrame, stored: DataFrame, own_day: Column) -> DataFrame:
     return stacked(
         exported.select(*exported.columns, own_day.alias("day"), F.lit(1).alias("sign")),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.dates import is_among
+from lootlens.operators.frames import stacked
 from lootlens.sources.day_log import DayLog
 
 _RECORD = "deliveries"
@@ -84,6 +85,13 @@ def deliveries_outside(log: DayLog, exported: DataFrame, days: Collection[date])
     return [load_date for load_date, skipped in deliveries.dropna().collect() if not skipped]
 
 
+def held_deliveries(log: DayLog, exported: DataFrame) -> list[date]:
+    """For a log that has lost its record: the deliveries of which it has as many rows as are still ``exported``."""
+    sides = (exported.withColumn("sign", F.lit(1)), log.read().withColumn("sign", F.lit(-1)))
+    lacking = stacked(*(side.select("load_date", "sign") for side in sides)).groupBy("load_date").sum("sign")
+    return [delivery for delivery, rows in lacking.dropna().collect() if rows <= 0]
+
+
 def applied_on(log: DayLog) -> Column:
     """For a stored row, the run day of the last night that took in its delivery; null if only a backfill did."""
     nights = {delivery: run_day for delivery, run_day in (log.note(_RECORD) or {}).items() if run_day}

@@ -52,12 +52,16 @@ class DayLog(StoredTable):
         return rows.drop(DAY)
 
     def read_as_written(self) -> DataFrame:
-        """What the stored days' files hold, for an audit: dates are the rows' own, and a lost folder has no rows."""
-        return self._read_folders(set(self._intact_days())).drop(DAY)
+        """What the files hold, for an audit: dates are the rows' own, and a lost or unreadable file has no rows."""
+        return self.read_by_folder(self.days()).drop(DAY)
+
+    def read_by_folder(self, days: Iterable[date]) -> DataFrame:
+        """As :meth:`read_as_written` for some days, with the ``date`` of the folder in which each row lies."""
+        return self._read_folders(set(self._intact_days()).intersection(days), ignoreCorruptFiles="true")
 
     def misfiled_days(self) -> list[date]:
         """The days whose folders hold a row of another day."""
-        strays = self._read_folders(set(self._intact_days())).where(~self.table.own_day.eqNullSafe(F.col(DAY)))
+        strays = self.read_by_folder(self.days()).where(~self.table.own_day.eqNullSafe(F.col(DAY)))
         return sorted(day for (day,) in strays.select(DAY).distinct().collect())
 
     def half_written(self) -> set[date]:
@@ -164,10 +168,10 @@ class DayLog(StoredTable):
         else:
             self._commit(pending=None)
 
-    def _read_folders(self, days: set[date]) -> DataFrame:
+    def _read_folders(self, days: set[date], **options: str) -> DataFrame:
         if not days:
             return self.table.empty(self.spark).withColumn(DAY, self.table.own_day)
-        reader = self.spark.read.schema(f"{self.table.ddl}, {DAY} DATE").option("basePath", self.folder.uri)
+        reader = self.spark.read.schema(f"{self.table.ddl}, {DAY} DATE").options(basePath=self.folder.uri, **options)
         # Left alone, Spark starts a task for every folder that it lists.
         with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             return reader.parquet(*(_day_folder(self.folder, day).uri for day in sorted(days)))

@@ -1,10 +1,13 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from lootlens.runtime import build_session
+from lootlens.sources.exports import Exports
 from lootlens.sources.store import Store
+from tests.arrivals import landed_tables
 from tests.awkward import awkward_tables
 from tests.rows import write_exports
 
@@ -56,3 +59,19 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def archive(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "archive"))
+
+
+@pytest.fixture
+def landed(spark, tmp_path):
+    """Makes the exports of the deliveries before the 23rd, and the given later ones, but for rows ``held_up``."""
+    folders = count()
+
+    def exports(*numbers, held_up=()) -> Exports:
+        return Exports(spark, write_exports(tmp_path / f"exports{next(folders)}", landed_tables(numbers, held_up)))
+
+    return exports

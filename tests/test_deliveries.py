@@ -2,9 +2,6 @@
 
 import shutil
 from collections import Counter
-from dataclasses import replace
-from datetime import timedelta
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -14,7 +11,6 @@ from hypothesis import strategies as st
 from lootlens.operators import reconciliation
 from lootlens.operators.activity import refresh_last_login
 from lootlens.operators.reconciliation import outstanding_rows, reconcile
-from lootlens.period import DEFAULT_PERIOD
 from lootlens.plans import audit, deliveries, ledger, refresh
 from lootlens.queries import gacha_sql
 from lootlens.runtime import concurrently
@@ -22,59 +18,13 @@ from lootlens.sources import sync
 from lootlens.sources import tables as t
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.exports import Exports
-from lootlens.sources.store import Store
+from tests.arrivals import ARRIVALS, april, night
 from tests.compare import assert_matches_sql, assert_rows, assert_same, plan_of
 from tests.faults import data_files, stopping_at
-from tests.rows import day, frame, instant, write_exports, write_file
+from tests.rows import day, frame, instant, write_file
 from tests.test_jobs import assert_holds_everything
 
 
-def april(number):
-    return day("2026-04-01") + timedelta(days=number - 1)
-
-
-# Delivery, own day and player of each log's rows. Two are alike, and several are late.
-ARRIVALS = [
-    *[(10, 10, "U1"), (22, 20, "U2"), (22, 22, "U2"), (23, 23, "U2"), (24, 24, "U1"), (24, 24, "U1")],
-    *[(24, 20, "U2"), (25, 25, "U2"), (26, 24, "U2"), (26, 26, "U1"), (27, 23, "U3"), (27, 27, "U2")],
-]
-
-
-@pytest.fixture
-def landed(spark, tmp_path):
-    """Makes the exports of the deliveries before the 23rd, and the given later ones, but for rows ``held_up``."""
-    folders = count()
-
-    def exports(*numbers, held_up=()):
-        tables = {t.USERS: [{"user_id": user, "last_login_date": april(17)} for user in ("U1", "U2")]}
-        for log in t.LOGS:
-            tables[log] = [
-                {
-                    **dict.fromkeys(["purchase_id", "purchase_amount"], serial),
-                    log.dated_by: instant(str(april(own_day))) if log == t.SESSIONS else april(own_day),
-                    "user_id": user,
-                    "result_unit_id": delivery // 24,
-                    "playtime_minutes": own_day,
-                    "login_yn": True,
-                    "load_date": april(delivery),
-                }
-                for serial, (delivery, own_day, user) in enumerate(ARRIVALS)
-                if (delivery < 23 or delivery in numbers) and serial not in held_up
-            ]
-        return Exports(spark, write_exports(tmp_path / f"exports{next(folders)}", tables))
-
-    return exports
-
-
-@pytest.fixture
-def archive(spark, tmp_path):
-    return Store(spark, str(tmp_path / "archive"))
-
-
-def night(number):
-    return replace(DEFAULT_PERIOD, as_of=april(number + 1))
-
-
 def log_files(store):
     return {log.name: data_files(store[log].folder) for log in t.LOGS}
 
