@@ -1,7 +1,7 @@
 """Saved models, the record of each training's champion, and the history of all runs."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -17,7 +17,7 @@ from lootlens.sources.tables import Table
 
 ZONE = "models"
 # A version's JSON files, in the order in which they are written. Later ones overrule earlier ones.
-PLAN, RECORD, TRIAL = "plan.json", "champion.json", "trial.json"
+PLAN, RECORD, TRIAL, WITHDRAWAL = "plan.json", "champion.json", "trial.json", "withdrawal.json"
 _RUN_COLUMNS = (
     "version STRING, candidate BIGINT, train_size BIGINT, test_size BIGINT, parameters STRING, "
     "metrics STRING, is_champion BOOLEAN, run_date DATE, run_name STRING"
@@ -118,6 +118,18 @@ class Registry:
         self._trials.compact_if_due()
         (self.folder / version / TRIAL).write_json({**row, "run_date": str(run_date)})
 
+    def withdraw(self, version: str, day: date) -> None:
+        """Keep a version from ever being current again. Its files stay, and some other version must be left to serve."""
+        if version not in self.folder.names():
+            raise ValueError(f"{self.folder} holds no version {version}")
+        if not any(other != version for other in self._in_line()):
+            raise ValueError(f"No other {self._experiment} model could take the place of {version}")
+        if not self.is_withdrawn(version):
+            (self.folder / version / WITHDRAWAL).write_json({"promoted": False, "withdrawn_on": str(day)})
+
+    def is_withdrawn(self, version: str) -> bool:
+        return (self.folder / version / WITHDRAWAL).exists()
+
     def runs(self) -> DataFrame:
         """Every recorded run, with its parameters and metrics as JSON."""
         return self._runs.read()
@@ -138,16 +150,9 @@ class Registry:
     def current_version(self, as_of: date = date.max, candidate: int | None = None) -> str | None:
         """Of the promoted versions with a saved model, the newest of the latest run day up to ``as_of``.
 
-        So neither a refused challenger nor a rerun of an earlier week becomes current, finished or not.
+        So no refused challenger, withdrawn version or rerun of an earlier week becomes current, finished or not.
         """
-        ranked, latest = [], ""
-        for version in self.folder.names():
-            facts = self._facts(version)
-            run_date = facts.get("run_date") or latest
-            latest = max(latest, run_date)
-            if facts.get("promoted", True) and run_date <= str(as_of):
-                ranked.append((run_date, version))
-        return next((version for _, version in sorted(ranked, reverse=True) if self._saved(version, candidate)), None)
+        return next(self._in_line(as_of, candidate), None)
 
     def model_path(self, candidate: int | None = None, version: str | None = None) -> str | None:
         """The saved model of ``candidate``, by default the champion or else candidate 1, of the current ``version``."""
@@ -160,13 +165,24 @@ class Registry:
         run_date = version and self._facts(version).get("run_date")
         return run_date and date.fromisoformat(run_date)
 
+    def _in_line(self, as_of: date = date.max, candidate: int | None = None) -> Iterator[str]:
+        """The current version, and then those that would take its place."""
+        ranked, latest = [], ""
+        for version in self.folder.names():
+            facts = self._facts(version)
+            run_date = facts.get("run_date") or latest
+            latest = max(latest, run_date)
+            if facts.get("promoted", True) and run_date <= str(as_of):
+                ranked.append((run_date, version))
+        return (version for _, version in sorted(ranked, reverse=True) if self._saved(version, candidate))
+
     def _saved(self, version: str, candidate: int | None) -> str | None:
         choices = [candidate] if candidate else [self.champion(version), DEFAULT_CANDIDATE]
         folders = (self._model_folder(version, choice) for choice in choices)
         return next((folder.uri for folder in folders if folder.exists()), None)
 
     def _facts(self, version: str) -> dict[str, Any]:
-        files = (self.folder / version / name for name in (PLAN, RECORD, TRIAL))
+        files = (self.folder / version / name for name in (PLAN, RECORD, TRIAL, WITHDRAWAL))
         return {key: value for file in files if file.exists() for key, value in file.read_json().items()}
 
     def _model_folder(self, version: str, candidate: int) -> Location:

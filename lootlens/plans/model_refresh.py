@@ -7,18 +7,21 @@ current ones, which stay as they are.
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.models.challenge import challenge_champion
 from lootlens.models.drift import baseline_table, save_baseline
+from lootlens.models.outcomes import outcome_report, score_outcomes
 from lootlens.models.registry import Registry, version_table
 from lootlens.models.scoring import score_churn
 from lootlens.models.tasks import CHURN, LTV, Task
 from lootlens.models.training import train_candidates
 from lootlens.operators.features import churn_features, ltv_features
+from lootlens.operators.frames import stacked
+from lootlens.operators.risk import SCORE, risk_level
 from lootlens.operators.snapshots import apply_scores, user_daily_snapshot
 from lootlens.period import Period
 from lootlens.plans.maintenance import write_scores
@@ -41,6 +44,9 @@ log = logging.getLogger(__name__)
 
 STAGES = ("features", "train", "score")
 FEATURE_TABLES = (CHURN_FEATURES, LTV_FEATURES)
+SCORE_OUTCOMES = Table("churn_score_outcomes", "reports")
+
+_SCORES = "scores_"
 
 
 def refresh_models(
@@ -103,7 +109,7 @@ def write_features(
 
 def scores_table(churn: Task, version: str, scored_on: date) -> Table:
     """The scores that one version's champion gave on one day."""
-    return version_table(churn.name, version, f"scores_{scored_on:%Y%m%d}", CHURN_SCORES.ddl)
+    return version_table(churn.name, version, f"{_SCORES}{scored_on:%Y%m%d}", CHURN_SCORES.ddl)
 
 
 def save_scores(store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
@@ -121,6 +127,54 @@ def save_scores(store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
     return store.read(CHURN_SCORES)
 
 
+def saved_scores(store: Store, since: date = date.min, churn: Task = CHURN) -> DataFrame:
+    """The scores that any ``version`` has given from a day on. Older ones' folders are not opened."""
+    folder = Registry(store, churn.name).folder
+    named = ((version, name) for version in folder.names() for name in (folder / version).names())
+    days = [(version, datetime.strptime(name, f"{_SCORES}%Y%m%d").date()) for version, name in named if _SCORES in name]
+
+    def read(version: str, day: date) -> DataFrame:
+        return store.read(scores_table(churn, version, day)).withColumn("version", F.lit(version))
+
+    none = CHURN_SCORES.with_columns("version STRING").empty(store.spark)
+    return stacked(none, *(read(version, day) for version, day in days if day >= since))
+
+
+def review_scores(source: TableSource, store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
+    """Store and return the :func:`outcome_report` of the scores saved within the period's range of days."""
+    scores = saved_scores(store, period.as_of - timedelta(period.range_days), churn)
+    return store.write(SCORE_OUTCOMES, outcome_report(score_outcomes(scores, source.read(EVENTS), period.as_of)))
+
+
+def roll_back(
+    source: TableSource, store: Store, warehouse: Warehouse, period: Period, version: str, churn: Task = CHURN
+) -> DataFrame:
+    """Withdraw a ``version`` of the churn model, and serve the scores of the champion before it. Nothing is trained.
+
+    That champion scores the latest features, and its drift baseline counts again. The snapshot is rebuilt from the logs
+    of ``source``, so no withdrawn score is left in it. After a stop, the job is simply run again.
+
+    Returns each player's new score and risk level beside the last ones that the withdrawn version gave.
+    """
+    registry, day = Registry(store, churn.name), period.as_of
+    if (registry.model_date() or day) > day or not store.read(CHURN_SCORES).where(F.col("scored_on") > day).isEmpty():
+        raise ValueError(f"Cannot roll back as of {day}: {store.root} holds a later model or later scores")
+    registry.withdraw(version, day)
+    scores = save_scores(store, period, churn)
+    warehouse.publish(SNAPSHOT, rescore_snapshot(source, store))
+
+    withdrawn = saved_scores(store, churn=churn).where(F.col("version") == version)
+    last = withdrawn.groupBy("user_id").agg(F.max_by(SCORE, "scored_on").alias("withdrawn_score"))
+    return scores.join(last, "user_id", "left").select(
+        "user_id",
+        F.lit(registry.current_version()).alias("version"),
+        SCORE,
+        risk_level(),
+        "withdrawn_score",
+        F.when(F.isnotnull("withdrawn_score"), risk_level("withdrawn_score")).alias("withdrawn_level"),
+    )
+
+
 def rescore_snapshot(source: TableSource, store: Store) -> DataFrame:
     """Rebuild the stored snapshot from the logs of ``source`` with the latest saved churn scores, and return it.
 
