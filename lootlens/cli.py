@@ -14,7 +14,7 @@ from lootlens.models.drift import feature_drift
 from lootlens.models.registry import Registry, run_history
 from lootlens.models.tasks import CHURN, LTV
 from lootlens.period import DEFAULT_PERIOD, Period
-from lootlens.plans import audit, dashboard, erasure, log_days, model_refresh, publish, quarantine, refresh
+from lootlens.plans import audit, dashboard, erasure, log_days, model_refresh, publish, quarantine, recovery, refresh
 from lootlens.queries import battles, experiments, gacha, jobs, kpis, models, players, risk, sessions
 from lootlens.runtime import build_session
 from lootlens.sources import sync
@@ -110,6 +110,19 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return days.orderBy("table_name", "day")
 
 
+def _scrub(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare the raw logs with their archive, and replace an outdated or damaged day by its other copy."""
+    days = recovery.scrub_archive(Store(spark, args.store), Store(spark, args.archive))
+    return days.where(days.finding != "ok").orderBy("is_sound", "table_name", "day")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild a lost store from its archive and the exports that are left."""
+    source, store, archive = Exports(spark, args.exports), Store(spark, args.store), Store(spark, args.archive)
+    account = recovery.restore_store(source, store, archive, _period(args))
+    return account.groupBy("table_name").sum("row_count").toDF("table_name", "row_count")
+
+
 def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take all rows of the listed accounts out of the store and its archive."""
     store, archive = Store(spark, args.store), Store(spark, args.archive)
@@ -147,6 +160,19 @@ def _challenge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Registry(store, CHURN.name).trials().orderBy("run_date", "version")
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Withdraw a churn model, serve the scores of the one before it, and count the players by both risk levels."""
+    warehouse, store = _warehouse(spark, args), Store(spark, args.store)
+    players = model_refresh.roll_back(store, store, warehouse, _period(args), args.version)
+    return players.groupBy("version", "withdrawn_level", "risk_level").count().orderBy("withdrawn_level", "risk_level")
+
+
+def _outcomes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Judge the saved churn scores by what the players did in the fortnight after them."""
+    store = Store(spark, args.store)
+    return model_refresh.review_scores(store, store, _period(args)).orderBy("scored_on", "version")
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute and store the dashboard's reports."""
     return dashboard.store_reports(_warehouse(spark, args), Store(spark, args.store), _period(args))
@@ -249,6 +275,8 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, "exports", "store", "archive")
     command("reconcile", _reconcile, "exports", "store", dated=False)
     command("repair", _repair, "exports", "store")
+    command("scrub", _scrub, "store", "archive", dated=False)
+    command("restore", _restore, "exports", "store", "archive")
     options = command("erase", _erase, "store", "archive")
     options.add_argument("--accounts", required=True, help="a text file with one user id on each line")
     command("publish", _publish, "exports", "store", "warehouse")
@@ -259,6 +287,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--fit-partitions", type=int, help="the tasks that fit a model; a setting of the model")
     options.add_argument("--guarded", action="store_true", help="keep the churn champion unless it is beaten")
     command("challenge", _challenge, "store")
+    command("outcomes", _outcomes, "store")
+    command("roll-back", _roll_back, "store", "warehouse").add_argument("version", help="such as v000007")
     command("reports", _reports, "store", "warehouse")
     command("panels", _panels, "store", "warehouse")
     command("rescore", _rescore, "store", dated=False)

@@ -23,6 +23,10 @@ def test_from_exports_to_reports(run, awkward_dir, tmp_path):
     assert "stage_unit_log" in run("sync", *store, "--destination", tmp_path / "archive", "--day", "2026-04-27")
     assert "archived_rows" in run("catch-up", *exports, *store, "--archive", tmp_path / "archive", *today)
     assert "_log" not in run("reconcile", *exports, *store)
+    assert "|outdated|true" in run("scrub", *store, "--archive", tmp_path / "archive")
+    restored = "--store", tmp_path / "restored"
+    assert "session_log" in run("restore", *exports, *restored, "--archive", tmp_path / "archive", *today)
+    assert "_log" not in run("reconcile", *exports, *restored)
     assert "daily_game_metrics" in run("publish", *exports, *store, *warehouse, *today)
     assert "user_daily_snapshot" in run("buckets", *store, *warehouse, *today, "--buckets", 2)
     assert "false" in run("models", *store, *warehouse, *today, "--stages", "features", "score")
@@ -32,6 +36,8 @@ def test_from_exports_to_reports(run, awkward_dir, tmp_path):
     assert "is_current" in run("history", *store)
     assert "avg_purchase_amount" in run("drift", *store)
     assert "challenger_auc" in run("challenge", *store, "--as-of", "2030-01-01")
+    assert "brier_skill" in run("outcomes", *store, *today)
+    assert "holds no version" in run("roll-back", "v000099", *store, *warehouse, "--as-of", "2030-01-01", status=1)
     (tmp_path / "erased.txt").write_text("U000000\n")
     erased = "--accounts", tmp_path / "erased.txt"
     assert "session_log" in run("erase", *store, "--archive", tmp_path / "archive", *erased, *today)
