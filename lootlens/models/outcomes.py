@@ -48,7 +48,7 @@ def outcome_report(outcomes: DataFrame) -> DataFrame:
 
     ``mean_score`` should be near ``churn_rate``. ``auc`` is exact, and null if all stayed or all left. ``brier`` is
     the scores' mean squared error, and ``brier_skill`` the share by which that is below the error of knowing only the
-    churn rate. Of the ``high_risk`` players, ``high_risk_precision`` left, which is ``high_risk_recall`` of all who did.
+    churn rate. Of the ``high_risk`` players, ``high_risk_precision`` left: ``high_risk_recall`` of all who did.
     """
     outcomes, steps = checkpointed(outcomes.select(*SCORING, SCORE, "churned")), 10**SCORE_PLACES
     score, flagged, players, left = to_units(SCORE, steps), F.col(SCORE) >= HIGH_RISK, F.count("*"), F.sum("churned")

@@ -119,7 +119,7 @@ class Registry:
         (self.folder / version / TRIAL).write_json({**row, "run_date": str(run_date)})
 
     def withdraw(self, version: str, day: date) -> None:
-        """Keep a version from ever being current again. Its files stay, and some other version must be left to serve."""
+        """Keep a version from ever being current again. Its files stay, and another version must be left to serve."""
         if version not in self.folder.names():
             raise ValueError(f"{self.folder} holds no version {version}")
         if not any(other != version for other in self._in_line()):
