@@ -36,19 +36,24 @@ SETTINGS = (
     "https://{word}.example/{word}?{name}={value}&{word}=1",
     "/{word}?page=2&{name}={value}&n={word}",
     "Host={word};{name}={value};Mode={word}",
+    '{word}.{phrase}("{name}", "{value}");',
+    "{phrase}('{name}', '{value}')",
+    '{word}.{name}("{value}");',
+    '{word} {name}: {phrase} = "{value}";',
 )
 CARRIERS = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
     "postgres://{word}:{value}@{word}.example/{word}",
     "https://{word}:{value}@{word}.example",
+    "redis://:{value}@{word}.example:6379/0",
     "curl -u {word}:{value} {word}.example",
     "login {word} password {value}",
 )
 KEY_FILE = "-----BEGIN {kind}PRIVATE KEY-----\n{value}\n-----END {kind}PRIVATE KEY-----"
 # What stands where a credential would, without being one.
 PLACEHOLDERS = ("None", "null", "true", "required", "********", "${{{upper}}}", "<your-{word}>", "get_{word}()")
-PLACEHOLDERS += ("os.environ['{upper}']", "self.{word}", "{word}", "not {word}", "")
+PLACEHOLDERS += ("os.environ['{upper}']", "self.{word}", "{word}", "{phrase}", "not {word}", "")
 # Lines of harmless source code, whose names mix cases and digits much as passwords do.
 STATEMENTS = (
     "{a} = {b}",
@@ -57,6 +62,8 @@ STATEMENTS = (
     "{cue} = {a}.{b}({c})",
     "{cue} = {a}[{b}]",
     "{a}({b}, {cue}={cue})",
+    '{a}.{b}("{cue}", {c})',
+    "{cue}: {a} = {b}()",
     "if {a}[{b}:{b}+{n}] != {c}:",
     "def {a}(self, {cue}, {b}: {c} = {n}):",
     "class {a}({b}):\n    pass\n{c}",
@@ -178,7 +185,9 @@ def _filled(form: str, chance: random.Random, names: Sequence[str], value: str)
     parts = [*owner, *chance.choice(names).split("_")]
     snake, camel = "_".join(parts), parts[0] + "".join(part.title() for part in parts[1:])
     name, kind = chance.choice([snake, snake.upper(), camel, "-".join(parts)]), chance.choice(["", "RSA ", "EC "])
-    return form.format(name=name, upper=snake.upper(), word=chance.choice(WORDS), kind=kind, value=value)
+    word, first, second = chance.sample(WORDS, 3)
+    phrase = chance.choice([first, first.title()]) + chance.choice(["", second.title()])
+    return form.format(name=name, upper=snake.upper(), word=word, phrase=phrase, kind=kind, value=value)
 
 
 def _drawn(chance: random.Random, alphabet: str, shortest: int, longest: int) -> str:

@@ -117,6 +117,12 @@ def test_held_out_credentials_are_found_exactly_and_clean_text_is_left_alone(tag
         ("use {} for the deploy", f"demo_{MADE_UP_KEY}"),
         ("密钥是{}请保密", f"demo_{MADE_UP_KEY}"),
         ("-----BEGIN DSA PRIVATE KEY-----\n{}\n-----END DSA PRIVATE KEY-----", MADE_UP_KEY_FILE),
+        ('settings.setProperty("mail.password", "{}");', "Made9Up4Test"),
+        ('source.setPassword("{}");', "Sunflower42!"),
+        ("CACHE_URL=redis://:{}@cache.example:6380/1", "Made9Up4Test"),
+        ('const apiKey: string = "{}";', MADE_UP_KEY),
+        ('const sortKey: string = "createdAt";', ""),
+        ('event.setKey("ArrowLeft");', ""),
         ("password = getpass()", ""),
         ("the secret is patience, and the key is practice", ""),
         ("trace_id: 123e4567-e89b-12d3-a456-426614174000", ""),
