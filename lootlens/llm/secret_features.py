@@ -4,9 +4,10 @@ A secret such as ``ab-C3d_E4`` has several tokens, so each is also described by
 it lies in: by the shape of that as a whole, and by what comes before it.
 """
 
+import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -69,31 +70,36 @@ class Tokens:
 
     def chain(self, lexicon: Sequence[str]) -> tuple[Chain, int]:
         """The tokens' features, and how many kinds there are. Only words in the ``lexicon`` are told apart."""
-        lowered, shapes, words = pc.ascii_lower(self._vocabulary), np.prod(_SHAPES), len(lexicon) + 1
+        lowered, shapes, words = pc.ascii_lower(self._vocabulary), math.prod(_SHAPES), len(lexicon) + 1
         word = pc.index_in(lowered, pa.array(lexicon, pa.string())).fill_null(len(lexicon)).to_numpy()[self._codes]
         measures, initials = _measures(self._vocabulary), self._initials()
         joints = self._joints(initials)
         shape, (opener, stretch) = _shapes(*measures)[self._codes], self._stretches(measures, initials, joints)
-        is_cue, places = np.asarray(pc.match_substring_regex(lowered, CUE))[self._codes], np.arange(len(word))
+        is_cue = np.asarray(pc.match_substring_regex(lowered, CUE))[self._codes]
+        places = np.arange(len(word), dtype=np.int32)
         since_cue = np.roll(np.minimum(places - np.maximum.accumulate(np.where(is_cue, places, -_REACH)), _REACH), 1)
         firsts = np.searchsorted(self.starts, self.text_starts)
-        file_kind = np.repeat(np.append(0, self._file_kinds()), np.diff(firsts, prepend=0))
-        lead_in = since_cue * words + np.roll(word, 1)
-        templates = [
-            *((np.roll(word, -offset), words) for offset in _WORD_OFFSETS),
-            *((np.roll(shape, -offset), shapes) for offset in _SHAPE_OFFSETS),
-            (stretch, shapes),
-            (stretch // _SHAPES[-1], shapes),
-            (since_cue[opener] * _SHAPES[0] + stretch // np.prod(_SHAPES[1:]), (_REACH + 1) * _SHAPES[0]),
-            (lead_in[opener], (_REACH + 1) * words),
-            (file_kind * shapes + stretch, _FILE_KINDS * shapes),
-            (2 * file_kind + (places == opener), 2 * _FILE_KINDS),
-            (joints * JOINTS + np.roll(joints, -1), JOINTS**2),
-        ]
-        bases = offsets_of([size for _, size in templates])
+        file_kind = np.repeat(np.append(0, self._file_kinds()).astype(np.int16), np.diff(firsts, prepend=0))
+
+        # Templates are made one at a time and kept in the narrowest type, as one text may have millions of tokens.
+        def templates() -> Iterator[tuple[np.ndarray, int]]:
+            yield from ((np.roll(word, -offset), words) for offset in _WORD_OFFSETS)
+            yield from ((np.roll(shape, -offset), shapes) for offset in _SHAPE_OFFSETS)
+            yield stretch, shapes
+            yield stretch // _SHAPES[-1], shapes
+            yield since_cue[opener] * _SHAPES[0] + stretch // math.prod(_SHAPES[1:]), (_REACH + 1) * _SHAPES[0]
+            yield (since_cue * words + np.roll(word, 1))[opener], (_REACH + 1) * words
+            yield file_kind * shapes + stretch, _FILE_KINDS * shapes
+            yield 2 * file_kind + (places == opener), 2 * _FILE_KINDS
+            yield joints * JOINTS + np.roll(joints, -1), JOINTS**2
+
+        features, kinds = [], 0
+        for values, size in templates():
+            features.append(values.astype(np.min_scalar_type(kinds + size)) + kinds)
+            kinds += size
         padding = np.zeros(len(word), bool)
         padding[firsts[:, None] - 1 - np.arange(_REACH)] = True
-        return Chain([base + values for base, (values, _) in zip(bases, templates)], joints, padding), bases[-1]
+        return Chain(features, joints, padding), kinds
 
     def _initials(self) -> np.ndarray:
         """Each token's first byte. An ampersand before ``name=`` ends a value, so it counts as a semicolon."""
@@ -102,7 +108,7 @@ class Tokens:
         return initials
 
     def _joints(self, initials: np.ndarray) -> np.ndarray:
-        joint_of = np.where(_KIND_OF_BYTE == _MARK, 3, 2)
+        joint_of = np.where(_KIND_OF_BYTE == _MARK, 3, 2).astype(np.int8)
         for number, marks in enumerate(TOUCHING_MARKS, 4):
             joint_of[byte_set(marks)] = number
         joint_of[_WIDE_LEAD:] = 0
@@ -117,7 +123,7 @@ class Tokens:
         openers = np.flatnonzero((joints == 0) | alone | np.roll(alone, 1))
         sizes, ways = np.diff(openers, append=len(joints)), (np.bitwise_or, np.add, np.add)
         wholes = (way.reduceat(measure[self._codes], openers) for way, measure in zip(ways, measures))
-        return np.repeat(openers, sizes), np.repeat(_shapes(*wholes), sizes)
+        return np.repeat(openers.astype(np.int32), sizes), np.repeat(_shapes(*wholes), sizes)
 
     def _file_kinds(self) -> np.ndarray:
         """From prose to code by the share of ``CODE_MARKS``, and last a file with a private key."""
@@ -151,4 +157,5 @@ def _measures(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _shapes(traits: np.ndarray, lengths: np.ndarray, switches: np.ndarray) -> np.ndarray:
     length_steps = sum(lengths >= step for step in _LENGTH_STEPS)
-    return np.ravel_multi_index((traits, length_steps, sum(switches >= lengths * s for s in _SWITCH_STEPS)), _SHAPES)
+    switch_steps = sum(switches >= lengths * step for step in _SWITCH_STEPS)
+    return np.ravel_multi_index((traits, length_steps, switch_steps), _SHAPES).astype(np.int16)
