@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootlens.llm.batches import Batches, map_batches, ragged_range, slices, whole_text
 from lootlens.llm.crf import BEGIN, INSIDE, Field, fit_field, tagged_spans
 from lootlens.llm.secret_examples import Example, with_insertion
 from lootlens.llm.secret_features import JOINTS, Tokens
+from lootlens.sources.location import Location
 
 # Each rule's pattern, whose last group is the secret, and the least length of that.
 RULES = {
@@ -89,6 +90,22 @@ def fit_on_examples(examples: Sequence[Example], seed: int = 42) -> Tagger:
     return Tagger(lexicon, fit_field(chain, tags, features, JOINTS, seed))
 
 
+def save_tagger(spark: SparkSession, tagger: Tagger, path: str) -> None:
+    """Write a tagger to a new JSON file, so that later deliveries are all scanned alike and without another fit.
+
+    Its lexicon has the commonest tokens of the passages it learned from, so guard the file like the corpus itself.
+    """
+    weights = {name: values.tolist() for name, values in vars(tagger.field).items()}
+    Location(spark, path).write_json({"lexicon": list(tagger.lexicon), "weights": weights})
+
+
+def load_tagger(spark: SparkSession, path: str) -> Tagger:
+    """What :func:`save_tagger` has written."""
+    record = Location(spark, path).read_json()
+    weights = {name: np.array(values, np.int32) for name, values in record["weights"].items()}
+    return Tagger(record["lexicon"], Field(**weights))
+
+
 def find_secrets(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of its secrets: their ``kind``, ``start`` and exclusive ``end``.
 

@@ -14,7 +14,7 @@ import pytest
 from lootlens.llm import queries
 from lootlens.llm.crf import BEGIN, INSIDE, Chain, Field, fit_field, likelihood_gradient
 from lootlens.llm.secret_examples import Example, with_insertion
-from lootlens.llm.secret_scan import find_secrets, fit_tagger, redact_secrets, secret_spans
+from lootlens.llm.secret_scan import find_secrets, fit_tagger, load_tagger, redact_secrets, save_tagger, secret_spans
 from tests.compare import assert_rows, plan_of
 from tests.llm.samples import TEXTS, junk, prose, table
 
@@ -160,6 +160,13 @@ def test_redaction_leaves_one_mark_for_overlapping_spans(spark, tagger):
     assert_rows(redact_secrets(table(spark, TEXTS, rows), tagger).drop("spans"), expected)
 
 
+def test_a_saved_tagger_finds_the_same_spans(spark, tagger, tmp_path):
+    chance, path = random.Random(3), str(tmp_path / "tagger.json")
+    texts = [with_insertion(Example(prose(key, 20), []), chance).text for key in range(200)]
+    save_tagger(spark, tagger, path)
+    assert tagged(texts, load_tagger(spark, path)) == tagged(texts, tagger) != [[]] * 200
+
+
 def test_labelled_texts_teach_a_house_format_even_without_a_corpus(spark):
     empty, taught = table(spark, TEXTS, []), [Example(f"door pin {pin} works", [(9, 13)]) for pin in range(1000, 1100)]
     tagger = fit_tagger(empty, taught, passages=500)
