@@ -53,7 +53,7 @@ CARRIERS = (
 KEY_FILE = "-----BEGIN {kind}PRIVATE KEY-----\n{value}\n-----END {kind}PRIVATE KEY-----"
 # What stands where a credential would, without being one.
 PLACEHOLDERS = ("None", "null", "true", "required", "********", "${{{upper}}}", "<your-{word}>", "get_{word}()")
-PLACEHOLDERS += ("os.environ['{upper}']", "self.{word}", "{word}", "{phrase}", "not {word}", "")
+PLACEHOLDERS += ("os.environ['{upper}']", "self.{word}", "{word}", "{phrase}", "{phrase}Name", "not {word}", "")
 # Lines of harmless source code, whose names mix cases and digits much as passwords do.
 STATEMENTS = (
     "{a} = {b}",

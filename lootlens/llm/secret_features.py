@@ -17,7 +17,7 @@ from lootlens.llm.batches import binary_array, byte_set, bytes_of, offsets_of
 from lootlens.llm.crf import Chain
 
 # How the names of credentials end, in any case.
-CUE = r"(pass(word|wd|phrase)?|pwd|secret|token|key|auth|bearer|credentials?)$"
+CUE = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|key|auth|bearer|credentials?)$"
 KEY_ARMOUR = "PRIVATE KEY-----"
 # Marks that are common in code and settings but rare in prose.
 CODE_MARKS = b'={}[]_"<>'
@@ -28,6 +28,7 @@ JOINTS = 4 + len(TOUCHING_MARKS)
 DELIMITERS = b"\"'`,;()[]{}<>@:=\n"
 
 _NEXT_PARAMETER = re.compile(rb"&[\w.-]{1,32}=")
+_JOINED_WORDS = r"^[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+$"
 _WORD_OFFSETS = (-4, -3, -2, -1, 0, 1, 2)
 _SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 _REACH = 4
@@ -75,8 +76,7 @@ class Tokens:
         measures, initials = _measures(self._vocabulary), self._initials()
         joints = self._joints(initials)
         shape, (opener, stretch) = _shapes(*measures)[self._codes], self._stretches(measures, initials, joints)
-        is_cue = np.asarray(pc.match_substring_regex(lowered, CUE))[self._codes]
-        places = np.arange(len(word), dtype=np.int32)
+        is_cue, places = self._matching(CUE), np.arange(len(word), dtype=np.int32)
         since_cue = np.roll(np.minimum(places - np.maximum.accumulate(np.where(is_cue, places, -_REACH)), _REACH), 1)
         firsts = np.searchsorted(self.starts, self.text_starts)
         file_kind = np.repeat(np.append(0, self._file_kinds()).astype(np.int16), np.diff(firsts, prepend=0))
@@ -91,6 +91,7 @@ class Tokens:
             yield (since_cue * words + np.roll(word, 1))[opener], (_REACH + 1) * words
             yield file_kind * shapes + stretch, _FILE_KINDS * shapes
             yield 2 * file_kind + (places == opener), 2 * _FILE_KINDS
+            yield self._matching(_JOINED_WORDS) & (shape == stretch), 2
             yield joints * JOINTS + np.roll(joints, -1), JOINTS**2
 
         features, kinds = [], 0
@@ -101,6 +102,9 @@ class Tokens:
         padding[firsts[:, None] - 1 - np.arange(_REACH)] = True
         return Chain(features, joints, padding), kinds
 
+    def _matching(self, pattern: str) -> np.ndarray:
+        return np.asarray(pc.match_substring_regex(self._vocabulary, pattern))[self._codes]
+
     def _initials(self) -> np.ndarray:
         """Each token's first byte. An ampersand before ``name=`` ends a value, so it counts as a semicolon."""
         initials, separators = self.data[self.starts], [found.start() for found in _NEXT_PARAMETER.finditer(self.data)]
