@@ -11,6 +11,7 @@ from lootlens.operators.payments import purchase_ledger
 from lootlens.operators.reconciliation import reconcile
 from lootlens.period import Period
 from lootlens.plans.maintenance import rebuild_marts
+from lootlens.plans.suppression import without_erased
 from lootlens.runtime import concurrently
 from lootlens.sources.store import Store
 from lootlens.sources.tables import DRAWS, INVENTORY, LEDGER, LOGS, PURCHASES, USERS, Table, TableSource
@@ -20,11 +21,12 @@ def reconcile_store(source: TableSource, store: Store, logs: Sequence[Table] = L
     """Per log, own day and delivery: the rows exported and stored, those without a match, and a ``status``.
 
     It goes by what the files hold, so it also finds a deleted day folder or a date altered inside a file. It writes
-    nothing to the store. ``source`` may itself be a store, to audit an archive against it.
+    nothing to the store. ``source`` may itself be a store, to audit an archive against it. Rows of erased accounts
+    count as not exported.
     """
 
     def audit(log: Table) -> DataFrame:
-        shares = reconcile(source.read(log), store[log].read_as_written(), log.own_day)
+        shares = reconcile(without_erased(store, source.read(log)), store[log].read_as_written(), log.own_day)
         return shares.select(F.lit(log.name).alias("table_name"), "*")
 
     return stacked(*concurrently(store.spark, audit, logs))
@@ -33,13 +35,13 @@ def reconcile_store(source: TableSource, store: Store, logs: Sequence[Table] = L
 def repair_store(source: TableSource, store: Store, period: Period) -> DataFrame:
     """Restate from ``source`` just the days that differ from it, then rebuild the inventory and the marts.
 
-    Payments are numbered anew from the first damaged day on. The source has the last word, so erased accounts must be
-    gone from it too. The next night takes the mended days to the archive, and a stopped repair is simply run again.
+    Payments are numbered anew from the first damaged day on. The source has the last word, except on erased accounts.
+    The next night takes the mended days to the archive, and a stopped repair is simply run again.
     Returns each damaged log day with its rows before, those restored and removed, and those that it now holds.
     """
 
     def repair(table: Table) -> DataFrame:
-        log, exported = store[LEDGER if table == PURCHASES else table], source.read(table)
+        log = store[LEDGER if table == PURCHASES else table]
         log.recover()
         figures = {"stored_rows": "rows_before", "missing_rows": "rows_restored", "extra_rows": "rows_removed"}
         days = reconcile_store(source, store, [table]).groupBy("table_name", "day")
@@ -47,6 +49,7 @@ def repair_store(source: TableSource, store: Store, period: Period) -> DataFrame
         damaged = days.where("rows_restored + rows_removed > 0").collect()
         due = {row.day for row in damaged if row.day}.union(log.misfiled_days() if damaged else [])
         if due:
+            exported = without_erased(store, source.read(table))
             if table == PURCHASES:
                 exported, due = purchase_ledger(exported), due | {day for day in log.days() if day > min(due)}
             log.restate_days(exported.where(table.own_day.isin(due)), due)
@@ -56,5 +59,5 @@ def repair_store(source: TableSource, store: Store, period: Period) -> DataFrame
 
     reports = concurrently(store.spark, repair, LOGS)
     store[INVENTORY].replace(unit_inventory(store.read(DRAWS)))
-    rebuild_marts(store, source.read(USERS), period)
+    rebuild_marts(store, without_erased(store, source.read(USERS)), period)
     return stacked(*reports)

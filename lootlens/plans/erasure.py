@@ -15,6 +15,7 @@ from lootlens.functions.numbers import total
 from lootlens.operators.frames import broadcast_if_small, stacked
 from lootlens.operators.kpis import daily_game_metrics
 from lootlens.period import Period
+from lootlens.plans.suppression import remember_erased
 from lootlens.runtime import checkpointed, concurrently
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.location import Location
@@ -57,12 +58,13 @@ def erase_players(store: Store, archive: Store, accounts: DataFrame, period: Per
 
     Each other table is kept per player, so it is right once their rows are gone. Log days without such a row are not
     touched, and rows without a user stay. The job finds its work in the rows, so after a stop it is simply run again.
-    The exports and the served tables are not its concern; publish anew afterwards.
+    Later batch jobs pass over these accounts' rows in the exports. To free the served tables of them, publish anew.
 
     Returns, per log, inventory or snapshot day: its rows before and after, the erased accounts that it had, and a raw
     log's rows in the archive.
     """
     erased = broadcast_if_small(accounts.select("user_id").dropna().distinct())
+    concurrently(store.spark, lambda each: remember_erased(each, erased), (store, archive))
     concurrently(store.spark, DayLog.recover, [each[table] for each in (store, archive) for table in _DAY_LOGS])
     held = _rows_of(store, REPORTED)
     affected = held.join(erased, "user_id", "left_semi").distinct()

@@ -14,6 +14,7 @@ from lootlens.period import Period
 from lootlens.plans.maintenance import rebuild_marts
 from lootlens.plans.model_refresh import write_features
 from lootlens.plans.refresh import fill_missing_days
+from lootlens.plans.suppression import without_erased
 from lootlens.runtime import concurrently
 from lootlens.sources.player_buckets import PlayerBuckets
 from lootlens.sources.store import Store
@@ -46,7 +47,7 @@ PLAYER_TABLES = (EVENTS, LEDGER, SNAPSHOT)
 def publish_week(source: TableSource, store: Store, warehouse: Warehouse, period: Period) -> DataFrame:
     """Store the missing analytics days, rebuild both marts, serve all five tables, and report on them."""
     concurrently(store.spark, lambda log: fill_missing_days(source, store, log), ANALYTICS_LOGS)
-    rebuild_marts(store, source.read(USERS), period)
+    rebuild_marts(store, without_erased(store, source.read(USERS)), period)
     concurrently(store.spark, lambda table: warehouse.publish(table, store.read(table)), SERVED)
     return control_totals(warehouse)
 

@@ -16,6 +16,7 @@ from lootlens.operators.reconciliation import fingerprints
 from lootlens.period import Period
 from lootlens.plans.deliveries import delivery_marks, has_record, held_deliveries, record_deliveries
 from lootlens.plans.refresh import catch_up, fill_missing_days
+from lootlens.plans.suppression import ERASED, without_erased
 from lootlens.runtime import checkpointed, concurrently
 from lootlens.sources.day_log import DAY
 from lootlens.sources.store import Store
@@ -79,9 +80,9 @@ def restore_store(source: TableSource, store: Store, archive: Store, period: Per
 
     The raw zone comes from the archive, so of the raw logs ``source`` needs only the deliveries since the last archived
     night. The other three logs are not archived and are loaded from it in full. No table that the store has is replaced
-    by the archive's, so a stopped restore is simply run again. Models have to be trained anew.
+    by the archive's, so a stopped restore is simply run again. Erased accounts stay out. Models are not restored.
     """
-    sync_changes(archive, store, tables=[table for table in RAW_ZONE if not store.exists(table)])
+    sync_changes(archive, store, tables=[table for table in (ERASED, *RAW_ZONE) if not store.exists(table)])
 
     def resume(table: Table) -> None:
         if table not in RAW_LOGS:
@@ -91,7 +92,8 @@ def restore_store(source: TableSource, store: Store, archive: Store, period: Per
             if table == DRAWS:
                 store[INVENTORY].replace(unit_inventory(store.read(DRAWS)))
             exported = source.read(table)
-            record_deliveries(store[table], held_deliveries(store[table], exported), marks=delivery_marks(exported))
+            held = held_deliveries(store[table], without_erased(store, exported))
+            record_deliveries(store[table], held, marks=delivery_marks(exported))
 
     concurrently(store.spark, resume, LOGS)
     return catch_up(source, store, archive, period)

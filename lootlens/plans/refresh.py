@@ -22,6 +22,7 @@ from lootlens.plans.deliveries import (
 )
 from lootlens.plans.ledger import add_payments
 from lootlens.plans.maintenance import merge_inventory, rebuild_marts, update_last_logins
+from lootlens.plans.suppression import without_erased
 from lootlens.runtime import concurrently
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.store import Store
@@ -60,7 +61,7 @@ def refresh_store(
     and any later part of a recorded one, in whatever order they have landed, each row to its own day; it updates last
     logins and the inventory from them, and returns what was due. Both then recompute the marts from the stored logs.
     The archive gets the whole tables and every day that has changed since it was last copied; after a backfill, also
-    all other days that it lacks.
+    all other days that it lacks. Rows of accounts that have been erased from the store are passed over.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
@@ -101,11 +102,11 @@ def fill_missing_days(source: TableSource, store: Store, table: Table) -> None:
     """
     rows, log = source.read(table), store[LEDGER if table == PURCHASES else table]
     log.recover()
-    skipped = log.days()
+    skipped, missing = log.days(), without_erased(store, log.missing_from(rows))
     if table == PURCHASES:
-        add_payments(store, log.missing_from(rows))
+        add_payments(store, missing)
     else:
-        log.fill_missing_days(rows)
+        log.fill_missing_days(missing)
     record_deliveries(log, deliveries_outside(log, rows, skipped), marks=delivery_marks(rows))
 
 
@@ -156,7 +157,7 @@ def _backfill(source: TableSource, store: Store) -> None:
             fill_missing_days(source, store, table)
         elif table == USERS:
             seen = store.read(USERS).select("user_id", F.col("last_login_date").alias("stored_login"))
-            users = source.read(USERS).join(seen, "user_id", "left")
+            users = without_erased(store, source.read(USERS)).join(seen, "user_id", "left")
             store[USERS].replace(users.withColumn("last_login_date", F.greatest("last_login_date", "stored_login")))
         else:
             store[table].replace(source.read(table))
@@ -174,12 +175,13 @@ def _add_deliveries(source: TableSource, store: Store, run_day: date) -> dict[Ta
             store[table].replace(source.read(table))
             return None
         due = backlog(store[table], source.read(table))
+        due = due._replace(rows=without_erased(store, due.rows))
         if table == PURCHASES:
             add_payments(store, due.rows)
         else:
             _append_once(store[table], due)
         if table == SESSIONS:
-            _replay_logins(store, due, run_day, source.read(USERS))
+            _replay_logins(store, due, run_day, without_erased(store, source.read(USERS)))
         if table == DRAWS and store.exists(DRAWS):
             _merge_draws(store, due)
         record_deliveries(store[table], due.deliveries, run_day, due.marks)

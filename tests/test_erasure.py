@@ -1,13 +1,17 @@
 """Taking erased accounts out of a store and its archive."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from lootlens.models.tasks import CHURN
+from lootlens.operators import frames
 from lootlens.period import DEFAULT_PERIOD
-from lootlens.plans import erasure, refresh
+from lootlens.plans import audit, erasure, publish, recovery, refresh
 from lootlens.plans.model_refresh import scores_table
+from lootlens.plans.suppression import remember_erased, without_erased
 from lootlens.queries import gacha_sql
 from lootlens.runtime import concurrently
 from lootlens.sources import sync
@@ -15,10 +19,11 @@ from lootlens.sources import tables as t
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.exports import Exports
 from lootlens.sources.store import Store
+from lootlens.sources.warehouse import Warehouse
 from lootlens.sources.whole_table import WholeTable
 from tests.compare import assert_matches_sql, assert_rows, assert_same
 from tests.faults import data_files, stopping_at
-from tests.rows import frame, instant, write_exports
+from tests.rows import frame, instant, plain_frame, write_exports
 from tests.test_jobs import MON, TUE, WED, assert_holds_everything
 
 # "gone" and "GONE " differ from the erased account only in case and spaces.
@@ -91,3 +96,30 @@ def test_the_report_counts_each_day_even_if_no_row_of_it_remains(spark, store, t
 
     store[t.DRAWS].append(frame(spark, t.DRAWS, "gacha_date user_id", [(WED, "U1")]))
     assert_rows(store[t.DRAWS].read([WED]).select("user_id"), [("U1",)])
+
+
+def test_no_batch_job_brings_an_erased_account_back_from_the_exports(spark, store, archive, tmp_path):
+    rows = list(enumerate([*ROWS, (TUE, "GONE"), (TUE, "U2"), (WED + timedelta(1), "GONE")]))
+    refresh.refresh_store(exports_of(spark, tmp_path / "first", rows[: len(ROWS)]), store, "backfill", DEFAULT_PERIOD)
+    erasure.erase_players(store, archive, frame(spark, t.USERS, "user_id", [("GONE",)]), DEFAULT_PERIOD)
+
+    later, restored = exports_of(spark, tmp_path / "later", rows), Store(spark, str(tmp_path / "restored"))
+    for mode in ("incremental", "backfill"):
+        refresh.refresh_store(later, store, mode, DEFAULT_PERIOD, archive)
+    store[t.DRAWS].replace_days(frame(spark, t.DRAWS, "gacha_date", [(TUE,)]))
+    assert_rows(audit.repair_store(later, store, DEFAULT_PERIOD), [(t.DRAWS.name, TUE, 1, 3, 1, 3)])
+    publish.publish_week(later, store, Warehouse.scratch(spark), DEFAULT_PERIOD)
+    recovery.restore_store(later, restored, archive, DEFAULT_PERIOD)
+
+    assert users_in(parquet_files(store, archive, restored)) == {"U1", "U2", "gone", "GONE ", None}
+    remaining = exports_of(spark, tmp_path / "rest", [row for row in rows if row[1][1] != "GONE"]).folder.uri
+    concurrently(spark, lambda each: assert_holds_everything(each, remaining), [store, restored])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
+def test_only_the_erased_accounts_rows_are_passed_over(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    for accounts in ([("GONE",)], [("GONE",), ("U1",), ("U9",)]):
+        remember_erased(store, frame(spark, t.USERS, "user_id", accounts))
+    draws = plain_frame(spark, "gacha_date DATE, user_id STRING", [*ROWS, (WED, None), (WED, None)])
+    assert_rows(without_erased(store, draws), [(MON, "gone"), (TUE, "GONE "), (WED, None), (WED, None)])
