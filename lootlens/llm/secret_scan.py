@@ -106,18 +106,22 @@ def load_tagger(spark: SparkSession, path: str) -> Tagger:
     return Tagger(record["lexicon"], Field(**weights))
 
 
-def find_secrets(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Tagger, whole_matches: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of its secrets: their ``kind``, ``start`` and exclusive ``end``.
 
     Places count code points. Each of the ``RULES`` gives its leftmost matches that do not overlap, less those that are
     too short, and the ``tagger`` adds spans of the kind 'tagged'. Spans of different kinds may overlap; they are in
     the order of their starts and then of ``KINDS``. Texts are scanned whole and without a shuffle. A null text is
     empty, repeated rows stay repeated, and other columns are ignored.
+
+    An 'assign' span is the assigned value, which is what must be hidden. With ``whole_matches`` it is all that the rule
+    matched, from the credential's name on.
     """
 
     def scan(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": secret_spans(batch["text"], tagger)})
+            spans = secret_spans(batch["text"], tagger, whole_matches)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
     return map_batches(_texts(docs), scan, f"doc_id BIGINT, {_SPANS}")
 
@@ -147,10 +151,10 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def secret_spans(texts: pa.Array, tagger: Tagger | None) -> pa.ListArray:
+def secret_spans(texts: pa.Array, tagger: Tagger | None, whole_matches: bool = False) -> pa.ListArray:
     """The list of spans of each of some texts."""
     tokens = Tokens(texts)
-    kinds, starts, ends = np.array(list(_rule_matches(tokens.data.tobytes())), np.int64).reshape(-1, 3).T
+    kinds, starts, ends = np.array(list(_rule_matches(tokens.data.tobytes(), whole_matches)), np.int64).reshape(-1, 3).T
     if tagger is not None:
         starts, ends = np.hstack([(starts, ends), tagger.spans(tokens)])
         kinds = np.append(kinds, np.full(len(starts) - len(kinds), KINDS.index(TAGGED)))
@@ -163,12 +167,12 @@ def secret_spans(texts: pa.Array, tagger: Tagger | None) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["kind", "start", "end"]))
 
 
-def _rule_matches(data: bytes) -> Iterator[tuple[int, int, int]]:
+def _rule_matches(data: bytes, whole: bool) -> Iterator[tuple[int, int, int]]:
     """No pattern matches a line break, so texts that are joined by them can be searched at once."""
     for kind, (pattern, least) in enumerate(RULES.values()):
         for match in re.finditer(pattern, data):
             if len(match[match.lastindex]) >= least:
-                yield kind, *match.span(match.lastindex)
+                yield kind, *match.span(0 if whole else match.lastindex)
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def tagger(spark):
     return fit_tagger(table(spark, TEXTS, [(key, (prose if key % 5 else junk)(key, 60)) for key in range(1500)]))
 
 
-def by_rules(text):
+def by_rules(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]
+    found = [("assign", *m.span(group)) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -181,9 +181,22 @@ def test_the_query_keeps_the_rules_spans_and_flags_no_clean_document(spark, usua
     rows = result.collect()
     assert len(rows) == len(texts) and any(row.n_tagged for row in rows)
     for row in rows:
-        base = by_rules(texts[row.doc_id])
+        base = by_rules(texts[row.doc_id], group=0)
         listed = [":".join(map(str, span)) for span in base]
         assert row[1:4] == tuple(sum(span[0] == kind for span in base) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("tagged")] == listed
         assert bool(row.n_tagged) == bool(base)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on_but_judges_it_by_its_value(spark, tmp_path):
+    rows = [(1, f'é Token = "{MADE_UP_HEX}"'), (2, "password: 1234567"), (3, "apikey=AKIAMADEUP000000"), (4, None)]
+    table(spark, TEXTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    due = [
+        (1, 1, 0, 1, "assign:2:43,hex:11:43"),
+        (2, 0, 0, 0, ""),
+        (3, 1, 1, 0, "assign:0:23,access:7:23"),
+        (4, 0, 0, 0, ""),
+    ]
+    found = queries.document_secrets(spark, str(tmp_path)).drop("spans", "n_tagged")
+    assert_rows(found, [(*counts, hashlib.sha256(spans.encode()).hexdigest()) for *counts, spans in due])
