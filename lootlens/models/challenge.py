@@ -1,6 +1,7 @@
 """Promoting a week's new classifier only if it beats the champion on players that neither has learned from."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import asdict, replace
 from datetime import date, timedelta
 
@@ -12,7 +13,7 @@ from lootlens.models.metrics import paired_auc
 from lootlens.models.registry import Registry, Trial
 from lootlens.models.scoring import predict
 from lootlens.models.tasks import Task
-from lootlens.models.training import train_candidates
+from lootlens.models.training import train_weeks
 from lootlens.runtime import checkpointed
 from lootlens.sources.store import Store
 
@@ -29,12 +30,27 @@ def challenge_champion(task: Task, features: DataFrame, store: Store, run_date:
     they are ``held_out``, both models' scores from ``features``, and the trial's figures; no rows if there are too
     few players to train.
     """
+    return challenge_weeks(task, {run_date: features}, store)[run_date]
+
+
+def challenge_weeks(task: Task, weeks: Mapping[date, DataFrame], store: Store) -> dict[date, DataFrame]:
+    """:func:`challenge_champion` for the features of each run day.
+
+    The challengers are trained side by side. Their trials follow in the order of the days, so each meets the champion
+    that the one before has left.
+    """
     task, registry = replace(task, stable_hold_out=True), Registry(store, task.name)
+    players = {day: checkpointed(usable_rows(task, weeks[day])) for day in sorted(weeks)}
+    challengers = {day: each.version for day, each in train_weeks(task, players, store, on_trial=True).items()}
+    return {day: _hold_trial(task, players[day], registry, challengers.get(day), day) for day in players}
+
+
+def _hold_trial(
+    task: Task, players: DataFrame, registry: Registry, challenger: str | None, run_date: date
+) -> DataFrame:
     champion = _comparable_champion(registry, run_date)
-    players = checkpointed(usable_rows(task, features))
-    if not train_candidates(task, players, store, run_date, on_trial=True):
+    if challenger is None:
         return _with_figures(_scored_by_both(task, players.limit(0), registry, None, None), {})
-    challenger = registry.newest_version()
     scored = checkpointed(_scored_by_both(task, players, registry, champion, challenger))
     comparison = paired_auc(scored.where("held_out"), "champion_score", "challenger_score", task.label)
     size, old, new, error = comparison.first()

@@ -1,8 +1,9 @@
 """Fitting the candidates of a task, and comparing them on held-out players."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ log = logging.getLogger(__name__)
 MIN_PLAYERS = 5
 
 
+class Training(NamedTuple):
+    """The version that one run day's candidates were saved as, and how they did."""
+
+    version: str
+    runs: list[Run]
+
+
 def fit(task: Task, candidate: int, rows: DataFrame, row_count: int) -> Model:
     """Fit one candidate on weighted rows, in a layout that follows from the task and the players alone."""
     laid_out = rows.repartition(task.partitions_for(row_count), "user_id").sortWithinPartitions("user_id")
@@ -37,32 +45,38 @@ def train_candidates(
     The new version also keeps the features' baseline. If it is ``on_trial``, it does not become current yet.
     Nothing is trained, and no runs are returned, if there are too few players.
     """
-    players = checkpointed(training_split(task, features))
-    facts = _split_facts(task, players)
-    if facts.smallest_class < MIN_PLAYERS or not facts.train_size:
-        log.warning("Not training %s models: there are too few players", task.name)
-        return []
-    registry = Registry(store, task.name)
-    version = registry.new_version(run_date, on_trial)
-    save_baseline(task, players, store, version)
+    trained = train_weeks(task, {run_date: features}, store, on_trial)
+    return trained[run_date].runs if trained else []
 
-    def train(candidate: int) -> Run:
-        model = fit(task, candidate, players.where(F.col("split") == "train"), facts.train_size)
-        registry.save_model(version, candidate, model)
-        held_out = predict(task, model, players.where(F.col("split") == "test"))
-        layout = {"partitions": task.partitions_for(facts.train_size), "stable_hold_out": task.stable_hold_out}
-        parameters = task.parameters(candidate) | layout
-        if task.classifies:
-            parameters["positive_weight"] = facts.positive_weight
-            metrics = classification_metrics(held_out, "prediction", task.label).select("auc", "f1")
+
+def train_weeks(
+    task: Task, weeks: Mapping[date, DataFrame], store: Store, on_trial: bool = False
+) -> dict[date, Training]:
+    """:func:`train_candidates` for the features of each run day. Days with too few players are left out.
+
+    Boosting is a long chain of short jobs that leaves most cores idle, so all days' models are fitted side by side.
+    Versions are numbered and recorded in the order of the days.
+    """
+
+    def split(run_date: date) -> tuple[DataFrame, Row]:
+        players = checkpointed(training_split(task, weeks[run_date]))
+        return players, _split_facts(task, players)
+
+    registry, days, versions = Registry(store, task.name), sorted(weeks), {}
+    splits = dict(zip(days, concurrently(store.spark, split, days)))
+    for run_date, (_, facts) in splits.items():
+        if facts.smallest_class < MIN_PLAYERS or not facts.train_size:
+            log.warning("Not training %s models: there are too few players", task.name)
         else:
-            baseline = rmse(F.lit(facts.train_mean), F.col(task.label)).alias("baseline_rmse")
-            metrics = regression_metrics(held_out, "prediction", task.label, baseline).drop("user_count")
-        return Run(candidate, facts.train_size, facts.test_size, parameters, metrics.first().asDict())
+            versions[run_date] = registry.new_version(run_date, on_trial)
 
-    runs = concurrently(store.spark, train, CANDIDATES)
-    registry.record(version, runs, run_date)
-    return runs
+    def train(run_date: date) -> Training:
+        return _train_version(task, *splits[run_date], store, versions[run_date])
+
+    trained = dict(zip(versions, concurrently(store.spark, train, versions)))
+    for run_date, (version, runs) in trained.items():
+        registry.record(version, runs, run_date)
+    return trained
 
 
 def train_if_missing(task: Task, features: DataFrame, store: Store, run_date: date) -> None:
@@ -114,6 +128,27 @@ def runs_table(
     )
 
 
+def _train_version(task: Task, players: DataFrame, facts: Row, store: Store, version: str) -> Training:
+    registry = Registry(store, task.name)
+    save_baseline(task, players, store, version)
+
+    def train(candidate: int) -> Run:
+        model = fit(task, candidate, players.where(F.col("split") == "train"), facts.train_size)
+        registry.save_model(version, candidate, model)
+        held_out = predict(task, model, players.where(F.col("split") == "test"))
+        layout = {"partitions": task.partitions_for(facts.train_size), "stable_hold_out": task.stable_hold_out}
+        parameters = task.parameters(candidate) | layout
+        if task.classifies:
+            parameters["positive_weight"] = facts.positive_weight
+            metrics = classification_metrics(held_out, "prediction", task.label).select("auc", "f1")
+        else:
+            baseline = rmse(F.lit(facts.train_mean), F.col(task.label)).alias("baseline_rmse")
+            metrics = regression_metrics(held_out, "prediction", task.label, baseline).drop("user_count")
+        return Run(candidate, facts.train_size, facts.test_size, parameters, metrics.first().asDict())
+
+    return Training(version, concurrently(store.spark, train, CANDIDATES))
+
+
 def _split_facts(task: Task, players: DataFrame) -> Row:
     trains, positive = F.col("split") == "train", F.col(task.label) == 1
     smallest_class = F.least(F.count_if(positive), F.count_if(~positive)) if task.classifies else F.count("*")

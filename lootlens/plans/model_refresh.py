@@ -5,14 +5,14 @@ current ones, which stay as they are.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.models.challenge import challenge_champion
+from lootlens.models.challenge import challenge_champion, challenge_weeks
 from lootlens.models.drift import baseline_table, save_baseline
 from lootlens.models.outcomes import outcome_report, score_outcomes
 from lootlens.models.registry import Registry, version_table
@@ -25,7 +25,7 @@ from lootlens.operators.risk import SCORE, risk_level
 from lootlens.operators.snapshots import apply_scores, user_daily_snapshot
 from lootlens.period import Period
 from lootlens.plans.maintenance import write_scores
-from lootlens.runtime import concurrently
+from lootlens.runtime import checkpointed, concurrently
 from lootlens.sources.store import Store
 from lootlens.sources.tables import (
     CHURN_FEATURES,
@@ -88,8 +88,13 @@ def refresh_models(
 
 def run_challenge(source: TableSource, store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
     """Build this week's churn features, and let a model trained on them challenge the store's champion."""
-    (features,) = write_features(source, store, period.as_of, [CHURN_FEATURES])
-    return challenge_champion(churn, features, store, period.as_of)
+    return run_challenges({period: source}, store, churn)[period.as_of]
+
+
+def run_challenges(weeks: Mapping[Period, TableSource], store: Store, churn: Task = CHURN) -> dict[date, DataFrame]:
+    """:func:`run_challenge` for each week with its logs, by run day. All weeks' models are fitted side by side."""
+    (features,) = _weekly_features(weeks, store, [CHURN_FEATURES])
+    return challenge_weeks(churn, features, store)
 
 
 def write_features(
@@ -189,6 +194,17 @@ def rescore_snapshot(source: TableSource, store: Store) -> DataFrame:
     return store.read(SCORED_SNAPSHOT)
 
 
+def _weekly_features(
+    weeks: Mapping[Period, TableSource], store: Store, tables: Sequence[Table]
+) -> list[dict[date, DataFrame]]:
+    """Store the weeks' feature tables in turn, and return each table's rows by day. They outlive their replacement."""
+    features = [{} for _ in tables]
+    for period in sorted(weeks, key=lambda period: period.as_of):
+        for by_day, stored in zip(features, write_features(weeks[period], store, period.as_of, tables)):
+            by_day[period.as_of] = checkpointed(stored)
+    return features
+
+
 def _of_week(store: Store, table: Table, as_of: date) -> Table:
     """The feature table itself or, if it holds a later week's rows, a dated one beside it."""
     is_superseded = str(as_of) < (store[table].note("as_of") or "")

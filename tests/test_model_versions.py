@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lootlens.models import drift, training
-from lootlens.models.challenge import challenge_champion
+from lootlens.models.challenge import challenge_champion, challenge_weeks
 from lootlens.models.dataset import is_held_out
 from lootlens.models.metrics import paired_auc
 from lootlens.models.registry import Registry, run_history
@@ -19,7 +20,7 @@ from lootlens.runtime import concurrently
 from lootlens.sources.exports import Exports
 from lootlens.sources.tables import CHURN_FEATURES, CHURN_SCORES
 from lootlens.sources.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from tests.faults import calls_of, stopping_at
 from tests.rows import day, plain_frame
 
@@ -58,6 +59,17 @@ def spoiled_for_training(players, **values):
     return players.withColumns(spoiled)
 
 
+def require_overlap(monkeypatch, fits):
+    """Make fitting fail unless this many models are fitted at the same time."""
+    fit, together = training.fit, Barrier(fits, timeout=180)
+
+    def fit_together(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(training, "fit", fit_together)
+
+
 def test_the_paired_error_equals_that_from_all_pairs(spark):
     chance = np.random.default_rng(5)
     labels, noise = chance.integers(0, 2, 600), chance.normal(size=(2, 600))
@@ -140,3 +152,15 @@ def test_rerunning_an_earlier_week_leaves_scores_baseline_and_features_alone(spa
     players = store.read(scores_table(CHURN, "v000002", february)).count()
     baseline = store.read(drift.baseline_table(CHURN, "v000002")).groupBy("feature").sum("players")
     assert 0 < players < len(current[0]) and {size for _, size in baseline.collect()} == {players}
+
+
+def test_challengers_of_two_weeks_are_fitted_together_and_judged_as_if_in_turn(spark, store, archive, monkeypatch):
+    weak = spoiled_for_training(toy_players(spark, 300), signal=F.lit(0))
+    weeks = {WEEKS[1]: toy_players(spark, 400), WEEKS[0]: weak, WEEKS[2]: toy_players(spark, 3)}
+    in_turn = {week: challenge_champion(TOY, weeks[week], archive, week) for week in sorted(weeks)}
+    require_overlap(monkeypatch, 4)
+    together = challenge_weeks(TOY, weeks, store)
+    for week in weeks:
+        assert_same(together[week], in_turn[week])
+    assert_same(Registry(store, TOY.name).trials(), Registry(archive, TOY.name).trials())
+    assert Registry(store, TOY.name).current_version() == "v000002"
