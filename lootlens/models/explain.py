@@ -61,7 +61,8 @@ def shap_values(task: Task, model_path: str | None, features: DataFrame) -> Data
         return spark.createDataFrame([], SHAP_COLUMNS)
     trees = read_trees(spark, model_path)
     players = _spread_out(predict(task, task.load(model_path), usable_rows(task, features)))
-    explained = players.withColumn("shap", _per_player(spark, task, trees, tree_math.shap_values))
+    tables = spark.sparkContext.broadcast(tree_math.shap_tables(trees, len(task.features)))
+    explained = players.withColumn("shap", _per_player(task, lambda x: tree_math.look_up(tables.value, x)))
     contributions = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -96,10 +97,12 @@ def boosting_curve(task: Task, model_path: str | None, features: DataFrame) -> D
     if model_path is None:
         return spark.createDataFrame([], CURVE_COLUMNS)
 
-    def after_each_tree(trees: list[Tree], x: np.ndarray) -> np.ndarray:
-        return np.cumsum([tree_math.tree_outputs(tree, x) for tree in trees], axis=0)
+    nodes = spark.sparkContext.broadcast([[tuple(node) for node in tree] for tree in read_trees(spark, model_path)])
 
-    stages = _per_player(spark, task, read_trees(spark, model_path), after_each_tree)
+    def after_each_tree(x: np.ndarray) -> np.ndarray:
+        return np.cumsum([tree_math.tree_outputs([Node(*node) for node in tree], x) for tree in nodes.value], axis=0)
+
+    stages = _per_player(task, after_each_tree)
     players = checkpointed(training_split(task, features))
 
     def staged(split: str) -> DataFrame:
@@ -135,16 +138,12 @@ def _spread_out(players: DataFrame) -> DataFrame:
     return players.repartition(tasks, "user_id")
 
 
-def _per_player(
-    spark: SparkSession, task: Task, trees: list[Tree], compute: Callable[[list[Tree], np.ndarray], np.ndarray]
-) -> Column:
-    """An array per player, from a function of the trees and an Arrow batch of the task's features."""
-    shared_trees = spark.sparkContext.broadcast([[tuple(node) for node in tree] for tree in trees])
+def _per_player(task: Task, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """An array per player, from a function of an Arrow batch of the task's features."""
 
     @F.arrow_udf("array<double>")
     def per_player(*columns: pa.Array) -> pa.Array:
-        local_trees = [[Node(*node) for node in tree] for tree in shared_trees.value]
-        result = compute(local_trees, np.stack([column.to_numpy() for column in columns]))
+        result = compute(np.stack([column.to_numpy() for column in columns]))
         return pa.FixedSizeListArray.from_arrays(result.T.ravel(), len(result)).cast(pa.list_(pa.float64()))
 
     return per_player(*(F.col(name).cast("double") for name in task.features))

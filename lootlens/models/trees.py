@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,13 @@ class Node(NamedTuple):
 
 
 Tree = Sequence[Node]
+# Whether a feature lies between two bounds, both included.
+Question = tuple[int, float, float]
+# Some questions, and the features' contributions for each pattern of answers. The first answer is the lowest bit.
+ShapTable = tuple[list[Question], np.ndarray]
+
+_QUESTIONS_PER_TABLE = 8
+_KEPT_ANSWERS = 2048
 
 
 def tree_outputs(tree: Tree, x: np.ndarray, at: int = 0) -> np.ndarray:
@@ -44,41 +52,83 @@ def expected_output(trees: Sequence[Tree]) -> float:
 
 
 def shap_values(trees: Sequence[Tree], x: np.ndarray) -> np.ndarray:
-    """Exact path-dependent SHAP values (Lundberg, Erion and Lee, 2018), shaped like ``x``.
+    """Exact path-dependent SHAP values (Lundberg, Erion and Lee, 2018), shaped like ``x``."""
+    return look_up(shap_tables(trees, len(x)), x)
+
+
+def shap_tables(trees: Sequence[Tree], features: int) -> list[ShapTable]:
+    """All that :func:`shap_values` can work out without a player. Its size is set by the trees alone.
 
     A leaf is reached with a product of one factor per feature on its path: 1 or 0 by the player's value
     if the feature is known, and its share of the training weight if not. A feature's Shapley value in
     such a product is an integral of the other factors (Owen, 1972), which Gauss-Legendre quadrature takes
-    exactly. It only depends on which of the path's features the player satisfies, so each leaf needs one
-    small table and one lookup per player.
+    exactly. It only depends on which of the path's features the player satisfies. Neighbouring leaves ask nearly
+    the same questions, so they share one small table and one lookup per player.
     """
-    points, weights = np.polynomial.legendre.leggauss(len(x) // 2 + 1)
+    points, weights = np.polynomial.legendre.leggauss(features // 2 + 1)
     points, weights = (points[:, None, None] + 1) / 2, weights / 2
-    values = np.zeros(x.shape)
-    for tree in trees:
-        for leaf_value, path in _leaves(tree, tree[0], x, {}):
-            if not path:
-                continue
+
+    def tabulate(tree: Tree, top: Node, above: dict) -> ShapTable:
+        questions = [*dict.fromkeys([*(question for _, question in above.values()), *_questions(tree, top)])]
+        answers = dict(zip(questions, (np.arange(2 ** len(questions)) >> np.arange(len(questions))[:, None]) & 1))
+        path_so_far = {feature: (share, answers[question]) for feature, (share, question) in above.items()}
+        table = np.zeros((features, 2 ** len(questions)))
+        for leaf_value, path in _leaves(tree, top, answers, path_so_far):
             shares = np.array([[share] for share, _ in path.values()])
-            patterns = (np.arange(2 ** len(path)) >> np.arange(len(path))[:, None]) & 1
-            factors = shares + points * (patterns - shares)
+            gains = np.array([satisfied for _, satisfied in path.values()]) - shares
+            factors = shares + points * gains
             others = np.tensordot(weights, factors.prod(axis=1, keepdims=True) / factors, axes=1)
-            table = leaf_value * (patterns - shares) * others
-            pattern = sum(satisfied.astype(np.intp) << bit for bit, (_, satisfied) in enumerate(path.values()))
-            for feature, by_pattern in zip(path, table):
-                values[feature] += by_pattern[pattern]
-    return values
+            table[list(path)] += leaf_value * gains * others
+        return questions, np.ascontiguousarray(table.T)
+
+    return [tabulate(tree, *twig) for tree in trees if tree[0].left >= 0 for twig in _twigs(tree, tree[0], {})]
+
+
+def look_up(tables: Sequence[ShapTable], x: np.ndarray) -> np.ndarray:
+    """The sum of each player's entries in :func:`shap_tables`, shaped like ``x``."""
+
+    @lru_cache(_KEPT_ANSWERS)
+    def answers(feature: int, low: float, high: float) -> np.ndarray:
+        return ((low <= x[feature]) & (x[feature] <= high)).view(np.uint8)
 
+    values, entries = np.zeros(x.T.shape), np.empty(x.T.shape)
+    for questions, table in tables:
+        pattern = np.zeros(len(values), np.min_scalar_type(len(table) - 1))
+        for question in reversed(questions):
+            pattern += pattern + answers(*question)
+        # No pattern is out of range, but the default mode would copy the entries twice.
+        values += table.take(pattern, axis=0, out=entries, mode="clip")
+    return values.T
 
-def _leaves(tree: Tree, node: Node, x: np.ndarray, path: dict) -> Iterator[tuple[float, dict]]:
-    """Each leaf's value and path: per feature, its share of the weight and the players who satisfy it."""
+
+def _twigs(tree: Tree, node: Node, above: dict) -> Iterator[tuple[Node, dict]]:
+    """The largest subtrees that fit one table, each with its path: per feature, its share and its question."""
+    if node.left < 0 or len(above) + len(_questions(tree, node)) <= _QUESTIONS_PER_TABLE:
+        yield node, above
+        return
+    share_so_far, (feature, low, high) = above.get(node.feature, (1.0, (node.feature, -np.inf, np.inf)))
+    sides = (low, min(high, node.threshold)), (max(low, float(np.nextafter(node.threshold, np.inf))), high)
+    for (child, share), bounds in zip(_branches(tree, node), sides):
+        yield from _twigs(tree, child, {**above, feature: (share_so_far * share, (feature, *bounds))})
+
+
+def _questions(tree: Tree, node: Node) -> list[Question]:
+    """What the splits of a subtree ask. A player who says yes goes left."""
+    if node.left < 0:
+        return []
+    below = (question for child in (node.left, node.right) for question in _questions(tree, tree[child]))
+    return [(node.feature, -np.inf, node.threshold), *below]
+
+
+def _leaves(tree: Tree, node: Node, answers: dict, path: dict) -> Iterator[tuple[float, dict]]:
+    """Each leaf's value and path: per feature, its share of the weight and the patterns of answers that satisfy it."""
     if node.left < 0:
         yield node.value, path
         return
-    goes_left = x[node.feature] <= node.threshold
-    share_so_far, satisfied = path.get(node.feature, (1.0, True))
-    for (child, share), follows in zip(_branches(tree, node), (goes_left, ~goes_left)):
-        yield from _leaves(tree, child, x, {**path, node.feature: (share_so_far * share, satisfied & follows)})
+    goes_left = answers[node.feature, -np.inf, node.threshold]
+    share_so_far, satisfied = path.get(node.feature, (1.0, 1))
+    for (child, share), follows in zip(_branches(tree, node), (goes_left, 1 - goes_left)):
+        yield from _leaves(tree, child, answers, {**path, node.feature: (share_so_far * share, satisfied & follows)})
 
 
 def _branches(tree: Tree, node: Node) -> list[tuple[Node, float]]:

@@ -185,6 +185,17 @@ def test_a_feature_without_splits_contributes_nothing():
     assert trees.shap_values(forest, np.array([[9.0, -9.0], [0.5, 1.0]])) == pytest.approx(np.array([[0, 0], [-3, 1]]))
 
 
+def test_neighbouring_leaves_share_one_shap_lookup():
+    chance, splits = np.random.default_rng(3), 63
+    tree = [trees.Node(n % 8, float(chance.integers(5)), 2 * n + 1, 2 * n + 2, 0.0, n + 1.0) for n in range(splits)]
+    tree += [trees.Node(-1, None, -1, -1, chance.normal(), n + 1.0) for n in range(splits + 1)]
+    x = chance.choice([-np.inf, 0, 1, 2, 2.5, 3, 4, np.inf], (8, 5000))
+    tables = trees.shap_tables([tree], len(x))
+    assert len(tables) <= 16 and max(len(table) for _, table in tables) <= 256
+    rebuilt = trees.look_up(tables, x).sum(axis=0) + trees.expected_output([tree])
+    assert rebuilt == pytest.approx(trees.tree_outputs(tree, x), abs=1e-12)
+
+
 def test_contributions_add_up_to_each_probability_and_rank_the_features(spark, large_dir, trained, runs):
     arguments = {"store_dir": trained.root.uri, "task": QUICK_CHURN}
     values = models.churn_shap_values(spark, large_dir, **arguments).toPandas()
