@@ -12,13 +12,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.models.challenge import challenge_champion, challenge_weeks
+from lootlens.models.challenge import challenge_weeks
 from lootlens.models.drift import baseline_table, save_baseline
 from lootlens.models.outcomes import outcome_report, score_outcomes
 from lootlens.models.registry import Registry, version_table
 from lootlens.models.scoring import score_churn
 from lootlens.models.tasks import CHURN, LTV, Task
-from lootlens.models.training import train_candidates
+from lootlens.models.training import train_weeks
 from lootlens.operators.features import churn_features, ltv_features
 from lootlens.operators.frames import stacked
 from lootlens.operators.risk import SCORE, risk_level
@@ -69,11 +69,7 @@ def refresh_models(
         raise ValueError(f"stages must be among {', '.join(STAGES)}, not {', '.join(sorted(unknown))}")
 
     def train(task: Task, table: Table) -> None:
-        features = store.read(_of_week(store, table, period.as_of))
-        fit = challenge_champion if guarded and task.classifies else train_candidates
-        fit(task, features, store, period.as_of)
-        if Registry(store, task.name).current_version() is None and not store.exists(baseline_table(task)):
-            save_baseline(task, features, store)
+        _train(task, {period.as_of: store.read(_of_week(store, table, period.as_of))}, store, guarded)
 
     if "features" in stages:
         write_features(source, store, period.as_of)
@@ -86,6 +82,15 @@ def refresh_models(
     return write_scores(store, warehouse, save_scores(store, period, churn), flag="scored")
 
 
+def catch_up_training(weeks: Mapping[Period, TableSource], store: Store, churn: Task = CHURN, ltv: Task = LTV) -> None:
+    """The stages 'features' and 'train' of :func:`refresh_models` for each week with its logs.
+
+    The store ends as if the weeks had run in turn, but all their models are fitted side by side.
+    """
+    features = _weekly_features(weeks, store, FEATURE_TABLES)
+    concurrently(store.spark, lambda pair: _train(*pair, store), zip((churn, ltv), features))
+
+
 def run_challenge(source: TableSource, store: Store, period: Period, churn: Task = CHURN) -> DataFrame:
     """Build this week's churn features, and let a model trained on them challenge the store's champion."""
     return run_challenges({period: source}, store, churn)[period.as_of]
@@ -194,6 +199,16 @@ def rescore_snapshot(source: TableSource, store: Store) -> DataFrame:
     return store.read(SCORED_SNAPSHOT)
 
 
+def _train(task: Task, weeks: Mapping[date, DataFrame], store: Store, guarded: bool = False) -> None:
+    """Train a task on each run day's features. If the first day leaves no model, its features become the baseline."""
+    registry, first = Registry(store, task.name), min(weeks)
+    had_model = registry.current_version() is not None
+    fit = challenge_weeks if guarded and task.classifies else train_weeks
+    fit(task, weeks, store)
+    if not had_model and registry.current_version(first) is None and not store.exists(baseline_table(task)):
+        save_baseline(task, weeks[first], store)
+
+
 def _weekly_features(
     weeks: Mapping[Period, TableSource], store: Store, tables: Sequence[Table]
 ) -> list[dict[date, DataFrame]]:

@@ -15,7 +15,13 @@ from lootlens.models.metrics import paired_auc
 from lootlens.models.registry import Registry, run_history
 from lootlens.models.tasks import CHURN, LTV
 from lootlens.period import DEFAULT_PERIOD
-from lootlens.plans.model_refresh import refresh_models, rescore_snapshot, run_challenge, scores_table
+from lootlens.plans.model_refresh import (
+    catch_up_training,
+    refresh_models,
+    rescore_snapshot,
+    run_challenge,
+    scores_table,
+)
 from lootlens.runtime import concurrently
 from lootlens.sources.exports import Exports
 from lootlens.sources.tables import CHURN_FEATURES, CHURN_SCORES
@@ -164,3 +170,19 @@ def test_challengers_of_two_weeks_are_fitted_together_and_judged_as_if_in_turn(s
         assert_same(together[week], in_turn[week])
     assert_same(Registry(store, TOY.name).trials(), Registry(archive, TOY.name).trials())
     assert Registry(store, TOY.name).current_version() == "v000002"
+
+
+def test_catching_up_fits_all_weeks_together_and_leaves_the_same_history(spark, usual_dir, store, archive, monkeypatch):
+    class Earlier(Exports):
+        def read(self, table):
+            return super().read(table).where(F.col("load_date") < last_week.as_of)
+
+    last_week = replace(DEFAULT_PERIOD, as_of=TODAY - timedelta(weeks=1))
+    weeks = {last_week: Earlier(spark, usual_dir), DEFAULT_PERIOD: Exports(spark, usual_dir)}
+    for period, source in weeks.items():
+        refresh_models(source, archive, Warehouse.scratch(spark), period, ["features", "train"], TINY_CHURN, TINY_LTV)
+    require_overlap(monkeypatch, 8)
+    catch_up_training(weeks, store, TINY_CHURN, TINY_LTV)
+    assert run_history(store, [CHURN, LTV]).count() == 8
+    assert_same(run_history(store, [CHURN, LTV]), run_history(archive, [CHURN, LTV]))
+    assert_same(store.read(CHURN_FEATURES), archive.read(CHURN_FEATURES))
