@@ -8,7 +8,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -94,6 +94,11 @@ def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
                     spark.conf.unset(key)
 
 
+def small_splits(spark: SparkSession, size: str = "16m") -> AbstractContextManager[None]:
+    """Read files in small pieces inside this block. Log rows that a task holds are some 25 times their Parquet size."""
+    return default_setting(spark, "spark.sql.files.maxPartitionBytes", size)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder named by the session; a temporary one only for a local session that names none."""
     context = spark.sparkContext

@@ -11,11 +11,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootlens.runtime import concurrently, default_setting
+from lootlens.runtime import concurrently, default_setting, small_splits
 from lootlens.sources.location import Location, StagingFolder
 from lootlens.sources.stored_table import COMMITS, StoredTable
 
 DAY = "date"
+# A task cannot read less than a row group, so staged files are kept small.
+ROWS_PER_STAGED_FILE = 250_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -158,7 +160,8 @@ class DayLog(StoredTable):
             written = days
         else:
             staged, files = self.spark.read.schema(self.table.ddl).parquet(staging.uri), pending.get("files")
-            self._overwrite(self._dealt(staged, files) if files else self._gathered(staged))
+            with small_splits(self.spark):
+                self._overwrite(self._dealt(staged, files) if files else self._gathered(staged))
             written = [] if pending["action"] == "compact" else self.days_of(staged)
             for day in set(days).difference(written):
                 no_rows = self._gathered(staged.limit(0)).write.option("partitionOverwriteMode", "static")
@@ -178,7 +181,7 @@ class DayLog(StoredTable):
 
     def _rewrite(self, rows: DataFrame, **plan: Any) -> None:
         staging = self._new_staging()
-        self.table.conform(rows).write.mode("append").parquet(staging.uri)
+        self.table.conform(rows).write.option("maxRecordsPerFile", ROWS_PER_STAGED_FILE).parquet(staging.uri, "append")
         self._commit(pending={"staging": staging.name, **plan})
         self.recover()
         staging.remove()

@@ -10,6 +10,7 @@ from lootlens.operators.calendar import last_n_days
 from lootlens.plans.deliveries import backlog, record_deliveries
 from lootlens.queries import battles, experiments, kpis, risk
 from lootlens.runtime import default_setting
+from lootlens.sources.day_log import DayLog
 from lootlens.sources.exports import Exports
 from lootlens.sources.tables import DRAWS, EVENTS, PURCHASES, SESSIONS
 from tests.compare import assert_same, plan_of
@@ -131,3 +132,17 @@ def test_the_cards_read_only_their_month(spark, usual_dir):
 
 def test_unit_usage_reads_the_slots_once_by_battle_and_once_by_player(spark, usual_dir):
     assert plan_of(battles.unit_usage_rates(spark, usual_dir)).count("stage_unit_log") == 2
+
+
+def test_compaction_can_spread_one_tasks_staged_rows_over_several(spark, guest, store, monkeypatch):
+    log, deal, shares = store[DRAWS], DayLog._dealt, []
+
+    def measured(self, rows, files):
+        shares.extend(size for _, size in rows.groupBy(F.input_file_name()).count().collect())
+        return deal(self, rows, files)
+
+    log.append(guest[DRAWS])
+    log.append(frame(spark, DRAWS, "gacha_date", [(START,)]))
+    monkeypatch.setattr(DayLog, "_dealt", measured)
+    assert log.compact(2 * ROWS) == [START] and log.file_counts() == {START: 1}
+    assert log.read().count() == sum(shares) == ROWS + 1 and max(shares) < ROWS
