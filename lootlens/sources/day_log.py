@@ -8,9 +8,10 @@ from datetime import date
 from itertools import accumulate, chain
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from lootlens.operators.frames import fits_broadcast
 from lootlens.runtime import concurrently, default_setting, small_splits
 from lootlens.sources.location import Location, StagingFolder
 from lootlens.sources.stored_table import COMMITS, StoredTable
@@ -19,6 +20,7 @@ DAY = "date"
 # A task cannot read less than a row group, so staged files are kept small.
 ROWS_PER_STAGED_FILE = 250_000
 
+_CODEC = "spark.sql.parquet.compression.codec"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -134,10 +136,19 @@ class DayLog(StoredTable):
         self._rewrite(rows, action="restate", days=sorted(map(str, set(days).intersection(self.days()))))
 
     def take_out(self, keys: DataFrame) -> None:
-        """Restate the days that have rows with one of the ``keys`` without those. A day may be left with no row."""
+        """Restate the days that have rows with one of the ``keys`` without those. A day may be left with no row.
+
+        If the keys can be broadcast, the other rows stay together by day and are never shuffled.
+        """
         self.recover()
+        if not self.exists():
+            return
+        if few := fits_broadcast(keys):
+            keys = F.broadcast(keys)
         if days := self.days_of(self.read().join(keys, keys.columns, "left_semi")):
-            self.restate_days(self.read(days).join(keys, keys.columns, "left_anti"), days)
+            others = self.read(days).join(keys, keys.columns, "left_anti")
+            with small_splits(self.spark):
+                self._rewrite(others, action="restate", days=list(map(str, days)), gathered=few)
 
     def compact(self, rows_per_file: int) -> list[date]:
         """Rewrite the days that have more files than their rows need into that many, and return those days."""
@@ -160,8 +171,9 @@ class DayLog(StoredTable):
             written = days
         else:
             staged, files = self.spark.read.schema(self.table.ddl).parquet(staging.uri), pending.get("files")
+            by_day = self._dated if pending.get("gathered") else self._gathered
             with small_splits(self.spark):
-                self._overwrite(self._dealt(staged, files) if files else self._gathered(staged))
+                self._overwrite(self._dealt(staged, files) if files else by_day(staged))
             written = [] if pending["action"] == "compact" else self.days_of(staged)
             for day in set(days).difference(written):
                 no_rows = self._gathered(staged.limit(0)).write.option("partitionOverwriteMode", "static")
@@ -181,14 +193,18 @@ class DayLog(StoredTable):
 
     def _rewrite(self, rows: DataFrame, **plan: Any) -> None:
         staging = self._new_staging()
-        self.table.conform(rows).write.option("maxRecordsPerFile", ROWS_PER_STAGED_FILE).parquet(staging.uri, "append")
+        writer = _writer(self.table.conform(rows)).option("maxRecordsPerFile", ROWS_PER_STAGED_FILE)
+        writer.mode("append").parquet(staging.uri)
         self._commit(pending={"staging": staging.name, **plan})
         self.recover()
         staging.remove()
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return self.table.conform(rows).withColumn(DAY, self.table.own_day)
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows brought together by day. Rebalancing splits a large day over as many tasks as it needs."""
-        return self.table.conform(rows).withColumn(DAY, self.table.own_day).hint("rebalance", DAY)
+        return self._dated(rows).hint("rebalance", DAY)
 
     def _dealt(self, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
         """Rows dealt out evenly to their day's number of files, with one task for each file."""
@@ -245,8 +261,13 @@ def _newly_stamped(days: Iterable[date]) -> dict[date, str]:
     return dict.fromkeys(days, uuid.uuid4().hex[:12])
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A day is written again by every copy and restatement, so it is packed tightly unless the session says how."""
+    return rows.write.option("compression", rows.sparkSession.conf.get(_CODEC, None) or "zstd")
+
+
 def _write_days(dated_rows: DataFrame, parent: Location) -> None:
-    writer = dated_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = _writer(dated_rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     # Small days cost by the file and not by the byte, so they should not be coalesced into one task.
     with default_setting(dated_rows.sparkSession, _SMALLEST_TASK, "1kb"):
         writer.partitionBy(DAY).parquet(parent.uri)

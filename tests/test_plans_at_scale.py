@@ -1,11 +1,13 @@
 """What must hold of the plans for them to survive large, skewed tables."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lootlens.operators import activity, audience, features, payments, retention, sessions, snapshots
+from lootlens.operators import activity, audience, features, frames, payments, retention, sessions, snapshots
 from lootlens.operators.calendar import last_n_days
 from lootlens.plans.deliveries import backlog, record_deliveries
 from lootlens.queries import battles, experiments, kpis, risk
@@ -14,7 +16,7 @@ from lootlens.sources.day_log import DayLog
 from lootlens.sources.exports import Exports
 from lootlens.sources.tables import DRAWS, EVENTS, PURCHASES, SESSIONS
 from tests.compare import assert_same, plan_of
-from tests.faults import data_files
+from tests.faults import calls_of, data_files
 from tests.rows import day, frame
 
 START, END = day("2025-07-01"), day("2025-07-02")
@@ -146,3 +148,23 @@ def test_compaction_can_spread_one_tasks_staged_rows_over_several(spark, guest,
     monkeypatch.setattr(DayLog, "_dealt", measured)
     assert log.compact(2 * ROWS) == [START] and log.file_counts() == {START: 1}
     assert log.read().count() == sum(shares) == ROWS + 1 and max(shares) < ROWS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
+def test_taking_out_a_few_accounts_shuffles_no_other_row(spark, store, monkeypatch, broadcast_bytes):
+    log, kept = store[DRAWS], [(START, "U1"), (START, "U1"), (END, None)]
+    log.replace_days(frame(spark, DRAWS, "gacha_date user_id", [*kept, (START, "U2"), (END, "U2")]))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    writes = calls_of(monkeypatch, DayLog, "_overwrite")
+    log.take_out(frame(spark, DRAWS, "user_id", [("U2",)]).select("user_id"))
+    assert ["Exchange" in plan_of(rows) for _, rows in writes] == [not broadcast_bytes]
+    assert_same(log.read(), frame(spark, DRAWS, "gacha_date user_id", kept))
+    assert log.file_counts() == {START: 1, END: 1}
+
+
+def test_days_are_packed_with_zstd_unless_the_session_names_a_codec(spark, store):
+    store[DRAWS].append(frame(spark, DRAWS, "gacha_date", [(START,)]))
+    with default_setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        store[DRAWS].append(frame(spark, DRAWS, "gacha_date", [(END,)]))
+    files = sorted(Path(store[DRAWS].folder.uri).glob("date=*/*.parquet"))
+    assert [pq.read_metadata(file).row_group(0).column(0).compression for file in files] == ["ZSTD", "SNAPPY"]
