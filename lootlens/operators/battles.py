@@ -16,6 +16,7 @@ from lootlens.operators.ordered import with_middle_marks
 SLOT = ["battle_id", "slot_position"]
 PAIRING = ["pilot_id", "unit_id"]
 PILOT_NAME = "Pilot_%03d"
+SLOTS_PER_TASK = 500_000
 
 
 def distinct_synergies(synergies: DataFrame) -> DataFrame:
@@ -127,20 +128,25 @@ def stage_difficulty(battles: DataFrame) -> DataFrame:
 def unit_usage_rates(slots: DataFrame, units: DataFrame) -> DataFrame:
     """Per month and unit: its battles and players, its share of the month's battles, and how often it won.
 
-    Battles are counted as bit sets of their ids, which drops copies and packs neighbours into one row.
+    Battles are counted as bit sets of their ids, which drops copies and packs neighbours into one row. The slots
+    are dealt by those sets to as many tasks as their number needs, and each task reduces its own to plain counts.
     """
+    tasks = max(slots.count() // SLOTS_PER_TASK + 1, slots.sparkSession.sparkContext.defaultParallelism)
     usage = ["usage_month", "unit_id"]
     dated = slots.withColumns(
         {"usage_month": month_start("event_date"), "word": word_of("battle_id"), "bits": bit_of("battle_id")}
     )
     in_battles = F.bit_or("bits").alias("bits")
     outcomes = (
-        dated.groupBy(*usage, "word", "slot_position", "clear_yn")
+        dated.repartition(tasks, "word")
+        .groupBy(*usage, "word", "slot_position", "clear_yn")
         .agg(in_battles)
-        .groupingSets([[*usage, "word"], ["usage_month", "word"]], *usage, "word")
+        # Unlike grouping sets, this keeps the rows in their tasks.
+        .withColumn("all_units", F.explode(F.lit([False, True])))
+        .withColumn("unit_id", F.when(~F.col("all_units"), F.col("unit_id")))
+        .groupBy(*usage, "all_units", "word")
         .agg(
             in_battles,
-            F.grouping("unit_id").alias("all_units"),
             member_count(F.when(F.col("clear_yn"), F.col("bits")).otherwise(0)).alias("wins"),
             member_count(F.when(F.isnotnull("clear_yn"), F.col("bits")).otherwise(0)).alias("decided"),
         )

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lootlens.operators import activity, audience, features, frames, payments, retention, sessions, snapshots
+from lootlens.operators.battles import unit_usage_rates
 from lootlens.operators.calendar import last_n_days
 from lootlens.plans.deliveries import backlog, record_deliveries
 from lootlens.queries import battles, experiments, kpis, risk
 from lootlens.runtime import default_setting
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.exports import Exports
-from lootlens.sources.tables import DRAWS, EVENTS, PURCHASES, SESSIONS
-from tests.compare import assert_same, plan_of
+from lootlens.sources.tables import DRAWS, EVENTS, PURCHASES, SESSIONS, SLOTS, UNITS
+from tests.compare import assert_rows, assert_same, plan_of
 from tests.faults import calls_of, data_files
 from tests.rows import day, frame
 
@@ -168,3 +169,15 @@ def test_days_are_packed_with_zstd_unless_the_session_names_a_codec(spark, store
         store[DRAWS].append(frame(spark, DRAWS, "gacha_date", [(END,)]))
     files = sorted(Path(store[DRAWS].folder.uri).glob("date=*/*.parquet"))
     assert [pq.read_metadata(file).row_group(0).column(0).compression for file in files] == ["ZSTD", "SNAPPY"]
+
+
+def test_more_battles_make_more_unit_usage_tasks_and_not_larger_ones(spark, monkeypatch):
+    def usage(size):
+        columns = {"battle_id": F.xxhash64("id"), "unit_id": F.col("id") % 2, "event_date": F.lit(START)}
+        slots = spark.range(size, numPartitions=1).withColumns(columns)
+        return unit_usage_rates(slots.unionByName(frame(spark, SLOTS), allowMissingColumns=True), frame(spark, UNITS))
+
+    monkeypatch.setattr("lootlens.operators.battles.SLOTS_PER_TASK", 2000)
+    size = 2000 * spark.sparkContext.defaultParallelism
+    assert largest_task_input(usage(4 * size)) < 1.5 * largest_task_input(usage(size))
+    assert_rows(usage(size).select("unit_id", "battles", "pick_rate"), [(0, size // 2, 0.5), (1, size // 2, 0.5)])
