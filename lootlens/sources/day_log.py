@@ -19,9 +19,11 @@ from lootlens.sources.stored_table import COMMITS, StoredTable
 DAY = "date"
 # A task cannot read less than a row group, so staged files are kept small.
 ROWS_PER_STAGED_FILE = 250_000
+MAX_OPEN_DAYS = 48
 
 _CODEC = "spark.sql.parquet.compression.codec"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -115,7 +117,8 @@ class DayLog(StoredTable):
         copied = source.days() if days is None else sorted(set(days).intersection(source.days()))
         stamps = source.stamps()
         # The source's files already hold one day each, so the copy needs no shuffle.
-        self._overwrite(source.read(copied).withColumn(DAY, self.table.own_day))
+        with small_splits(self.spark):
+            self._overwrite(source.read(copied).withColumn(DAY, self.table.own_day))
         self._commit_days({day: stamps.get(day) for day in copied}, instead_of=self.days() if days is None else ())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -267,10 +270,11 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _write_days(dated_rows: DataFrame, parent: Location) -> None:
-    writer = _writer(dated_rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark, writer = dated_rows.sparkSession, _writer(dated_rows).option("partitionOverwriteMode", "dynamic")
     # Small days cost by the file and not by the byte, so they should not be coalesced into one task.
-    with default_setting(dated_rows.sparkSession, _SMALLEST_TASK, "1kb"):
-        writer.partitionBy(DAY).parquet(parent.uri)
+    # With a file open for each of its days, a task writes rows as they come instead of holding them all for a sort.
+    with default_setting(spark, _SMALLEST_TASK, "1kb"), default_setting(spark, _OPEN_FILES, MAX_OPEN_DAYS):
+        writer.mode("overwrite").partitionBy(DAY).parquet(parent.uri)
 
 
 def _day_folder(parent: Location, day: date) -> Location:

@@ -181,3 +181,15 @@ def test_more_battles_make_more_unit_usage_tasks_and_not_larger_ones(spark, monk
     size = 2000 * spark.sparkContext.defaultParallelism
     assert largest_task_input(usage(4 * size)) < 1.5 * largest_task_input(usage(size))
     assert_rows(usage(size).select("unit_id", "battles", "pick_rate"), [(0, size // 2, 0.5), (1, size // 2, 0.5)])
+
+
+def test_writing_and_copying_days_sorts_no_rows(spark, guest, store, archive):
+    history = spark._jsparkSession.sharedState().statusStore()
+    store.write(DRAWS, guest[DRAWS])
+    archive[DRAWS].copy_days(store[DRAWS])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = history.executionsList().takeRight(8)
+    plans = [latest.apply(index).physicalPlanDescription() for index in range(latest.size())]
+    writes = [plan for plan in plans if "InsertInto" in plan and store.root.uri in plan]
+    assert len(writes) == 2 and not any(re.search(r"\) Sort\b", plan) for plan in writes)
+    assert archive.read(DRAWS).count() == ROWS
