@@ -1,6 +1,6 @@
 """Why a classifier says what it says, and how it got there tree by tree."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -99,24 +99,29 @@ def boosting_curve(task: Task, model_path: str | None, features: DataFrame) -> D
 
     nodes = spark.sparkContext.broadcast([[tuple(node) for node in tree] for tree in read_trees(spark, model_path)])
 
-    def after_each_tree(x: np.ndarray) -> np.ndarray:
-        return np.cumsum([tree_math.tree_outputs([Node(*node) for node in tree], x) for tree in nodes.value], axis=0)
+    def trees() -> list[Tree]:
+        return [[Node(*node) for node in tree] for tree in nodes.value]
 
-    stages = _per_player(task, after_each_tree)
-    players = checkpointed(training_split(task, features))
-
-    def staged(split: str) -> DataFrame:
-        rows = _spread_out(players.where(F.col("split") == split))
-        return rows.select(task.label, "weight", F.posexplode(stages).alias("tree", "log_odds"))
+    def summed_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = trees()
+        for batch in batches:
+            labels, weights, *x = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            sums = enumerate(tree_math.staged_losses(forest, np.stack(x), labels, weights))
+            totals = {"players": len(batch), "weight": weights.sum()}
+            yield pa.RecordBatch.from_pylist([{"tree": tree, "loss": loss, **totals} for tree, loss in sums])
 
-    error = F.when(F.col(task.label) == 1, -F.col("log_odds")).otherwise(F.col("log_odds"))
-    log_loss = F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))
+    players = checkpointed(training_split(task, features))
+    trained_on, tested_on = (_spread_out(players.where(F.col("split") == split)) for split in ("train", "test"))
+    # A loss is a sum, so each batch gives one row per tree. Only the exact AUC needs a row per player and tree.
     losses = (
-        staged("train")
+        trained_on.select(*(F.col(name).cast("double") for name in (task.label, "weight", *task.features)))
+        .mapInArrow(summed_losses, "tree BIGINT, loss DOUBLE, players BIGINT, weight DOUBLE")
         .groupBy("tree")
-        .agg(F.count("*").alias("train_size"), (F.sum(F.col("weight") * log_loss) / F.sum("weight")).alias("loss"))
+        .agg(F.sum("players").alias("train_size"), (F.sum("loss") / F.sum("weight")).alias("loss"))
     )
-    held_out = staged("test").withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
+    stages = _per_player(task, lambda x: np.stack([*tree_math.staged_outputs(trees(), x)]))
+    staged = tested_on.select(task.label, F.posexplode(stages).alias("tree", "log_odds"))
+    held_out = staged.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
     return (
         losses.join(classification_metrics(held_out, "probability", task.label, per=["tree"]), "tree")
         .select(

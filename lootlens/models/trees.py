@@ -40,6 +40,37 @@ def tree_outputs(tree: Tree, x: np.ndarray, at: int = 0) -> np.ndarray:
     return np.where(goes_left, tree_outputs(tree, x, node.left), tree_outputs(tree, x, node.right))
 
 
+def staged_outputs(trees: Sequence[Tree], x: np.ndarray) -> Iterator[np.ndarray]:
+    """The running sums of :func:`tree_outputs`, tree by tree.
+
+    The trees keep asking the same few questions, so each is answered once, and leaves are picked by small numbers.
+    """
+
+    @lru_cache(_KEPT_ANSWERS)
+    def goes_left(feature: int, threshold: float) -> np.ndarray:
+        return (x[feature] <= threshold).view(np.uint8)
+
+    def leaves(tree: Tree, numbers: np.ndarray, at: int = 0) -> np.ndarray:
+        node = tree[at]
+        if node.left < 0:
+            return numbers[at]
+        left, right = leaves(tree, numbers, node.left), leaves(tree, numbers, node.right)
+        return right ^ (goes_left(node.feature, node.threshold) * (left ^ right))
+
+    outputs = np.zeros(x.shape[1])
+    for tree in trees:
+        numbers = np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))
+        outputs = outputs + np.take([node.value for node in tree], leaves(tree, numbers))
+        yield outputs
+
+
+def staged_losses(trees: Sequence[Tree], x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:
+    """The players' weighted sum of natural log losses after each tree."""
+    signs = np.where(labels == 1, -1.0, 1.0)
+    errors = (signs * log_odds for log_odds in staged_outputs(trees, x))
+    return [np.sum(weights * (np.maximum(error, 0) + np.log1p(np.exp(-np.abs(error))))) for error in errors]
+
+
 def expected_output(trees: Sequence[Tree]) -> float:
     """The trees' summed output when nothing is known of a player."""
 

@@ -29,7 +29,7 @@ from lootlens.sources.exports import Exports, read_exports
 from lootlens.sources.store import Store
 from lootlens.sources.tables import CHURN_FEATURES, CHURN_SCORES, EVENTS, PURCHASES, SNAPSHOT
 from lootlens.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_rows, assert_same
+from tests.compare import assert_matches_sql, assert_rows, assert_same, plan_of
 from tests.rows import day, frame, plain_frame
 
 QUICK_CHURN = replace(CHURN, trees=8, learning_rate=0.2)
@@ -222,6 +222,23 @@ def test_the_curve_agrees_with_spark_ml_and_ends_at_the_trained_model(spark, lar
     assert [row for row in curve if row.is_best] == [max(curve, key=lambda row: row.test_auc)]
 
 
+def test_the_curve_makes_a_row_per_tree_only_of_the_held_out_players(registry, features):
+    assert plan_of(explain.boosting_curve(QUICK_CHURN, registry.model_path(1), features)).count("posexplode") == 1
+
+
+def test_staged_outputs_and_losses_follow_from_each_trees_outputs():
+    chance, forest = np.random.default_rng(5), []
+    for splits in (0, 1, 63, 255):
+        tree = [trees.Node(n % 8, float(chance.integers(5)), 2 * n + 1, 2 * n + 2, 0.0, 1.0) for n in range(splits)]
+        forest.append(tree + [trees.Node(-1, None, -1, -1, 500 * chance.normal(), 1.0) for _ in range(splits + 1)])
+    x = chance.choice([-np.inf, 0, 1, 2, 2.5, 3, 4, np.inf], (8, 2000))
+    labels, weights = chance.integers(2, size=2000), chance.random(2000)
+    expected = np.cumsum([trees.tree_outputs(tree, x) for tree in forest], axis=0)
+    assert np.array_equal([*trees.staged_outputs(forest, x)], expected)
+    losses = np.logaddexp(0, (1 - 2 * labels) * expected) @ weights
+    assert trees.staged_losses(forest, x, labels, weights) == pytest.approx(losses, rel=1e-12)
+
+
 def test_the_ltv_champion_beats_the_mean(spark, large_dir):
     results = models.train_ltv_models(spark, large_dir, task=QUICK_LTV).collect()
     (champion,) = (row for row in results if row.is_champion)
