@@ -7,12 +7,14 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 from itertools import accumulate, chain
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lootlens.operators.frames import fits_broadcast
 from lootlens.runtime import concurrently, default_setting, small_splits
+from lootlens.sources.file_copy import copy_files
 from lootlens.sources.location import Location, StagingFolder
 from lootlens.sources.stored_table import COMMITS, StoredTable
 
@@ -121,6 +123,25 @@ class DayLog(StoredTable):
             self._overwrite(source.read(copied).withColumn(DAY, self.table.own_day))
         self._commit_days({day: stamps.get(day) for day in copied}, instead_of=self.days() if days is None else ())
 
+    def start_from(self, source: "DayLog", days: Iterable[date]) -> bool:
+        """Begin this log with the very files of some days of another, and say whether that could be done.
+
+        It takes a log without day folders, and mounted storage for both. Any other copy is for :meth:`copy_days`.
+        """
+        if self._state() or _days_in(self.folder) or not (source.folder.mounted_path() and self.folder.mounted_path()):
+            return False
+        copied, stamps = set(days).intersection(source.days()), source.stamps()
+        files = [unquote("/".join(path.split("/")[-2:])) for path in source.read(copied).inputFiles()]
+        staging = self._new_staging()
+        try:
+            copy_files(source.folder, files, staging)
+            for name in staging.names():
+                (staging / name).move_to(self.folder / name)
+        finally:
+            staging.remove()
+        self._commit_days({day: stamps.get(day) for day in copied})
+        return True
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to their days as new files, so that a few late rows do not rewrite a large day."""
         staging = self._new_staging()

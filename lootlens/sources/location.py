@@ -28,6 +28,11 @@ class Location:
         """The full URI, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows it, unless only Hadoop can reach it."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

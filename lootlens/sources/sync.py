@@ -27,10 +27,10 @@ def sync_tables(source: Store, destination: Store, tables: Sequence[Table] = RAW
         if not original.exists() or (not table.by_day and original.read().isEmpty()):
             log.warning("Not copying %s: %s has no rows of it", table.name, source.root)
             return table.name, "skipped", 0, 0
-        if table.by_day:
-            target.copy_days(original)
-        else:
+        if not table.by_day:
             _copy_whole(source, destination, table)
+        elif not target.start_from(original, original.days()):
+            target.copy_days(original)
         return table.name, "copied", target.read().count(), len(target.days()) if table.by_day else 0
 
     return source.spark.createDataFrame(
@@ -70,7 +70,8 @@ def sync_changes(
         if not table.by_day:
             _copy_whole(source, destination, table)
             return []
-        if days := outdated_days(source[table], destination[table], since):
+        days = outdated_days(source[table], destination[table], since)
+        if days and not destination[table].start_from(source[table], days):
             destination[table].copy_days(source[table], days)
         return days
 

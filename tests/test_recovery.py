@@ -13,7 +13,9 @@ from lootlens.runtime import concurrently
 from lootlens.sources import tables as t
 from lootlens.sources.day_log import DayLog
 from lootlens.sources.exports import Exports
+from lootlens.sources.location import Location
 from lootlens.sources.store import Store
+from lootlens.sources.sync import sync_changes, sync_tables
 from tests.arrivals import april, night
 from tests.faults import data_files, stopping_at
 from tests.rows import frame, records, write_file
@@ -146,3 +148,42 @@ def test_a_restored_store_equals_one_that_was_never_lost(spark, store, archive,
         assert table not in t.RAW_ZONE or held(archive, table) == held(store, table), table.name
 
     concurrently(spark, compare, [t.USERS, t.LEDGER, *t.LOGS, *t.DERIVED])
+
+
+def file_contents(copy):
+    files = Path(copy[t.DRAWS].folder.uri).glob("date=*/*")
+    return {(file.parent.name, file.name): file.read_bytes() for file in files}
+
+
+@pytest.mark.parametrize("sync", [sync_changes, sync_tables])
+def test_the_first_copy_of_a_log_takes_its_files_and_stamps_as_they_are(spark, store, tmp_path, sync):
+    archive = Store(spark, str(tmp_path / "new archive"))
+    store[t.DRAWS].replace_days(draws(spark, [1, 2]))
+    store[t.DRAWS].append(draws(spark, [2, 3]))
+    sync(store, archive, tables=[t.DRAWS])
+    assert file_contents(archive) == file_contents(store) and held(archive) == held(store)
+    assert archive[t.DRAWS].stamps() == store[t.DRAWS].stamps() and archive[t.DRAWS].leftovers() == []
+
+
+def test_a_first_copy_that_was_stopped_is_simply_run_again(spark, store, archive):
+    store[t.DRAWS].replace_days(draws(spark, [1, 2, 3]))
+    with stopping_at(Location, "move_to", call=2):
+        sync_changes(store, archive, tables=[t.DRAWS])
+    assert not archive.exists(t.DRAWS)
+    sync_changes(store, archive, tables=[t.DRAWS])
+    assert held(archive) == held(store) and archive[t.DRAWS].leftovers() == []
+
+
+def test_a_file_that_cannot_be_read_stops_the_first_copy(spark, store, archive):
+    store[t.DRAWS].replace_days(draws(spark, [1, 2]))
+    rot(store, 2)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        sync_changes(store, archive, tables=[t.DRAWS])
+    assert not archive.exists(t.DRAWS) and file_contents(archive) == {}
+
+
+def test_storage_that_is_not_mounted_gets_its_first_copy_row_by_row(spark, store, archive, monkeypatch):
+    monkeypatch.setattr(Location, "mounted_path", lambda self: None)
+    store[t.DRAWS].replace_days(draws(spark, [1, 2]))
+    sync_changes(store, archive, tables=[t.DRAWS])
+    assert held(archive) == held(store) and not file_contents(archive).keys() & file_contents(store).keys()
