@@ -1,11 +1,13 @@
 """Filling the store from the game's exports: all of history at once, or the due deliveries each night."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootlens.functions.dates import is_among
+from lootlens.functions.numbers import total
 from lootlens.operators.frames import stacked
 from lootlens.operators.gacha import unit_inventory
 from lootlens.operators.reconciliation import outstanding_rows
@@ -123,32 +125,36 @@ def daily_account(store: Store, archive: Store) -> DataFrame:
     ``control_total`` sums the ledger's ``payment_count``, the snapshot's ``total_playtime`` and the KPIs' ``dau``.
     """
 
+    def counted(copy: Store, table: Table, *figures: Column, per: Sequence[str] = ()) -> DataFrame:
+        days = copy.read(table).groupBy(table.own_day.alias("day"), *per).agg(*figures)
+        return days.withColumn("table_name", F.lit(table.name))
+
     def stored(table: Table) -> DataFrame:
-        figures = {"stored": F.lit(True)}
-        if table.by_day:
-            figures["added_on"] = applied_on(store[table])
+        figures = [F.count("*").alias("stored")]
         if table in _CARRIED_FIGURES:
-            figures["control"] = F.col(_CARRIED_FIGURES[table])
-        return _labelled(store, table, **figures)
+            figures.append(F.sum(_CARRIED_FIGURES[table]).alias("control"))
+        if not table.by_day:
+            return counted(store, table, *figures)
+        return counted(store, table, *figures, per=["load_date"]).withColumn("added_on", applied_on(store[table]))
 
+    # Each table is counted as it is scanned, so names and nights go onto a few totals and not onto every row.
     held = concurrently(store.spark, stored, (*RAW_LOGS, *SERVED))
-    archived = concurrently(store.spark, lambda log: _labelled(archive, log, stored=F.lit(False)), RAW_LOGS)
+    archived = concurrently(store.spark, lambda log: counted(archive, log, F.count("*").alias("archived")), RAW_LOGS)
     is_archived = F.col("table_name").isin([log.name for log in RAW_LOGS])
     return (
         stacked(*held, *archived)
         .groupBy("table_name", "day")
         .agg(
-            F.count_if("stored").alias("row_count"),
-            F.when(is_archived, F.count_if(~F.col("stored"))).alias("archived_rows"),
+            total("stored").alias("row_count"),
+            F.when(is_archived, total("archived")).alias("archived_rows"),
             F.max("added_on").alias("last_added_on"),
             F.sum("control").alias("control_total"),
         )
     )
 
 
-def _labelled(store: Store, table: Table, **figures: Column) -> DataFrame:
-    named = (figure.alias(name) for name, figure in figures.items())
-    return store.read(table).select(F.lit(table.name).alias("table_name"), table.own_day.alias("day"), *named)
+def _labelled(store: Store, table: Table) -> DataFrame:
+    return store.read(table).select(F.lit(table.name).alias("table_name"), table.own_day.alias("day"))
 
 
 def _backfill(source: TableSource, store: Store) -> None:

@@ -264,3 +264,14 @@ def test_the_audit_names_exactly_the_damaged_shares_and_changes_nothing(landed,
     )
     assert shares.count() == 13
     assert {path: path.stat().st_mtime_ns for path in Path(store.root.uri).rglob("*")} == before
+
+
+def test_the_account_counts_each_table_before_it_stacks_them(spark, store, archive):
+    rows = [(april(22), april(22)), (april(22), april(22)), (april(22), april(24)), (april(23), None)]
+    archive.write(t.DRAWS, frame(spark, t.DRAWS, "gacha_date load_date", rows[:2]))
+    store.write(t.DRAWS, frame(spark, t.DRAWS, "gacha_date load_date", rows))
+    deliveries.record_deliveries(store[t.DRAWS], [april(24)], april(26))
+    account = refresh.daily_account(store, archive)
+    assert plan_of(account).partition("Union")[2].count("partial_count(1)") == 2
+    expected = [(april(22), 3, 2, april(26), None), (april(23), 1, 0, None, None)]
+    assert_rows(account, [(t.DRAWS.name, *row) for row in expected])
