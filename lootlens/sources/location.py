@@ -9,6 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+_BETWEEN_PATHS = "\0"
+
 
 class Location:
     """A file or folder, reached through Hadoop with the session's own settings and credentials."""
@@ -40,8 +42,12 @@ class Location:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        # A log has a folder per day, so the listing leaves the JVM as one text and not in several calls per entry.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        names = (path.rpartition("/")[2] for path in listed.split(_BETWEEN_PATHS))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
 
     def folder_names(self) -> list[str]:
         """The sorted names of the folders in this one, hidden ones too."""

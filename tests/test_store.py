@@ -3,6 +3,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from lootlens.sources.stored_table import StoredTable
 from lootlens.sources.tables import DRAWS, SESSIONS, UNITS, MissingTableError, Table
 from lootlens.sources.whole_table import MAX_PARTS
 from tests.compare import assert_rows, assert_same
-from tests.faults import data_files, stopping_at
+from tests.faults import calls_of, data_files, stopping_at
 from tests.rows import day, frame, instant, plain_frame, write_file
 
 MON, TUE, WED = day("2026-04-20"), day("2026-04-21"), day("2026-04-22")
@@ -196,3 +197,13 @@ def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, store):
     assert table.has_batch(3) and not table.has_batch(4)
     with pytest.raises(RuntimeError, match="is at batch 3"):
         table.has_batch(0)
+
+
+def test_listing_a_folder_takes_a_few_calls_to_the_jvm_however_much_it_holds(spark, tmp_path, monkeypatch):
+    folder = Location(spark, str(tmp_path))
+    assert folder.names() == (folder / "absent").names() == []
+    names = sorted([*(f"date={number}" for number in range(200)), "a, b", "100% [sure]", "two\nlines"])
+    for name in (*names, "_hidden", ".hidden"):
+        (tmp_path / name).mkdir()
+    calls = calls_of(monkeypatch, JavaMember, "__call__")
+    assert folder.names() == names and len(calls) < 10
