@@ -1,25 +1,20 @@
 """Why a classifier says what it says, and how it got there tree by tree."""
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootlens.models import trees as tree_math
 from lootlens.models.dataset import training_split, usable_rows
 from lootlens.models.metrics import classification_metrics
+from lootlens.models.saved_trees import broadcast_trees, read_trees
 from lootlens.models.scoring import predict
 from lootlens.models.tasks import Task
-from lootlens.models.trees import Node, Tree
 from lootlens.runtime import checkpointed
 
-# The helpers travel with each job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(tree_math)
-
 SHAP_COLUMNS = (
     "user_id STRING, feature STRING, feature_value DOUBLE, shap_value DOUBLE, base_value DOUBLE, "
     "probability DOUBLE"
@@ -33,24 +28,6 @@ _LEAST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 200_000
 
 
-def read_trees(spark: SparkSession, model_path: str) -> list[Tree]:
-    """The trees of a saved classifier, in log-odds. Their size is set by the settings, not by the data."""
-    weights = spark.read.parquet(f"{model_path}/treesMetadata").toDF("treeID", "metadata", "tree_weight")
-    nodes = spark.read.parquet(f"{model_path}/data").join(weights, "treeID")
-    rows = nodes.select(
-        "treeID",
-        "nodeData.id",
-        "nodeData.split.featureIndex",
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0),
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        # Spark's margin is half the log-odds.
-        2 * F.col("tree_weight") * F.col("nodeData.prediction"),
-        F.col("nodeData.impurityStats")[0],
-    ).collect()
-    return [[Node(*row[2:]) for row in tree] for _, tree in groupby(sorted(rows), key=lambda row: row[0])]
-
-
 def shap_values(task: Task, model_path: str | None, features: DataFrame) -> DataFrame:
     """One row per usable player and feature, with its contribution to their log-odds; none without a model.
 
@@ -97,10 +74,7 @@ def boosting_curve(task: Task, model_path: str | None, features: DataFrame) -> D
     if model_path is None:
         return spark.createDataFrame([], CURVE_COLUMNS)
 
-    nodes = spark.sparkContext.broadcast([[tuple(node) for node in tree] for tree in read_trees(spark, model_path)])
-
-    def trees() -> list[Tree]:
-        return [[Node(*node) for node in tree] for tree in nodes.value]
+    trees = broadcast_trees(spark, model_path)
 
     def summed_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = trees()

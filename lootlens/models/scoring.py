@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lootlens.models.dataset import usable_rows, with_vectors
 from lootlens.models.registry import Registry
+from lootlens.models.saved_trees import probability
 from lootlens.models.tasks import CHURN, LTV, Model, Task
 from lootlens.operators.ordered import with_rank
 from lootlens.operators.risk import SCORE, SCORE_PLACES, risk_level
@@ -25,6 +26,16 @@ def predict(task: Task, model: Model, rows: DataFrame) -> DataFrame:
     return predicted.select(*rows.columns, value.alias("prediction"))
 
 
+def predict_saved(task: Task, model_path: str, rows: DataFrame) -> DataFrame:
+    """:func:`predict` with a saved model, for usable rows.
+
+    Spark ML walks every tree row by row. A classifier meets all players, so its trees take them in batches instead.
+    """
+    if task.classifies:
+        return rows.withColumn("prediction", probability(rows.sparkSession, task, model_path))
+    return predict(task, task.load(model_path), rows)
+
+
 def predict_with_champion(task: Task, features: DataFrame, store: Store, as_of: date = date.max) -> DataFrame:
     """Predict for every usable player with the champion as of a day; no rows, and a warning, if none is saved."""
     rows, registry = usable_rows(task, features), Registry(store, task.name)
@@ -32,7 +43,7 @@ def predict_with_champion(task: Task, features: DataFrame, store: Store, as_of:
     if version is None:
         log.warning("Not scoring: %s holds no %s model", store.root, task.name)
         return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    return predict(task, task.load(registry.model_path(version=version)), rows)
+    return predict_saved(task, registry.model_path(version=version), rows)
 
 
 def score_churn(features: DataFrame, store: Store, task: Task = CHURN, as_of: date = date.max) -> DataFrame:

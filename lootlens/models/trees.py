@@ -3,7 +3,7 @@
 ``x`` is always a matrix with one row per feature and one column per player.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -29,6 +29,20 @@ ShapTable = tuple[list[Question], np.ndarray]
 
 _QUESTIONS_PER_TABLE = 8
 _KEPT_ANSWERS = 2048
+_PLAYERS_AT_ONCE = 30_000
+
+
+def in_bulk(batches: Iterable[Sequence]) -> Iterator[np.ndarray]:
+    """Batches of feature columns, joined into an ``x`` that is large enough to be worth a walk through all trees."""
+    waiting, players = [], 0
+    for columns in batches:
+        waiting.append(np.stack(columns))
+        players += len(columns[0])
+        if players >= _PLAYERS_AT_ONCE:
+            yield np.hstack(waiting)
+            waiting, players = [], 0
+    if waiting:
+        yield np.hstack(waiting)
 
 
 def tree_outputs(tree: Tree, x: np.ndarray, at: int = 0) -> np.ndarray:

@@ -17,20 +17,16 @@ from lootlens.rules import CHURN_DAYS
 
 RECENT_WINDOWS = (3, 7, 14, 28)
 
+_PEAKS = ("max_level", "total_playtime", "total_gacha", "total_spent")
+
 
 def is_churned(last_active: Column, as_of: date, inactive_days: int = CHURN_DAYS) -> Column:
     """1 if the last activity lies more than ``inactive_days`` before ``as_of``, else 0."""
     return (last_active < as_of - timedelta(days=inactive_days)).cast("long").alias("is_churned")
 
 
-def churn_features(
-    events: DataFrame, purchases: DataFrame, as_of: date, inactive_days: int = CHURN_DAYS, fanout: bool = True
-) -> DataFrame:
-    """The churn model's features and label for every player with activity.
-
-    With ``fanout``, the default that the models are trained on, ``active_days`` is the player's active
-    days times their activity reports. Without it, it is the true number of days.
-    """
+def player_totals(events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What both weekly models take from the days of each player with activity. This is most of their features' cost."""
     user_days = user_day_totals(
         events,
         purchases,
@@ -45,15 +41,40 @@ def churn_features(
         .agg(
             *_snapshot_peaks(),
             F.max("churn_risk_score").alias("churn_risk_score"),
-            (F.count("*") * (F.sum("reports") if fanout else 1)).alias("active_days"),
+            F.count("*").alias("days"),
+            F.sum("reports").alias("reports"),
             F.try_divide(F.sum("playtime"), F.sum("playtime_reports")).alias("avg_daily_playtime"),
             F.try_divide(F.sum("sessions"), F.sum("session_reports")).alias("avg_sessions"),
             F.max("login_counter").alias("max_consec_login"),
-            is_churned(F.max("day"), as_of, inactive_days),
+            F.max("day").alias("last_active"),
         )
     )
 
 
+def churn_features(
+    events: DataFrame,
+    purchases: DataFrame,
+    as_of: date,
+    inactive_days: int = CHURN_DAYS,
+    fanout: bool = True,
+    totals: DataFrame | None = None,
+) -> DataFrame:
+    """The churn model's features and label for every player with activity.
+
+    With ``fanout``, the default that the models are trained on, ``active_days`` is the player's active
+    days times their activity reports. Without it, it is the true number of days.
+    ``totals`` are the :func:`player_totals` of these logs, if they are already at hand.
+    """
+    if totals is None:
+        totals = player_totals(events, purchases)
+    return totals.select(
+        *("user_id", *_PEAKS, "churn_risk_score"),
+        (F.col("days") * (F.col("reports") if fanout else 1)).alias("active_days"),
+        *("avg_daily_playtime", "avg_sessions", "max_consec_login"),
+        is_churned(F.col("last_active"), as_of, inactive_days),
+    )
+
+
 def churn_labels(events: DataFrame, as_of: date) -> DataFrame:
     """Just the label of each player whose :func:`churn_features` would be complete, in one small aggregate."""
     needed = ("level", "playtime_minutes", "session_count", "consecutive_login_days")
@@ -63,23 +84,24 @@ def churn_labels(events: DataFrame, as_of: date) -> DataFrame:
     return players.where("complete").drop("complete")
 
 
-def ltv_features(events: DataFrame, purchases: DataFrame, fanout: bool = True) -> DataFrame:
+def ltv_features(
+    events: DataFrame, purchases: DataFrame, fanout: bool = True, totals: DataFrame | None = None
+) -> DataFrame:
     """The lifetime-value model's features and target for every player with activity.
 
     The target ``ltv_30d`` is the most that a player's payments added up to within one day. With
     ``fanout``, ``purchase_count`` is their payments times their active days; without it, their payments.
+    ``totals`` are the :func:`player_totals` of these logs, if they are already at hand.
     """
-    players = (
-        active_days_with_totals(user_day_totals(events, purchases))
-        .groupBy("user_id")
-        .agg(*_snapshot_peaks(), F.count("*").alias("days"))
-    )
+    if totals is None:
+        active_days = active_days_with_totals(user_day_totals(events, purchases))
+        totals = active_days.groupBy("user_id").agg(*_snapshot_peaks(), F.count("*").alias("days"))
     payers = purchases.groupBy("user_id").agg(
         F.count("*").alias("payments"),
         F.try_divide(from_units(F.sum(paid_cents())), F.count("purchase_amount")).alias("avg_purchase_amount"),
     )
-    return players.join(payers.join(peak_day_spend(purchases), "user_id"), "user_id", "left").select(
-        *players.drop("days").columns,
+    return totals.join(payers.join(peak_day_spend(purchases), "user_id"), "user_id", "left").select(
+        *("user_id", *_PEAKS),
         (or_zero("payments") * (F.col("days") if fanout else 1)).alias("purchase_count"),
         "avg_purchase_amount",
         or_zero("peak_day_spend").alias("ltv_30d"),

@@ -19,7 +19,7 @@ from lootlens.models.registry import Registry, version_table
 from lootlens.models.scoring import score_churn
 from lootlens.models.tasks import CHURN, LTV, Task
 from lootlens.models.training import train_weeks
-from lootlens.operators.features import churn_features, ltv_features
+from lootlens.operators.features import churn_features, ltv_features, player_totals
 from lootlens.operators.frames import stacked
 from lootlens.operators.risk import SCORE, risk_level
 from lootlens.operators.snapshots import apply_scores, user_daily_snapshot
@@ -105,11 +105,15 @@ def run_challenges(weeks: Mapping[Period, TableSource], store: Store, churn: Tas
 def write_features(
     source: TableSource, store: Store, as_of: date, tables: Sequence[Table] = FEATURE_TABLES
 ) -> list[DataFrame]:
-    """Store a week's feature tables, and return them as stored."""
+    """Store a week's feature tables, and return them as stored. The players' days are summed up once for all."""
     logs = source.read(EVENTS), source.read(PURCHASES)
+    totals = checkpointed(player_totals(*logs)) if len(tables) > 1 else None
 
     def write(table: Table) -> DataFrame:
-        features = churn_features(*logs, as_of) if table == CHURN_FEATURES else ltv_features(*logs)
+        if table == CHURN_FEATURES:
+            features = churn_features(*logs, as_of, totals=totals)
+        else:
+            features = ltv_features(*logs, totals=totals)
         stored = store[_of_week(store, table, as_of)]
         stored.replace(features, as_of=str(as_of))
         return stored.read()
