@@ -39,7 +39,8 @@ def shap_values(task: Task, model_path: str | None, features: DataFrame) -> Data
     trees = read_trees(spark, model_path)
     players = _spread_out(predict(task, task.load(model_path), usable_rows(task, features)))
     tables = spark.sparkContext.broadcast(tree_math.shap_tables(trees, len(task.features)))
-    explained = players.withColumn("shap", _per_player(task, lambda x: tree_math.look_up(tables.value, x)))
+    shap = _per_player(task, lambda x: tree_math.look_up(tables.value, x), in_bulk=True)
+    explained = players.withColumn("shap", shap)
     contributions = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -117,12 +118,13 @@ def _spread_out(players: DataFrame) -> DataFrame:
     return players.repartition(tasks, "user_id")
 
 
-def _per_player(task: Task, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """An array per player, from a function of an Arrow batch of the task's features."""
+def _per_player(task: Task, compute: Callable[[np.ndarray], np.ndarray], in_bulk: bool = False) -> Column:
+    """An array per player, from a function of an Arrow batch of the task's features or, ``in_bulk``, of several."""
 
     @F.arrow_udf("array<double>")
-    def per_player(*columns: pa.Array) -> pa.Array:
-        result = compute(np.stack([column.to_numpy() for column in columns]))
-        return pa.FixedSizeListArray.from_arrays(result.T.ravel(), len(result)).cast(pa.list_(pa.float64()))
+    def per_player(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for x in tree_math.in_bulk(batches) if in_bulk else map(np.stack, batches):
+            result = compute(x)
+            yield pa.FixedSizeListArray.from_arrays(result.T.ravel(), len(result)).cast(pa.list_(pa.float64()))
 
     return per_player(*(F.col(name).cast("double") for name in task.features))

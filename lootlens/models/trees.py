@@ -30,6 +30,8 @@ ShapTable = tuple[list[Question], np.ndarray]
 _QUESTIONS_PER_TABLE = 8
 _KEPT_ANSWERS = 2048
 _PLAYERS_AT_ONCE = 30_000
+# This many tables and the sums of this many players stay in a core's own cache.
+_TILE_TABLES, _TILE_PLAYERS = 16, 4096
 
 
 def in_bulk(batches: Iterable[Sequence]) -> Iterator[np.ndarray]:
@@ -136,13 +138,21 @@ def look_up(tables: Sequence[ShapTable], x: np.ndarray) -> np.ndarray:
     def answers(feature: int, low: float, high: float) -> np.ndarray:
         return ((low <= x[feature]) & (x[feature] <= high)).view(np.uint8)
 
-    values, entries = np.zeros(x.T.shape), np.empty(x.T.shape)
-    for questions, table in tables:
-        pattern = np.zeros(len(values), np.min_scalar_type(len(table) - 1))
+    def patterns(questions: list[Question]) -> np.ndarray:
+        pattern = np.zeros(x.shape[1], np.min_scalar_type(2 ** len(questions) - 1))
         for question in reversed(questions):
-            pattern += pattern + answers(*question)
-        # No pattern is out of range, but the default mode would copy the entries twice.
-        values += table.take(pattern, axis=0, out=entries, mode="clip")
+            pattern += pattern
+            pattern += answers(*question)
+        return pattern
+
+    values, entries = np.zeros(x.T.shape), np.empty((_TILE_PLAYERS, len(x)))
+    for first in range(0, len(tables), _TILE_TABLES):
+        answered = [(table, patterns(questions)) for questions, table in tables[first : first + _TILE_TABLES]]
+        for start in range(0, len(values), _TILE_PLAYERS):
+            sums = values[start : start + _TILE_PLAYERS]
+            for table, pattern in answered:
+                # No pattern is out of range, but the default mode would copy the entries twice.
+                sums += table.take(pattern[start : start + len(sums)], axis=0, out=entries[: len(sums)], mode="clip")
     return values.T
 
 

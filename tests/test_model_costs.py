@@ -1,11 +1,12 @@
 """The steps around training must not repeat work, and must give what the plain way gives."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from lootlens.models import scoring, training
+from lootlens.models import scoring, training, trees
 from lootlens.models.registry import Registry
 from lootlens.models.tasks import CHURN
 from lootlens.operators import features
@@ -50,3 +51,19 @@ def test_the_champion_scores_in_batches_as_spark_ml_does_row_by_row(spark, train
     assert plan_of(scored).count("log_odds(") == 1
     found, expected = (dict(rows.select("user_id", "prediction").collect()) for rows in (scored, plain))
     assert found == pytest.approx(expected, abs=1e-14)
+
+
+def test_shap_lookups_work_in_tiles_and_do_not_depend_on_the_batch():
+    chance, forest = np.random.default_rng(3), []
+    for _ in range(20):
+        splits = [trees.Node(chance.integers(8), chance.integers(2), 2 * n + 1, 2 * n + 2, 0.0, 1.0) for n in range(3)]
+        forest.append(splits + [trees.Node(-1, None, -1, -1, chance.normal(), n + 1.0) for n in range(4)])
+    tables, x = trees.shap_tables(forest, 8), chance.choice([0.0, 1.0, 2.0], (8, 100_001))
+    tracemalloc.start()
+    values = trees.look_up(tables, x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * values.nbytes
+    assert np.array_equal(values, np.hstack([trees.look_up(tables, part) for part in np.array_split(x, 99, axis=1)]))
+    outputs = sum(trees.tree_outputs(tree, x) for tree in forest)
+    assert np.abs(values.sum(axis=0) + trees.expected_output(forest) - outputs).max() < 1e-12
