@@ -4,6 +4,7 @@ Without a ``store_dir``, the queries of one Spark application share a model stor
 tables, so that scoring and explaining use the models that training saved.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,11 @@ from lootlens.models.registry import Registry
 from lootlens.models.tasks import CHURN, DEFAULT_CANDIDATE, LTV, Task
 from lootlens.operators import features, risk
 from lootlens.period import DEFAULT_PERIOD, Period
+from lootlens.plans.model_refresh import write_features
 from lootlens.queries.model_store import model_store
 from lootlens.rules import CHURN_DAYS
 from lootlens.runtime import concurrently
-from lootlens.sources.exports import read_exports
+from lootlens.sources.exports import Exports, read_exports
 from lootlens.sources.store import Store
 from lootlens.sources.tables import CHURN_FEATURES, EVENTS, LTV_FEATURES, PURCHASES
 
@@ -112,8 +114,15 @@ def revenue_at_risk(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, store_dir: str | None = None
 ) -> DataFrame:
     """Rank payers by the revenue that their leaving would cost, with both saved champions."""
-    scores = concurrently(spark, lambda score: score(spark, data_dir, period, store_dir), [score_churn, score_ltv])
-    return scoring.revenue_at_risk(*scores)
+    players, payers = write_features(Exports(spark, data_dir), Store(spark), period.as_of)
+
+    def scores(task: Task, rows: DataFrame, score: Callable[[DataFrame, Store, Task], DataFrame]) -> DataFrame:
+        store = model_store(spark, data_dir, period, store_dir, task)
+        training.train_if_missing(task, rows, store, period.as_of)
+        return score(rows, store, task)
+
+    sides = [(CHURN, players, scoring.score_churn), (LTV, payers, scoring.score_ltv)]
+    return scoring.revenue_at_risk(*concurrently(spark, lambda side: scores(*side), sides))
 
 
 def churn_shap_values(

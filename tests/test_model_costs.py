@@ -8,24 +8,25 @@ import pytest
 
 from lootlens.models import scoring, training, trees
 from lootlens.models.registry import Registry
-from lootlens.models.tasks import CHURN
+from lootlens.models.tasks import CHURN, LTV
 from lootlens.operators import features
 from lootlens.period import DEFAULT_PERIOD
 from lootlens.plans import model_refresh
-from lootlens.queries import models_sql
+from lootlens.queries import models, models_sql
 from lootlens.runtime import session_with
 from lootlens.sources.exports import Exports
 from lootlens.sources.store import Store
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, assert_same, plan_of
 from tests.faults import calls_of
 
 SMALL_CHURN, TODAY = replace(CHURN, trees=3), DEFAULT_PERIOD.as_of
 
 
-def random_players(spark):
-    values = np.random.default_rng(7).integers(40, size=(400, len(CHURN.features) + 1)) / 2
-    rows = [(f"U{n}", *x, int(x[0] + x[1] + noise > 30)) for n, (*x, noise) in enumerate(values.tolist())]
-    return spark.createDataFrame(rows, ["user_id", *CHURN.features, CHURN.label])
+def random_players(spark, task=CHURN):
+    values = np.random.default_rng(7).integers(40, size=(400, len(task.features) + 1)) / 2
+    rows = [(f"U{n}", *x, x[0] + x[1] + noise) for n, (*x, noise) in enumerate(values.tolist())]
+    players = spark.createDataFrame(rows, ["user_id", *task.features, task.label])
+    return players.withColumn(task.label, (players[task.label] > 30).cast("long")) if task.classifies else players
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,12 @@ def test_shap_lookups_work_in_tiles_and_do_not_depend_on_the_batch():
     assert np.array_equal(values, np.hstack([trees.look_up(tables, part) for part in np.array_split(x, 99, axis=1)]))
     outputs = sum(trees.tree_outputs(tree, x) for tree in forest)
     assert np.abs(values.sum(axis=0) + trees.expected_output(forest) - outputs).max() < 1e-12
+
+
+def test_revenue_at_risk_sums_up_the_players_days_once(spark, awkward_dir, trained, monkeypatch):
+    training.train_candidates(replace(LTV, trees=2), random_players(spark, LTV), trained, TODAY)
+    arguments = spark, awkward_dir, DEFAULT_PERIOD, trained.root.uri
+    passes = calls_of(monkeypatch, features, "user_day_totals")
+    ranked = models.revenue_at_risk(*arguments)
+    assert len(passes) == 1 and not ranked.isEmpty()
+    assert_same(ranked, scoring.revenue_at_risk(models.score_churn(*arguments), models.score_ltv(*arguments)))
