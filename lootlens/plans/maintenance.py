@@ -79,12 +79,16 @@ def update_last_logins(
     return stored.join(before, "user_id").select(*stored.columns, updated.alias("updated"))
 
 
-def write_scores(store: Store, warehouse: Warehouse, scores: DataFrame, flag: str = "rescored") -> DataFrame:
-    """Write players' churn scores into the stored snapshot and serve it.
+def write_scores(
+    store: Store, warehouse: Warehouse, scores: DataFrame, flag: str = "rescored", snapshot: DataFrame | None = None
+) -> DataFrame:
+    """Write players' churn scores into the stored snapshot, or into a ``snapshot`` that replaces it, and serve it.
 
     Returns the served snapshot, with the rows of scored players marked in ``flag``.
     """
-    store[SNAPSHOT].replace_unless_empty(apply_scores(store.read(SNAPSHOT), scores))
+    if snapshot is None:
+        snapshot = store.read(SNAPSHOT)
+    store[SNAPSHOT].replace_unless_empty(apply_scores(snapshot, scores))
     warehouse.publish(SNAPSHOT, store.read(SNAPSHOT))
     scored = scores.where(F.isnotnull("churn_risk_score")).select("user_id", F.lit(True).alias(flag))
     return warehouse.read(SNAPSHOT).join(scored, "user_id", "left").fillna({flag: False})

@@ -77,9 +77,9 @@ def refresh_models(
         concurrently(store.spark, lambda pair: train(*pair), zip((churn, ltv), FEATURE_TABLES))
     if "score" not in stages:
         return None
-    if not store.exists(SNAPSHOT):
-        store[SNAPSHOT].replace_unless_empty(user_daily_snapshot(source.read(EVENTS), source.read(PURCHASES)))
-    return write_scores(store, warehouse, save_scores(store, period, churn), flag="scored")
+    # A new snapshot is already split by player, so it takes its scores on the way to its first write.
+    snapshot = None if store.exists(SNAPSHOT) else user_daily_snapshot(source.read(EVENTS), source.read(PURCHASES))
+    return write_scores(store, warehouse, save_scores(store, period, churn), "scored", snapshot)
 
 
 def catch_up_training(weeks: Mapping[Period, TableSource], store: Store, churn: Task = CHURN, ltv: Task = LTV) -> None:

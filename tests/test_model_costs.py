@@ -12,10 +12,13 @@ from lootlens.models.tasks import CHURN, LTV
 from lootlens.operators import features
 from lootlens.period import DEFAULT_PERIOD
 from lootlens.plans import model_refresh
-from lootlens.queries import models, models_sql
+from lootlens.queries import models, models_sql, players_sql
 from lootlens.runtime import session_with
 from lootlens.sources.exports import Exports
 from lootlens.sources.store import Store
+from lootlens.sources.tables import CHURN_SCORES, SNAPSHOT
+from lootlens.sources.warehouse import Warehouse
+from lootlens.sources.whole_table import WholeTable
 from tests.compare import assert_matches_sql, assert_same, plan_of
 from tests.faults import calls_of
 
@@ -77,3 +80,15 @@ def test_revenue_at_risk_sums_up_the_players_days_once(spark, awkward_dir, train
     ranked = models.revenue_at_risk(*arguments)
     assert len(passes) == 1 and not ranked.isEmpty()
     assert_same(ranked, scoring.revenue_at_risk(models.score_churn(*arguments), models.score_ltv(*arguments)))
+
+
+def test_a_new_snapshot_is_stored_once_with_its_scores(spark, awkward_dir, trained, monkeypatch):
+    exports, writes = Exports(spark, awkward_dir), calls_of(monkeypatch, WholeTable, "_write_part")
+    stages = ["features", "score"]
+    served = model_refresh.refresh_models(exports, trained, Warehouse.scratch(spark), DEFAULT_PERIOD, stages)
+    assert [table.folder.uri for table, _ in writes].count(trained[SNAPSHOT].folder.uri) == 1
+    assert_same(served.select(trained.read(SNAPSHOT).columns), trained.read(SNAPSHOT))
+    scores = trained.read(CHURN_SCORES).select("user_id", "churn_risk_score")
+    assert_same(served.where("scored").select(scores.columns).distinct(), scores)
+    unscored = f"SELECT * EXCLUDE (churn_risk_score) FROM ({players_sql.USER_DAILY_SNAPSHOT})"
+    assert_matches_sql(served.drop("churn_risk_score", "scored"), awkward_dir, unscored)
