@@ -9,6 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from lootlens.rules import SEED
 
+Estimator = GBTClassifier | GBTRegressor
 Model = GBTClassificationModel | GBTRegressionModel
 
 # Candidate 1 guards against overfitting by sampling rows, candidate 2 by keeping its leaves large.
@@ -59,7 +60,7 @@ class Task:
             **CANDIDATES[candidate],
         }
 
-    def estimator(self, candidate: int) -> GBTClassifier | GBTRegressor:
+    def estimator(self, candidate: int) -> Estimator:
         kind = GBTClassifier if self.classifies else GBTRegressor
         return kind(labelCol=self.label, weightCol="weight", **self.parameters(candidate))
 

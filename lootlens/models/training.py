@@ -8,12 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lootlens.models.boosting import boost
 from lootlens.models.dataset import training_split, usable_rows, with_vectors
 from lootlens.models.drift import save_baseline
 from lootlens.models.metrics import classification_metrics, regression_metrics, rmse
 from lootlens.models.registry import Registry, Run, select_champion
 from lootlens.models.scoring import predict
-from lootlens.models.tasks import CANDIDATES, LTV, Model, Task
+from lootlens.models.tasks import CANDIDATES, LTV, PLAYERS_PER_PARTITION, Model, Task
 from lootlens.runtime import checkpointed, concurrently
 from lootlens.sources.store import Store
 
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 
 # With fewer players than this (of each class), a fifth of them is no test.
 MIN_PLAYERS = 5
+# Binning a feature for block-wise boosting takes about as long as growing so many levels of trees.
+LEVELS_PER_BINNING = 20
 
 
 class Training(NamedTuple):
@@ -31,8 +34,13 @@ class Training(NamedTuple):
 
 
 def fit(task: Task, candidate: int, rows: DataFrame, row_count: int) -> Model:
-    """Fit one candidate on weighted rows, in a layout that follows from the task and the players alone."""
+    """Fit one candidate on weighted rows, in a layout that follows from the task and the players alone.
+
+    Spark ML's own trainer serves for few players or few trees. All else is boosted block by block.
+    """
     laid_out = rows.repartition(task.partitions_for(row_count), "user_id").sortWithinPartitions("user_id")
+    if row_count >= PLAYERS_PER_PARTITION and task.trees * task.depth > LEVELS_PER_BINNING * len(task.features):
+        return boost(task, candidate, checkpointed(laid_out.select(*task.features, task.label, "weight")))
     vectors = with_vectors(task, laid_out).select("features", task.label, "weight")
     return task.estimator(candidate).fit(checkpointed(vectors))
 
